@@ -1,0 +1,27 @@
+"""Keeping NumPy's linear algebra from competing with Spark for cores."""
+
+from __future__ import annotations
+
+import ctypes
+import os
+
+import numpy as np
+
+THREAD_SETTINGS = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS")
+# What OpenBLAS calls its thread setter in NumPy's wheels and in system builds.
+THREAD_SETTERS = ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads")
+
+
+def use_one_thread() -> None:
+    """Run OpenBLAS on one thread, as Spark does in its workers, unless the environment says otherwise.
+
+    Only small matrices are factored outside of tasks. Beside a busy JVM, the threads that OpenBLAS
+    would use for them mostly wait for each other, which makes such a step ten times slower or worse.
+    """
+    if any(name in os.environ for name in THREAD_SETTINGS):
+        return
+    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+    for name in THREAD_SETTERS:
+        if hasattr(library, name):
+            getattr(library, name)(1)
+            return

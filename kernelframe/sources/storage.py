@@ -1,0 +1,79 @@
+"""Shared working storage, checkpoints and Parquet outputs.
+
+Nothing here overwrites or deletes: writing to a path that exists is an error.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
+
+class Screened(NamedTuple):
+    """Input split into the rows fit for use and those set aside."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's working folder, below the one that ``spark.checkpoint.dir`` names.
+
+    Only a session that runs on a single machine may leave the setting out.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="kernelframe-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, where it survives the loss of any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the passes made inside the block. Lost partitions are recomputed."""
+    if frame.is_cached:
+        yield frame
+        return
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def save_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a new Parquet table and return it as read from there."""
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def with_status(frame: DataFrame, is_accepted: Column) -> DataFrame:
+    """Add the column ``status``, by which a single write splits good rows from quarantined ones."""
+    return frame.withColumn("status", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED))
+
+
+def split_by_status(frame: DataFrame) -> Screened:
+    """The two halves of a table that carries ``status``."""
+    return Screened(*(frame.where(F.col("status") == status).drop("status") for status in (ACCEPTED, QUARANTINED)))
