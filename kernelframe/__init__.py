@@ -13,7 +13,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from kernelframe.functions import blas
+from kernelframe.functions.runtime import use_one_blas_thread
 
 __version__ = "0.1.0"
 
@@ -21,4 +21,4 @@ __version__ = "0.1.0"
 # PyArrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-blas.use_one_thread()
+use_one_blas_thread()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kernelframe.functions.runtime import settle_worker
 from kernelframe.session import task_slots
 
 LOCAL_BYTES = 256 << 20
@@ -80,6 +81,7 @@ def map_vectors(
     layout = arrow_schema(schema)
 
     def over_batches(batches):
+        settle_worker()
         for batch in batches:
             matrices = [to_matrix(batch[name], width) for name, width in inputs.items()]
             yield to_batch([*(batch[name] for name in keep), *compute(*matrices)], layout)
@@ -105,6 +107,7 @@ def sum_over_rows(
     layout = arrow_schema("partial ARRAY<DOUBLE>")
 
     def partial_sum(batches):
+        settle_worker()
         total = np.zeros(length)
         seen = False
         for batch in batches:

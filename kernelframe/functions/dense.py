@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 EPSILON = float(np.finfo(np.float64).eps)
-SLICE_CELLS = 1 << 20
+SLICE_CELLS = 1 << 18
 CANCELLATION_RATIO = 1e-3
 TIE_TOLERANCE = 1e-12
 

@@ -1,8 +1,9 @@
-"""Keeping NumPy's linear algebra from competing with Spark for cores."""
+"""Two adjustments that keep Python processes from wasting the cores that Spark needs."""
 
 from __future__ import annotations
 
 import ctypes
+import gc
 import os
 
 import numpy as np
@@ -12,7 +13,7 @@ THREAD_SETTINGS = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS")
 THREAD_SETTERS = ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads")
 
 
-def use_one_thread() -> None:
+def use_one_blas_thread() -> None:
     """Run OpenBLAS on one thread, as Spark does in its workers, unless the environment says otherwise.
 
     Only small matrices are factored outside of tasks. Beside a busy JVM, the threads that OpenBLAS
@@ -25,3 +26,13 @@ def use_one_thread() -> None:
         if hasattr(library, name):
             getattr(library, name)(1)
             return
+
+
+def settle_worker() -> None:
+    """Exempt a worker's imported modules from garbage collection, once.
+
+    Spark collects garbage after every task, and walking NumPy, pandas and PyArrow each time takes
+    longer than a short task does.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()

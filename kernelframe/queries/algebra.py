@@ -132,7 +132,8 @@ WITH stacked AS (
     SELECT 'points' AS origin, point_id, vec FROM points
     UNION ALL SELECT 'feed', point_id, vec FROM point_feed WHERE NOT is_delete
 )
-SELECT origin, point_id, list_dot_product(vec, vec) AS sq_norm FROM stacked WHERE {sound_sql(WIDTH)}
+SELECT origin, point_id, list_sum(list_transform(vec, lambda x: x * x)) AS sq_norm
+FROM stacked WHERE {sound_sql(WIDTH)}
 """
 
 

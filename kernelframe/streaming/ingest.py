@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kernelframe.functions.vectors import squared_norm
+from kernelframe.functions.vectors import is_sound, squared_norm
 from kernelframe.operators.landmarks import FeatureMap, landmark_features
 from kernelframe.sources import text
-from kernelframe.sources.changes import damaged_upserts, sound_upserts
 from kernelframe.sources.storage import split_by_status, with_status
 from kernelframe.streaming.base import StreamJob, distinct_events
 
@@ -84,10 +83,15 @@ class FeatureIngest(AppendingJob):
         self.feature_map = feature_map
 
     def _screen(self, stream: DataFrame) -> DataFrame:
-        sound, damaged = (
-            distinct_events(choose(stream, self.feature_map.width).select("event_id", "id", "vec"))
-            for choose in (sound_upserts, damaged_upserts)
+        width, sound = self.feature_map.width, F.col("is_sound")
+        events = distinct_events(stream.where("NOT is_delete").select("event_id", "id", "vec"))
+        # Damaged vectors pass through the feature map as zeros, so that one scan serves both outputs.
+        screened = events.withColumn("is_sound", is_sound("vec", width)).withColumns(
+            {
+                "damaged": F.when(~sound, F.col("vec")),
+                "vec": F.when(sound, F.col("vec")).otherwise(F.array_repeat(F.lit(0.0), width)),
+            }
         )
-        features = landmark_features(sound, self.feature_map)
-        both = features.unionByName(damaged.withColumnRenamed("vec", "damaged"), allowMissingColumns=True)
-        return with_status(both, F.col("sq_norm").isNotNull())
+        features = landmark_features(screened, self.feature_map)
+        blanked = features.withColumns({name: F.when(sound, F.col(name)) for name in ("vec", "sq_norm")})
+        return with_status(blanked, sound).drop("is_sound")
