@@ -16,10 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kernelframe.functions.runtime import settle_worker
-from kernelframe.session import task_slots
+from kernelframe.session import ample_tasks
 
 LOCAL_BYTES = 256 << 20
 ROW_OVERHEAD_BYTES = 256
+TASK_RESULT_BYTES = 4096
+PARTIAL_SUM = "partial ARRAY<DOUBLE>"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -27,7 +29,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     if not len(vectors):
         return np.zeros((0, width or 0))
     if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+        vectors = vectors.chunk(0) if vectors.num_chunks == 1 else vectors.combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
     if width is None:
         width = int(lengths[0])
@@ -104,7 +106,7 @@ def sum_over_rows(
     ends = np.cumsum([np.size(zero) for zero in zeros])
     length = int(ends[-1])
     require_local(length, "the summed statistics")
-    layout = arrow_schema("partial ARRAY<DOUBLE>")
+    layout = arrow_schema(PARTIAL_SUM)
 
     def partial_sum(batches):
         settle_worker()
@@ -117,13 +119,11 @@ def sum_over_rows(
         if seen:
             yield to_batch([total[None, :]], layout)
 
-    vectors = rows.select(*inputs)
-    max_tasks = max_local_rows(length)
-    if max_tasks >= 4 * task_slots(rows.sparkSession):
-        partials = vectors.coalesce(max_tasks).mapInArrow(partial_sum, "partial ARRAY<DOUBLE>")
+    collectable, wanted = LOCAL_BYTES // (8 * length + TASK_RESULT_BYTES), ample_tasks(rows.sparkSession)
+    partials = rows.select(*inputs).coalesce(max(collectable, wanted)).mapInArrow(partial_sum, PARTIAL_SUM)
+    if wanted <= collectable:
         total = to_matrix(partials.toArrow()["partial"], length).sum(axis=0)
     else:
-        partials = vectors.mapInArrow(partial_sum, "partial ARRAY<DOUBLE>")
         sums = partials.select(F.posexplode("partial")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
         total = np.zeros(length)
         total[sums["pos"].to_numpy()] = sums["total"].to_numpy()

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 
 EPSILON = float(np.finfo(np.float64).eps)
-SLICE_CELLS = 1 << 18
+SLICE_SIDE = 320
 CANCELLATION_RATIO = 1e-3
 TIE_TOLERANCE = 1e-12
 
 
 def row_slices(n_rows: int, cells_per_row: int) -> list[slice]:
-    """Cut rows into slices whose intermediate matrices stay at a few megabytes."""
-    step = max(1, SLICE_CELLS // max(1, cells_per_row))
+    """Cut rows into slices whose intermediate matrices fit a processor's cache."""
+    step = max(1, SLICE_SIDE**2 // max(1, cells_per_row))
     return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
+def patches(n_rows: int, n_columns: int) -> list[tuple[slice, slice]]:
+    """Cut a matrix into cache-sized patches that are as square as its shape allows."""
+    return list(itertools.product(row_slices(n_rows, min(n_columns, SLICE_SIDE)), row_slices(n_columns, SLICE_SIDE)))
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row with the matching row of another matrix."""
     return np.einsum("ij,ij->i", left, right)
@@ -26,12 +33,12 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
     return row_dots(vectors, vectors)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def squared_distances(left: np.ndarray, right: np.ndarray, atol: float = 0.0) -> np.ndarray:
     """Squared distances from every row of ``left`` to every row of ``right``.
 
     One matrix product gives ``|a|² + |b|² - 2a·b``. That form loses digits for close pairs far
     from the origin, so the origin is moved into the data and such pairs are recomputed directly.
-    Equal vectors are therefore at distance exactly 0.
+    Equal vectors are therefore at distance exactly 0, unless ``atol`` allows for the error.
     """
     if not len(left) or not len(right):
         return np.zeros((len(left), len(right)))
@@ -39,10 +46,12 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     origin = probes[len(probes) // 2]
     with np.errstate(over="ignore", invalid="ignore"):
         a, b = left - origin, right - origin
-        a_norms = squared_norms(a)
+        a_norms, b_norms = squared_norms(a), squared_norms(b)
         a_terms = np.column_stack([a, a_norms, np.ones(len(a))])
-        b_terms = np.column_stack([-2 * b, np.ones(len(b)), squared_norms(b)])
+        b_terms = np.column_stack([-2 * b, np.ones(len(b)), b_norms])
         distances = a_terms @ b_terms.T
+        if 4 * EPSILON * (a_norms.max() + b_norms.max()) < atol:
+            return np.maximum(distances, 0, out=distances)
         doubtful = np.flatnonzero(~(distances > CANCELLATION_RATIO * a_norms[:, None]))
         for part in row_slices(len(doubtful), left.shape[1]):
             i, j = np.divmod(doubtful[part], len(right))

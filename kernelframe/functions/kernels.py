@@ -10,6 +10,8 @@ import numpy as np
 
 from kernelframe.functions.dense import row_dots, row_slices, squared_distances, squared_norms
 
+RBF_PRECISION = 1e-13
+
 
 class Kernel:
     """A kernel, evaluated on whole batches of vectors."""
@@ -54,7 +56,7 @@ class RbfKernel(Kernel):
             raise ValueError(f"gamma must be finite and positive, not {self.gamma}")
 
     def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        exponents = squared_distances(left, right)
+        exponents = squared_distances(left, right, atol=RBF_PRECISION / self.gamma)
         exponents *= -self.gamma
         return np.exp(exponents, out=exponents)
 

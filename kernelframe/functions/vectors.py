@@ -1,8 +1,4 @@
-"""Column expressions over ``ARRAY<DOUBLE>`` vectors.
-
-Arguments are column names. Where a function takes ``width``, giving it spells short vectors out
-element by element: Spark compiles that form, whereas it interprets array lambdas.
-"""
+"""Column expressions over ``ARRAY<DOUBLE>`` vectors, which are given by column name."""
 
 from __future__ import annotations
 
@@ -12,8 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_UNROLLED_WIDTH = 64
-
 
 class Shape(NamedTuple):
     """The number of rows in a table and the length of their vectors."""
@@ -36,24 +30,24 @@ def is_finite(number: str) -> Column:
     return F.abs(number) < math.inf
 
 
-def dot(left: str, right: str, width: int | None = None) -> Column:
+def dot(left: str, right: str) -> Column:
     """The dot product of two vectors."""
-    return _sum_of_terms("{a} * {b}", left, right, width)
+    return _sum_over_pairs("x * y", left, right)
 
 
-def squared_norm(vector: str, width: int | None = None) -> Column:
+def squared_norm(vector: str) -> Column:
     """The sum of a vector's squared elements."""
-    return dot(vector, vector, width)
+    return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x)")
 
 
-def squared_distance(left: str, right: str, width: int | None = None) -> Column:
+def squared_distance(left: str, right: str) -> Column:
     """The squared Euclidean distance between two vectors."""
-    return _sum_of_terms("pow({a} - {b}, 2)", left, right, width)
+    return _sum_over_pairs("(x - y) * (x - y)", left, right)
 
 
-def rbf(sq_dist: Column, gamma: float) -> Column:
-    """The RBF kernel of two vectors, given their squared distance."""
-    return F.exp(-gamma * sq_dist)
+def rbf(left: str, right: str, gamma: float) -> Column:
+    """The RBF kernel of two vectors."""
+    return F.exp(-gamma * squared_distance(left, right))
 
 
 def element_sum(vector: str) -> Column:
@@ -107,14 +101,7 @@ def _hashed_uniform(seed: int, *values: str) -> str:
     return f"((shiftrightunsigned(xxhash64({seed}L, {', '.join(values)}), 12) + 0.5D) / {2**52}D)"
 
 
-def _sum_of_terms(term: str, left: str, right: str, width: int | None) -> Column:
-    """Add ``term`` over matching elements, failing on vectors of unequal or unexpected length."""
-    aligned = f"size({left}) = size({right})"
-    if width is not None:
-        aligned += f" AND size({left}) = {width}"
-    if width and width <= MAX_UNROLLED_WIDTH:
-        total = " + ".join(term.format(a=f"{left}[{pos}]", b=f"{right}[{pos}]") for pos in range(width))
-    else:
-        terms = f"zip_with({left}, {right}, (x, y) -> {term.format(a='x', b='y')})"
-        total = f"aggregate({terms}, 0D, (total, x) -> total + x)"
-    return F.expr(f"if({aligned}, {total}, raise_error('{left} and {right} have the wrong lengths'))")
+def _sum_over_pairs(term: str, left: str, right: str) -> Column:
+    """Add a term in the matching elements ``x`` and ``y``, failing on vectors of unequal length."""
+    total = f"aggregate(zip_with({left}, {right}, (x, y) -> {term}), 0D, (total, x) -> total + x)"
+    return F.expr(f"if(size({left}) = size({right}), {total}, raise_error('{left} and {right} differ in length'))")

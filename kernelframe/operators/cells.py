@@ -83,11 +83,12 @@ class SparseMatrix:
 
     @contextmanager
     def partitioned(self) -> Iterator[SparseMatrix]:
-        """The matrix cached by column, so that repeated products shuffle only their dense side."""
-        scattered = self.salting.scatter(self.cells, "col_id")
-        with cached(scattered.repartition(*self.salting.join_keys("col_id"))) as by_column:
+        """The matrix cached in column order, so that repeated products shuffle and sort only their dense side."""
+        scattered, keys = self.salting.scatter(self.cells, "col_id"), self.salting.join_keys("col_id")
+        with cached(scattered.repartition(*keys).sortWithinPartitions(*keys)) as by_column:
+            # Spark plans around a cache's partitioning only once the cache is filled.
             by_column.count()
-            yield SparseMatrix(by_column, self.salting)
+            yield SparseMatrix(by_column.hint("merge"), self.salting)
 
     def times(self, rows: DataFrame, width: int) -> DataFrame:
         """The product with dense rows, whose ids are this matrix's columns, as dense rows.

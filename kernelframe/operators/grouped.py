@@ -19,7 +19,7 @@ from kernelframe.operators.exact import FullKernel
 from kernelframe.operators.joins import attach
 from kernelframe.operators.kmeans import assign, cluster_sample, fit_kmeans
 from kernelframe.operators.landmarks import one_shot_map
-from kernelframe.operators.sampling import first_drawn_per_group
+from kernelframe.operators.sampling import draw_fraction, first_drawn_per_group
 from kernelframe.session import concurrently, task_slots
 from kernelframe.sources.storage import cached, new_folder, save_table
 
@@ -39,7 +39,9 @@ def eigenvalues_by_group(
     members = rows.select(group, "id", "vec").where(F.col(group).isNotNull())
     counted = tiles.with_block_counts(members, group, ROWS_PER_PIECE)
     pieces = counted.select(group, "vec", tiles.block_of("id", F.col("_blocks")).alias("piece"))
-    drawn = first_drawn_per_group(counted, group, landmarks, seed).select(
+    # The landmarks lie far within a group's first piece's worth of draws, so only those are ranked.
+    contenders = counted.where(draw_fraction(seed) * (F.col("_blocks") - 1) < 1)
+    drawn = first_drawn_per_group(contenders, group, landmarks, seed).select(
         group, "draw_no", "vec", tiles.every_block(F.col("_blocks")).alias("piece")
     )
     gram_schema = extended_schema(rows, [group], "n_points BIGINT, gram ARRAY<DOUBLE>")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import collect_if_small, frame_of_rows, max_local_rows
-from kernelframe.session import task_slots
+from kernelframe.session import ample_tasks
 
 ROWS_PER_SALT = 50_000
 PROBE_FRACTION = 0.01
@@ -36,7 +36,7 @@ class Salting:
         hot = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
         if not hot:
             return cls(None)
-        most = 4 * task_slots(facts.sparkSession)
+        most = ample_tasks(facts.sparkSession)
         salts = [(key, min(most, math.ceil(count / PROBE_FRACTION / ROWS_PER_SALT))) for key, count in hot]
         schema = f"_key {probe.schema['_key'].dataType.simpleString()}, _salts INT"
         return cls(frame_of_rows(facts.sparkSession, salts, schema))

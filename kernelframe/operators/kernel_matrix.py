@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import extended_schema, map_vectors, to_matrix
+from kernelframe.functions.dense import row_dots, squared_norms
 from kernelframe.functions.kernels import Kernel
-from kernelframe.functions.vectors import dot, rbf, squared_distance, vector_width
+from kernelframe.functions.vectors import vector_width
 from kernelframe.operators import tiles
 from kernelframe.operators.joins import join_pairs
 
@@ -42,15 +43,15 @@ def kernel_cells(left: DataFrame, right: DataFrame, kernel: Kernel) -> DataFrame
     return tiles.map_against(left.select("id", "vec"), right.select("id", "vec"), on_tile, CELLS, width=width)
 
 
-def pair_kernels(pairs: DataFrame, rows: DataFrame, gamma: float, width: int | None = None) -> DataFrame:
+def pair_kernels(pairs: DataFrame, rows: DataFrame, gamma: float) -> DataFrame:
     """``dot``, ``sq_dist`` and ``rbf`` for each distinct ``row_id, col_id`` whose ids are in ``rows``."""
-    measured = join_pairs(pairs, rows.select("id", "vec")).select(
-        "row_id",
-        "col_id",
-        dot("row_vec", "col_vec", width).alias("dot"),
-        squared_distance("row_vec", "col_vec", width).alias("sq_dist"),
-    )
-    return measured.withColumn("rbf", rbf(F.col("sq_dist"), gamma))
+
+    def compute(left, right):
+        sq_dists = squared_norms(left - right)
+        return row_dots(left, right), sq_dists, np.exp(-gamma * sq_dists)
+
+    joined = join_pairs(pairs, rows.select("id", "vec"))
+    return map_vectors(joined, compute, "dot DOUBLE, sq_dist DOUBLE, rbf DOUBLE", {"row_vec": None, "col_vec": None})
 
 
 def affinity(rows: DataFrame, group: str, kernel: Kernel, normalized: bool = False) -> DataFrame:

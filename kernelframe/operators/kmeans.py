@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import map_vectors, require_local, sum_over_rows, to_matrix
 from kernelframe.functions.dense import nearest, squared_distances, squared_norms, sum_by_label
 from kernelframe.functions.vectors import uniform_draw
-from kernelframe.operators.sampling import draw_landmarks
+from kernelframe.operators.sampling import draw_landmarks, top_rows
 
 SEED_ROWS = 1024
 SEED_ROWS_PER_CLUSTER = 20
@@ -113,8 +113,8 @@ def seed_centres(rows: DataFrame, k: int, seed: int = 42, width: int | None = No
         return [nearest(vectors, rough)[1] + usual]
 
     weighted = map_vectors(rows, weigh, "weight DOUBLE", {"vec": rough.shape[1]}, ["id", "vec"])
-    ranked = weighted.withColumn("priority", F.col("weight") / uniform_draw("id", seed)).orderBy(F.desc("priority"))
-    drawn = ranked.limit(size).toArrow()
+    ranked = weighted.withColumn("priority", F.col("weight") / uniform_draw("id", seed))
+    drawn = top_rows(ranked, size, F.desc("priority")).toArrow()
     stands_for = np.maximum(1.0, drawn["priority"][-1].as_py() / drawn["weight"].to_numpy())
     # The rough centres stay in as candidates, in case far rows have crowded out all the others.
     candidates = np.vstack([to_matrix(drawn["vec"]), rough])

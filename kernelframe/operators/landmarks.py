@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kernelframe.functions.batches import map_vectors, require_local, sum_over_rows
-from kernelframe.functions.dense import leading_eigenpairs, row_slices, squared_norms
+from kernelframe.functions.dense import leading_eigenpairs, patches, squared_norms
 from kernelframe.functions.kernels import Kernel
 
 DEFINITENESS_TOLERANCE = 1e-8
@@ -50,26 +50,29 @@ class FeatureMap:
 
     def evaluate(self, vectors: np.ndarray) -> tuple[np.ndarray, int]:
         """The features of a batch, and how many of its rows were zeroed for their degree."""
-        features, n_zeroed = np.empty((len(vectors), self.n_features)), 0
-        for part in row_slices(len(vectors), len(self.landmarks)):
-            kernels = self.kernel.matrix(vectors[part], self.landmarks)
-            features[part] = kernels @ self.projection
-            if self.degree_weights is not None:
-                degrees = kernels @ self.degree_weights
-                features[part] /= np.sqrt(np.where(degrees > 0, degrees, np.inf))[:, None]
-                n_zeroed += int((degrees <= 0).sum())
-        return features, n_zeroed
+        if self.degree_weights is None:
+            return self._kernels_times(vectors, self.projection), 0
+        products = self._kernels_times(vectors, np.column_stack([self.projection, self.degree_weights]))
+        features, degrees = products[:, :-1], products[:, -1:]
+        return features / np.sqrt(np.where(degrees > 0, degrees, np.inf)), int((degrees <= 0).sum())
 
     def kernel_sums(self, vectors: np.ndarray) -> np.ndarray:
         """Each landmark's kernel, summed over a batch."""
-        parts = row_slices(len(vectors), len(self.landmarks))
-        sums = (self.kernel.matrix(vectors[part], self.landmarks).sum(axis=0) for part in parts)
-        return sum(sums, np.zeros(len(self.landmarks)))
+        sums = np.zeros(len(self.landmarks))
+        for rows, columns in patches(len(vectors), len(self.landmarks)):
+            sums[columns] += self.kernel.matrix(vectors[rows], self.landmarks[columns]).sum(axis=0)
+        return sums
 
     def then(self, factor: np.ndarray) -> FeatureMap:
         """The map whose features are these features times ``factor``."""
         return replace(self, projection=self.projection @ factor)
 
+    def _kernels_times(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        products = np.zeros((len(vectors), weights.shape[1]))
+        for rows, columns in patches(len(vectors), len(self.landmarks)):
+            products[rows] += self.kernel.matrix(vectors[rows], self.landmarks[columns]) @ weights[columns]
+        return products
+
 
 def one_shot_map(kernel: Kernel, landmarks: np.ndarray, rtol: float | None = None) -> FeatureMap:
     """Features for ``C·W⁺·Cᵀ``, one per eigenvalue of ``W`` above ``rtol`` times its largest."""

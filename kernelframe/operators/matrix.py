@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import map_vectors, sum_over_rows
 from kernelframe.functions.kernels import DotKernel
-from kernelframe.functions.vectors import checked_width, dot, element_sum, vector_width
+from kernelframe.functions.vectors import checked_width, element_sum, vector_width
 from kernelframe.operators.indexing import row_index
 from kernelframe.operators.kernel_matrix import kernel_cells
 
@@ -42,7 +42,7 @@ def scale_rows(rows: DataFrame, weights: DataFrame) -> DataFrame:
 
 def matvec(rows: DataFrame, vector: Sequence[float], transform: Transform | None = None) -> DataFrame:
     """``transform(M · vector)`` as ``id, value``."""
-    products = rows.withColumn("other", _literal(vector)).select("id", dot("vec", "other", len(vector)).alias("value"))
+    products = map_vectors(rows, lambda vectors: [vectors @ vector], "value DOUBLE", {"vec": len(vector)}, ["id"])
     return products.withColumn("value", transform(F.col("value"))) if transform else products
 
 

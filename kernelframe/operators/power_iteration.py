@@ -23,7 +23,7 @@ def power_iteration_scores(cells: DataFrame, steps: int = 10) -> DataFrame:
     links = cells.where("row_id != col_id")
     salting = Salting.of(links, "row_id", "col_id")
     weights = both_directions(links)
-    totals = degrees(weights)
+    totals = checkpoint(degrees(weights))
     shares = salting.join(sum_duplicates(weights), totals.withColumnRenamed("id", "row_id"), "row_id")
     scores = totals.selectExpr("id", "array(degree) AS vec")
     with SparseMatrix(shares.selectExpr("row_id", "col_id", "value / degree AS value"), salting).partitioned() as walk:

@@ -7,17 +7,21 @@ start of that order. It is thus the same on any cluster, and a prefix of every l
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow.compute as pc
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import frame_of_columns, max_local_rows, require_local, to_matrix
+from kernelframe.functions.batches import frame_of_columns, require_local, to_matrix
 from kernelframe.functions.vectors import vector_width
+from kernelframe.session import ample_tasks, concurrently
+from kernelframe.sources.storage import checkpoint
 
 MAX_TOP_ROWS = 100_000
+MERGED_ROWS = 1_000_000
 DIGITS_PER_PASS = 3
 
 
@@ -28,17 +32,31 @@ class Sample(NamedTuple):
     vectors: np.ndarray
 
 
-def draw_key(seed: int | Column, key: str = "id") -> Column:
+def draw_key(seed: int, key: str = "id") -> Column:
     """A row's place in the random order of a seed, as 32 hexadecimal digits."""
     return F.md5(F.concat_ws(":", F.lit(seed), key))
 
 
-def first_drawn(rows: DataFrame, count: int, seed: int = 42, key: str = "id") -> DataFrame:
-    """The first ``count`` rows drawn, or all if there are fewer, with ``draw_no`` from 1.
+def draw_fraction(seed: int) -> Column:
+    """About what share of all rows is drawn before this one."""
+    return F.conv(F.substring(draw_key(seed), 1, 13), 16, 10).cast("double") / 16**13
+
+
+def top_rows(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
+    """The first ``count`` rows in an order, without sorting the table.
 
-    Each task keeps its own first ``count`` rows, and only those are merged.
+    Each task keeps its own first rows and one task merges those. Limiting the number of tasks keeps
+    that merge from growing with the table.
     """
-    top = _top(rows, count, seed, key)
+    if not 0 <= count <= MAX_TOP_ROWS:
+        raise ValueError(f"an ordered sample holds 0 to {MAX_TOP_ROWS} rows; use mark_sample for more")
+    max_tasks = max(MERGED_ROWS // max(1, count), ample_tasks(rows.sparkSession))
+    return rows.coalesce(max_tasks).orderBy(*order).limit(count)
+
+
+def first_drawn(rows: DataFrame, count: int, seed: int = 42, key: str = "id") -> DataFrame:
+    """The first ``count`` rows drawn, or all if there are fewer, with ``draw_no`` from 1."""
+    top = top_rows(rows.withColumn("_draw", draw_key(seed, key)), count, "_draw", key)
     return top.withColumn("draw_no", F.row_number().over(Window.orderBy("_draw", key))).drop("_draw")
 
 
@@ -53,24 +71,26 @@ def draw_landmarks(rows: DataFrame, count: int, seed: int = 42, width: int | Non
     """The first ``count`` rows drawn, or all if there are fewer, as a local matrix."""
     width = vector_width(rows) if width is None else width
     require_local(count * width, f"{count} landmarks")
-    table = _top(rows.select("id", "vec"), count, seed, "id").toArrow()
+    table = _drawn_table(rows.select("id", "vec"), count, seed)
     return Sample(table["id"].to_numpy(), to_matrix(table["vec"], width))
 
 
 def draw_landmark_sets(rows: DataFrame, count: int, seeds: Sequence[int], width: int) -> list[Sample]:
-    """One sample per seed, in two passes however many seeds there are: ids first, then vectors."""
-    if count * len(seeds) > max_local_rows(width):
-        raise ValueError(f"{len(seeds)} samples of {count} rows are too large to collect")
-    candidates = rows.select("id", F.explode(F.lit(sorted(set(seeds)))).alias("seed"))
-    drawn = first_drawn_per_group(candidates, "seed", count, F.col("seed")).toArrow().sort_by("draw_no")
-    wanted = frame_of_columns(rows.sparkSession, [pc.unique(drawn["id"])], "id BIGINT")
+    """One sample per seed. The draws run on the ids alone, so the vectors are read only twice in all."""
+    require_local(len(seeds) * count * width, f"{len(seeds)} samples of {count} landmarks")
+    spark, candidates = rows.sparkSession, checkpoint(rows.select("id"))
+
+    def draw(seed):
+        return _drawn_table(candidates, count, seed)["id"].to_numpy()
+
+    draws = concurrently(spark, [partial(draw, seed) for seed in seeds])
+    wanted = frame_of_columns(spark, [np.unique(np.concatenate(draws))], "id BIGINT")
     found = rows.select("id", "vec").join(F.broadcast(wanted), "id", "left_semi").toArrow().sort_by("id")
     ids, vectors = found["id"].to_numpy(), to_matrix(found["vec"], width)
-    draws = [drawn.filter(pc.field("seed") == seed)["id"].to_numpy() for seed in seeds]
-    return [Sample(draw, vectors[np.searchsorted(ids, draw)]) for draw in draws]
+    return [Sample(drawn, vectors[np.searchsorted(ids, drawn)]) for drawn in draws]
 
 
-def first_drawn_per_group(rows: DataFrame, group: str, count: int, seed: int | Column = 42) -> DataFrame:
+def first_drawn_per_group(rows: DataFrame, group: str, count: int, seed: int = 42) -> DataFrame:
     """The first ``count`` rows drawn from each group, with ``draw_no`` from 1.
 
     Spark cuts every task's share of a group down to ``count`` rows before the shuffle, up to a
@@ -108,10 +128,8 @@ def require_enough(available: int, count: int) -> None:
         raise ValueError(f"a sample of {count} exceeds the {available} rows available")
 
 
-def _top(rows: DataFrame, count: int, seed: int, key: str) -> DataFrame:
-    if not 0 <= count <= MAX_TOP_ROWS:
-        raise ValueError(f"an ordered sample holds 0 to {MAX_TOP_ROWS} rows; use mark_sample for more")
-    return rows.withColumn("_draw", draw_key(seed, key)).orderBy("_draw", key).limit(count)
+def _drawn_table(rows: DataFrame, count: int, seed: int) -> pa.Table:
+    return top_rows(rows.withColumn("_draw", draw_key(seed)), count, "_draw", "id").toArrow()
 
 
 def _key_at(keys: DataFrame, place: int) -> str:

@@ -20,17 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kernelframe.functions.batches import arrow_schema, collect_if_small, max_local_rows, to_batch
-from kernelframe.functions.dense import row_slices
+from kernelframe.functions.dense import SLICE_SIDE, patches, row_slices
 from kernelframe.operators.joins import attach
-from kernelframe.session import task_slots
+from kernelframe.session import MAX_TASKS, task_slots
 
 # A tile whose every cell is held or returned.
 CELL_BLOCK_ROWS = 1024
 # A tile that is reduced slice by slice: larger blocks mean fewer copies of each row in the shuffle.
 MIN_BLOCK_ROWS = 256
 MAX_BLOCK_ROWS = 16_384
-MAX_BROADCAST_ROWS = 50_000
-MAX_TASKS = 200_000
+MAX_BROADCAST_ROWS = 20_000
 
 Columns = Sequence[Any]
 
@@ -60,6 +59,13 @@ def map_symmetric_tiles(
     return tiles.applyInArrow(_on_symmetric_tile(compute, arrow_schema(schema)), schema)
 
 
+def mirrored_patches(low: pa.Table, high: pa.Table) -> Iterator[tuple[slice, slice, bool]]:
+    """The patches of a symmetric tile to compute, and whether each also stands for its mirror image."""
+    for rows, columns in patches(len(low), len(high)):
+        if low is not high or rows.start <= columns.start:
+            yield rows, columns, low is not high or rows.start < columns.start
+
+
 def with_block_counts(rows: DataFrame, group: str, block_rows: int, name: str = "_blocks") -> DataFrame:
     """Add the number of blocks of about ``block_rows`` rows that each row's group needs."""
     return _attach_counts(rows, _large_groups(rows, group, block_rows, name), group)
@@ -100,7 +106,7 @@ def map_against(
             for batch in batches:
                 for value, members in _groups(pa.Table.from_batches([batch]), group):
                     if value in partners:
-                        for part in row_slices(len(members), len(partners[value])):
+                        for part in row_slices(len(members), min(len(partners[value]), SLICE_SIDE)):
                             yield to_batch(compute(members[part], partners[value]), layout)
 
         return left.mapInArrow(over_batches, schema)
@@ -109,7 +115,7 @@ def map_against(
         if not len(left_block) or not len(right_block):
             return layout.empty_table()
         partners = right_block.sort_by(right_key)
-        parts = row_slices(len(left_block), len(partners))
+        parts = row_slices(len(left_block), min(len(partners), SLICE_SIDE))
         return pa.Table.from_batches([to_batch(compute(left_block[part], partners), layout) for part in parts])
 
     results = _to_rectangular_tiles(left, right, group, right_key).applyInArrow(on_tile, schema)

@@ -17,7 +17,8 @@ from kernelframe.functions.batches import frame_of_columns, frame_of_rows, map_v
 from kernelframe.functions.dense import nearest, squared_norms, zero_padded
 from kernelframe.functions.kernels import Kernel, RbfKernel
 from kernelframe.functions.vectors import shape_of
-from kernelframe.operators.decomposition import Decomposition, decompose
+from kernelframe.operators.decomposition import Decomposition, decompose, eigenvalue_table
+from kernelframe.operators.exact import FullKernel
 from kernelframe.operators.kmeans import fit_kmeans
 from kernelframe.operators.landmarks import double_map, one_shot_map
 from kernelframe.operators.matrix import elements
@@ -135,7 +136,8 @@ def suggest_gammas(points: DataFrame, percents: Sequence[int], seed: int = 42) -
 
     n_rings = max(1, n_points // DISTANCE_BLOCK_ROWS)
     sampled = map_blocks(points.select("id", "vec"), n_rings, on_ring, "sq_dist DOUBLE", seed)
-    found = sampled.agg(F.percentile_approx("sq_dist", [percent / 100 for percent in percents]).alias("vec"))
+    shares = [percent / 100 for percent in percents]
+    found = sampled.agg(F.percentile_approx("sq_dist", shares, accuracy=2000).alias("vec"))
     return elements(found, value="sq_dist").select(
         F.lit(list(percents))[F.col("pos")].alias("pct"),
         "sq_dist",
@@ -144,24 +146,24 @@ def suggest_gammas(points: DataFrame, percents: Sequence[int], seed: int = 42) -
     )
 
 
-def estimate_spectrum(
-    points: DataFrame, kernel: Kernel, k: int, tolerance: float, width: int, seed: int = 42
-) -> Decomposition:
-    """A decomposition whose ``k`` eigenvalues are within about ``tolerance`` (relative) of the true ones.
+def estimate_spectrum(points: DataFrame, kernel: Kernel, k: int, tolerance: float, width: int, seed: int = 42) -> DataFrame:
+    """``component, eigenvalue, n_points``, within about ``tolerance`` (relative) of the full kernel's.
 
     Landmark eigenvalues rise towards the true ones, and doubling the landmarks roughly halves what
     is missing. So a sample is compared with its first half, in one pass, and doubled until the two
-    agree to half the tolerance or every point is a landmark. Fails if the limit is reached first.
+    agree to half the tolerance. If the points or the landmark limit run out, the exact solver takes over.
     """
-    count = max(FIRST_LANDMARKS, 32 * k)
-    while count <= MAX_LANDMARKS:
-        sample = draw_landmarks(points, count, seed, width).vectors
-        if len(sample) < count:
-            return decompose(points, [one_shot_map(kernel, sample)], k)[0]
+
+    def report(eigenvalues, n_points):
+        return eigenvalue_table(points.sparkSession, eigenvalues).withColumn("n_points", F.lit(n_points).cast("bigint"))
+
+    count = max(FIRST_LANDMARKS, 64 * k)
+    while count <= MAX_LANDMARKS and len(sample := draw_landmarks(points, count, seed, width).vectors) == count:
         maps = [double_map(kernel, sample[:size], size // 4, size // 16) for size in (count // 2, count)]
         coarse, fine = decompose(points, maps, k)
         change = np.abs(fine.eigenvalues - zero_padded(coarse.eigenvalues, len(fine.eigenvalues)))
         if (change <= tolerance / 2 * fine.eigenvalues).all():
-            return fine
+            return report(fine.eigenvalues, fine.n_points)
         count *= 2
-    raise RuntimeError(f"the spectrum did not settle with {MAX_LANDMARKS} landmarks; use the exact solver")
+    full = FullKernel.of(points.select("id", "vec"), kernel)
+    return report(full.eigenpairs(k, seed=seed).eigenvalues, full.n_points)

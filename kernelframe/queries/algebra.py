@@ -145,7 +145,7 @@ def stack_rows(spark: SparkSession, folder: str) -> DataFrame:
         sound_upserts(tables.feed(), WIDTH).selectExpr("'feed' AS origin", "id AS point_id", "vec"),
     ]
     saved = save_table(matrix.stack_rows(blocks, WIDTH), new_folder(spark, "stacked-rows"))
-    return saved.select("origin", "point_id", squared_norm("vec", WIDTH).alias("sq_norm"))
+    return saved.select("origin", "point_id", squared_norm("vec").alias("sq_norm"))
 
 
 ROW_SUMS_SQL = f"""

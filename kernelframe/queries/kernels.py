@@ -42,7 +42,7 @@ SELECT *, exp(-{GAMMA} * sq_dist) AS rbf FROM measured
 def pair_kernels(spark: SparkSession, folder: str) -> DataFrame:
     """The dot product, squared distance and RBF kernel of every linked pair of points."""
     tables = Tables(spark, folder)
-    return kernels.pair_kernels(tables.read("matrix_cells"), tables.points(), GAMMA, WIDTH)
+    return kernels.pair_kernels(tables.read("matrix_cells"), tables.points(), GAMMA)
 
 
 KERNEL_MATRIX_SQL = f"""

@@ -18,7 +18,7 @@ from kernelframe.queries.tables import (
     WIDTH,
     Tables,
 )
-from kernelframe.session import spread
+from kernelframe.session import spread, task_slots
 from kernelframe.sources.storage import checkpoint
 
 PAIR_COLUMNS = [f"bigint({name}) AS {name}" for name in agreement.PAIR_COUNTS]
@@ -33,7 +33,7 @@ FROM sound JOIN runs USING (point_id) JOIN truths USING (point_id)
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each point with its cluster in every run and its true class, where it has both."""
     tables = Tables(spark, folder)
-    points = tables.points().select("id", squared_norm("vec", WIDTH).alias("sq_norm"))
+    points = tables.points().select("id", squared_norm("vec").alias("sq_norm"))
     labelled = agreement.attach_labels(points, tables.truth(), tables.runs())
     return labelled.selectExpr("run_name", "id AS point_id", "label AS cluster_label", "truth", "sq_norm")
 
@@ -198,9 +198,13 @@ def _runs_with_truth(tables: Tables) -> DataFrame:
 
 
 def _points_by_run(tables: Tables) -> DataFrame:
-    """The points of every run, joined once for the several passes that silhouettes take."""
-    return checkpoint(agreement.attach_labels(tables.points(), tables.runs()))
+    return _labelled_points(tables, tables.runs())
 
 
 def _points_by_class(tables: Tables) -> DataFrame:
-    return checkpoint(agreement.attach_labels(tables.points(), tables.truth().withColumnRenamed("truth", "label")))
+    return _labelled_points(tables, tables.truth().withColumnRenamed("truth", "label"))
+
+
+def _labelled_points(tables: Tables, labels: DataFrame) -> DataFrame:
+    """Points joined to labels once, and over all cores, for the several passes that silhouettes take."""
+    return checkpoint(agreement.attach_labels(tables.points(), labels.repartition(task_slots(tables.spark), "id")))

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kernelframe.operators.decomposition import eigenvalue_table
 from kernelframe.plans import tuning
 from kernelframe.queries.spectra import standard_fit
 from kernelframe.queries.tables import COMPONENTS, ITERATIONS, LANDMARKS, RBF, SEED, WIDTH, Tables
@@ -45,5 +43,4 @@ def estimate_gamma(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_kernel_spectrum(spark: SparkSession, folder: str) -> DataFrame:
     """The true kernel matrix's ten leading eigenvalues to within 2%, with as many landmarks as that takes."""
     points = spread(Tables(spark, folder).points())
-    fitted = tuning.estimate_spectrum(points, RBF, COMPONENTS, tolerance=0.02, width=WIDTH, seed=SEED)
-    return eigenvalue_table(spark, fitted.eigenvalues).withColumn("n_points", F.lit(fitted.n_points).cast("bigint"))
+    return tuning.estimate_spectrum(points, RBF, COMPONENTS, tolerance=0.02, width=WIDTH, seed=SEED)

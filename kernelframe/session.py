@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+TASKS_PER_SLOT = 4
+MAX_TASKS = 200_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +36,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def ample_tasks(spark: SparkSession) -> int:
+    """Enough tasks for a pass that a slow or lost one does not hold it up."""
+    return min(TASKS_PER_SLOT * task_slots(spark), MAX_TASKS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Spread a scan of few splits over all cores, ahead of work that costs far more than a shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -11,11 +11,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kernelframe.operators.joins import latest_per_key
 
 MARKER = "_PUBLISHED"
+REWRITE_SHARE = 0.2
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 class Versions:
@@ -25,13 +28,12 @@ class Versions:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._known: dict[int, str] | None = None
 
     def paths(self, before: int | None = None) -> dict[int, str]:
         """The folders of the published versions, optionally only those below a number, in order."""
-        pattern, filesystem = self._locate(f"{self.folder}/v*/{MARKER}")
-        folders = sorted(found.getPath().getParent().toString() for found in filesystem.globStatus(pattern) or [])
-        numbered = {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
-        return {number: folder for number, folder in numbered.items() if before is None or number < before}
+        published = sorted((self._known or self._list()).items())
+        return {number: folder for number, folder in published if before is None or number < before}
 
     @contextmanager
     def publishing(self, number: int) -> Iterator[str]:
@@ -40,6 +42,8 @@ class Versions:
         yield folder
         marker, filesystem = self._locate(f"{folder}/{MARKER}")
         filesystem.create(marker).close()
+        # As the only writer, this object need not list the folder again.
+        self._known = {**self.paths(), number: folder}
 
     def publish(self, number: int, frame: DataFrame) -> DataFrame:
         """Write a frame as version ``number`` and return it as read from there."""
@@ -66,6 +70,11 @@ class Versions:
             self.schema = self.spark.read.parquet(paths[0]).schema
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _list(self) -> dict[int, str]:
+        pattern, filesystem = self._locate(f"{self.folder}/v*/{MARKER}")
+        folders = sorted(found.getPath().getParent().toString() for found in filesystem.globStatus(pattern) or [])
+        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+
     def _locate(self, path: str):
         located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return located, located.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -75,9 +84,9 @@ class KeyedTable:
     """A table with one row per key, where the row that sorts last by ``order`` wins.
 
     A merge writes only its own changes, so it costs in proportion to the batch. Reads lay the
-    changes over the last full copy, and every ``compact_every`` merges a new full copy is written.
-    A delete is an ordinary row with a flag; it stays, so that a late and older change cannot
-    revive its key.
+    changes over the last full copy. Every ``compact_every`` merges they are folded into one digest,
+    or into a new full copy once they are numerous enough to pay for it. A delete is an ordinary row
+    with a flag; it stays, so that a late and older change cannot revive its key.
     """
 
     def __init__(
@@ -94,6 +103,7 @@ class KeyedTable:
         self.compact_every = compact_every
         self._columns = StructType.fromDDL(schema).names
         self._copies = Versions(spark, f"{folder}/full", schema)
+        self._digests = Versions(spark, f"{folder}/digests", schema)
         self._changes = Versions(spark, f"{folder}/changes", schema)
 
     def load(self, rows: DataFrame) -> None:
@@ -112,15 +122,16 @@ class KeyedTable:
         if batch_no <= max(batches, default=0):
             raise ValueError(f"batch numbers must rise from 1; got {batch_no}")
         merged = self._changes.publish(batch_no, self._latest(changes.select(*self._columns)))
-        compacted = max(self._copies.paths(), default=0)
-        if 1 + sum(number > compacted for number in batches) >= self.compact_every:
-            self._copies.publish(batch_no, self.read())
+        if len(self._pending(None)) >= self.compact_every:
+            self._compact(batch_no)
         return merged
 
     def read(self) -> DataFrame:
-        """The current row of every key. Stored rows that no change touches are not regrouped."""
+        """The current row of every key. While changes are few, untouched rows are not shuffled."""
         stored, changes = self._layers(None)
-        changed = changes.select(*self.keys)
+        if changes.count() > MAX_BROADCAST_KEYS:
+            return self._latest(stored.unionByName(changes))
+        changed = F.broadcast(changes.select(*self.keys))
         contested = stored.join(changed, self.keys, "left_semi").unionByName(changes)
         return stored.join(changed, self.keys, "left_anti").unionByName(self._latest(contested))
 
@@ -130,10 +141,21 @@ class KeyedTable:
         return self._latest(stored.unionByName(changes).join(wanted.select(*self.keys), self.keys, "left_semi"))
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        copies = self._copies.paths(before)
-        compacted = max(copies, default=0)
-        pending = [path for number, path in self._changes.paths(before).items() if number > compacted]
-        return self._copies.read(list(copies.values())[-1:]), self._changes.read(pending)
+        return self._copies.latest(before), self._changes.read(self._pending(before))
+
+    def _pending(self, before: int | None) -> list[str]:
+        """The folders with changes that the last full copy lacks."""
+        copied, digests = max(self._copies.paths(before), default=0), self._digests.paths(before)
+        digested = max(digests, default=0)
+        later = [path for number, path in self._changes.paths(before).items() if number > max(copied, digested)]
+        return [digests[digested], *later] if digested > copied else later
+
+    def _compact(self, batch_no: int) -> None:
+        stored, changes = self._layers(None)
+        if changes.count() >= REWRITE_SHARE * stored.count():
+            self._copies.publish(batch_no, self.read())
+        else:
+            self._digests.publish(batch_no, self._latest(changes))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)

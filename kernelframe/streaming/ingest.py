@@ -53,7 +53,7 @@ class TextIngest(AppendingJob):
 
     def file_summary(self) -> DataFrame:
         """``file_name, n_valid, n_invalid, sum_squares``: control totals to check deliveries against."""
-        squares = F.when(F.col("vec").isNotNull(), squared_norm("vec", self.width)).otherwise(0.0)
+        squares = F.coalesce(squared_norm("vec"), F.lit(0.0))
         return (
             self._table()
             .groupBy("file_name")

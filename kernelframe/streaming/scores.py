@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelframe.operators.agreement import LABEL_ORDER, PAIR_COUNTS, pair_confusion
+from kernelframe.sources.storage import checkpoint
 from kernelframe.sources.versions import KeyedTable, Versions
 from kernelframe.streaming.base import BatchwiseJob
 
@@ -33,7 +36,7 @@ class RunningRandIndex(BatchwiseJob):
         touched = self._truth.merge(batch_no, batch)
         withdrawn = self._truth.lookup(touched, before=batch_no).selectExpr("id", "truth", "-1L AS n_points")
         entered = self._truth.lookup(touched, before=batch_no + 1).selectExpr("id", "truth", "1L AS n_points")
-        moves = self.runs.join(withdrawn.unionByName(entered), "id").select("run_name", "label", "truth", "n_points")
+        moves = self._stored_runs.join(withdrawn.unionByName(entered), "id").select("run_name", "label", "truth", "n_points")
         cells = moves.unionByName(self._tables.latest(before=batch_no)).groupBy("run_name", "label", "truth")
         table = self._tables.publish(batch_no, cells.agg(F.sum("n_points").alias("n_points")).where("n_points > 0"))
         self._scores.publish(batch_no, pair_confusion(table, ["run_name"]))
@@ -42,5 +45,10 @@ class RunningRandIndex(BatchwiseJob):
         """``run_name, n_points, tp, tn, fp, fn, rand_index``."""
         return self._scores.latest()
 
+    @cached_property
+    def _stored_runs(self) -> DataFrame:
+        """The runs computed once, rather than again for every batch."""
+        return checkpoint(self.runs.select("run_name", "id", "label"))
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("truth IS NOT NULL").select("id", "truth", F.col("labelled_at").cast("timestamp_ntz"))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.errors import SparkRuntimeException
 
+from kernelframe import session
 from kernelframe.functions import batches, dense, vectors
 from kernelframe.functions.kernels import CustomKernel, DotKernel, RbfKernel, kernel_from_spec
 from tests import brute_force as brute
@@ -76,18 +77,17 @@ def test_batches_reject_damaged_vectors(damaged):
         batches.to_matrix(pa.array([[1.0, 2.0, 3.0], damaged], pa.list_(pa.float64())))
 
 
-@pytest.mark.parametrize("width", [None, 3])
-def test_vector_expressions(spark, width):
+def test_vector_expressions(spark):
     pair = spark.sql("SELECT array(1D, 2D, 3D) AS a, array(5D, 6D, 7D) AS b, array(1D, 2D, 3D, 4D) AS longer")
-    measures = vectors.dot("a", "b", width), vectors.squared_distance("a", "b", width), vectors.squared_norm("a", width)
-    assert pair.select(*measures).first() == (38, 48, 14)
-    with pytest.raises(SparkRuntimeException, match="wrong lengths"):
-        pair.select(vectors.dot("a", "longer", width)).collect()
+    measures = vectors.dot("a", "b"), vectors.squared_distance("a", "b"), vectors.squared_norm("a")
+    assert_close(pair.select(*measures, vectors.rbf("a", "b", 0.05)).first(), (38, 48, 14, math.exp(-2.4)))
+    with pytest.raises(SparkRuntimeException, match="differ in length"):
+        pair.select(vectors.dot("a", "longer")).collect()
 
 
 @pytest.mark.parametrize("slots", [1, 10**9], ids=["collected directly", "added up on a large cluster"])
 def test_sums_over_rows(spark, monkeypatch, slots):
-    monkeypatch.setattr(batches, "task_slots", lambda spark: slots)
+    monkeypatch.setattr(session, "task_slots", lambda spark: slots)
     x, _ = blobs(500)
     gram, count = batches.sum_over_rows(rows_of(spark, x).repartition(7), lambda v: [v.T @ v, len(v)], {"vec": 4})
     assert_close(gram, x.T @ x)

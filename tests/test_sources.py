@@ -113,3 +113,14 @@ def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
     assert len(list((tmp_path / "full").iterdir())) == 2
     assert sorted(table.read().collect()) == [(1, 5, "newest"), (2, None, "untouched"), (3, 2, "changed")]
     assert sorted(table.lookup(spark.range(2, 9), before=3).collect()) == [(2, None, "untouched"), (3, 1, "added")]
+
+
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, at INT", ["id"], ["at"], compact_every=2)
+    table.load(spark.range(100).selectExpr("id", "0 AS at"))
+    for batch_no in (1, 2, 3):
+        table.merge(batch_no, spark.range(batch_no, batch_no + 2).selectExpr("id", f"{batch_no} AS at"))
+    assert len(list((tmp_path / "full").iterdir())) == 1
+    assert columns_of(table.read(), "id")["at"].tolist() == [0, 1, 2, 3, 3] + [0] * 95
+    monkeypatch.setattr("kernelframe.sources.versions.MAX_BROADCAST_KEYS", 1)
+    assert columns_of(table.read(), "id")["at"].tolist() == [0, 1, 2, 3, 3] + [0] * 95
