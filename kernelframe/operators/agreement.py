@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kernelframe.operators.joins import latest_per_key
 
 PAIR_COUNTS = ("tp", "tn", "fp", "fn")
+PAIR_SCORES = "tp DECIMAL(38, 0), tn DECIMAL(38, 0), fp DECIMAL(38, 0), fn DECIMAL(38, 0), rand_index DOUBLE"
 # The latest label wins, and of several given at the same instant the smallest.
 LABEL_ORDER = ("labelled_at", "-bigint(truth)")
 

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import arrow_schema, collect_small, extended_schema, require_local, to_batch, to_matrix
+from kernelframe.functions.batches import (
+    arrow_schema,
+    collect_small,
+    extended_schema,
+    require_local,
+    to_batch,
+    to_matrix,
+)
 from kernelframe.functions.dense import leading_eigenpairs, nearest
 from kernelframe.functions.kernels import Kernel
 from kernelframe.operators import tiles

@@ -127,7 +127,9 @@ def degree_normalized(rows: DataFrame, maps: Sequence[FeatureMap]) -> list[Featu
     The degrees are ``C·(W⁺·(Cᵀ·1))``, so only the column sums of ``C`` are needed.
     """
     sums = sum_over_rows(rows, lambda vectors: [each.kernel_sums(vectors) for each in maps], {"vec": maps[0].width})
-    return [replace(each, degree_weights=each.projection @ (total @ each.projection)) for each, total in zip(maps, sums)]
+    return [
+        replace(each, degree_weights=each.projection @ (total @ each.projection)) for each, total in zip(maps, sums)
+    ]
 
 
 def landmark_features(rows: DataFrame, feature_map: FeatureMap) -> DataFrame:

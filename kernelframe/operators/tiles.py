@@ -118,7 +118,8 @@ def map_against(
         parts = row_slices(len(left_block), min(len(partners), SLICE_SIDE))
         return pa.Table.from_batches([to_batch(compute(left_block[part], partners), layout) for part in parts])
 
-    results = _to_rectangular_tiles(left, right, group, right_key).applyInArrow(on_tile, schema)
+    right_rows = max(1, min(CELL_BLOCK_ROWS, max_local_rows(width) // 8))
+    results = _to_rectangular_tiles(left, right, group, right_key, right_rows).applyInArrow(on_tile, schema)
     return combine(results) if combine else results
 
 
@@ -167,12 +168,14 @@ def _on_symmetric_tile(compute: Callable[[pa.Table, pa.Table], Columns], layout:
     return on_tile
 
 
-def _to_rectangular_tiles(left: DataFrame, right: DataFrame, group: str | None, right_key: str) -> PandasCogroupedOps:
+def _to_rectangular_tiles(
+    left: DataFrame, right: DataFrame, group: str | None, right_key: str, right_rows: int
+) -> PandasCogroupedOps:
     if group is None:
         group = "_group"
         left, right = left.withColumn(group, F.lit(0)), right.withColumn(group, F.lit(0))
     counts = _large_groups(left, group, CELL_BLOCK_ROWS, "_lefts").join(
-        _large_groups(right, group, CELL_BLOCK_ROWS, "_rights"), group, "full"
+        _large_groups(right, group, right_rows, "_rights"), group, "full"
     )
     lefts, rights = F.col("_lefts"), F.col("_rights")
     sides = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import collect_small, frame_of_rows
 from kernelframe.functions.kernels import RbfKernel
 from kernelframe.functions.vectors import Shape, is_sound, shape_of
-from kernelframe.operators.agreement import PAIR_COUNTS, rand_index
+from kernelframe.operators.agreement import PAIR_COUNTS, PAIR_SCORES, rand_index
 from kernelframe.operators.decomposition import fit_double, fit_one_shot
 from kernelframe.operators.eigensolver import Eigenpairs
 from kernelframe.operators.exact import FullKernel
@@ -34,8 +34,8 @@ REQUEST_RESULTS = (
     "problem STRING"
 )
 REPORT = (
-    "method STRING, n_points BIGINT, eigen_sum DOUBLE, wssse DOUBLE, tp DECIMAL(38, 0), tn DECIMAL(38, 0), "
-    "fp DECIMAL(38, 0), fn DECIMAL(38, 0), rand_index DOUBLE, silhouette DOUBLE, embedding_seconds DOUBLE"
+    f"method STRING, n_points BIGINT, eigen_sum DOUBLE, wssse DOUBLE, {PAIR_SCORES}, "
+    "silhouette DOUBLE, embedding_seconds DOUBLE"
 )
 
 

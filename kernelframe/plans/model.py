@@ -86,4 +86,5 @@ class SpectralModel:
         rank = len(decomposition.eigenvalues)
         saved = spark.read.schema(SAVED_CENTRES).parquet(f"{folder}/centres")
         table = collect_small(saved, "the saved centres", rank).sort_by("place")
-        return cls(decomposition, to_matrix(table["vec"], rank), table["cluster_no"].to_numpy(), table["cost"].to_numpy())
+        centres = to_matrix(table["vec"], rank)
+        return cls(decomposition, centres, table["cluster_no"].to_numpy(), table["cost"].to_numpy())

@@ -84,9 +84,10 @@ def seed_stability(
         raise ValueError("comparing draws takes at least two seeds")
     maps = [one_shot_map(kernel, sample.vectors) for sample in draw_landmark_sets(points, landmarks, seeds, width)]
     spectra = np.array([zero_padded(each.eigenvalues, k) for each in decompose(points, maps, k)])
+    summary = spectra.mean(axis=0), spectra.std(axis=0, ddof=1), spectra.min(axis=0), spectra.max(axis=0)
     return frame_of_columns(
         points.sparkSession,
-        [np.arange(1, k + 1), spectra.mean(axis=0), spectra.std(axis=0, ddof=1), spectra.min(axis=0), spectra.max(axis=0)],
+        [np.arange(1, k + 1), *summary],
         "component INT, mean_eigenvalue DOUBLE, sd_eigenvalue DOUBLE, min_eigenvalue DOUBLE, max_eigenvalue DOUBLE",
     )
 
@@ -146,7 +147,9 @@ def suggest_gammas(points: DataFrame, percents: Sequence[int], seed: int = 42) -
     )
 
 
-def estimate_spectrum(points: DataFrame, kernel: Kernel, k: int, tolerance: float, width: int, seed: int = 42) -> DataFrame:
+def estimate_spectrum(
+    points: DataFrame, kernel: Kernel, k: int, tolerance: float, width: int, seed: int = 42
+) -> DataFrame:
     """``component, eigenvalue, n_points``, within about ``tolerance`` (relative) of the full kernel's.
 
     Landmark eigenvalues rise towards the true ones, and doubling the landmarks roughly halves what

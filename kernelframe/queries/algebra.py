@@ -25,7 +25,8 @@ FROM x JOIN w USING (pos)
 def scale_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Whiten the points: divide each column by the root of its weight, or zero it unless that is positive."""
     tables = Tables(spark, folder)
-    scaled = matrix.scale_columns(tables.points(), tables.matrix("weights")[0], lambda w: F.nvl(inverse_sqrt(w), F.lit(0.0)))
+    (weights,) = tables.matrix("weights")
+    scaled = matrix.scale_columns(tables.points(), weights, lambda w: F.nvl(inverse_sqrt(w), F.lit(0.0)))
     return matrix.elements(scaled).withColumnRenamed("id", "point_id")
 
 

@@ -50,8 +50,8 @@ def spectral_cluster_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def spectral_job_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the pilot set by its full normalized affinity, save the result and score it."""
-    pilot = Tables(spark, folder).raw_pilot()
-    clustering = cluster_table(pilot, pilot.select("id", "truth"), WIDTH, EXACT_ARGUMENTS, new_folder(spark, "clustering"))
+    pilot, output = Tables(spark, folder).raw_pilot(), new_folder(spark, "clustering")
+    clustering = cluster_table(pilot, pilot.select("id", "truth"), WIDTH, EXACT_ARGUMENTS, output)
     return clustering.with_scores().withColumnRenamed("id", "pilot_id")
 
 
@@ -59,7 +59,8 @@ def spectral_job_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every queued request, run the valid ones on the pilot set and report on each."""
     tables = Tables(spark, folder)
     truth = tables.raw_pilot().select("id", "truth")
-    return run_requests(tables.read("job_requests"), tables.pilot(), truth, new_folder(spark, "requests")).drop("problem")
+    results = run_requests(tables.read("job_requests"), tables.pilot(), truth, new_folder(spark, "requests"))
+    return results.drop("problem")
 
 
 def cluster_new_points(spark: SparkSession, folder: str) -> DataFrame:

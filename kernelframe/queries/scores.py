@@ -18,7 +18,7 @@ from kernelframe.queries.tables import (
     WIDTH,
     Tables,
 )
-from kernelframe.session import spread, task_slots
+from kernelframe.session import task_slots
 from kernelframe.sources.storage import checkpoint
 
 PAIR_COLUMNS = [f"bigint({name}) AS {name}" for name in agreement.PAIR_COUNTS]
@@ -40,7 +40,9 @@ def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 CONTINGENCY_TABLE_SQL = f"""
 WITH {DISTINCT_RUNS_SQL}, {LATEST_TRUTH_SQL},
-counted AS (SELECT run_name, cluster_label, truth, count(*) AS n_points FROM runs JOIN truths USING (point_id) GROUP BY ALL)
+counted AS (
+    SELECT run_name, cluster_label, truth, count(*) AS n_points FROM runs JOIN truths USING (point_id) GROUP BY ALL
+)
 SELECT *, sum(n_points) OVER (PARTITION BY run_name, cluster_label)::BIGINT AS cluster_size,
           sum(n_points) OVER (PARTITION BY run_name, truth)::BIGINT AS class_size
 FROM counted
@@ -114,7 +116,8 @@ def run_agreement(spark: SparkSession, folder: str) -> DataFrame:
 CLUSTER_DISTANCES_SQL = f"""
 WITH {SOUND_POINTS_SQL}, {LATEST_TRUTH_SQL},
 labelled AS (SELECT point_id, truth, vec FROM sound JOIN truths USING (point_id))
-SELECT a.point_id, a.truth AS own_label, b.truth AS other_label, avg(pow(list_distance(a.vec, b.vec), 2)) AS mean_sq_dist
+SELECT a.point_id, a.truth AS own_label, b.truth AS other_label,
+       avg(pow(list_distance(a.vec, b.vec), 2)) AS mean_sq_dist
 FROM labelled a, labelled b GROUP BY ALL
 """
 
@@ -129,7 +132,8 @@ SILHOUETTE_POINTS_SQL = f"""
 WITH {SOUND_POINTS_SQL}, {DISTINCT_RUNS_SQL},
 labelled AS (SELECT run_name, point_id, cluster_label, vec FROM sound JOIN runs USING (point_id)),
 means AS (
-    SELECT run_name, x.point_id, x.cluster_label, y.cluster_label AS other, avg(pow(list_distance(x.vec, y.vec), 2)) AS mean
+    SELECT run_name, x.point_id, x.cluster_label, y.cluster_label AS other,
+           avg(pow(list_distance(x.vec, y.vec), 2)) AS mean
     FROM labelled x JOIN labelled y USING (run_name) GROUP BY ALL
 ),
 measured AS (
@@ -188,7 +192,7 @@ def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_euclidean_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Each true class's mean silhouette under plain Euclidean distance, estimated in linear time."""
-    scores = silhouette.euclidean_silhouettes(spread(_points_by_class(Tables(spark, folder))), WIDTH, seed=SEED)
+    scores = silhouette.euclidean_silhouettes(_points_by_class(Tables(spark, folder)), WIDTH, seed=SEED)
     by_class = scores.groupBy(F.col("label").alias("class_label"))
     return by_class.agg(F.count("*").alias("n_points"), F.avg("silhouette").alias("silhouette"))
 
@@ -207,4 +211,5 @@ def _points_by_class(tables: Tables) -> DataFrame:
 
 def _labelled_points(tables: Tables, labels: DataFrame) -> DataFrame:
     """Points joined to labels once, and over all cores, for the several passes that silhouettes take."""
-    return checkpoint(agreement.attach_labels(tables.points(), labels.repartition(task_slots(tables.spark), "id")))
+    slots = task_slots(tables.spark)
+    return checkpoint(agreement.attach_labels(*(side.repartition(slots, "id") for side in (tables.points(), labels))))

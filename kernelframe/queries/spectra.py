@@ -46,7 +46,8 @@ def approx_degrees(spark: SparkSession, folder: str) -> DataFrame:
     points = Tables(spark, folder).points()
     sample = draw_landmarks(points, LANDMARKS, SEED, WIDTH)
     degrees = landmarks.approximate_degrees(points, degree=landmarks.one_shot_map(RBF, sample.vectors))
-    return degrees.select("id", F.col("id").isin(sample.ids.tolist()), "degree").toDF("point_id", "is_landmark", "degree")
+    marked = degrees.withColumn("is_landmark", F.col("id").isin(sample.ids.tolist()))
+    return marked.selectExpr("id AS point_id", "is_landmark", "degree")
 
 
 def oneshot_eigen(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,8 @@ def embed_new_points(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_eigen_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The eigenvalues of a saved feature table before and after the feed's changes are merged into it."""
     tables = Tables(spark, folder)
-    features = FeatureTable(spark, new_folder(spark, "features"), landmarks.one_shot_map(RBF, tables.matrix("landmarks")))
+    feature_map = landmarks.one_shot_map(RBF, tables.matrix("landmarks"))
+    features = FeatureTable(spark, new_folder(spark, "features"), feature_map)
     features.load(spread(tables.points()))
     before = features.decomposition(COMPONENTS)
     features.merge(1, tables.feed())

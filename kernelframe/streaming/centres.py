@@ -58,7 +58,11 @@ class LiveAssignments(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, centres: np.ndarray):
         super().__init__(spark, folder)
         self._points = PointTable(
-            spark, f"{folder}/assignments", centres.shape[1], "label INT, sq_dist DOUBLE", lambda rows: assign(rows, centres)
+            spark,
+            f"{folder}/assignments",
+            width=centres.shape[1],
+            columns="label INT, sq_dist DOUBLE",
+            derive=lambda rows: assign(rows, centres),
         )
         self._quarantine = Versions(spark, f"{folder}/quarantine", f"{EVENT_HEADER}, vec ARRAY<DOUBLE>")
 
@@ -72,7 +76,8 @@ class LiveAssignments(BatchwiseJob):
 
     def result(self) -> DataFrame:
         """``id, centre_no, sq_dist, last_event_id``."""
-        return self._points.live().selectExpr("id", "bigint(label) AS centre_no", "sq_dist", "event_id AS last_event_id")
+        live = self._points.live()
+        return live.selectExpr("id", "bigint(label) AS centre_no", "sq_dist", "event_id AS last_event_id")
 
     def quarantined(self) -> DataFrame:
         """The events whose vectors were damaged."""

@@ -13,6 +13,9 @@ from kernelframe.sources.changes import sound_upserts
 from kernelframe.sources.versions import Versions
 from kernelframe.streaming.base import BatchwiseJob, distinct_events
 
+SAMPLE = "event_id BIGINT, id BIGINT, vec ARRAY<DOUBLE>, draw_no INT"
+SPECTRUM = "n_events BIGINT, gram ARRAY<DOUBLE>, eigenvalues ARRAY<DOUBLE>"
+
 
 class RunningSample(BatchwiseJob):
     """A uniform sample of exactly ``count`` of the events so far, or of all while there are fewer.
@@ -25,7 +28,7 @@ class RunningSample(BatchwiseJob):
         self.count = count
         self.width = width
         self.seed = seed
-        self._samples = Versions(spark, f"{folder}/sample", "event_id BIGINT, id BIGINT, vec ARRAY<DOUBLE>, draw_no INT")
+        self._samples = Versions(spark, f"{folder}/sample", SAMPLE)
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         sample = self._samples.latest(before=batch_no)
@@ -49,8 +52,7 @@ class RunningDecomposition(BatchwiseJob):
         super().__init__(spark, folder)
         self.feature_map = feature_map
         self.k = k
-        self._schema = "n_events BIGINT, gram ARRAY<DOUBLE>, eigenvalues ARRAY<DOUBLE>"
-        self._states = Versions(spark, f"{folder}/spectrum", self._schema)
+        self._states = Versions(spark, f"{folder}/spectrum", SPECTRUM)
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
         feature_map = self.feature_map
@@ -63,7 +65,7 @@ class RunningDecomposition(BatchwiseJob):
         gram, n_events = self._totals(before=batch_no)
         fitted = Decomposition.from_gram(feature_map, gram + added, self.k, n_events + n_added)
         state = (fitted.n_points, (gram + added).ravel(), fitted.eigenvalues)
-        self._states.publish(batch_no, frame_of_rows(self.spark, [state], self._schema))
+        self._states.publish(batch_no, frame_of_rows(self.spark, [state], SPECTRUM))
 
     def decomposition(self) -> Decomposition:
         """The current model, ready to embed vectors."""

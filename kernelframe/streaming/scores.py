@@ -7,14 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelframe.operators.agreement import LABEL_ORDER, PAIR_COUNTS, pair_confusion
+from kernelframe.operators.agreement import LABEL_ORDER, PAIR_SCORES, pair_confusion
 from kernelframe.sources.storage import checkpoint
 from kernelframe.sources.versions import KeyedTable, Versions
 from kernelframe.streaming.base import BatchwiseJob
 
 TRUTH = "id BIGINT, truth INT, labelled_at TIMESTAMP_NTZ"
 CONTINGENCY = "run_name STRING, label INT, truth INT, n_points BIGINT"
-SCORES = f"run_name STRING, n_points BIGINT, {' DECIMAL(38, 0), '.join(PAIR_COUNTS)} DECIMAL(38, 0), rand_index DOUBLE"
+SCORES = f"run_name STRING, n_points BIGINT, {PAIR_SCORES}"
 
 
 class RunningRandIndex(BatchwiseJob):
@@ -36,7 +36,7 @@ class RunningRandIndex(BatchwiseJob):
         touched = self._truth.merge(batch_no, batch)
         withdrawn = self._truth.lookup(touched, before=batch_no).selectExpr("id", "truth", "-1L AS n_points")
         entered = self._truth.lookup(touched, before=batch_no + 1).selectExpr("id", "truth", "1L AS n_points")
-        moves = self._stored_runs.join(withdrawn.unionByName(entered), "id").select("run_name", "label", "truth", "n_points")
+        moves = self._stored_runs.join(withdrawn.unionByName(entered), "id").drop("id")
         cells = moves.unionByName(self._tables.latest(before=batch_no)).groupBy("run_name", "label", "truth")
         table = self._tables.publish(batch_no, cells.agg(F.sum("n_points").alias("n_points")).where("n_points > 0"))
         self._scores.publish(batch_no, pair_confusion(table, ["run_name"]))

@@ -104,13 +104,17 @@ class _Builder:
         vectors = self.vectors(classes)
         vectors[:8] = damaged_vectors(32)
         vectors[20] = vectors[30] = vectors[10]
-        rows = [(3 * place - 50, None if place % 17 == 0 else int(classes[place]), vectors[place]) for place in range(130)]
+        rows = [(3 * no - 50, int(classes[no]) if no % 17 else None, vectors[no]) for no in range(130)]
         return self.table(rows, pilot_id=LONG, class_label=INT, vec=VECTOR)
 
     def shapes(self):
         angles = np.linspace(0, 2 * np.pi, 40, endpoint=False)
         ring = np.column_stack([np.cos(angles), np.sin(angles)])
-        strokes = {1: (2 * ring[::2], 14 * ring), 2: (ring[:9] + 1e7, ring[:12] + 1e7 + 9), 3: (ring[:8], ring[:8] + 500)}
+        strokes = {
+            1: (2 * ring[::2], 14 * ring),
+            2: (ring[:9] + 1e7, ring[:12] + 1e7 + 9),
+            3: (ring[:8], ring[:8] + 500),
+        }
         rows = [
             (set_id, label, point.tolist())
             for set_id, pair in strokes.items()
@@ -125,7 +129,10 @@ class _Builder:
     def cells(self):
         ids = [*self.ids[:60], 17, 18]
         values = [None, math.nan, math.inf, 0.0, -1.5, *np.linspace(0.1, 3, 25)]
-        rows = [(self.pick(ids), self.pick([self.pick(ids[:6]), self.pick(ids[:22])]), self.pick(values)) for _ in range(500)]
+        rows = [
+            (self.pick(ids), self.pick([self.pick(ids[:6]), self.pick(ids[:22])]), self.pick(values))
+            for _ in range(500)
+        ]
         return self.table(rows + rows[:40], row_id=LONG, col_id=LONG, cell_value=DOUBLE)
 
     def weights(self):
@@ -158,7 +165,8 @@ class _Builder:
             (0.05, 10, 20, 40, 60, 30),
         ]
         sizes = dict.fromkeys(["num_clusters", "num_iterations", "sample_size", "sample2_size", "inner_rank"], INT)
-        return self.table([(place, *row) for place, row in enumerate(arguments)], request_id=LONG, gamma=DOUBLE, **sizes)
+        rows = [(place, *row) for place, row in enumerate(arguments)]
+        return self.table(rows, request_id=LONG, gamma=DOUBLE, **sizes)
 
     def lines(self):
         points = [",".join(f"{2.5 * x:.3f}" for x in vector[:11]) for vector in self.vectors(self.classes)]
@@ -166,7 +174,8 @@ class _Builder:
         # Deliberately odd and corrupted lines.
         fields = ["1.", " .5\t", "+2E-1", "-0", "", "NaN", "1e999", '"1"', "−1", " 1", "1d", "0x1p1", "1 2", "."]
         points[5 : 5 + len(fields)] = [f"{field},1,2,3,4,5,6,7,8,9,10" for field in fields]
-        points[30:36] = ["", ",,,", points[30] + ",,", points[31] + ", ", points[32] + ",1", points[33].replace(",", ";")]
+        endings = [line + ending for line, ending in zip(points[30:], (",,", ", ", ",1"))]
+        points[30:36] = ["", ",,,", *endings, points[33].replace(",", ";")]
         points[-1] = ""
         labels[40:50] = ["", "+3", "007", "-1", " 4", "3.0", "2147483648", "-2147483648", "٣", "x"]
         point_files = {"B.csv": 100, "a b+c%20.csv": 1, "a.csv": 139}

@@ -99,10 +99,13 @@ def test_the_job_quarantines_damaged_rows_and_works_without_truth(spark, tmp_pat
 
 def test_cluster_numbers_carry_over_between_fits(spark, tmp_path):
     rows = rows_of(spark, blobs(60)[0])
-    first, second = (SpectralModel.fit(rows, fit_one_shot(rows, 15, 3, RBF, seed=seed), 3, seed=seed) for seed in (1, 2))
+    first, second = (
+        SpectralModel.fit(rows, fit_one_shot(rows, 15, 3, RBF, seed=seed), 3, seed=seed) for seed in (1, 2)
+    )
     first = replace(first, numbers=np.array([7, 0, 4]))
     second.numbered_like(first, rows).save(spark, str(tmp_path))
-    before, after = (columns_of(model.predict(rows), "id") for model in (first, SpectralModel.load(spark, str(tmp_path))))
+    reloaded = SpectralModel.load(spark, str(tmp_path))
+    before, after = (columns_of(model.predict(rows), "id") for model in (first, reloaded))
     assert (before["cluster_no"] == after["cluster_no"]).all()
 
 

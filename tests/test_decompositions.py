@@ -36,7 +36,11 @@ def test_double_without_compression_is_one_shot():
 
 @pytest.mark.parametrize(
     ("function", "complaint"),
-    [(lambda a, b: np.abs(a - b).sum(), "semi-definite"), (lambda a, b: a[0], "symmetric"), (lambda a, b: np.nan, "finite")],
+    [
+        (lambda a, b: np.abs(a - b).sum(), "semi-definite"),
+        (lambda a, b: a[0], "symmetric"),
+        (lambda a, b: np.nan, "finite"),
+    ],
 )
 def test_functions_that_are_no_kernels_are_rejected(function, complaint):
     with pytest.raises(ValueError, match=complaint):

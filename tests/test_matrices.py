@@ -88,7 +88,8 @@ def test_sparse_algebra_with_a_hot_row_and_column(spark, small_limits):
     assert_close(columns_of(product, "id")["vec"], links @ x)
     affinity = links + links.T
     expected = affinity / np.sqrt(np.outer(affinity.sum(axis=1), affinity.sum(axis=1)))
-    assert_close(columns_of(cells.normalize_symmetric(cells_of(spark, links)), "row_id", "col_id")["value"], expected[affinity > 0])
+    normalized = cells.normalize_symmetric(cells_of(spark, links))
+    assert_close(columns_of(normalized, "row_id", "col_id")["value"], expected[affinity > 0])
 
 
 def test_long_rows_can_be_assembled_in_segments(spark):

@@ -64,7 +64,8 @@ def test_double_eigen(spark, tables):
 def test_double_eigen_many_landmarks(spark, tables):
     points = tables.points()
     result = columns_of(spectra.double_eigen_many_landmarks(spark, tables.folder), "component")
-    assert_close(result["eigenvalue"], brute.eigenpairs(brute.double(points.x, points.landmarks(2000), 500, 100), 30)[0])
+    features = brute.double(points.x, points.landmarks(2000), 500, 100)
+    assert_close(result["eigenvalue"], brute.eigenpairs(features, 30)[0])
 
 
 def test_exact_embedding(spark, tables):
@@ -111,7 +112,8 @@ def test_refresh_eigen_after_changes(spark, tables):
     for stage, points in (("before", tables.points()), ("after", tables.live_points())):
         own = result["stage"] == stage
         assert set(result["n_points"][own]) == {len(points.x)}
-        assert_close(result["eigenvalue"][own], brute.eigenpairs(brute.one_shot(points.x, tables.matrix("landmarks")), 10)[0])
+        features = brute.one_shot(points.x, tables.matrix("landmarks"))
+        assert_close(result["eigenvalue"][own], brute.eigenpairs(features, 10)[0])
 
 
 def test_truncated_svd(spark, tables):
@@ -164,7 +166,7 @@ def test_rank_sweep(spark, tables):
 def test_method_comparisons(spark, tables):
     pilot = tables.pilot()
     kernel = brute.rbf(pilot.x, pilot.x)
-    errors = {row.method: row.frobenius_error for row in accuracy.compare_approximations(spark, tables.folder).collect()}
+    errors = dict(accuracy.compare_approximations(spark, tables.folder).drop("n_points").collect())
     values = columns_of(accuracy.spectrum_comparison(spark, tables.folder), "component")
     degrees = columns_of(accuracy.degree_comparison(spark, tables.folder), "pilot_id")
     assert_close(values["exact_eigenvalue"], brute.exact_eigenpairs(kernel, 10)[0])
@@ -210,7 +212,8 @@ def test_gamma_sweep(spark, tables):
 
 def test_landmark_seed_stability(spark, tables):
     points = tables.points()
-    draws = np.array([brute.eigenpairs(brute.one_shot(points.x, points.landmarks(70, seed)), 10)[0] for seed in range(1, 9)])
+    samples = [points.landmarks(70, seed) for seed in range(1, 9)]
+    draws = np.array([brute.eigenpairs(brute.one_shot(points.x, sample), 10)[0] for sample in samples])
     expected = [np.arange(1, 11), draws.mean(axis=0), draws.std(axis=0, ddof=1), draws.min(axis=0), draws.max(axis=0)]
     assert_close(sorted(tuning.landmark_seed_stability(spark, tables.folder).collect()), np.column_stack(expected))
 

@@ -56,7 +56,8 @@ def test_text_keeps_every_bit(spark, tmp_path):
     labels = np.arange(len(x), dtype=np.int32) - 7
     rows = rows_of(spark, x, np.arange(len(x)) * 10**15, label=labels).repartition(4)
     text.write_aligned_text(rows, str(tmp_path / "points"), str(tmp_path / "labels"), "TAB")
-    assert columns_of(text.read_vectors(spark, str(tmp_path / "points"), 3, "TAB"), "id")["vec"].tobytes() == x.tobytes()
+    read_back = text.read_vectors(spark, str(tmp_path / "points"), 3, "TAB")
+    assert columns_of(read_back, "id")["vec"].tobytes() == x.tobytes()
     assert (columns_of(text.read_labels(spark, str(tmp_path / "labels")), "id")["label"] == labels).all()
 
 
