@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from kernelframe.functions.kernels import CustomKernel, DotKernel, RbfKernel
-from kernelframe.operators import eigensolver, exact, grouped, tiles
+from kernelframe.operators import coarsening, eigensolver, exact, grouped, tiles
 from kernelframe.operators.accuracy import frobenius_errors
 from kernelframe.operators.decomposition import Decomposition, fit_double, fit_one_shot
 from kernelframe.operators.landmarks import double_map, one_shot_map
@@ -105,6 +105,20 @@ def test_the_exact_solver_finds_an_outlier_that_its_sample_missed(spark, monkeyp
     assert_same_span(columns_of(result.vectors, "id")["vec"], vectors, atol=1e-6)
 
 
+@pytest.mark.parametrize("shape", ["islands", "a long line"])
+def test_a_crowded_spectrum_is_solved_in_a_few_steps(spark, monkeypatch, caplog, shape):
+    monkeypatch.setattr(coarsening, "MAX_REGIONS", 200)
+    caplog.set_level("DEBUG", eigensolver.__name__)
+    places = np.arange(600) % 40 * 200 if shape == "islands" else np.arange(600)
+    x = np.random.default_rng(5).normal(size=(600, 2)) + places[:, None] * [1, 0]
+    affinity = brute.normalized_affinity(x)
+    result = exact.FullKernel.of(rows_of(spark, x), RBF).normalized_eigenpairs(2)
+    vectors = columns_of(result.vectors, "id")["vec"]
+    assert_close(result.eigenvalues, brute.exact_eigenpairs(affinity, 2)[0], rtol=1e-10)
+    assert_close(affinity @ vectors, vectors * result.eigenvalues, atol=1e-6)
+    assert caplog.text.count("eigensolver step") <= 8
+
+
 def test_the_solver_fails_rather_than_return_unconverged_vectors(spark):
     start = spark.range(1, 50).selectExpr("id", "array(1D) AS basis", "array(double(id)) AS image")
 
