@@ -59,6 +59,11 @@ def to_batch(columns: Iterable[Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def to_table(columns: Iterable[Any], schema: pa.Schema) -> pa.Table:
+    """As :func:`to_batch`, where Spark wants a table."""
+    return pa.Table.from_batches([to_batch(columns, schema)])
+
+
 def extended_schema(frame: DataFrame, kept: Sequence[str], added: str) -> StructType:
     """The schema of some of a frame's columns followed by new ones."""
     return StructType([frame.schema[name] for name in kept] + StructType.fromDDL(added).fields)
@@ -157,7 +162,7 @@ def collect_small(frame: DataFrame, what: str, width: int = 0) -> pa.Table:
 
 def frame_of_columns(spark: SparkSession, columns: Iterable[Any], schema: str | StructType) -> DataFrame:
     """A DataFrame of small local columns, given in schema order."""
-    return spark.createDataFrame(pa.Table.from_batches([to_batch(columns, arrow_schema(schema))]), schema)
+    return spark.createDataFrame(to_table(columns, arrow_schema(schema)), schema)
 
 
 def frame_of_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

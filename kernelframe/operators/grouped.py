@@ -18,6 +18,7 @@ from kernelframe.functions.batches import (
     require_local,
     to_batch,
     to_matrix,
+    to_table,
 )
 from kernelframe.functions.dense import leading_eigenpairs, nearest
 from kernelframe.functions.kernels import Kernel
@@ -43,11 +44,12 @@ def eigenvalues_by_group(
     Gram matrix, and those are added up. Nothing per group is collected, so groups can be many.
     """
     require_local(landmarks**2, "the landmark kernel matrix")
-    members = rows.select(group, "id", "vec").where(F.col(group).isNotNull())
-    counted = tiles.with_block_counts(members, group, ROWS_PER_PIECE)
+    counted = tiles.with_block_counts(rows.select(group, "id", "vec"), group, ROWS_PER_PIECE)
     pieces = counted.select(group, "vec", tiles.block_of("id", F.col("_blocks")).alias("piece"))
-    # The landmarks lie far within a group's first piece's worth of draws, so only those are ranked.
-    contenders = counted.where(draw_fraction(seed) * (F.col("_blocks") - 1) < 1)
+    # A row's hash tells its place in the draw to within a few square roots, so rows that it puts
+    # many times further back than the last landmark need not be ranked.
+    likely_place = draw_fraction(seed) * (F.col("_blocks") - 1) * ROWS_PER_PIECE
+    contenders = counted.where(likely_place < 10 * landmarks + 1000)
     drawn = first_drawn_per_group(contenders, group, landmarks, seed).select(
         group, "draw_no", "vec", tiles.every_block(F.col("_blocks")).alias("piece")
     )
@@ -63,7 +65,7 @@ def eigenvalues_by_group(
         axes = feature_map.projection / np.linalg.norm(feature_map.projection, axis=0)
         features = feature_map.then(axes.T)(to_matrix(piece["vec"], feature_map.width))
         gram = (features.T @ features).reshape(1, -1)
-        return pa.Table.from_batches([to_batch([piece[group][:1], [len(piece)], gram], gram_layout)])
+        return to_table([piece[group][:1], [len(piece)], gram], gram_layout)
 
     def spectrum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_points, gram = 0, 0.0
@@ -95,7 +97,7 @@ def cluster_each_group(
     def in_task(members):
         labels, eigenvalues = _cluster_small_set(to_matrix(members["vec"]), kernel, k, max_iterations, seed)
         columns = [*(members[name] for name in kept), labels, np.tile(eigenvalues, (len(members), 1))]
-        return pa.Table.from_batches([to_batch(columns, layout)])
+        return to_table(columns, layout)
 
     def distributed(members):
         eigenvalues, embedded = FullKernel.of(members, kernel).normalized_eigenpairs(k, seed=seed)

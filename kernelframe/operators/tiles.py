@@ -19,19 +19,21 @@ from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kernelframe.functions.batches import arrow_schema, collect_if_small, max_local_rows, to_batch
+from kernelframe.functions.batches import arrow_schema, collect_if_small, max_local_rows, to_batch, to_table
 from kernelframe.functions.dense import SLICE_SIDE, patches, row_slices
 from kernelframe.operators.joins import attach
 from kernelframe.session import MAX_TASKS, task_slots
 
 # A tile whose every cell is held or returned.
 CELL_BLOCK_ROWS = 1024
-# A tile that is reduced slice by slice: larger blocks mean fewer copies of each row in the shuffle.
+# A tile that is reduced patch by patch: larger blocks mean fewer copies of each row in the shuffle.
 MIN_BLOCK_ROWS = 256
 MAX_BLOCK_ROWS = 16_384
+
 MAX_BROADCAST_ROWS = 20_000
 
 Columns = Sequence[Any]
+TileFunction = Callable[[pa.Table, pa.Table], Columns]
 
 
 def map_blocks(
@@ -41,12 +43,10 @@ def map_blocks(
     layout = arrow_schema(schema)
     hashed = rows.withColumn("_hash", F.xxhash64("id", F.lit(seed)))
     blocks = _dealt_evenly(hashed.withColumn("_tile", F.pmod("_hash", F.lit(n_blocks))), n_blocks, per_task=512)
-    return blocks.applyInArrow(lambda block: _table(compute(block.sort_by("_hash")), layout), schema)
+    return blocks.applyInArrow(lambda block: to_table(compute(block.sort_by("_hash")), layout), schema)
 
 
-def map_symmetric_tiles(
-    rows: DataFrame, n_rows: int, compute: Callable[[pa.Table, pa.Table], Columns], schema: str
-) -> DataFrame:
+def map_symmetric_tiles(rows: DataFrame, n_rows: int, compute: TileFunction, schema: str) -> DataFrame:
     """Apply ``compute`` once to each unordered pair of blocks of one table.
 
     On the diagonal both arguments are the same object. Elsewhere ``compute`` also stands in for the
@@ -66,14 +66,13 @@ def mirrored_patches(low: pa.Table, high: pa.Table) -> Iterator[tuple[slice, sli
             yield rows, columns, low is not high or rows.start < columns.start
 
 
-def with_block_counts(rows: DataFrame, group: str, block_rows: int, name: str = "_blocks") -> DataFrame:
-    """Add the number of blocks of about ``block_rows`` rows that each row's group needs."""
-    return _attach_counts(rows, _large_groups(rows, group, block_rows, name), group)
+def with_block_counts(rows: DataFrame, group: str, block_rows: int) -> DataFrame:
+    """The rows that have a group, with ``_blocks``: how many blocks of about ``block_rows`` it needs."""
+    members = rows.where(F.col(group).isNotNull())
+    return _attach_counts(members, _large_groups(members, group, block_rows, "_blocks"), group)
 
 
-def map_group_tiles(
-    counted: DataFrame, group: str, compute: Callable[[pa.Table, pa.Table], Columns], schema: StructType
-) -> DataFrame:
+def map_group_tiles(counted: DataFrame, group: str, compute: TileFunction, schema: StructType) -> DataFrame:
     """As :func:`map_symmetric_tiles`, within each group of the result of :func:`with_block_counts`."""
     tiles = _to_symmetric_tiles(counted, F.col("_blocks"))
     grouped = tiles.repartition(task_slots(counted.sparkSession), group, "_tile").groupBy(group, "_tile")
@@ -83,7 +82,7 @@ def map_group_tiles(
 def map_against(
     left: DataFrame,
     right: DataFrame,
-    compute: Callable[[pa.Table, pa.Table], Columns],
+    compute: TileFunction,
     schema: str | StructType,
     *,
     width: int,
@@ -148,22 +147,17 @@ def _dealt_evenly(rows: DataFrame, n_tiles: int, per_task: int) -> GroupedData:
 
 
 def _to_symmetric_tiles(rows: DataFrame, n_blocks: Column) -> DataFrame:
-    """Copy each row into the tiles of its block; ``_high`` marks the second block of a tile."""
+    """Copy each row into the tiles of its block. ``_side`` is 0 on the diagonal, else its sign tells the block."""
     copies = rows.select("*", block_of("id", n_blocks).alias("_own"), every_block(n_blocks).alias("_other"))
     tile = "greatest(_own, _other) * (greatest(_own, _other) + 1) div 2 + least(_own, _other)"
-    return copies.selectExpr("*", f"{tile} AS _tile", "_own > _other AS _high").drop("_own", "_other")
+    return copies.selectExpr("*", f"{tile} AS _tile", "_own - _other AS _side").drop("_own", "_other")
 
 
-def _on_symmetric_tile(compute: Callable[[pa.Table, pa.Table], Columns], layout: pa.Schema):
+def _on_symmetric_tile(compute: TileFunction, layout: pa.Schema) -> Callable[[pa.Table], pa.Table]:
     def on_tile(tile):
-        # Tiles are numbered along the rows of a triangle, so a diagonal one ends a triangular number.
-        ending = 8 * (tile["_tile"][0].as_py() + 1) + 1
-        if math.isqrt(ending) ** 2 == ending:
-            return _table(compute(tile, tile), layout)
-        high = tile["_high"].to_numpy()
-        if high.all() or not high.any():
-            return layout.empty_table()
-        return _table(compute(tile.filter(~high), tile.filter(high)), layout)
+        sides = tile["_side"].to_numpy()
+        low, high = (tile.filter(sides < 0), tile.filter(sides > 0)) if sides[0] else (tile, tile)
+        return to_table(compute(low, high), layout) if len(low) and len(high) else layout.empty_table()
 
     return on_tile
 
@@ -205,7 +199,3 @@ def _groups(table: pa.Table, group: str | None) -> Iterator[tuple[Any, pa.Table]
     members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
     for value, positions in zip(encoded.dictionary.to_pylist(), members):
         yield value, table.take(positions)
-
-
-def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
-    return pa.Table.from_batches([to_batch(columns, layout)])

@@ -9,12 +9,12 @@ from dataclasses import astuple, dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import collect_small, frame_of_rows
 from kernelframe.functions.kernels import RbfKernel
-from kernelframe.functions.vectors import Shape, is_sound, shape_of
+from kernelframe.functions.vectors import is_sound, shape_of, vector_width
 from kernelframe.operators.agreement import PAIR_COUNTS, PAIR_SCORES, rand_index
 from kernelframe.operators.decomposition import fit_double, fit_one_shot
 from kernelframe.operators.eigensolver import Eigenpairs
@@ -60,8 +60,13 @@ class ClusteringArguments:
     inner_rank: int | None = None
     seed: int = 42
 
-    def method(self, n_points: float = math.inf) -> str:
-        """The method for that many points. Raises :class:`InvalidArguments` if there is none."""
+    def method(self) -> str:
+        """The method that valid arguments choose."""
+        self.validate()
+        return self._chosen_method()
+
+    def validate(self, n_points: float = math.inf) -> None:
+        """Raise :class:`InvalidArguments` unless the job can run, on that many points if given."""
         if None in (self.gamma, self.num_clusters, self.num_iterations, self.sample_size):
             raise InvalidArguments("gamma, num_clusters, num_iterations and sample_size are required")
         if not 0 < self.gamma < math.inf:
@@ -72,13 +77,14 @@ class ClusteringArguments:
             raise InvalidArguments("num_clusters must lie between 2 and the number of points")
         if self.sample_size > n_points:
             raise InvalidArguments(f"a sample of {self.sample_size} exceeds the {n_points} points")
+        sizes = [self.num_clusters, self.inner_rank, self.sample2_size, self.sample_size]
+        if self._chosen_method() == DOUBLE and sizes != sorted(sizes):
+            raise InvalidArguments("need num_clusters <= inner_rank <= sample2_size <= sample_size")
+
+    def _chosen_method(self) -> str:
         if self.sample_size <= self.num_clusters:
             return EXACT
-        if not self.sample2_size or self.inner_rank is None:
-            return ONE_SHOT
-        if not self.num_clusters <= self.inner_rank <= self.sample2_size <= self.sample_size:
-            raise InvalidArguments("need num_clusters <= inner_rank <= sample2_size <= sample_size")
-        return DOUBLE
+        return DOUBLE if self.sample2_size and self.inner_rank is not None else ONE_SHOT
 
 
 @dataclass(frozen=True)
@@ -113,37 +119,37 @@ class Clustering(NamedTuple):
         return self.assignments.withColumns({name: F.lit(getattr(self.report, name)).cast("double") for name in names})
 
 
-def spectral_embedding(points: DataFrame, arguments: ClusteringArguments, shape: Shape) -> Eigenpairs:
-    """Add ``coords`` and ``row_norm``, by the method that the arguments choose. Rows are not rescaled."""
-    method, k, seed = arguments.method(shape.n_rows), arguments.num_clusters, arguments.seed
+def spectral_embedding(points: DataFrame, arguments: ClusteringArguments, width: int | None = None) -> Eigenpairs:
+    """Add ``coords`` and ``row_norm``, by the method that the arguments choose. Rows are not rescaled.
+
+    Fails if the sample, or the number of clusters, exceeds the points.
+    """
+    method, k, seed = arguments.method(), arguments.num_clusters, arguments.seed
     kernel = RbfKernel(arguments.gamma)
     if method == EXACT:
-        return FullKernel(points, kernel, *shape).normalized_eigenpairs(k, "coords", seed)
+        full = FullKernel.of(points, kernel)
+        arguments.validate(full.n_points)
+        return full.normalized_eigenpairs(k, "coords", seed)
     if method == ONE_SHOT:
-        fitted = fit_one_shot(points, arguments.sample_size, k, kernel, normalized=True, seed=seed, width=shape.width)
+        fitted = fit_one_shot(points, arguments.sample_size, k, kernel, normalized=True, seed=seed, width=width)
     else:
         sizes = arguments.sample_size, arguments.sample2_size, arguments.inner_rank
-        fitted = fit_double(points, *sizes, k, kernel, seed=seed, width=shape.width)
+        fitted = fit_double(points, *sizes, k, kernel, seed=seed, width=width)
     return Eigenpairs(fitted.eigenvalues, fitted.embed(points, "coords"))
 
 
 def cluster_points(
-    points: DataFrame,
-    truth: DataFrame | None,
-    arguments: ClusteringArguments,
-    output: str,
-    shape: Shape | None = None,
+    points: DataFrame, truth: DataFrame | None, arguments: ClusteringArguments, output: str, width: int | None = None
 ) -> Clustering:
     """Cluster sound rows, and write ``assignments`` and ``report`` below ``output``.
 
     ``truth`` holds ``id, truth`` for any of the points.
     """
-    spark, points = points.sparkSession, points.select("id", "vec")
-    shape = shape or shape_of(points)
+    spark, width = points.sparkSession, width or vector_width(points)
     started = time.perf_counter()
-    eigenvalues, embedded = spectral_embedding(points, arguments, shape)
+    eigenvalues, embedded = spectral_embedding(points.select("id", "vec"), arguments, width)
     with cached(embedded):
-        embedded.count()
+        n_points = embedded.count()
         seconds = time.perf_counter() - started
         clusters = fit_kmeans(
             embedded,
@@ -153,23 +159,22 @@ def cluster_points(
             width=len(eigenvalues),
             seed=arguments.seed,
         )
-        labelled = assign(embedded, clusters.centres, "coords")
         (assignments, pairs), silhouette = concurrently(
             spark,
             [
                 lambda: _save_and_compare(assign(embedded.drop("vec"), clusters.centres, "coords"), truth, output),
-                lambda: mean_silhouette(labelled, shape.width),
+                lambda: mean_silhouette(assign(embedded, clusters.centres, "coords"), width),
             ],
         )
     report = ClusteringReport(
-        arguments.method(),
-        shape.n_rows,
-        float(eigenvalues.sum()),
-        clusters.scatter,
-        *(int(pairs[name]) for name in PAIR_COUNTS),
-        pairs["rand_index"],
-        silhouette,
-        seconds,
+        method=arguments.method(),
+        n_points=n_points,
+        eigen_sum=float(eigenvalues.sum()),
+        wssse=clusters.scatter,
+        **{name: int(pairs[name]) for name in PAIR_COUNTS},
+        rand_index=pairs["rand_index"],
+        silhouette=silhouette,
+        embedding_seconds=seconds,
     )
     frame_of_rows(spark, [astuple(report)], REPORT).write.parquet(f"{output}/report")
     logger.info("%s", report)
@@ -186,7 +191,7 @@ def cluster_text_files(
     delimiter: str = ",",
 ) -> Clustering:
     """:func:`cluster_points` for text files. The parsed and the quarantined lines are saved as well."""
-    arguments.method()
+    arguments.validate()
 
     def load_points():
         return text.save_lines(text.read_vectors(spark, points_path, width, delimiter), f"{output}/points").accepted
@@ -198,17 +203,17 @@ def cluster_text_files(
         return labels.selectExpr("id", "label AS truth")
 
     points, truth = concurrently(spark, [load_points, load_truth])
-    return cluster_points(points, truth, arguments, output)
+    return cluster_points(points, truth, arguments, output, width)
 
 
 def cluster_table(
     rows: DataFrame, truth: DataFrame | None, width: int, arguments: ClusteringArguments, output: str
 ) -> Clustering:
     """:func:`cluster_points` for unchecked rows. Those with damaged vectors are saved to ``quarantine``."""
-    arguments.method()
+    arguments.validate()
     sound = is_sound("vec", width)
     rows.where(~sound).write.parquet(f"{output}/quarantine")
-    return cluster_points(rows.where(sound), truth, arguments, output)
+    return cluster_points(rows.where(sound), truth, arguments, output, width)
 
 
 def run_requests(requests: DataFrame, points: DataFrame, truth: DataFrame | None, output: str) -> DataFrame:
@@ -221,7 +226,7 @@ def run_requests(requests: DataFrame, points: DataFrame, truth: DataFrame | None
 
     def serve(arguments, request_ids):
         first, *others = request_ids
-        assignments, report = cluster_points(shared, truth, arguments, f"{output}/request-{first}", shape)
+        assignments, report = cluster_points(shared, truth, arguments, f"{output}/request-{first}", shape.width)
         for request_id in others:
             assignments.write.parquet(f"{output}/request-{request_id}/assignments")
         scores = report.method, report.eigen_sum, report.wssse, report.rand_index, report.silhouette
@@ -232,7 +237,7 @@ def run_requests(requests: DataFrame, points: DataFrame, truth: DataFrame | None
         for request in collect_small(requests, "the request queue").sort_by("request_id").to_pylist():
             arguments = ClusteringArguments(*(request[name] for name in REQUEST_ARGUMENTS))
             try:
-                arguments.method(shape.n_rows)
+                arguments.validate(shape.n_rows)
             except InvalidArguments as problem:
                 logger.info("request %d is invalid: %s", request["request_id"], problem)
                 results.append((request["request_id"], INVALID, None, None, None, None, str(problem)))
@@ -244,7 +249,7 @@ def run_requests(requests: DataFrame, points: DataFrame, truth: DataFrame | None
     return frame_of_rows(spark, sorted(results), REQUEST_RESULTS)
 
 
-def _save_and_compare(labelled: DataFrame, truth: DataFrame | None, output: str):
+def _save_and_compare(labelled: DataFrame, truth: DataFrame | None, output: str) -> tuple[DataFrame, Row]:
     """The saved assignments, and their pair counts against the truth."""
     if truth is None:
         labelled = labelled.withColumn("truth", F.lit(None).cast("int"))

@@ -7,10 +7,10 @@ import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from kernelframe.functions.batches import frame_of_rows
 from kernelframe.functions.kernels import DotKernel, Kernel
-from kernelframe.operators.decomposition import Decomposition, eigenvalue_table, fit_one_shot
+from kernelframe.operators.decomposition import EIGENVALUES, Decomposition, eigenvalue_table, fit_one_shot
 from kernelframe.operators.landmarks import FeatureMap, landmark_features
 from kernelframe.operators.matrix import gram_matrix
 from kernelframe.sources import text
@@ -19,6 +19,8 @@ from kernelframe.sources.storage import save_table
 
 logger = logging.getLogger(__name__)
 
+REPORT = f"{EIGENVALUES}, n_points BIGINT, n_rejected BIGINT, n_zeroed BIGINT, seconds DOUBLE"
+
 
 class SavedEigenpairs(NamedTuple):
     """The tables ``component, eigenvalue`` and ``id, vec``, as read back."""
@@ -49,18 +51,18 @@ def decompose_text_files(
 ) -> DataFrame:
     """Save the one-shot eigenpairs of the points in text files, beside the parsed and quarantined lines.
 
-    Returns ``component, eigenvalue`` with ``n_points, n_rejected, n_zeroed`` and the ``seconds`` from
-    drawing the landmarks to the last eigenvector written.
+    Also saves and returns a ``report``: ``component, eigenvalue`` with ``n_points, n_rejected, n_zeroed``
+    and the ``seconds`` from drawing the landmarks to the last eigenvector written.
     """
     points, rejected = text.save_lines(text.read_vectors(spark, path, width, delimiter), f"{output}/points")
     started = time.perf_counter()
     fitted = fit_one_shot(points, landmarks, k, kernel, normalized=normalized, seed=seed, width=width)
-    saved = save_eigenpairs(points, fitted, output)
+    save_eigenpairs(points, fitted, output)
     seconds = time.perf_counter() - started
     logger.info("decomposed %d points in %.2f seconds", fitted.n_points, seconds)
-    counts = {"n_points": fitted.n_points, "n_rejected": rejected.count(), "n_zeroed": fitted.n_zeroed}
-    figures = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
-    return saved.eigenvalues.withColumns({**figures, "seconds": F.lit(seconds)})
+    figures = fitted.n_points, rejected.count(), fitted.n_zeroed, seconds
+    rows = [(component, eigenvalue, *figures) for component, eigenvalue in enumerate(fitted.eigenvalues, start=1)]
+    return save_table(frame_of_rows(spark, rows, REPORT).coalesce(1), f"{output}/report")
 
 
 class FeatureTable(PointTable):

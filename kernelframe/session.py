@@ -31,9 +31,15 @@ def build_session(app_name: str = "kernelframe", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy, even one that has yet to scale up."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "1" if runs_locally(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(configured))
 
 
 def ample_tasks(spark: SparkSession) -> int:

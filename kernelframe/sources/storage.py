@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kernelframe.session import runs_locally
+
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -33,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and not context.master.startswith("local"):
+        if not named and not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="kernelframe-"))
     return context.getCheckpointDir()

@@ -1,7 +1,7 @@
 """Tables that change over time, kept as numbered Parquet folders that are never rewritten.
 
-A job that dies half-way through a write leaves a folder without a marker, which readers ignore.
-Each table has one writer at a time.
+A folder counts once an empty file of its name exists in ``_published``, so readers never see what a
+job left half-written. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from kernelframe.operators.joins import latest_per_key
 
-MARKER = "_PUBLISHED"
+MARKERS = "_published"
 REWRITE_SHARE = 0.2
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -28,22 +28,22 @@ class Versions:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._known: dict[int, str] | None = None
+        self._names: set[str] = set()
 
     def paths(self, before: int | None = None) -> dict[int, str]:
         """The folders of the published versions, optionally only those below a number, in order."""
-        published = sorted((self._known or self._list()).items())
-        return {number: folder for number, folder in published if before is None or number < before}
+        self._refresh()
+        numbered = {int(name.partition("-")[0]): f"{self.folder}/{name}" for name in sorted(self._names)}
+        return {number: folder for number, folder in numbered.items() if before is None or number < before}
 
     @contextmanager
     def publishing(self, number: int) -> Iterator[str]:
         """A new folder to write into, which becomes version ``number`` if the block succeeds."""
-        folder = f"{self.folder}/v{number:012d}-{uuid.uuid4().hex}"
-        yield folder
-        marker, filesystem = self._locate(f"{folder}/{MARKER}")
-        filesystem.create(marker).close()
-        # As the only writer, this object need not list the folder again.
-        self._known = {**self.paths(), number: folder}
+        name = f"{number:012d}-{uuid.uuid4().hex}"
+        yield f"{self.folder}/{name}"
+        marker, filesystem = self._locate(f"{self.folder}/{MARKERS}/{name}")
+        filesystem.create(marker, False).close()
+        self._names.add(name)
 
     def publish(self, number: int, frame: DataFrame) -> DataFrame:
         """Write a frame as version ``number`` and return it as read from there."""
@@ -70,10 +70,12 @@ class Versions:
             self.schema = self.spark.read.parquet(paths[0]).schema
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _list(self) -> dict[int, str]:
-        pattern, filesystem = self._locate(f"{self.folder}/v*/{MARKER}")
-        folders = sorted(found.getPath().getParent().toString() for found in filesystem.globStatus(pattern) or [])
-        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+    def _refresh(self) -> None:
+        """List the markers. Reading them one by one is skipped while only this object has added any."""
+        pattern, filesystem = self._locate(f"{self.folder}/{MARKERS}/*")
+        markers = filesystem.globStatus(pattern) or []
+        if len(markers) != len(self._names) or (markers and markers[-1].getPath().getName() not in self._names):
+            self._names = {marker.getPath().getName() for marker in markers}
 
     def _locate(self, path: str):
         located = self.spark._jvm.org.apache.hadoop.fs.Path(path)

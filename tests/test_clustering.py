@@ -15,6 +15,7 @@ from kernelframe.operators.kmeans import fit_kmeans
 from kernelframe.plans import refinement
 from kernelframe.plans.clustering import ClusteringArguments, InvalidArguments, cluster_table
 from kernelframe.plans.model import SpectralModel
+from kernelframe.sources.versions import Versions
 from tests import brute_force as brute
 from tests.odd_tables import damaged_vectors
 from tests.support import assert_close, blobs, columns_of, rows_of
@@ -53,7 +54,7 @@ def test_refinement_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
         refinement.refine_centres(rows, x[:5], 4, str(tmp_path))
     assert_close(refinement.refine_centres(rows, x[:5], 4, str(tmp_path)).centres, brute.lloyd(x, x[:5], 4))
     assert len(passes) == 6
-    assert len(list(tmp_path.iterdir())) == 4
+    assert list(Versions(spark, str(tmp_path)).paths()) == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize(
@@ -68,7 +69,9 @@ def test_refinement_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
     ],
 )
 def test_sample_sizes_choose_the_method(sizes, method):
-    assert ClusteringArguments(0.05, 10, 20, *sizes).method(100) == method
+    arguments = ClusteringArguments(0.05, 10, 20, *sizes)
+    arguments.validate(100)
+    assert arguments.method() == method
 
 
 @pytest.mark.parametrize(
@@ -83,7 +86,7 @@ def test_sample_sizes_choose_the_method(sizes, method):
 )
 def test_invalid_arguments(change):
     with pytest.raises(InvalidArguments):
-        replace(ClusteringArguments(0.05, 10, 20, 70, 50, 30), **change).method(100)
+        replace(ClusteringArguments(0.05, 10, 20, 70, 50, 30), **change).validate(100)
 
 
 def test_the_job_quarantines_damaged_rows_and_works_without_truth(spark, tmp_path):

@@ -50,8 +50,9 @@ def test_spectral_job_requests(spark, tables):
     assert not results
 
 
-def test_cluster_new_points(spark, supplied):
-    tables = supplied("sf0.001")
+@pytest.mark.parametrize("scale", [None, "sf0.001"])
+def test_cluster_new_points(spark, tables, supplied, scale):
+    tables = supplied(scale) if scale else tables
     points, events, truth = tables.points(), tables.events(), tables.truth()
     result = columns_of(clustering.cluster_new_points(spark, tables.folder), "origin", "id")
     assert (result["id"] == np.concatenate([events.ids, points.ids])).all()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kernelframe.operators import indexing
+from kernelframe.queries import inputs
 from kernelframe.sources import storage, text
 from kernelframe.sources.synthetic import gaussian_rows
 from kernelframe.sources.versions import KeyedTable, Versions
@@ -71,6 +72,14 @@ def test_gaussian_rows_are_normal_independent_and_repeatable(spark):
     assert not np.isin(columns_of(gaussian_rows(spark, 50, 5, 1000, seed=1), "id")["vec"] / 1000, x).any()
 
 
+def test_one_gaussian_vector_is_generated_per_stored_point(spark, tables):
+    n_points = len(tables.rows("points"))
+    result = columns_of(inputs.gaussian_vectors(spark, tables.folder), "id", "pos")
+    assert (result["id"] == np.repeat(np.arange(n_points), 11)).all()
+    assert len(set(result["value"])) == 11 * n_points
+    assert result["value"].std() == pytest.approx(1000, abs=4000 / np.sqrt(11 * n_points))
+
+
 def test_working_folders_lie_in_the_configured_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.new_folder(spark, "trial")
 
@@ -99,6 +108,8 @@ def test_an_unfinished_version_is_invisible(spark, tmp_path):
         raise KeyboardInterrupt
     reopened = Versions(spark, str(tmp_path))
     assert (reopened.latest().count(), reopened.latest(before=10).count(), reopened.history().count()) == (2, 1, 3)
+    reopened.publish(11, spark.range(4))
+    assert versions.latest().count() == 4
 
 
 def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
@@ -111,7 +122,7 @@ def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
     files = sorted(tmp_path.rglob("*"))
     table.merge(3, spark.createDataFrame(batches[2], schema))
     assert sorted(tmp_path.rglob("*")) == files
-    assert len(list((tmp_path / "full").iterdir())) == 2
+    assert len(Versions(spark, str(tmp_path / "full")).paths()) == 2
     assert sorted(table.read().collect()) == [(1, 5, "newest"), (2, None, "untouched"), (3, 2, "changed")]
     assert sorted(table.lookup(spark.range(2, 9), before=3).collect()) == [(2, None, "untouched"), (3, 1, "added")]
 
@@ -121,7 +132,7 @@ def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     table.load(spark.range(100).selectExpr("id", "0 AS at"))
     for batch_no in (1, 2, 3):
         table.merge(batch_no, spark.range(batch_no, batch_no + 2).selectExpr("id", f"{batch_no} AS at"))
-    assert len(list((tmp_path / "full").iterdir())) == 1
+    assert len(Versions(spark, str(tmp_path / "full")).paths()) == 1
     assert columns_of(table.read(), "id")["at"].tolist() == [0, 1, 2, 3, 3] + [0] * 95
     monkeypatch.setattr("kernelframe.sources.versions.MAX_BROADCAST_KEYS", 1)
     assert columns_of(table.read(), "id")["at"].tolist() == [0, 1, 2, 3, 3] + [0] * 95
