@@ -7,6 +7,7 @@ import dataclasses
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from kernelframe.functions.kernels import kernel_from_spec
@@ -43,6 +44,8 @@ def decompose(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
         options.components,
         options.landmarks,
         options.kernel,
+        inner_landmarks=options.inner_landmarks,
+        inner_rank=options.inner_rank,
         delimiter=options.delimiter,
         width=options.width,
         normalized=options.normalized,
@@ -73,6 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument("output", help="a new folder for the results")
             subparser.add_argument("--delimiter", default=",", help="a regular expression, SPACE or TAB")
             subparser.add_argument("--width", type=int, help="numbers per line (default: the most common count)")
+            subparser.add_argument("--inner-landmarks", type=int, help="with --inner-rank, chooses the double method")
+            subparser.add_argument("--inner-rank", type=int)
         return subparser
 
     clustering = add(cluster, reads_text=True)
@@ -81,14 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
     clustering.add_argument("--clusters", type=int, required=True)
     clustering.add_argument("--iterations", type=int, default=20)
     clustering.add_argument("--landmarks", type=int, default=0, help="up to --clusters means the exact method")
-    clustering.add_argument("--inner-landmarks", type=int, help="with --inner-rank, chooses the double method")
-    clustering.add_argument("--inner-rank", type=int)
 
     decomposing = add(decompose, reads_text=True)
     decomposing.add_argument("--kernel", type=kernel_from_spec, default="dot", help="dot, rbf or rbf_<gamma>")
     decomposing.add_argument("--landmarks", type=int, required=True)
     decomposing.add_argument("--components", type=int, help="default: all")
-    decomposing.add_argument("--normalized", action=argparse.BooleanOptionalAction, default=True)
+    decomposing.add_argument("--normalized", action=argparse.BooleanOptionalAction, default=True, help="one-shot only")
 
     measuring = add(accuracy, reads_text=False)
     measuring.add_argument("--kernel", type=kernel_from_spec, default="rbf", help="dot, rbf or rbf_<gamma>")
@@ -108,7 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         report = options.command(SparkSession.getActiveSession() or build_session(), options)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         parser.error(str(problem))
     for line in report:
         print(json.dumps(line))

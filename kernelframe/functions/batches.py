@@ -161,8 +161,8 @@ def collect_small(frame: DataFrame, what: str, width: int = 0) -> pa.Table:
 
 
 def frame_of_columns(spark: SparkSession, columns: Iterable[Any], schema: str | StructType) -> DataFrame:
-    """A DataFrame of small local columns, given in schema order."""
-    return spark.createDataFrame(to_table(columns, arrow_schema(schema)), schema)
+    """A DataFrame of small local columns, given in schema order. It is saved as a single file."""
+    return spark.createDataFrame(to_table(columns, arrow_schema(schema)), schema).coalesce(1)
 
 
 def frame_of_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -85,8 +85,7 @@ def leading_eigenpairs(
     """The ``k`` largest non-zero eigenvalues, falling, and their unit eigenvectors as columns.
 
     Eigenvalues up to ``rtol`` times the largest count as zero; the default is the matrix size times
-    machine precision, and no less than the noise of a small matrix. Each eigenvector's largest
-    entry is made positive, so signs repeat from run to run.
+    machine precision, and no less than the noise of a small matrix.
     """
     if not symmetric.size:
         return np.zeros(0), np.zeros((0, 0))
@@ -94,9 +93,14 @@ def leading_eigenpairs(
     if rtol is None:
         rtol = max(len(values), 16) * EPSILON
     kept = np.flatnonzero(values > max(rtol * values[-1], 0.0))[::-1][:k]
-    vectors = vectors[:, kept]
-    peaks = vectors[np.abs(vectors).argmax(axis=0), np.arange(len(kept))]
-    return values[kept], vectors * np.sign(peaks)
+    return values[kept], with_fixed_signs(vectors[:, kept])
+
+
+def with_fixed_signs(columns: np.ndarray) -> np.ndarray:
+    """Make each column's largest entry positive, so that arbitrary signs repeat from run to run."""
+    if not columns.size:
+        return columns
+    return columns * np.sign(columns[np.abs(columns).argmax(axis=0), np.arange(columns.shape[1])])
 
 
 def zero_padded(values: np.ndarray, length: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kernelframe.functions.vectors import vector_sum
 from kernelframe.operators.joins import Salting, join_both_ends
-from kernelframe.sources.storage import cached
+from kernelframe.storage import cached
 
 
 def sum_duplicates(cells: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def fit_double(
 
 def eigenvalue_table(spark: SparkSession, eigenvalues: np.ndarray) -> DataFrame:
     """``component, eigenvalue``, with components numbered from 1."""
-    return frame_of_columns(spark, [np.arange(1, len(eigenvalues) + 1), eigenvalues], EIGENVALUES).coalesce(1)
+    return frame_of_columns(spark, [np.arange(1, len(eigenvalues) + 1), eigenvalues], EIGENVALUES)
 
 
 def _landmarks(rows: DataFrame, count: int, seed: int, width: int | None, allow_fewer: bool) -> np.ndarray:

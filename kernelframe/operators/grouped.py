@@ -29,7 +29,7 @@ from kernelframe.operators.kmeans import assign, cluster_sample, fit_kmeans
 from kernelframe.operators.landmarks import one_shot_map
 from kernelframe.operators.sampling import draw_fraction, first_drawn_per_group
 from kernelframe.session import concurrently, task_slots
-from kernelframe.sources.storage import cached, new_folder, save_table
+from kernelframe.storage import cached, new_folder, save_table
 
 ROWS_PER_PIECE = 50_000
 MAX_IN_TASK_ROWS = 2048

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import collect_if_small, collect_small
-from kernelframe.sources.storage import checkpoint
+from kernelframe.storage import checkpoint
 
 MAX_BROADCAST_SEGMENTS = 200_000
 

@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.operators.cells import SparseMatrix, both_directions, degrees, sum_duplicates
-from kernelframe.operators.joins import Salting
+from kernelframe.operators.cells import SparseMatrix, both_directions, degrees, transposed
 from kernelframe.operators.kmeans import assign, fit_kmeans
-from kernelframe.sources.storage import checkpoint
+from kernelframe.storage import checkpoint
 
 STEPS_PER_CHECKPOINT = 10
 
@@ -20,18 +19,14 @@ def power_iteration_scores(cells: DataFrame, steps: int = 10) -> DataFrame:
     Scores start as degrees, and each step replaces a score by the weighted mean of its neighbours'.
     Means stay within the starting range, so scaling the scores to add up to 1 can wait until the end.
     """
-    links = cells.where("row_id != col_id")
-    salting = Salting.of(links, "row_id", "col_id")
-    weights = both_directions(links)
-    totals = checkpoint(degrees(weights))
-    shares = salting.join(sum_duplicates(weights), totals.withColumnRenamed("id", "row_id"), "row_id")
-    scores = totals.selectExpr("id", "array(degree) AS vec")
-    with SparseMatrix(shares.selectExpr("row_id", "col_id", "value / degree AS value"), salting).partitioned() as walk:
-        for step in range(steps):
-            if step and step % STEPS_PER_CHECKPOINT == 0:
+    with SparseMatrix.of(both_directions(cells.where("row_id != col_id"))).partitioned() as weights:
+        scores = degrees(transposed(weights.cells)).withColumnRenamed("degree", "score")
+        for step in range(1, steps + 1):
+            # A column of ones yields the weights' total beside the weighted sum, which saves a join.
+            sums = weights.times(scores.selectExpr("id", "array(score, 1D) AS vec"), 2)
+            scores = sums.selectExpr("id", "vec[0] / vec[1] AS score")
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = checkpoint(scores)
-            scores = walk.times(scores, 1)
-        scores = checkpoint(scores.selectExpr("id", "vec[0] AS score"))
     total = scores.agg(F.sum("score")).first()[0]
     return scores.withColumn("score", F.col("score") / (total or 1.0))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import frame_of_columns, require_local, to_matrix
 from kernelframe.functions.vectors import vector_width
 from kernelframe.session import ample_tasks, concurrently
-from kernelframe.sources.storage import checkpoint
+from kernelframe.storage import checkpoint
 
 MAX_TOP_ROWS = 100_000
 MERGED_ROWS = 1_000_000
@@ -57,6 +57,7 @@ def top_rows(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
 def first_drawn(rows: DataFrame, count: int, seed: int = 42, key: str = "id") -> DataFrame:
     """The first ``count`` rows drawn, or all if there are fewer, with ``draw_no`` from 1."""
     top = top_rows(rows.withColumn("_draw", draw_key(seed, key)), count, "_draw", key)
+    # Only the drawn rows reach this window.
     return top.withColumn("draw_no", F.row_number().over(Window.orderBy("_draw", key))).drop("_draw")
 
 

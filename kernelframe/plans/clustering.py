@@ -23,7 +23,7 @@ from kernelframe.operators.kmeans import assign, fit_kmeans
 from kernelframe.operators.silhouette import mean_silhouette
 from kernelframe.session import concurrently
 from kernelframe.sources import text
-from kernelframe.sources.storage import cached, save_table
+from kernelframe.storage import cached, save_table
 
 logger = logging.getLogger(__name__)
 

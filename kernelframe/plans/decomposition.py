@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kernelframe.functions.batches import frame_of_rows
 from kernelframe.functions.kernels import DotKernel, Kernel
-from kernelframe.operators.decomposition import EIGENVALUES, Decomposition, eigenvalue_table, fit_one_shot
+from kernelframe.operators.decomposition import EIGENVALUES, Decomposition, eigenvalue_table, fit_double, fit_one_shot
 from kernelframe.operators.landmarks import FeatureMap, landmark_features
 from kernelframe.operators.matrix import gram_matrix
 from kernelframe.sources import text
 from kernelframe.sources.changes import PointTable
-from kernelframe.sources.storage import save_table
+from kernelframe.storage import save_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,25 +44,31 @@ def decompose_text_files(
     landmarks: int,
     kernel: Kernel = DotKernel(),
     *,
+    inner_landmarks: int | None = None,
+    inner_rank: int | None = None,
     delimiter: str = ",",
     width: int | None = None,
     normalized: bool = True,
     seed: int = 42,
 ) -> DataFrame:
-    """Save the one-shot eigenpairs of the points in text files, beside the parsed and quarantined lines.
+    """Save the leading eigenpairs of the points in text files, beside the parsed and quarantined lines.
 
+    The method is one-shot or, given both inner sizes, double, which is never normalized.
     Also saves and returns a ``report``: ``component, eigenvalue`` with ``n_points, n_rejected, n_zeroed``
     and the ``seconds`` from drawing the landmarks to the last eigenvector written.
     """
     points, rejected = text.save_lines(text.read_vectors(spark, path, width, delimiter), f"{output}/points")
     started = time.perf_counter()
-    fitted = fit_one_shot(points, landmarks, k, kernel, normalized=normalized, seed=seed, width=width)
+    if inner_landmarks is None or inner_rank is None:
+        fitted = fit_one_shot(points, landmarks, k, kernel, normalized=normalized, seed=seed, width=width)
+    else:
+        fitted = fit_double(points, landmarks, inner_landmarks, inner_rank, k, kernel, seed=seed, width=width)
     save_eigenpairs(points, fitted, output)
     seconds = time.perf_counter() - started
     logger.info("decomposed %d points in %.2f seconds", fitted.n_points, seconds)
     figures = fitted.n_points, rejected.count(), fitted.n_zeroed, seconds
     rows = [(component, eigenvalue, *figures) for component, eigenvalue in enumerate(fitted.eigenvalues, start=1)]
-    return save_table(frame_of_rows(spark, rows, REPORT).coalesce(1), f"{output}/report")
+    return save_table(frame_of_rows(spark, rows, REPORT), f"{output}/report")
 
 
 class FeatureTable(PointTable):

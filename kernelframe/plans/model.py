@@ -11,7 +11,7 @@ from kernelframe.functions.batches import collect_small, frame_of_columns, map_v
 from kernelframe.functions.dense import nearest
 from kernelframe.operators.decomposition import Decomposition
 from kernelframe.operators.kmeans import fit_kmeans
-from kernelframe.sources.storage import cached
+from kernelframe.storage import cached
 
 SAVED_CENTRES = "place INT, cluster_no INT, vec ARRAY<DOUBLE>, cost DOUBLE"
 
@@ -77,7 +77,7 @@ class SpectralModel:
         """Write the tables ``embedding`` and ``centres`` below a folder."""
         self.decomposition.save(spark, f"{folder}/embedding")
         columns = [np.arange(len(self.centres)), self.numbers, self.centres, self.costs]
-        frame_of_columns(spark, columns, SAVED_CENTRES).coalesce(1).write.parquet(f"{folder}/centres")
+        frame_of_columns(spark, columns, SAVED_CENTRES).write.parquet(f"{folder}/centres")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SpectralModel:

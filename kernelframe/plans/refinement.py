@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from kernelframe.functions.batches import collect_small, frame_of_columns, to_matrix
 from kernelframe.operators.kmeans import Clusters, measure_clusters
-from kernelframe.sources.storage import cached
 from kernelframe.sources.versions import Versions
+from kernelframe.storage import cached
 
 CENTRES = "centre_no BIGINT, vec ARRAY<DOUBLE>"
 # A move that would gain only this share of the cost is floating-point noise.
@@ -31,7 +31,7 @@ def refine_centres(rows: DataFrame, centres: np.ndarray, iterations: int, folder
         clusters = measure_clusters(vectors, centres)
         for iteration in range(done + 1, iterations + 1):
             moved = frame_of_columns(spark, [np.arange(len(centres)), clusters.means], CENTRES)
-            saved.publish(iteration, moved.coalesce(1))
+            saved.publish(iteration, moved)
             if clusters.gain <= AT_REST * clusters.cost:
                 break
             clusters = measure_clusters(vectors, clusters.means)

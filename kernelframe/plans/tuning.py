@@ -26,7 +26,7 @@ from kernelframe.operators.sampling import draw_landmark_sets, draw_landmarks
 from kernelframe.operators.silhouette import silhouettes
 from kernelframe.operators.tiles import map_blocks
 from kernelframe.session import concurrently
-from kernelframe.sources.storage import cached, checkpoint
+from kernelframe.storage import cached, checkpoint
 
 DISTANCE_SAMPLE_PAIRS = 400_000
 DISTANCE_BLOCK_ROWS = 1024

@@ -11,7 +11,7 @@ from kernelframe.functions.vectors import inverse_sqrt, is_finite, squared_norm
 from kernelframe.operators import cells, matrix
 from kernelframe.queries.tables import SOUND_POINTS_SQL, SUMMED_CELLS_SQL, WIDTH, Tables, matrix_sql, sound_sql
 from kernelframe.sources.changes import sound_upserts
-from kernelframe.sources.storage import new_folder, save_table
+from kernelframe.storage import new_folder, save_table
 
 SCALE_COLUMNS_SQL = f"""
 WITH {SOUND_POINTS_SQL}, {matrix_sql("weights")},

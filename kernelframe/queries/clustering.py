@@ -33,7 +33,7 @@ from kernelframe.queries.tables import (
     sq_dist_sql,
 )
 from kernelframe.sources.changes import sound_upserts
-from kernelframe.sources.storage import cached, checkpoint, new_folder
+from kernelframe.storage import cached, checkpoint, new_folder
 
 EXACT_ARGUMENTS = ClusteringArguments(GAMMA, CLUSTERS, ITERATIONS, seed=SEED)
 ONE_SHOT_ARGUMENTS = ClusteringArguments(GAMMA, CLUSTERS, ITERATIONS, LANDMARKS, seed=SEED)
@@ -98,7 +98,7 @@ def kmeans(spark: SparkSession, folder: str) -> DataFrame:
     with cached(Tables(spark, folder).points()) as points:
         clusters = fit_kmeans(points, CLUSTERS, ITERATIONS, width=WIDTH, seed=SEED)
     centres = frame_of_columns(spark, [np.arange(len(clusters.centres)), clusters.centres], CENTRES)
-    centres.coalesce(1).write.parquet(new_folder(spark, "centres"))
+    centres.write.parquet(new_folder(spark, "centres"))
     assigned = assign(points, clusters.centres).toDF("point_id", "cluster_no", "sq_dist")
     return assigned.withColumn("wssse", F.lit(clusters.cost))
 

@@ -11,8 +11,8 @@ from kernelframe.operators.matrix import elements
 from kernelframe.queries.tables import LANDMARKS, LATEST_TRUTH_SQL, SEED, SOUND_POINTS_SQL, WIDTH, Tables
 from kernelframe.session import concurrently
 from kernelframe.sources import text
-from kernelframe.sources.storage import new_folder, save_table
 from kernelframe.sources.synthetic import gaussian_rows
+from kernelframe.storage import new_folder, save_table
 
 ROW_INDEX_SQL = "SELECT point_id, row_number() OVER (ORDER BY created_at, point_id) - 1 AS row_no FROM points"
 

@@ -20,7 +20,7 @@ from kernelframe.queries.tables import (
     sq_dist_sql,
 )
 from kernelframe.session import spread
-from kernelframe.sources.storage import new_folder, save_table
+from kernelframe.storage import new_folder, save_table
 
 # Two kernels that the library does not ship, written as a caller would write them.
 CUSTOM_KERNELS = {

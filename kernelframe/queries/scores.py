@@ -19,7 +19,7 @@ from kernelframe.queries.tables import (
     Tables,
 )
 from kernelframe.session import task_slots
-from kernelframe.sources.storage import checkpoint
+from kernelframe.storage import checkpoint
 
 PAIR_COLUMNS = [f"bigint({name}) AS {name}" for name in agreement.PAIR_COUNTS]
 

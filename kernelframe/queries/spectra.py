@@ -26,7 +26,7 @@ from kernelframe.queries.kernels import CUSTOM_KERNELS
 from kernelframe.queries.tables import COMPONENTS, INNER_LANDMARKS, INNER_RANK, LANDMARKS, RBF, SEED, WIDTH, Tables
 from kernelframe.session import concurrently, spread
 from kernelframe.sources.changes import sound_upserts
-from kernelframe.sources.storage import new_folder, save_table
+from kernelframe.storage import new_folder, save_table
 
 
 def standard_fit(points: DataFrame, k: int | None = COMPONENTS, normalized: bool = False) -> Decomposition:

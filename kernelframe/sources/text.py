@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kernelframe.functions.vectors import is_sound
 from kernelframe.operators.indexing import number_segments
 from kernelframe.session import task_slots
-from kernelframe.sources.storage import Screened, checkpoint, save_table, split_by_status, with_status
+from kernelframe.storage import Screened, checkpoint, save_table, split_by_status, with_status
 
 # The accepted spellings: a decimal number with optional exponent and padding, and a bare integer.
 NUMBER = r"[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+"

@@ -10,8 +10,8 @@ from kernelframe.functions.batches import collect_small, frame_of_rows, to_matri
 from kernelframe.operators.joins import latest_per_key
 from kernelframe.operators.kmeans import assign, measure_clusters
 from kernelframe.sources.changes import EVENT_HEADER, PointTable, damaged_upserts, sound_upserts
-from kernelframe.sources.storage import cached
 from kernelframe.sources.versions import KeyedTable, Versions
+from kernelframe.storage import cached
 from kernelframe.streaming.base import BatchwiseJob, distinct_events
 
 HOUR = ("event_day", "event_hour", "centre_no")
@@ -118,7 +118,7 @@ class DailyKMeans(BatchwiseJob):
             for day, columns in by_day.items()
             for centre_no, figures in enumerate(zip(*columns))
         ]
-        self._days.publish(batch_no, frame_of_rows(self.spark, rows, DAILY_CENTRES).coalesce(1))
+        self._days.publish(batch_no, frame_of_rows(self.spark, rows, DAILY_CENTRES))
 
     def result(self) -> DataFrame:
         """``centre_no, vec, n_events``: the centres as they will be if the open day ends now."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kernelframe.functions.vectors import is_sound, squared_norm
 from kernelframe.operators.landmarks import FeatureMap, landmark_features
 from kernelframe.sources import text
-from kernelframe.sources.storage import split_by_status, with_status
+from kernelframe.storage import split_by_status, with_status
 from kernelframe.streaming.base import StreamJob, distinct_events
 
 

@@ -14,8 +14,8 @@ from kernelframe.operators.sampling import draw_landmarks
 from kernelframe.plans.clustering import ONE_SHOT, ClusteringArguments, InvalidArguments
 from kernelframe.plans.model import SpectralModel
 from kernelframe.sources.changes import PointTable
-from kernelframe.sources.storage import cached
 from kernelframe.sources.versions import Versions
+from kernelframe.storage import cached
 from kernelframe.streaming.base import BatchwiseJob
 
 LOG = "batch_no BIGINT, n_arrivals BIGINT, cost DOUBLE, refitted BOOLEAN, fit_no INT, baseline DOUBLE"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelframe.operators.agreement import LABEL_ORDER, PAIR_SCORES, pair_confusion
-from kernelframe.sources.storage import checkpoint
 from kernelframe.sources.versions import KeyedTable, Versions
+from kernelframe.storage import checkpoint
 from kernelframe.streaming.base import BatchwiseJob
 
 TRUTH = "id BIGINT, truth INT, labelled_at TIMESTAMP_NTZ"

@@ -141,6 +141,10 @@ def test_command_line(spark, tmp_path, capsys):
     vectors = columns_of(spark.read.parquet(str(tmp_path / "decomposed/eigenvectors")), "id")["vec"]
     assert_close(vectors.T @ vectors, np.eye(4))
 
+    options = "--delimiter SPACE --landmarks 20 --inner-landmarks 10 --inner-rank 4 --components 2"
+    spectrum = run("decompose", points, str(tmp_path / "two-stage"), options)
+    assert_close([line["eigenvalue"] for line in spectrum], np.linalg.svdvals(x)[:2] ** 2)
+
     double, one_shot = run("accuracy", "--rows 200")
     assert double["frobenius_error"] > one_shot["frobenius_error"] > 0
 

@@ -119,6 +119,12 @@ def test_a_crowded_spectrum_is_solved_in_a_few_steps(spark, monkeypatch, caplog,
     assert caplog.text.count("eigensolver step") <= 8
 
 
+def test_a_far_too_wide_kernel_still_converges(spark):
+    x, _ = blobs(600, spread=1.5)
+    result = exact.FullKernel.of(rows_of(spark, x), RbfKernel(1e-5)).normalized_eigenpairs(8)
+    assert_close(result.eigenvalues, brute.exact_eigenpairs(brute.normalized_affinity(x, 1e-5), 8)[0], atol=1e-14)
+
+
 def test_the_solver_fails_rather_than_return_unconverged_vectors(spark):
     start = spark.range(1, 50).selectExpr("id", "array(1D) AS basis", "array(double(id)) AS image")
 

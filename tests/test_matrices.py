@@ -114,3 +114,17 @@ def test_sparse_svd_rebuilds_a_matrix_of_low_rank(spark):
     left, right = (columns_of(side, "id")["vec"] for side in (result.left, result.right))
     assert len(result.singular_values) == 2
     assert_close(left * result.singular_values @ right.T, links)
+
+
+def test_sparse_svd_sees_past_one_enormous_cell(spark):
+    random = np.random.default_rng(4)
+    links = random.random((30, 20)) * (random.random((30, 20)) < 0.3)
+    links[7, 3] = 3e4
+    assert_close(sparse_svd(cells_of(spark, links), k=3).singular_values, np.linalg.svdvals(links)[:3])
+
+
+def test_triangular_factors_merge_in_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "MERGE_FAN_IN", 3)
+    x, _ = blobs(500)
+    factor = matrix.triangular_factor(rows_of(spark, x).repartition(9), 4)
+    assert_close(factor.T @ factor, x.T @ x)

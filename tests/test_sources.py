@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
+from kernelframe import storage
 from kernelframe.operators import indexing
 from kernelframe.queries import inputs
-from kernelframe.sources import storage, text
+from kernelframe.sources import text
 from kernelframe.sources.synthetic import gaussian_rows
 from kernelframe.sources.versions import KeyedTable, Versions
 from tests.support import columns_of, rows_of
