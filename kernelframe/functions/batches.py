@@ -21,6 +21,7 @@ from kernelframe.session import ample_tasks
 LOCAL_BYTES = 256 << 20
 ROW_OVERHEAD_BYTES = 256
 TASK_RESULT_BYTES = 4096
+OUTPUT_NUMBERS = 1 << 20
 PARTIAL_SUM = "partial ARRAY<DOUBLE>"
 
 
@@ -75,23 +76,27 @@ def map_vectors(
     added: str,
     inputs: Mapping[str, int | None],
     keep: Sequence[str] | None = None,
+    output_width: int = 1,
 ) -> DataFrame:
     """Derive columns from vector columns, one batch at a time and without a shuffle.
 
     ``inputs`` maps column names to their widths (``None`` for any). ``compute`` receives one matrix
     for each and returns one array per column of the schema ``added``. The result starts with the
-    columns in ``keep``, by default all but the inputs.
+    columns in ``keep``, by default all but the inputs. ``output_width``, the numbers produced per
+    row, lets batches with wide results be cut down to size.
     """
     if keep is None:
         keep = [name for name in rows.columns if name not in inputs]
     schema = extended_schema(rows, keep, added)
-    layout = arrow_schema(schema)
+    layout, max_rows = arrow_schema(schema), max(1, OUTPUT_NUMBERS // max(1, output_width))
 
     def over_batches(batches):
         settle_worker()
         for batch in batches:
-            matrices = [to_matrix(batch[name], width) for name, width in inputs.items()]
-            yield to_batch([*(batch[name] for name in keep), *compute(*matrices)], layout)
+            for start in range(0, len(batch), max_rows):
+                part = batch.slice(start, max_rows)
+                matrices = [to_matrix(part[name], width) for name, width in inputs.items()]
+                yield to_batch([*(part[name] for name in keep), *compute(*matrices)], layout)
 
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(over_batches, schema)
 

@@ -59,7 +59,8 @@ class Decomposition:
             return coords, np.sqrt(squared_norms(coords))
 
         keep = [name for name in rows.columns if name != output]
-        return map_vectors(rows, compute, f"{output} ARRAY<DOUBLE>, row_norm DOUBLE", {"vec": embedding.width}, keep)
+        added = f"{output} ARRAY<DOUBLE>, row_norm DOUBLE"
+        return map_vectors(rows, compute, added, {"vec": embedding.width}, keep, embedding.n_features)
 
     def factor(self) -> FeatureMap:
         """The map whose dot products are the cells of the rebuilt matrix ``V·diag(λ)·Vᵀ``."""
@@ -117,7 +118,10 @@ def decompose(
         return [len(vectors), zeroed, *grams]
 
     n_points, zeroed, *grams = sum_over_rows(rows, summarize, {"vec": maps[0].width})
-    fitted = [Decomposition.from_gram(*each[:2], k, n_points, each[2]) for each in zip(maps, grams, zeroed)]
+    fitted = [
+        Decomposition.from_gram(feature_map, gram, k, n_points, n_zeroed)
+        for feature_map, gram, n_zeroed in zip(maps, grams, zeroed)
+    ]
     if normalized:
         for each in fitted:
             level = logging.WARNING if each.n_zeroed else logging.INFO

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import extended_schema, map_vectors, to_matrix
+from kernelframe.functions.batches import extended_schema, map_vectors, require_local, to_matrix
 from kernelframe.functions.dense import row_dots, squared_norms
 from kernelframe.functions.kernels import Kernel
 from kernelframe.functions.vectors import vector_width
@@ -22,11 +22,13 @@ def kernel_rows(rows: DataFrame, landmarks: np.ndarray, **kernels: Kernel) -> Da
 
     Each keyword names a result column, as in ``kernel_rows(points, landmarks, vec=RbfKernel())``.
     """
+    require_local(landmarks.size, "the landmarks")
     return map_vectors(
         rows,
         lambda vectors: [kernel.matrix(vectors, landmarks) for kernel in kernels.values()],
         ", ".join(f"{name} ARRAY<DOUBLE>" for name in kernels),
         {"vec": landmarks.shape[1]},
+        output_width=len(kernels) * len(landmarks),
     )
 
 

@@ -87,8 +87,9 @@ def double_map(
 
     The first ``inner_landmarks`` give a one-shot basis ``B`` for the landmarks' own kernel matrix,
     and the approximation becomes ``CB·(BᵀWB)⁺·BᵀCᵀ``. ``W`` is never held whole or decomposed.
+    If there are fewer landmarks than ``inner_landmarks``, all of them are inner ones.
     """
-    check_double_sizes(inner_landmarks, inner_landmarks, inner_rank)
+    check_double_sizes(max(len(landmarks), inner_landmarks), inner_landmarks, inner_rank)
     require_local(len(landmarks) * min(inner_landmarks, len(landmarks)), "the landmarks' inner features")
     inner_features = one_shot_map(kernel, landmarks[:inner_landmarks], rtol)(landmarks)
     eigenvalues, rotation = leading_eigenpairs(inner_features.T @ inner_features, inner_rank)
@@ -139,7 +140,8 @@ def landmark_features(rows: DataFrame, feature_map: FeatureMap) -> DataFrame:
         features = feature_map(vectors)
         return features, squared_norms(features)
 
-    return map_vectors(rows, compute, "vec ARRAY<DOUBLE>, sq_norm DOUBLE", {"vec": feature_map.width})
+    added = "vec ARRAY<DOUBLE>, sq_norm DOUBLE"
+    return map_vectors(rows, compute, added, {"vec": feature_map.width}, output_width=feature_map.n_features)
 
 
 def approximate_degrees(rows: DataFrame, **maps: FeatureMap) -> DataFrame:

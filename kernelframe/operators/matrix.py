@@ -26,7 +26,7 @@ from kernelframe.operators.kernel_matrix import kernel_cells
 from kernelframe.session import ample_tasks
 
 MERGE_FAN_IN = 128
-TASK_FACTOR = "vec ARRAY<DOUBLE>"
+VECTOR = "vec ARRAY<DOUBLE>"
 
 Transform = Callable[[Column], Column]
 
@@ -61,7 +61,9 @@ def matvec(rows: DataFrame, vector: Sequence[float], transform: Transform | None
 
 def project_rows(rows: DataFrame, factor: np.ndarray) -> DataFrame:
     """``M · factor`` for a small local factor."""
-    return map_vectors(rows, lambda vectors: [vectors @ factor], "vec ARRAY<DOUBLE>", {"vec": len(factor)})
+    require_local(factor.size, "the factor")
+    width, new_width = factor.shape
+    return map_vectors(rows, lambda vectors: [vectors @ factor], VECTOR, {"vec": width}, output_width=new_width)
 
 
 def matmul_transposed(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def triangular_factor(rows: DataFrame, width: int) -> np.ndarray:
     own rows, and the factors are merged in as many levels as it takes to collect them.
     """
     require_local(width * width, "the triangular factor")
-    layout = arrow_schema(TASK_FACTOR)
+    layout = arrow_schema(VECTOR)
 
     def merged(flat_blocks):
         factor = np.zeros((width, width))
@@ -96,11 +98,11 @@ def triangular_factor(rows: DataFrame, width: int) -> np.ndarray:
         yield to_batch([merged(to_matrix(batch["vec"]) for batch in batches).reshape(1, -1)], layout)
 
     n_tasks = ample_tasks(rows.sparkSession)
-    factors = rows.select(checked_width("vec", width).alias("vec")).coalesce(n_tasks).mapInArrow(per_task, TASK_FACTOR)
+    factors = rows.select(checked_width("vec", width).alias("vec")).coalesce(n_tasks).mapInArrow(per_task, VECTOR)
     while n_tasks > max(1, min(MERGE_FAN_IN, max_local_rows(width * width))):
         n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
         routed = factors.withColumn("task", F.spark_partition_id() % n_tasks).repartitionById(n_tasks, "task")
-        factors = routed.mapInArrow(per_task, TASK_FACTOR)
+        factors = routed.mapInArrow(per_task, VECTOR)
     return merged([to_matrix(factors.toArrow()["vec"])])
 
 

@@ -5,6 +5,7 @@ The candidates of a sweep share their passes over the points.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import partial
@@ -28,6 +29,8 @@ from kernelframe.operators.tiles import map_blocks
 from kernelframe.session import concurrently
 from kernelframe.storage import cached, checkpoint
 
+logger = logging.getLogger(__name__)
+
 DISTANCE_SAMPLE_PAIRS = 400_000
 DISTANCE_BLOCK_ROWS = 1024
 FIRST_LANDMARKS = 1024
@@ -169,4 +172,5 @@ def estimate_spectrum(
             return report(fine.eigenvalues, fine.n_points)
         count *= 2
     full = FullKernel.of(points.select("id", "vec"), kernel)
+    logger.info("landmarks did not settle the spectrum; solving for all %d points exactly", full.n_points)
     return report(full.eigenpairs(k, seed=seed).eigenvalues, full.n_points)

@@ -94,6 +94,16 @@ def test_sums_over_rows(spark, monkeypatch, slots):
     assert count == 500
 
 
+def test_batches_with_wide_results_are_cut_down(spark):
+    def batch_sizes(batch):
+        return [np.full(len(batch), len(batch))]
+
+    rows, width = rows_of(spark, blobs(50)[0]), batches.OUTPUT_NUMBERS // 7
+    result = batches.map_vectors(rows, batch_sizes, "size INT", {"vec": 4}, output_width=width).collect()
+    assert sorted(row.id for row in result) == list(range(50))
+    assert max(row.size for row in result) == 7
+
+
 def test_nothing_large_is_collected(spark, monkeypatch):
     monkeypatch.setattr(batches, "LOCAL_BYTES", 4096)
     with pytest.raises(ValueError, match="at most"):
