@@ -42,9 +42,8 @@ DOUBLE_ARGUMENTS = ClusteringArguments(GAMMA, CLUSTERS, ITERATIONS, LANDMARKS, I
 
 def spectral_cluster_points(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the main point set by the one-shot method, save the result and score it against the truth."""
-    tables = Tables(spark, folder)
-    points = tables.read("points").selectExpr("point_id AS id", "vec")
-    clustering = cluster_table(points, tables.truth(), WIDTH, ONE_SHOT_ARGUMENTS, new_folder(spark, "clustering"))
+    tables, output = Tables(spark, folder), new_folder(spark, "clustering")
+    clustering = cluster_table(tables.raw_points(), tables.truth(), WIDTH, ONE_SHOT_ARGUMENTS, output)
     return clustering.with_scores().withColumnRenamed("id", "point_id")
 
 

@@ -77,7 +77,7 @@ def sample_split(spark: SparkSession, folder: str) -> DataFrame:
 
     One pass writes both tables, as the folders ``in_sample=true`` and ``in_sample=false``.
     """
-    points = Tables(spark, folder).read("points").withColumnRenamed("point_id", "id")
+    points = Tables(spark, folder).raw_points()
     marked = sampling.mark_sample(points, 4 * points.count() // 5, SEED).withColumnRenamed("id", "point_id")
     saved = save_table(marked, new_folder(spark, "sample-split"), "in_sample")
     return saved.select("point_id", "source_id", "in_sample")

@@ -90,7 +90,7 @@ SELECT run_name, source_id, {PAIR_COUNTS_SQL} FROM labelled a JOIN labelled b US
 def pair_confusion_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's pair counts within every source, to find where a clustering fails."""
     tables, keys = Tables(spark, folder), ["run_name", "source_id"]
-    sources = tables.read("points").where("source_id IS NOT NULL").selectExpr("point_id AS id", "source_id")
+    sources = tables.raw_points().where("source_id IS NOT NULL").select("id", "source_id")
     labelled = agreement.attach_labels(sources, tables.truth(), tables.runs())
     return agreement.rand_index(labelled, keys).selectExpr(*keys, "n_points", *PAIR_COLUMNS)
 

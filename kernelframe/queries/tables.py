@@ -56,9 +56,13 @@ class Tables:
         """A table as stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def raw_points(self) -> DataFrame:
+        """The main point set with ``id`` as its key, damaged vectors included."""
+        return self.read("points").withColumnRenamed("point_id", "id")
+
     def points(self, *extra: str) -> DataFrame:
         """The main point set as rows, without damaged vectors."""
-        return self.read("points").where(is_sound("vec", WIDTH)).selectExpr("point_id AS id", "vec", *extra)
+        return self.raw_points().where(is_sound("vec", WIDTH)).select("id", "vec", *extra)
 
     def raw_pilot(self) -> DataFrame:
         """The smaller point set for all-pairs jobs as ``id, vec, truth``, damaged vectors included."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,19 @@ def build_session(app_name: str = "kernelframe", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Apply a setting inside the block, unless the session has its own value for it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
     return spark.sparkContext.master.startswith("local")

@@ -16,6 +16,12 @@ from kernelframe.sources.versions import KeyedTable
 EVENT_HEADER = "id BIGINT, event_id BIGINT, event_time TIMESTAMP_NTZ, is_delete BOOLEAN"
 
 
+def as_events(points: DataFrame) -> DataFrame:
+    """Stored points as events without an id or a time, which every real event follows."""
+    header = "bigint(NULL) AS event_id", "CAST(NULL AS TIMESTAMP_NTZ) AS event_time", "false AS is_delete"
+    return points.selectExpr("id", *header, "vec")
+
+
 def sound_upserts(events: DataFrame, width: int) -> DataFrame:
     """The events that bring a usable vector."""
     return events.where(~F.col("is_delete") & is_sound("vec", width))
@@ -47,12 +53,7 @@ class PointTable:
 
     def load(self, points: DataFrame) -> None:
         """Store the starting points, unless that was done before. Any event overrides them."""
-        stored = self._derive(points.where(is_sound("vec", self.width)).select("id", "vec"))
-        self._table.load(
-            stored.selectExpr(
-                "*", "bigint(NULL) AS event_id", "CAST(NULL AS TIMESTAMP_NTZ) AS event_time", "false AS is_delete"
-            )
-        )
+        self._table.load(self._derive(sound_upserts(as_events(points), self.width)))
 
     def merge(self, batch_no: int, events: DataFrame) -> DataFrame:
         """Apply a batch of events, numbered upwards from 1, and return its last change per point."""

@@ -6,6 +6,7 @@ Nothing here overwrites or deletes: writing to a path that exists is an error.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,11 +15,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelframe.session import runs_locally
+from kernelframe.session import runs_locally, unless_configured
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# A task that reads a spilled cache holds a hundred of its batches at once. With vectors, Spark's
+# default of 10,000 rows per batch is then enough to exhaust the heap.
+CACHE_BATCH_SETTING = "spark.sql.inMemoryColumnarStorage.batchSize"
+CACHE_BATCH_ROWS = 500
+_CACHE_LOCK = threading.Lock()
+
 
 class Screened(NamedTuple):
     """Input split into the rows fit for use and those set aside."""
@@ -58,7 +65,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
+    with _CACHE_LOCK, unless_configured(frame.sparkSession, CACHE_BATCH_SETTING, CACHE_BATCH_ROWS):
+        frame.persist()
     try:
         yield frame
     finally:

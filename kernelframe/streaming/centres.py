@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import collect_small, frame_of_rows, to_matrix
 from kernelframe.operators.joins import latest_per_key
 from kernelframe.operators.kmeans import assign, measure_clusters
-from kernelframe.sources.changes import EVENT_HEADER, PointTable, damaged_upserts, sound_upserts
+from kernelframe.sources.changes import PointTable, as_events, damaged_upserts, sound_upserts
 from kernelframe.sources.versions import KeyedTable, Versions
 from kernelframe.storage import cached
 from kernelframe.streaming.base import BatchwiseJob, distinct_events
@@ -64,14 +64,16 @@ class LiveAssignments(BatchwiseJob):
             columns="label INT, sq_dist DOUBLE",
             derive=lambda rows: assign(rows, centres),
         )
-        self._quarantine = Versions(spark, f"{folder}/quarantine", f"{EVENT_HEADER}, vec ARRAY<DOUBLE>")
+        self._quarantine = Versions(spark, f"{folder}/quarantine", "id BIGINT, event_id BIGINT, vec ARRAY<DOUBLE>")
 
     def load(self, points: DataFrame) -> None:
-        """Assign the stored points, before the first batch."""
+        """Assign the stored points and quarantine the damaged ones, unless that was done before."""
+        if not self._quarantine.paths():
+            self._set_aside(0, as_events(points))
         self._points.load(points)
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        self._quarantine.publish(batch_no, damaged_upserts(batch, self._points.width))
+        self._set_aside(batch_no, batch)
         self._points.merge(batch_no, batch)
 
     def result(self) -> DataFrame:
@@ -80,8 +82,11 @@ class LiveAssignments(BatchwiseJob):
         return live.selectExpr("id", "bigint(label) AS centre_no", "sq_dist", "event_id AS last_event_id")
 
     def quarantined(self) -> DataFrame:
-        """The events whose vectors were damaged."""
-        return self._quarantine.history().dropDuplicates(["event_id"])
+        """``id, event_id, vec`` of the damaged vectors. A stored point has no ``event_id``."""
+        return self._quarantine.history().dropDuplicates(["id", "event_id"])
+
+    def _set_aside(self, batch_no: int, events: DataFrame) -> None:
+        self._quarantine.publish(batch_no, damaged_upserts(events, self._points.width).select("id", "event_id", "vec"))
 
 
 class DailyKMeans(BatchwiseJob):

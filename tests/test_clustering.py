@@ -13,7 +13,13 @@ from kernelframe.operators import grouped
 from kernelframe.operators.decomposition import fit_one_shot
 from kernelframe.operators.kmeans import fit_kmeans
 from kernelframe.plans import refinement
-from kernelframe.plans.clustering import ClusteringArguments, InvalidArguments, cluster_table
+from kernelframe.plans.clustering import (
+    REQUEST_ARGUMENTS,
+    ClusteringArguments,
+    InvalidArguments,
+    cluster_table,
+    run_requests,
+)
 from kernelframe.plans.model import SpectralModel
 from kernelframe.sources.versions import Versions
 from tests import brute_force as brute
@@ -100,6 +106,20 @@ def test_the_job_quarantines_damaged_rows_and_works_without_truth(spark, tmp_pat
     assert (report.rand_index, report.tp) == (None, 0)
 
 
+def test_every_valid_request_gets_its_own_assignments(spark, tmp_path):
+    x, labels = blobs(60)
+    requests = spark.createDataFrame(
+        [(1, -1.0, 3, 5, 15, 0, 0), (2, 0.05, 3, 5, 15, 0, 0), (3, 0.05, 3, 5, 15, 0, 0)],
+        ["request_id", *REQUEST_ARGUMENTS],
+    )
+    results = run_requests(requests, rows_of(spark, x), None, str(tmp_path)).collect()
+    assert [row.problem for row in results] == ["gamma must be finite and positive", None, None]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["request-2", "request-3"]
+    for folder in tmp_path.iterdir():
+        saved = columns_of(spark.read.parquet(str(folder / "assignments")), "id")
+        assert brute.rand_index(saved["cluster_no"], labels) == 1
+
+
 def test_cluster_numbers_carry_over_between_fits(spark, tmp_path):
     rows = rows_of(spark, blobs(60)[0])
     first, second = (

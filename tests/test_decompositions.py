@@ -8,7 +8,9 @@ from kernelframe.operators import coarsening, eigensolver, exact, grouped, tiles
 from kernelframe.operators.accuracy import frobenius_errors
 from kernelframe.operators.decomposition import Decomposition, fit_double, fit_one_shot
 from kernelframe.operators.landmarks import double_map, one_shot_map
+from kernelframe.plans.decomposition import FeatureTable
 from kernelframe.plans.tuning import suggest_gammas
+from kernelframe.queries.tables import Tables
 from kernelframe.sources.synthetic import gaussian_rows
 from tests import brute_force as brute
 from tests.support import assert_close, assert_same_span, blobs, columns_of, plan_of, rows_of
@@ -93,6 +95,15 @@ def test_a_custom_kernel_must_be_supplied_on_loading(spark, tmp_path):
     assert_close(Decomposition.load(spark, path, kernel).embedding(X), fitted.embedding(X))
 
 
+def test_merging_the_same_changes_again_leaves_a_feature_table_as_it_is(spark, tables, tmp_path):
+    stored, feature_map = Tables(spark, tables.folder), one_shot_map(RBF, tables.matrix("landmarks"))
+    features = FeatureTable(spark, str(tmp_path), feature_map)
+    features.load(stored.raw_points())
+    for batch_no in (1, 1, 2):
+        features.merge(batch_no, stored.feed())
+        assert_close(columns_of(features.live(), "id")["vec"], feature_map(tables.live_points().x))
+
+
 def test_the_exact_solver_finds_an_outlier_that_its_sample_missed(spark, monkeypatch):
     monkeypatch.setattr(exact, "START_LANDMARKS", 20)
     monkeypatch.setattr(tiles, "MIN_BLOCK_ROWS", 30)

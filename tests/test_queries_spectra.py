@@ -218,6 +218,21 @@ def test_landmark_seed_stability(spark, tables):
     assert_close(sorted(tuning.landmark_seed_stability(spark, tables.folder).collect()), np.column_stack(expected))
 
 
+def test_estimate_kernel_spectrum(spark, tables):
+    x = tables.points().x
+    result = columns_of(tuning.estimate_kernel_spectrum(spark, tables.folder), "component")
+    assert set(result["n_points"]) == {len(x)}
+    assert_close(result["eigenvalue"], np.linalg.eigvalsh(brute.rbf(x, x))[::-1][:10], rtol=0.02)
+
+
+def test_estimate_gamma(spark, tables):
+    x = tables.points().x
+    pairs = brute.sq_dists(x, x)[np.triu_indices(len(x), 1)]
+    for row in tuning.estimate_gamma(spark, tables.folder).collect():
+        assert 100 * (pairs < row.sq_dist - 1e-9).mean() <= row.pct + 1
+        assert 100 * (pairs <= row.sq_dist + 1e-9).mean() >= row.pct - 1
+
+
 def test_estimates_on_a_set_too_large_to_take_whole(spark, supplied):
     tables = supplied("sf0.01")
     points = tables.points()
