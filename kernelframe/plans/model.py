@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kernelframe.functions.batches import collect_small, frame_of_columns, map_vectors, sum_over_rows, to_matrix
 from kernelframe.functions.dense import nearest
+from kernelframe.functions.kernels import Kernel
 from kernelframe.operators.decomposition import Decomposition
 from kernelframe.operators.kmeans import fit_kmeans
 from kernelframe.storage import cached
@@ -80,9 +81,9 @@ class SpectralModel:
         frame_of_columns(spark, columns, SAVED_CENTRES).write.parquet(f"{folder}/centres")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SpectralModel:
-        """Read a saved model."""
-        decomposition = Decomposition.load(spark, f"{folder}/embedding")
+    def load(cls, spark: SparkSession, folder: str, kernel: Kernel | None = None) -> SpectralModel:
+        """Read a saved model. One with a custom kernel needs that kernel passed in again."""
+        decomposition = Decomposition.load(spark, f"{folder}/embedding", kernel)
         rank = len(decomposition.eigenvalues)
         saved = spark.read.schema(SAVED_CENTRES).parquet(f"{folder}/centres")
         table = collect_small(saved, "the saved centres", rank).sort_by("place")

@@ -38,7 +38,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, monkeypatch
 def test_invalid_lines_are_quarantined_and_keep_their_ids(spark, tmp_path):
     # Made-up lines, most of them corrupted on purpose.
     valid = {"1,2": [1, 2], " +1. ,\t.5e1,,": [1, 5], "-0,007": [0, 7]}
-    invalid = ["", "x,y", "1", "1,,2", "1,2,3", "1,2, ", "NaN,1", "1e999,1", "1f,2", "−1,2", "1,2\u0085"]
+    invalid = ["", "x,y", "1", "1,,2", "1,2,3", "1,2, ", "NaN,1", "1e999,1", "1f,2", "\u22121,2", "1,2\u0085"]
     (tmp_path / "points.csv").write_text("\n".join([*invalid, *valid]), encoding="utf-8")
     lines = text.read_vectors(spark, str(tmp_path / "points.csv"))
     accepted, quarantined = text.save_lines(lines, str(tmp_path / "saved"))
