@@ -61,8 +61,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the passes made inside the block. Lost partitions are recomputed."""
-    if frame.is_cached:
+    """Cache a frame for the passes made inside the block. Lost partitions are recomputed.
+
+    A frame that the caller has already cached is left as it is.
+    """
+    level = frame.storageLevel
+    if level.useMemory or level.useDisk:
         yield frame
         return
     with _CACHE_LOCK, unless_configured(frame.sparkSession, CACHE_BATCH_SETTING, CACHE_BATCH_ROWS):

@@ -172,7 +172,8 @@ class _Builder:
         points = [",".join(f"{2.5 * x:.3f}" for x in vector[:11]) for vector in self.vectors(self.classes)]
         labels = [str(label + 1) for label in self.classes]
         # Deliberately odd and corrupted lines.
-        fields = ["1.", " .5\t", "+2E-1", "-0", "", "NaN", "1e999", '"1"', "\u22121", "\u00a01", "1d", "0x1p1", "1 2", "."]
+        fields = ["1.", " .5\t", "+2E-1", "-0"]
+        fields += ["", "NaN", "1e999", '"1"', "\u22121", "\u00a01", "1d", "0x1p1", "1 2", "."]
         points[5 : 5 + len(fields)] = [f"{field},1,2,3,4,5,6,7,8,9,10" for field in fields]
         endings = [line + ending for line, ending in zip(points[30:], (",,", ", ", ",1"))]
         points[30:36] = ["", ",,,", *endings, points[33].replace(",", ";")]

@@ -91,6 +91,15 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_the_librarys_own_caches_are_released(spark):
+    theirs = spark.range(77).cache()
+    with storage.cached(spark.range(77)), storage.cached(spark.range(78)) as ours:
+        assert ours.storageLevel.useMemory
+    assert theirs.storageLevel.useMemory and not ours.storageLevel.useMemory
+    assert spark.conf.get(storage.CACHE_BATCH_SETTING, None) is None
+    theirs.unpersist()
+
+
 def test_existing_output_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException):
