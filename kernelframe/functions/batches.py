@@ -5,7 +5,9 @@ Tables and matrices are held in one process only behind a check against ``LOCAL_
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -16,13 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kernelframe.functions.runtime import settle_worker
-from kernelframe.session import ample_tasks
 
 LOCAL_BYTES = 256 << 20
 ROW_OVERHEAD_BYTES = 256
-TASK_RESULT_BYTES = 4096
 OUTPUT_NUMBERS = 1 << 20
-PARTIAL_SUM = "partial ARRAY<DOUBLE>"
+MERGE_FAN_IN = 64
+MERGED_BYTES = 64 << 20
+PARTIAL = "partial BINARY"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -101,42 +103,62 @@ def map_vectors(
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(over_batches, schema)
 
 
+def reduce_tasks(
+    frame: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    zero: np.ndarray,
+) -> np.ndarray:
+    """Reduce a frame in one pass to an array with the shape and type of ``zero``.
+
+    ``summarize`` turns a task's batches into such arrays, and ``merge`` combines two of them. The scan
+    keeps its splits and each task emits one partial result. If those are many or large, the executors
+    merge them in a tree, so that only a few are ever collected.
+    """
+    layout, shape, dtype = arrow_schema(PARTIAL), zero.shape, zero.dtype
+
+    def per_task(batches):
+        settle_worker()
+        parts = summarize(batches)
+        if (first := next(parts, None)) is not None:
+            yield to_batch([[reduce(merge, parts, first).astype(dtype, copy=False).tobytes()]], layout)
+
+    def unpacked(partial):
+        return np.frombuffer(partial, dtype).reshape(shape)
+
+    partials = frame.mapInArrow(per_task, PARTIAL)
+    fan_in = max(2, min(MERGE_FAN_IN, MERGED_BYTES // max(1, zero.nbytes)))
+    n_tasks = partials.rdd.getNumPartitions()
+    if n_tasks <= fan_in:
+        return reduce(merge, map(unpacked, partials.toArrow()["partial"].to_pylist()), zero)
+
+    def merge_present(left, right):
+        return right if left is None else left if right is None else merge(left, right)
+
+    arrays = partials.rdd.map(lambda row: unpacked(row.partial))
+    depth = math.ceil(math.log(n_tasks, fan_in))
+    return merge_present(zero, arrays.treeAggregate(None, merge_present, merge_present, depth))
+
+
 def sum_over_rows(
     rows: DataFrame, summarize: Callable[..., Sequence[Any]], inputs: Mapping[str, int]
 ) -> list[np.ndarray]:
     """Add up fixed-size statistics of all batches in one pass.
 
     ``summarize`` receives one matrix per input column and returns numbers or arrays whose shapes do
-    not depend on the batch. Each task emits one partial sum. If enough tasks to fill the cluster
-    can have theirs collected within the local limit, the pass needs no shuffle; otherwise the
-    executors add the partial sums up first.
+    not depend on the batch.
     """
     zeros = summarize(*(np.zeros((0, width)) for width in inputs.values()))
     shapes = [np.shape(zero) for zero in zeros]
     ends = np.cumsum([np.size(zero) for zero in zeros])
-    length = int(ends[-1])
-    require_local(length, "the summed statistics")
-    layout = arrow_schema(PARTIAL_SUM)
+    require_local(int(ends[-1]), "the summed statistics")
 
-    def partial_sum(batches):
-        settle_worker()
-        total = np.zeros(length)
-        seen = False
+    def flattened(batches):
         for batch in batches:
             statistics = summarize(*(to_matrix(batch[name], width) for name, width in inputs.items()))
-            total += np.concatenate([np.ravel(statistic) for statistic in statistics])
-            seen = True
-        if seen:
-            yield to_batch([total[None, :]], layout)
-
-    collectable, wanted = LOCAL_BYTES // (8 * length + TASK_RESULT_BYTES), ample_tasks(rows.sparkSession)
-    partials = rows.select(*inputs).coalesce(max(collectable, wanted)).mapInArrow(partial_sum, PARTIAL_SUM)
-    if wanted <= collectable:
-        total = to_matrix(partials.toArrow()["partial"], length).sum(axis=0)
-    else:
-        sums = partials.select(F.posexplode("partial")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-        total = np.zeros(length)
-        total[sums["pos"].to_numpy()] = sums["total"].to_numpy()
+            yield np.concatenate([np.ravel(statistic) for statistic in statistics], dtype=np.float64)
+
+    total = reduce_tasks(rows.select(*inputs), flattened, np.add, np.zeros(ends[-1]))
     return [part.reshape(shape) for part, shape in zip(np.split(total, ends[:-1]), shapes)]
 
 

@@ -79,6 +79,13 @@ def sum_by_label(vectors: np.ndarray, labels: np.ndarray, n_labels: int) -> np.n
     return np.bincount(slots, vectors.ravel(), n_labels * width).reshape(n_labels, width)
 
 
+def stacked_factor(*blocks: np.ndarray) -> np.ndarray:
+    """The square ``R`` of ``M = Q·R``, where ``M`` is the blocks of rows stacked."""
+    width = blocks[0].shape[1]
+    factor = np.linalg.qr(np.vstack(blocks), mode="r")
+    return np.vstack([factor, np.zeros((width - len(factor), width))])
+
+
 def leading_eigenpairs(
     symmetric: np.ndarray, k: int | None = None, rtol: float | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import collect_if_small, frame_of_rows, max_local_rows
+from kernelframe.functions.batches import collect_if_small, max_local_rows
 from kernelframe.session import ample_tasks
+from kernelframe.storage import checkpoint
 
 ROWS_PER_SALT = 50_000
 PROBE_FRACTION = 0.01
-# Any key beyond these holds under a thousandth of the rows, and is joined without a salt.
-MAX_SALTED_KEYS = 1000
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -23,41 +21,47 @@ MAX_BROADCAST_ROWS = 200_000
 class Salting:
     """Spreads each hot key of a large table over several tasks when it is joined to a lookup table.
 
-    ``salts`` holds the hot keys and how many ways each is split; it is ``None`` when no key is hot.
+    A key is hot if it has more rows than a task's fair share, and more than ``min_rows``. So there
+    are fewer hot keys than tasks, which bounds ``salts``: the broadcast table of those keys and of
+    how many ways each is split. It is ``None`` when no key is hot.
     """
 
     salts: DataFrame | None
 
     @classmethod
-    def of(cls, facts: DataFrame, *keys: str) -> Salting:
+    def of(cls, facts: DataFrame, *keys: str, min_rows: int | None = None) -> Salting:
         """Find the hot values of one or more key columns of the same type, from a sample."""
-        probe = facts.sample(PROBE_FRACTION, seed=0).select(F.explode(F.array(*keys)).alias("_key"))
-        counts = probe.groupBy("_key").count().where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
-        hot = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
-        if not hot:
-            return cls(None)
-        most = ample_tasks(facts.sparkSession)
-        salts = [(key, min(most, math.ceil(count / PROBE_FRACTION / ROWS_PER_SALT))) for key, count in hot]
-        schema = f"_key {probe.schema['_key'].dataType.simpleString()}, _salts INT"
-        return cls(frame_of_rows(facts.sparkSession, salts, schema))
+        probe = facts.sample(PROBE_FRACTION, seed=0).select(F.explode(F.array(*keys)).alias("key"))
+        return cls.from_counts(probe.groupBy("key").agg(F.count("*") / PROBE_FRACTION), min_rows)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, min_rows: int | None = None) -> Salting:
+        """Find the hot keys in a table of two columns: each key and its number of rows."""
+        counts = counts.toDF("_key", "_rows")
+        fair_share = counts.agg(F.sum("_rows")).scalar() / ample_tasks(counts.sparkSession)
+        salts = F.ceil(F.col("_rows") / F.greatest(fair_share, F.lit(min_rows or ROWS_PER_SALT))).cast("int")
+        hot = checkpoint(counts.select("_key", salts.alias("_salts")).where("_salts > 1").repartition(1))
+        return cls(None if hot.isEmpty() else hot)
 
     def join_keys(self, key: str) -> list[str]:
         """The columns on which salted tables meet."""
         return [key] if self.salts is None else [key, "_salt"]
 
-    def scatter(self, facts: DataFrame, key: str) -> DataFrame:
-        """Give each row one salt, from its content, so that a retried task gives it the same one."""
+    def scatter(self, facts: DataFrame, key: str, by: str | None = None) -> DataFrame:
+        """Give each row one salt, from the column ``by`` or from all, so that a retried task gives it the same one."""
         if self.salts is None or "_salt" in facts.columns:
             return facts
-        salt = F.pmod(F.xxhash64(*facts.columns), "_salts").cast("int")
+        salt = F.pmod(F.xxhash64(*([by] if by else facts.columns)), "_salts").cast("int")
         return self._with_counts(facts, key).withColumn("_salt", salt).drop("_salts")
 
-    def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", by: str | None = None
+    ) -> DataFrame:
         """Inner or left join to a table with one row per key, whose hot rows are copied per salt."""
         if self.salts is not None:
             salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
             lookup = self._with_counts(lookup, key).withColumn("_salt", salts).drop("_salts")
-        return self.scatter(facts, key).join(lookup, self.join_keys(key), how).drop("_salt")
+        return self.scatter(facts, key, by).join(lookup, self.join_keys(key), how).drop("_salt")
 
     def _with_counts(self, frame: DataFrame, key: str) -> DataFrame:
         counted = frame.join(F.broadcast(self.salts), F.col(key).eqNullSafe(F.col("_key")), "left")

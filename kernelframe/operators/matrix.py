@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -10,22 +9,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import (
-    arrow_schema,
-    map_vectors,
-    max_local_rows,
-    require_local,
-    sum_over_rows,
-    to_batch,
-    to_matrix,
-)
+from kernelframe.functions.batches import map_vectors, reduce_tasks, require_local, sum_over_rows, to_matrix
+from kernelframe.functions.dense import stacked_factor
 from kernelframe.functions.kernels import DotKernel
 from kernelframe.functions.vectors import checked_width, element_sum, vector_width
 from kernelframe.operators.indexing import row_index
 from kernelframe.operators.kernel_matrix import kernel_cells
-from kernelframe.session import ample_tasks
 
-MERGE_FAN_IN = 128
 VECTOR = "vec ARRAY<DOUBLE>"
 
 Transform = Callable[[Column], Column]
@@ -82,28 +72,15 @@ def triangular_factor(rows: DataFrame, width: int) -> np.ndarray:
     """The square ``R`` of ``M = Q·R``, from one pass.
 
     It tells as much as the Gram matrix without squaring the condition number. Each task factors its
-    own rows, and the factors are merged in as many levels as it takes to collect them.
+    own rows, and the factors are merged in a tree.
     """
     require_local(width * width, "the triangular factor")
-    layout = arrow_schema(VECTOR)
-
-    def merged(flat_blocks):
-        factor = np.zeros((width, width))
-        for flat in flat_blocks:
-            if flat.size:
-                factor = np.linalg.qr(np.vstack([factor, flat.reshape(-1, width)]), mode="r")
-        return factor
-
-    def per_task(batches):
-        yield to_batch([merged(to_matrix(batch["vec"]) for batch in batches).reshape(1, -1)], layout)
-
-    n_tasks = ample_tasks(rows.sparkSession)
-    factors = rows.select(checked_width("vec", width).alias("vec")).coalesce(n_tasks).mapInArrow(per_task, VECTOR)
-    while n_tasks > max(1, min(MERGE_FAN_IN, max_local_rows(width * width))):
-        n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        routed = factors.withColumn("task", F.spark_partition_id() % n_tasks).repartitionById(n_tasks, "task")
-        factors = routed.mapInArrow(per_task, VECTOR)
-    return merged([to_matrix(factors.toArrow()["vec"])])
+
+    def factors(batches):
+        return (stacked_factor(to_matrix(batch["vec"], width)) for batch in batches)
+
+    vectors = rows.select(checked_width("vec", width).alias("vec"))
+    return reduce_tasks(vectors, factors, stacked_factor, np.zeros((width, width)))
 
 
 def column_sums(rows: DataFrame) -> DataFrame:

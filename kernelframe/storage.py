@@ -83,6 +83,13 @@ def save_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """As :func:`checkpoint`, but as a compressed table whose size Spark knows and whose columns it can prune."""
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def with_status(frame: DataFrame, is_accepted: Column) -> DataFrame:
     """Add the column ``status``, by which a single write splits good rows from quarantined ones."""
     return frame.withColumn("status", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED))

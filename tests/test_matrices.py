@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from kernelframe.functions import batches
 from kernelframe.functions.kernels import RbfKernel
 from kernelframe.operators import cells, joins, kernel_matrix, matrix, tiles
 from kernelframe.operators.svd import sparse_svd, tall_svd
@@ -79,6 +80,13 @@ def test_a_hot_key_is_spread_over_salts(spark, small_limits):
     assert sorted(salted.collect()) == sorted(plain.collect())
 
 
+def test_every_key_above_a_fair_share_is_salted(spark, small_limits, monkeypatch):
+    monkeypatch.setattr(joins, "ample_tasks", lambda _: 10_000)
+    facts = spark.range(1500 * 40).selectExpr("id", "id % 1500 AS key")
+    scattered = joins.Salting.of(facts, "key").scatter(facts, "key")
+    assert scattered.groupBy("key").agg(F.count_distinct("_salt").alias("n")).where("n > 1").count() == 1500
+
+
 def test_sparse_algebra_with_a_hot_row_and_column(spark, small_limits):
     random = np.random.default_rng(1)
     links = random.random((40, 40)) * (random.random((40, 40)) < 0.05)
@@ -124,7 +132,23 @@ def test_sparse_svd_sees_past_one_enormous_cell(spark):
 
 
 def test_triangular_factors_merge_in_several_levels(spark, monkeypatch):
-    monkeypatch.setattr(matrix, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(batches, "MERGE_FAN_IN", 3)
     x, _ = blobs(500)
     factor = matrix.triangular_factor(rows_of(spark, x).repartition(9), 4)
     assert_close(factor.T @ factor, x.T @ x)
+
+
+def test_a_scan_keeps_its_splits_and_few_partial_results_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_FAN_IN", 4)
+    merged_locally = []
+
+    def count_task_and_rows(task_batches):
+        yield np.array([1.0, sum(map(len, task_batches))])
+
+    def merge(left, right):
+        merged_locally.append(right)
+        return left + right
+
+    total = batches.reduce_tasks(spark.range(240, numPartitions=24), count_task_and_rows, merge, np.zeros(2))
+    assert total.tolist() == [24, 240]
+    assert len(merged_locally) <= 4
