@@ -27,8 +27,12 @@ from kernelframe.storage import materialize
 BINS_PER_SHARD = 1 << 24
 # Rows that are alike in every way hash alike, so they are dealt out in lots of this size.
 COPIES_PER_LOT = 16
+CONFLICT_WEIGHT = 0.1
 PIECE_COLUMNS = ("doc_id", "source", "cluster", "token_start", "n_tokens")
 
+# A size, a source and a cluster.
+Item = tuple[int, Hashable, Hashable]
+
 
 class Bin(NamedTuple):
     """An open sequence. Its bitmaps mark the sources and the clusters of which it takes no more."""
@@ -39,10 +43,21 @@ class Bin(NamedTuple):
     clusters: int = 0
 
 
-def best_fit(
-    items: Iterable[tuple[int, Hashable, Hashable]], capacity: int, per_source: int
-) -> Iterator[tuple[int, int]]:
-    """Yield the bin and the offset in it for each size, source and cluster.
+def hardest_first(items: list[Item], capacity: int, per_source: int) -> np.ndarray:
+    """The order in which to pack items: by falling size, but sooner if their source or cluster needs many bins.
+
+    Left to the end, small items that conflict with each other would each open a bin (Muritiba et al.,
+    "Algorithms for the Bin Packing Problem with Conflicts", 2010).
+    """
+    sizes, sources, clusters = zip(*items)
+    of_source, of_cluster = (Counter(label for label in labels if label is not None) for labels in (sources, clusters))
+    needed = np.array([max(of_source[source] / per_source, of_cluster[cluster]) for _, source, cluster in items])
+    shares = np.array(sizes) / capacity
+    return np.argsort(-shares - CONFLICT_WEIGHT * needed / max(1, shares.sum()), kind="stable")
+
+
+def best_fit(items: Iterable[Item], capacity: int, per_source: int) -> Iterator[tuple[int, int]]:
+    """Yield each item's bin and its offset in it.
 
     Open bins are ordered by their residual. The search starts at the first with enough room and passes
     over those that conflict, so an item lands in the tightest compatible bin, the oldest among equals.
@@ -101,10 +116,12 @@ def pack(
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         settle_worker()
-        shard = shard.sort_by([("n_tokens", "descending"), ("hash", "ascending")])
+        shard = shard.sort_by("hash")
         shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
-        items = zip(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")))
-        bins, offsets = np.array(list(best_fit(items, capacity, per_source))).T
+        items = list(zip(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))))
+        order = hardest_first(items, capacity, per_source)
+        bins, offsets = np.array(list(best_fit((items[at] for at in order), capacity, per_source))).T
+        shard = shard.take(order)
         bin_ids = shard["shard"].to_numpy() * BINS_PER_SHARD + bins
         return shard.select(PIECE_COLUMNS).append_column("bin_id", [bin_ids]).append_column("bin_offset", [offsets])
 
