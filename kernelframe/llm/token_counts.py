@@ -108,7 +108,7 @@ class PieceCounter:
         matches = self.automaton.iter(text)
         if not self.characters.issuperset(text):
             unknown = [
-                (end, (1, self.unknown_score, len(character.encode()) if self.byte_fallback else 0))
+                (end, (1, self.unknown_score, len(character.replace(" ", SPACE_MARK).encode()) * self.byte_fallback))
                 for end, character in enumerate(text)
                 if character not in self.characters
             ]
