@@ -13,12 +13,8 @@ import sys
 
 from pyspark import cloudpickle
 
-from kernelframe.functions.runtime import use_one_blas_thread
-
 __version__ = "0.1.0"
 
 # The few batch functions that run in tasks travel with those tasks, so executors need NumPy and
 # PyArrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-use_one_blas_thread()

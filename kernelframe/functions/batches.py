@@ -1,6 +1,7 @@
 """Running NumPy over the Arrow batches of a DataFrame, and moving small results in and out.
 
-Tables and matrices are held in one process only behind a check against ``LOCAL_BYTES``.
+Nothing is held in one process without a check of its size. The setting ``spark.kernelframe.localBytes``
+bounds collected and broadcast tables, and ``spark.kernelframe.matrixBytes`` each matrix of a model.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kernelframe.functions.runtime import settle_worker
+from kernelframe.session import limit_setting
 
+LOCAL_BYTES_SETTING = "spark.kernelframe.localBytes"
 LOCAL_BYTES = 256 << 20
+MATRIX_BYTES_SETTING = "spark.kernelframe.matrixBytes"
+MATRIX_BYTES = 1 << 30
 ROW_OVERHEAD_BYTES = 256
 OUTPUT_NUMBERS = 1 << 20
 MERGE_FAN_IN = 64
@@ -27,6 +31,10 @@ MERGED_BYTES = 64 << 20
 PARTIAL = "partial BINARY"
 
 
+class TooLarge(ValueError):
+    """Something that must fit in one process exceeds its configured limit."""
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """View a column of vectors as a matrix, failing on null, ragged or non-finite ones."""
     if not len(vectors):
@@ -164,13 +172,14 @@ def sum_over_rows(
 
 def max_local_rows(width: int = 0) -> int:
     """How many rows with vectors of this width may be collected or broadcast."""
-    return LOCAL_BYTES // (8 * width + ROW_OVERHEAD_BYTES)
+    return limit_setting(LOCAL_BYTES_SETTING, LOCAL_BYTES) // (8 * width + ROW_OVERHEAD_BYTES)
 
 
 def require_local(n_numbers: int, what: str) -> None:
     """Fail before building something too large to hold in one process and send to every task."""
-    if 8 * n_numbers > LOCAL_BYTES:
-        raise ValueError(f"{what} would take {8 * n_numbers >> 20} MiB; the limit is {LOCAL_BYTES >> 20} MiB")
+    limit = limit_setting(MATRIX_BYTES_SETTING, MATRIX_BYTES)
+    if 8 * n_numbers > limit:
+        raise TooLarge(f"{what} would take {8 * n_numbers} bytes; the limit {MATRIX_BYTES_SETTING} is {limit}")
 
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
@@ -183,7 +192,7 @@ def collect_small(frame: DataFrame, what: str, width: int = 0) -> pa.Table:
     """The whole of a frame that is small by its nature, such as centres; fails if it is not."""
     table = collect_if_small(frame, max_local_rows(width))
     if table is None:
-        raise ValueError(f"{what} must have at most {max_local_rows(width)} rows")
+        raise TooLarge(f"{what} must have at most {max_local_rows(width)} rows to stay within {LOCAL_BYTES_SETTING}")
     return table
 
 

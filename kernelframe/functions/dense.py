@@ -10,6 +10,8 @@ EPSILON = float(np.finfo(np.float64).eps)
 SLICE_SIDE = 320
 CANCELLATION_RATIO = 1e-3
 TIE_TOLERANCE = 1e-12
+# Singular values up to this share of the largest count as zero.
+RANK_TOLERANCE = 1e-12
 
 
 def row_slices(n_rows: int, cells_per_row: int) -> list[slice]:
@@ -68,10 +70,28 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     """Each vector's nearest centre (the first on a tie) and its squared distance to it."""
     choice = np.empty(len(vectors), dtype=np.int64)
     for part in row_slices(len(vectors), len(centres)):
-        choice[part] = first_minimum(squared_distances(vectors[part], centres))
+        distances = squared_distances(vectors[part], centres)
+        is_close = distances <= distances.min(axis=1, keepdims=True) * (1 + TIE_TOLERANCE)
+        choice[part] = is_close.argmax(axis=1)
+        if np.count_nonzero(is_close) > len(is_close):
+            _settle_near_ties(vectors[part], centres, is_close, choice[part])
     return choice, squared_norms(vectors - centres[choice])
 
 
+def _settle_near_ties(vectors: np.ndarray, centres: np.ndarray, is_close: np.ndarray, choice: np.ndarray) -> None:
+    """Move ``choice`` on to any of the close centres that is truly nearer.
+
+    Two distances differ by ``(b - a)·((x - a) + (x - b))``, which keeps its digits however far away ``x`` is.
+    """
+    is_rival = is_close & (np.arange(len(centres)) > choice[:, None])
+    for rival in np.flatnonzero(is_rival.any(axis=0)):
+        rows = np.flatnonzero(is_rival[:, rival])
+        held = centres[choice[rows]]
+        with np.errstate(over="ignore", invalid="ignore"):
+            terms = (centres[rival] - held) * ((vectors[rows] - held) + (vectors[rows] - centres[rival]))
+            choice[rows[terms.sum(axis=1) > TIE_TOLERANCE * np.abs(terms).sum(axis=1)]] = rival
+
+
 def sum_by_label(vectors: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
     """The sum of the rows that carry each label from 0 to ``n_labels - 1``."""
     width = vectors.shape[1]
@@ -96,13 +116,26 @@ def leading_eigenpairs(
     """
     if not symmetric.size:
         return np.zeros(0), np.zeros((0, 0))
-    values, vectors = np.linalg.eigh(symmetric)
+    return largest_of(*np.linalg.eigh(symmetric), k, rtol)
+
+
+def largest_of(
+    values: np.ndarray, vectors: np.ndarray, k: int | None = None, rtol: float | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`leading_eigenpairs` from all eigenpairs in rising order."""
     if rtol is None:
         rtol = max(len(values), 16) * EPSILON
     kept = np.flatnonzero(values > max(rtol * values[-1], 0.0))[::-1][:k]
     return values[kept], with_fixed_signs(vectors[:, kept])
 
 
+def leading_singular_pairs(factor: np.ndarray, k: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest non-zero singular values, falling, and their right vectors as columns."""
+    _, values, axes = np.linalg.svd(factor)
+    kept = np.flatnonzero(values > RANK_TOLERANCE * values[:1])[:k]
+    return values[kept], with_fixed_signs(axes[kept].T)
+
+
 def with_fixed_signs(columns: np.ndarray) -> np.ndarray:
     """Make each column's largest entry positive, so that arbitrary signs repeat from run to run."""
     if not columns.size:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -72,12 +72,13 @@ class RbfKernel(Kernel):
 class CustomKernel(Kernel):
     """A kernel given as any Python function of two vectors.
 
-    Set ``vectorized`` if the function reduces over the last axis and broadcasts over the others, as
-    in ``lambda a, b: (a * b).sum(axis=-1)``. It is then called per block instead of per pair.
+    ``vectorized`` must be stated. True promises that the function reduces over the last axis and
+    broadcasts over the others, as ``lambda a, b: (a * b).sum(axis=-1)`` does, and it is called per block.
+    False makes one Python call per pair, which is about a hundred times slower.
     """
 
     function: Callable[[np.ndarray, np.ndarray], np.ndarray | float]
-    vectorized: bool = False
+    vectorized: bool = field(kw_only=True)
 
     def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         values = np.empty((len(left), len(right)))

@@ -8,20 +8,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from kernelframe.functions.batches import frame_of_columns, frame_of_rows, map_vectors, sum_over_rows
-from kernelframe.functions.dense import leading_eigenpairs, squared_norms
+from kernelframe.functions.dense import leading_eigenpairs, leading_singular_pairs, squared_norms
 from kernelframe.functions.kernels import DotKernel, Kernel, kernel_from_spec
 from kernelframe.operators.landmarks import FeatureMap, check_double_sizes, degree_normalized, double_map, one_shot_map
+from kernelframe.operators.matrix import triangular_factor
 from kernelframe.operators.sampling import draw_landmarks, require_enough
 
 logger = logging.getLogger(__name__)
 
 EIGENVALUES = "component INT, eigenvalue DOUBLE"
+# A Gram matrix gives eigenvalues down to this share of the largest to about eight digits.
+GRAM_RANGE = 1e-7
 # Matrices are stored flat, row by row.
 SAVED_MODEL = (
     "kernel STRING, width INT, n_landmarks INT, landmarks ARRAY<DOUBLE>, projection ARRAY<DOUBLE>, "
@@ -102,7 +105,8 @@ def decompose(
 ) -> list[Decomposition]:
     """Decompose the approximation of each map. All share one pass, or two if ``normalized``.
 
-    ``k=None`` keeps every component. There are fewer than ``k`` when the rank is lower.
+    ``k=None`` keeps every component. There are fewer than ``k`` when the rank is lower. A map whose
+    wanted eigenvalues span too many orders of magnitude for its Gram matrix takes one more pass.
     """
     if k is not None and k < 1:
         raise ValueError("k must be positive, or None for all components")
@@ -119,7 +123,7 @@ def decompose(
 
     n_points, zeroed, *grams = sum_over_rows(rows, summarize, {"vec": maps[0].width})
     fitted = [
-        Decomposition.from_gram(feature_map, gram, k, n_points, n_zeroed)
+        _refined(Decomposition.from_gram(feature_map, gram, k, n_points, n_zeroed), rows, feature_map, k)
         for feature_map, gram, n_zeroed in zip(maps, grams, zeroed)
     ]
     if normalized:
@@ -139,14 +143,16 @@ def fit_one_shot(
     seed: int = 42,
     width: int | None = None,
     allow_fewer: bool = False,
+    rtol: float | None = None,
 ) -> Decomposition:
     """The one-shot decomposition from a uniform sample of ``landmarks`` rows.
 
     If ``normalized``, the matrix is first divided by the square roots of its row and column sums.
     A table with too few rows is an error unless ``allow_fewer``, which makes them all landmarks.
+    Eigenvalues of the landmarks' kernel matrix up to ``rtol`` times its largest count as zero.
     """
     sample = _landmarks(rows, landmarks, seed, width, allow_fewer)
-    return decompose(rows, [one_shot_map(kernel, sample)], k, normalized)[0]
+    return decompose(rows, [one_shot_map(kernel, sample, rtol)], k, normalized)[0]
 
 
 def fit_double(
@@ -160,11 +166,12 @@ def fit_double(
     seed: int = 42,
     width: int | None = None,
     allow_fewer: bool = False,
+    rtol: float | None = None,
 ) -> Decomposition:
     """The two-stage decomposition, whose cost per point is linear in the number of landmarks."""
     check_double_sizes(landmarks, inner_landmarks, inner_rank)
     sample = _landmarks(rows, landmarks, seed, width, allow_fewer)
-    return decompose(rows, [double_map(kernel, sample, inner_landmarks, inner_rank)], k)[0]
+    return decompose(rows, [double_map(kernel, sample, inner_landmarks, inner_rank, rtol)], k)[0]
 
 
 def eigenvalue_table(spark: SparkSession, eigenvalues: np.ndarray) -> DataFrame:
@@ -172,6 +179,16 @@ def eigenvalue_table(spark: SparkSession, eigenvalues: np.ndarray) -> DataFrame:
     return frame_of_columns(spark, [np.arange(1, len(eigenvalues) + 1), eigenvalues], EIGENVALUES)
 
 
+def _refined(fitted: Decomposition, rows: DataFrame, feature_map: FeatureMap, k: int | None) -> Decomposition:
+    """The fit if it resolves all wanted components, or else one from the triangular factor of the features."""
+    wanted = min(k or feature_map.n_features, feature_map.n_features, fitted.n_points - fitted.n_zeroed)
+    if np.count_nonzero(fitted.eigenvalues > GRAM_RANGE * fitted.eigenvalues[:1]) >= wanted:
+        return fitted
+    factor = triangular_factor(rows, feature_map.width, feature_map)
+    values, rotation = leading_singular_pairs(factor, wanted)
+    return replace(fitted, embedding=feature_map.then(rotation / values), eigenvalues=values**2)
+
+
 def _landmarks(rows: DataFrame, count: int, seed: int, width: int | None, allow_fewer: bool) -> np.ndarray:
     if count < 1:
         raise ValueError("at least one landmark is needed")

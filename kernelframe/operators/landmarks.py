@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kernelframe.functions.batches import map_vectors, require_local, sum_over_rows
-from kernelframe.functions.dense import leading_eigenpairs, patches, squared_norms
+from kernelframe.functions.dense import largest_of, leading_eigenpairs, patches, squared_norms
 from kernelframe.functions.kernels import Kernel
 
 DEFINITENESS_TOLERANCE = 1e-8
@@ -112,13 +112,13 @@ def inverse_root(kernel_matrix: np.ndarray, rtol: float | None = None) -> np.nda
         return kernel_matrix
     if not np.isfinite(kernel_matrix).all():
         raise ValueError("the kernel is not finite on the landmarks")
-    spectrum = np.linalg.eigvalsh(kernel_matrix)
+    spectrum, axes = np.linalg.eigh(kernel_matrix)
     noise = DEFINITENESS_TOLERANCE * np.abs(spectrum).max()
     if np.abs(kernel_matrix - kernel_matrix.T).max() > noise:
         raise ValueError("the kernel is not symmetric")
     if spectrum[0] < -noise:
         raise ValueError(f"the kernel is not positive semi-definite: it has the eigenvalue {spectrum[0]:.3g}")
-    eigenvalues, eigenvectors = leading_eigenpairs(kernel_matrix, rtol=rtol)
+    eigenvalues, eigenvectors = largest_of(spectrum, axes, rtol=rtol)
     return eigenvectors / np.sqrt(eigenvalues)
 
 

@@ -68,19 +68,22 @@ def gram_matrix(rows: DataFrame, width: int | None = None) -> tuple[np.ndarray,
     return gram, int(n_rows)
 
 
-def triangular_factor(rows: DataFrame, width: int) -> np.ndarray:
-    """The square ``R`` of ``M = Q·R``, from one pass.
+def triangular_factor(
+    rows: DataFrame, width: int, features: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> np.ndarray:
+    """The square ``R`` of ``M = Q·R``, from one pass. ``M`` holds the vectors, or their ``features``.
 
     It tells as much as the Gram matrix without squaring the condition number. Each task factors its
     own rows, and the factors are merged in a tree.
     """
-    require_local(width * width, "the triangular factor")
+    side = features(np.zeros((0, width))).shape[1]
+    require_local(side * side, "the triangular factor")
 
     def factors(batches):
-        return (stacked_factor(to_matrix(batch["vec"], width)) for batch in batches)
+        return (stacked_factor(features(to_matrix(batch["vec"], width))) for batch in batches)
 
     vectors = rows.select(checked_width("vec", width).alias("vec"))
-    return reduce_tasks(vectors, factors, stacked_factor, np.zeros((width, width)))
+    return reduce_tasks(vectors, factors, stacked_factor, np.zeros((side, side)))
 
 
 def column_sums(rows: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import frame_of_columns, require_local, to_matrix
+from kernelframe.functions.batches import TooLarge, frame_of_columns, require_local, to_matrix
 from kernelframe.functions.vectors import vector_width
-from kernelframe.session import ample_tasks, concurrently
+from kernelframe.session import ample_tasks, concurrently, limit_setting
 from kernelframe.storage import checkpoint
 
+TOP_ROWS_SETTING = "spark.kernelframe.orderedSampleRows"
 MAX_TOP_ROWS = 100_000
 MERGED_ROWS = 1_000_000
 DIGITS_PER_PASS = 3
@@ -46,10 +47,13 @@ def top_rows(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
     """The first ``count`` rows in an order, without sorting the table.
 
     Each task keeps its own first rows and one task merges those. Limiting the number of tasks keeps
-    that merge from growing with the table.
+    that merge from growing with the table. ``spark.kernelframe.orderedSampleRows`` bounds ``count``.
     """
-    if not 0 <= count <= MAX_TOP_ROWS:
-        raise ValueError(f"an ordered sample holds 0 to {MAX_TOP_ROWS} rows; use mark_sample for more")
+    limit = limit_setting(TOP_ROWS_SETTING, MAX_TOP_ROWS)
+    if count < 0:
+        raise ValueError("a sample size cannot be negative")
+    if count > limit:
+        raise TooLarge(f"an ordered sample holds up to {limit} rows; raise {TOP_ROWS_SETTING} or use mark_sample")
     max_tasks = max(MERGED_ROWS // max(1, count), ample_tasks(rows.sparkSession))
     return rows.coalesce(max_tasks).orderBy(*order).limit(count)
 

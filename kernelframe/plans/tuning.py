@@ -14,12 +14,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import frame_of_columns, frame_of_rows, map_vectors, to_matrix
+from kernelframe.functions.batches import (
+    TooLarge,
+    frame_of_columns,
+    frame_of_rows,
+    map_vectors,
+    sum_over_rows,
+    to_matrix,
+)
 from kernelframe.functions.dense import nearest, squared_norms, zero_padded
 from kernelframe.functions.kernels import Kernel, RbfKernel
 from kernelframe.functions.vectors import shape_of
 from kernelframe.operators.decomposition import Decomposition, decompose, eigenvalue_table
-from kernelframe.operators.exact import FullKernel
 from kernelframe.operators.kmeans import fit_kmeans
 from kernelframe.operators.landmarks import double_map, one_shot_map
 from kernelframe.operators.matrix import elements
@@ -34,7 +40,8 @@ logger = logging.getLogger(__name__)
 DISTANCE_SAMPLE_PAIRS = 400_000
 DISTANCE_BLOCK_ROWS = 1024
 FIRST_LANDMARKS = 1024
-MAX_LANDMARKS = 16_384
+# How many landmarks a group of points must expect, to be fairly sure of getting one.
+SURE_HITS = 3
 
 
 def landmark_count_sweep(
@@ -157,20 +164,32 @@ def estimate_spectrum(
 
     Landmark eigenvalues rise towards the true ones, and doubling the landmarks roughly halves what
     is missing. So a sample is compared with its first half, in one pass, and doubled until the two
-    agree to half the tolerance. If the points or the landmark limit run out, the exact solver takes over.
+    agree to half the tolerance. They could agree by missing the same small group, so the sample must
+    also be dense enough to meet any group that weighs as much as the last eigenvalue. The inner sizes
+    grow on once every point is a landmark. If a size limit is reached first, the error tells how far it got.
     """
 
-    def report(eigenvalues, n_points):
-        return eigenvalue_table(points.sparkSession, eigenvalues).withColumn("n_points", F.lit(n_points).cast("bigint"))
-
-    count = max(FIRST_LANDMARKS, 64 * k)
-    while count <= MAX_LANDMARKS and len(sample := draw_landmarks(points, count, seed, width).vectors) == count:
-        maps = [double_map(kernel, sample[:size], size // 4, size // 16) for size in (count // 2, count)]
-        coarse, fine = decompose(points, maps, k)
-        change = np.abs(fine.eigenvalues - zero_padded(coarse.eigenvalues, len(fine.eigenvalues)))
-        if (change <= tolerance / 2 * fine.eigenvalues).all():
-            return report(fine.eigenvalues, fine.n_points)
+    def diagonal(vectors):
+        return [len(vectors), kernel.paired(vectors, vectors).sum()]
+
+    n_points, trace = sum_over_rows(points, diagonal, {"vec": width})
+    count, reached = max(FIRST_LANDMARKS, 64 * k), "there is no estimate yet"
+    while True:
+        try:
+            sample = draw_landmarks(points, min(count, int(n_points)), seed, width).vectors
+            maps = [double_map(kernel, sample[:size], size // 4, size // 16) for size in (count, count // 2)]
+        except TooLarge as problem:
+            raise TooLarge(f"the spectrum did not settle: {reached}, and {problem}") from problem
+        fine, coarse = (fitted.eigenvalues for fitted in decompose(points, maps, k))
+        if count // 4 >= n_points or not trace:
+            break
+        change = np.abs(1 - zero_padded(coarse, len(fine)) / fine).max(initial=0.0)
+        # With fewer than k eigenvalues, whatever the trace still lacks may be one more.
+        last = fine[-1] if len(fine) == k or math.isclose(fine.sum(), trace) else trace - fine.sum()
+        hits = count // 4 * last / trace
+        reached = f"{len(sample)} landmarks changed it by {change:.2%} and met its last component {hits:.1f} times"
+        logger.info("spectrum estimate: %s", reached)
+        if change <= tolerance / 2 and hits >= SURE_HITS:
+            break
         count *= 2
-    full = FullKernel.of(points.select("id", "vec"), kernel)
-    logger.info("landmarks did not settle the spectrum; solving for all %d points exactly", full.n_points)
-    return report(full.eigenpairs(k, seed=seed).eigenvalues, full.n_points)
+    return eigenvalue_table(points.sparkSession, fine).withColumn("n_points", F.lit(int(n_points)).cast("bigint"))

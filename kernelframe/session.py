@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import TaskContext, inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
+from kernelframe.functions.runtime import use_one_blas_thread
+
 Result = TypeVar("Result")
 
 TASKS_PER_SLOT = 4
@@ -20,20 +24,28 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative solvers leave one checkpoint per step; Spark removes those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every event id they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
 def build_session(app_name: str = "kernelframe", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a session with the recommended settings, overridden by ``settings``.
+
+    It also limits this process's OpenBLAS to one thread; see :func:`use_one_blas_thread`.
+    """
+    use_one_blas_thread()
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def limit_setting(key: str, default: int) -> float:
+    """A size limit from the running session's settings. Inside a task there is none: its job has checked."""
+    try:
+        return int(SparkSession.active().conf.get(key, str(default)))
+    except PySparkRuntimeError:
+        return math.inf if TaskContext.get() else default
+
+
 @contextmanager
-def unless_configured(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+def unless_configured(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
     """Apply a setting inside the block, unless the session has its own value for it."""
     if spark.conf.get(key, None) is not None:
         yield

@@ -5,6 +5,7 @@ Nothing here overwrites or deletes: writing to a path that exists is an error.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from kernelframe.session import runs_locally, unless_configured
 
+logger = logging.getLogger(__name__)
+
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -24,6 +27,7 @@ QUARANTINED = "quarantined"
 # default of 10,000 rows per batch is then enough to exhaust the heap.
 CACHE_BATCH_SETTING = "spark.sql.inMemoryColumnarStorage.batchSize"
 CACHE_BATCH_ROWS = 500
+NARROW_FILE_ROWS = 500_000
 _CACHE_LOCK = threading.Lock()
 
 
@@ -49,8 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which is logged so that what is saved there can be found."""
+    path = _unused_path(spark, name)
+    logger.info("%s: %s", name, path)
+    return path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -83,9 +89,14 @@ def save_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """As :func:`checkpoint`, but as a compressed table whose size Spark knows and whose columns it can prune."""
-    path = new_folder(frame.sparkSession, "table")
+def materialize(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """As :func:`checkpoint`, but as a compressed table whose size Spark knows and whose columns it can prune.
+
+    ``max_rows``, a rough bound for a frame of narrow rows, spares a small table from being written in crumbs.
+    """
+    if max_rows is not None:
+        frame = frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, max_rows // NARROW_FILE_ROWS))
+    path = _unused_path(frame.sparkSession, "table")
     frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -98,3 +109,7 @@ def with_status(frame: DataFrame, is_accepted: Column) -> DataFrame:
 def split_by_status(frame: DataFrame) -> Screened:
     """The two halves of a table that carries ``status``."""
     return Screened(*(frame.where(F.col("status") == status).drop("status") for status in (ACCEPTED, QUARANTINED)))
+
+
+def _unused_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

@@ -37,7 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied():
     """Opens a supplied scale by name."""
-    return lambda scale: LocalTables(str(Path(os.environ["TEST_DATA_DIR"]) / scale))
+
+    def open_scale(scale):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        return LocalTables(str(Path(os.environ["TEST_DATA_DIR"]) / scale))
+
+    return open_scale
 
 
 @pytest.fixture(scope="session")

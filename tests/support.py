@@ -1,5 +1,7 @@
 """Building small frames and comparing results."""
 
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -90,3 +92,23 @@ def assert_sound_clustering(result, x, embedding, truth):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def configured(spark, key, value):
+    """A session setting that holds inside the block."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def with_job_count(spark, action):
+    """An action's result, and the number of Spark jobs it ran."""
+    context, name = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(name))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

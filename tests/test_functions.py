@@ -1,6 +1,9 @@
 """Column expressions, kernels and the batch helpers."""
 
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from kernelframe.functions import batches, dense, vectors
 from kernelframe.functions.kernels import CustomKernel, DotKernel, RbfKernel, kernel_from_spec
 from tests import brute_force as brute
 from tests.odd_tables import damaged_vectors
-from tests.support import assert_close, blobs, rows_of
+from tests.support import assert_close, blobs, configured, rows_of
 
 MATRICES = arrays(np.float64, st.tuples(st.integers(1, 12), st.just(3)), elements=st.floats(-1e9, 1e9))
 
@@ -47,7 +50,7 @@ def test_eigenpairs_stop_at_the_rank():
     [
         (DotKernel(), 38),
         (RbfKernel(0.05), math.exp(-2.4)),
-        (CustomKernel(lambda a, b: sum(map(min, a, b))), 6),
+        (CustomKernel(lambda a, b: sum(map(min, a, b)), vectorized=False), 6),
         (CustomKernel(lambda a, b: np.minimum(a, b).sum(axis=-1), vectorized=True), 6),
     ],
 )
@@ -104,9 +107,29 @@ def test_batches_with_wide_results_are_cut_down(spark):
     assert max(row.size for row in result) == 7
 
 
-def test_nothing_large_is_collected(spark, monkeypatch):
-    monkeypatch.setattr(batches, "LOCAL_BYTES", 4096)
-    with pytest.raises(ValueError, match="at most"):
+def test_nothing_large_is_collected(spark):
+    with configured(spark, batches.LOCAL_BYTES_SETTING, 4096), pytest.raises(ValueError, match="at most"):
         batches.collect_small(spark.range(100), "the table")
-    with pytest.raises(ValueError, match="limit"):
+    with configured(spark, batches.MATRIX_BYTES_SETTING, 4096), pytest.raises(ValueError, match="limit"):
         batches.require_local(1000, "the matrix")
+
+
+def test_the_matrix_limit_admits_thousands_of_landmarks_and_can_be_raised(spark):
+    batches.require_local(8000**2, "the matrix")
+    with configured(spark, batches.MATRIX_BYTES_SETTING, 1 << 33):
+        batches.require_local(30_000**2, "the matrix")
+
+
+def test_a_custom_kernel_must_say_how_it_is_called():
+    with pytest.raises(TypeError, match="vectorized"):
+        CustomKernel(np.dot)
+
+
+def test_a_far_point_goes_to_its_nearest_centre_and_ties_to_the_first():
+    centres = np.array([[0.1, 0.2], [0.3, 0.7], [0.3, 0.7], [0.5, 0.0]])
+    assert dense.nearest(np.array([[1e14, 1e14], [1e14, -1e14], [0.3, 0.1]]), centres)[0].tolist() == [1, 3, 0]
+
+
+def test_importing_the_package_leaves_blas_alone():
+    script = "import ctypes, pyspark.sql, numpy; ctypes.CDLL = None; import kernelframe.session"
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[1], env={})

@@ -131,6 +131,18 @@ def test_sparse_svd_sees_past_one_enormous_cell(spark):
     assert_close(sparse_svd(cells_of(spark, links), k=3).singular_values, np.linalg.svdvals(links)[:3])
 
 
+@pytest.mark.parametrize("huge", [{(40, 40): 1e8}, {(7, 3): 1e10, (40, 40): 1e5}])
+def test_sparse_svd_finds_values_many_orders_below_the_largest(spark, huge):
+    links = np.pad(np.random.default_rng(5).random((40, 40)), (0, 1))
+    for place, value in huge.items():
+        links[place] = value
+    result = sparse_svd(cells_of(spark, links), k=5)
+    assert_close(result.singular_values, np.linalg.svdvals(links)[:5], rtol=1e-6)
+    left, right = (columns_of(side, "id")["vec"] for side in (result.left, result.right))
+    assert_close(left.T @ left, np.eye(5), atol=1e-5)
+    assert_close(np.diag(left.T @ links @ right), result.singular_values, rtol=1e-5)
+
+
 def test_triangular_factors_merge_in_several_levels(spark, monkeypatch):
     monkeypatch.setattr(batches, "MERGE_FAN_IN", 3)
     x, _ = blobs(500)
