@@ -21,25 +21,33 @@ def row_index(frame: DataFrame, order: Sequence[str], name: str = "row_no") -> D
     End ``order`` with a unique column: it settles ties, and lets a frequent value span several tasks.
     """
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_segments(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name).drop("_range")
+    serials = checkpoint(with_serials(ranges.withColumn("_range", F.spark_partition_id())))
+    return number_segments(serials, ["_range"], name).drop("_range")
 
 
-def number_segments(frame: DataFrame, segment: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 0, by segment and then in the order in which each segment is read.
+def with_serials(frame: DataFrame) -> DataFrame:
+    """Add ``_serial``, which counts up within each task."""
+    return frame.withColumn("_serial", F.monotonically_increasing_id())
 
-    A segment, such as a block of a file, is a stretch of adjacent rows within one task. Rows get
-    serial numbers within their task and are checkpointed, so the numbers cannot change afterwards.
-    Each segment is then shifted to start where the segments before it end.
+
+def number_segments(serials: DataFrame, segment: Sequence[str], name: str) -> DataFrame:
+    """Turn the serials of :func:`with_serials` into row numbers from 0, ordered by segment.
+
+    A segment, such as a block of a file, is a stretch of adjacent rows within one task. A narrow pass
+    measures the segments, and each is shifted to start where those before it end. So every read must
+    give the same serials, as a checkpoint or a scan with the same splits does; any other read fails.
     """
-    serials = checkpoint(frame.withColumn("_serial", F.monotonically_increasing_id()))
     segments = serials.groupBy(*segment).agg(F.min("_serial").alias("_first"), F.count("*").alias("_size"))
     few = collect_if_small(segments, MAX_BROADCAST_SEGMENTS)
     if few is None:
         starts = _distributed_starts(segments, segment)
     else:
-        starts = F.broadcast(frame.sparkSession.createDataFrame(_local_starts(few, segment)))
-    number = F.col("_start") + F.col("_serial") - F.col("_first")
-    return serials.join(starts, list(segment)).select(*frame.columns, number.alias(name))
+        starts = F.broadcast(serials.sparkSession.createDataFrame(_local_starts(few, segment)))
+    place = F.col("_serial") - F.col("_first")
+    number = F.when(place.between(0, F.col("_size") - 1), F.col("_start") + place).otherwise(
+        F.raise_error("the input was split differently between two reads; set spark.sql.files.minPartitionNum")
+    )
+    return serials.join(starts, list(segment), "left").select(*serials.drop("_serial").columns, number.alias(name))
 
 
 def _local_starts(sizes: pa.Table, order: Sequence[str]) -> pa.Table:

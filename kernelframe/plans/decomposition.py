@@ -50,6 +50,7 @@ def decompose_text_files(
     width: int | None = None,
     normalized: bool = True,
     seed: int = 42,
+    rtol: float | None = None,
 ) -> DataFrame:
     """Save the leading eigenpairs of the points in text files, beside the parsed and quarantined lines.
 
@@ -57,12 +58,15 @@ def decompose_text_files(
     Also saves and returns a ``report``: ``component, eigenvalue`` with ``n_points, n_rejected, n_zeroed``
     and the ``seconds`` from drawing the landmarks to the last eigenvector written.
     """
-    points, rejected = text.save_lines(text.read_vectors(spark, path, width, delimiter), f"{output}/points")
-    started = time.perf_counter()
-    if inner_landmarks is None or inner_rank is None:
-        fitted = fit_one_shot(points, landmarks, k, kernel, normalized=normalized, seed=seed, width=width)
+    if (inner_landmarks is None) != (inner_rank is None):
+        raise ValueError("the double method needs both inner_landmarks and inner_rank")
+    with text.fixed_splits(spark):
+        points, rejected = text.save_lines(text.read_vectors(spark, path, width, delimiter), f"{output}/points")
+    started, options = time.perf_counter(), {"seed": seed, "width": width, "rtol": rtol}
+    if inner_landmarks is None:
+        fitted = fit_one_shot(points, landmarks, k, kernel, normalized=normalized, **options)
     else:
-        fitted = fit_double(points, landmarks, inner_landmarks, inner_rank, k, kernel, seed=seed, width=width)
+        fitted = fit_double(points, landmarks, inner_landmarks, inner_rank, k, kernel, **options)
     save_eigenpairs(points, fitted, output)
     seconds = time.perf_counter() - started
     logger.info("decomposed %d points in %.2f seconds", fitted.n_points, seconds)

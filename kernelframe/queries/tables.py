@@ -25,14 +25,16 @@ COMPONENTS = 10
 CLUSTERS = 10
 ITERATIONS = 20
 
+FEED = (
+    "event_id BIGINT, point_id BIGINT, is_delete BOOLEAN, event_time TIMESTAMP_NTZ, "
+    "arrived_at TIMESTAMP_NTZ, vec ARRAY<DOUBLE>"
+)
 SCHEMAS = {
     "points": "point_id BIGINT, source_id BIGINT, created_at TIMESTAMP_NTZ, vec ARRAY<DOUBLE>",
     "point_truth": "point_id BIGINT, class_label INT, labelled_at TIMESTAMP_NTZ",
     "run_labels": "run_name STRING, point_id BIGINT, cluster_label INT",
-    "point_feed": (
-        "event_id BIGINT, point_id BIGINT, is_delete BOOLEAN, event_time TIMESTAMP_NTZ, "
-        "arrived_at TIMESTAMP_NTZ, vec ARRAY<DOUBLE>"
-    ),
+    "point_feed": FEED,
+    "shift_feed": FEED,
     "pilot_points": "pilot_id BIGINT, class_label INT, vec ARRAY<DOUBLE>",
     "shape_points": "shape_point_id BIGINT, set_id BIGINT, class_label INT, vec ARRAY<DOUBLE>",
     "matrix_cells": "row_id BIGINT, col_id BIGINT, cell_value DOUBLE",
@@ -94,9 +96,9 @@ class Tables:
         """The stored clusterings, once per run and point."""
         return self.run_rows().distinct()
 
-    def feed(self) -> DataFrame:
-        """The later changes to points, as events."""
-        return self.read("point_feed").withColumnRenamed("point_id", "id")
+    def feed(self, name: str = "point_feed") -> DataFrame:
+        """The later changes to points, as events. ``shift_feed`` is another history, with an abrupt shift."""
+        return self.read(name).withColumnRenamed("point_id", "id")
 
     def cells(self) -> DataFrame:
         """The finite cells of the link matrix. A position can have several."""

@@ -2,18 +2,20 @@
 
 A line's id is its number, from 0, over all files in the order of their names. That number is the
 only link between a point and its label, so an invalid line still uses up its id. A large file may
-be delivered in parts, as Spark writes them, inside a folder called ``file_name=<name>``.
+be delivered in parts, as Spark writes them, below a folder called ``file_name=<name>``.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kernelframe.functions.vectors import is_sound
-from kernelframe.operators.indexing import number_segments
-from kernelframe.session import task_slots
+from kernelframe.operators.indexing import number_segments, with_serials
+from kernelframe.session import task_slots, unless_configured
 from kernelframe.storage import Screened, checkpoint, save_table, split_by_status, with_status
 
 # The accepted spellings: a decimal number with optional exponent and padding, and a bare integer.
@@ -23,7 +25,7 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 # Delimiters that are awkward to pass on a command line go by name.
 NAMED_DELIMITERS = {"SPACE": " ", "TAB": "\t"}
 
-PARTS_FOLDER = "file_name="
+PARTS_FOLDER = "/file_name="
 # Spark pads part numbers to five digits, so only this many files sort in the order written.
 MAX_ORDERED_FILES = 100_000
 
@@ -31,9 +33,8 @@ MAX_ORDERED_FILES = 100_000
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines below ``path``, as a batch or a stream: ``file_name, part, block_start, line_text``."""
     file_path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-    named_by_folder = _unescaped(_unescaped(F.substr(folder, F.lit(len(PARTS_FOLDER) + 1))))
-    file_name = F.when(folder.startswith(PARTS_FOLDER), named_by_folder).otherwise(
+    folder = F.substring_index(F.substring_index(file_path, PARTS_FOLDER, -1), "/", 1)
+    file_name = F.when(file_path.contains(PARTS_FOLDER), _unescaped(_unescaped(folder))).otherwise(
         _unescaped(F.col("_metadata.file_name"))
     )
     return reader.text(path, recursiveFileLookup=True).select(
@@ -80,16 +81,24 @@ def usual_width(lines: DataFrame, delimiter: str = ",") -> int:
     return commonest["width"] if commonest else 1
 
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """Split files the same way inside the block, even if executors come and go. Read and save lines within it."""
+    return unless_configured(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+
+
 def read_vectors(spark: SparkSession, path: str, width: int | None = None, delimiter: str = ",") -> DataFrame:
-    """Every line as ``id, file_name, vec, line_text``. The width defaults to the most common one."""
+    """Every line as ``id, file_name, vec, line_text``. The width defaults to the most common one.
+
+    The lines are counted at once, and parsed when the result is used; see :func:`fixed_splits`.
+    """
     lines = scan_lines(spark.read, path)
-    parsed = parse_vectors(lines, width or usual_width(lines, delimiter), delimiter)
-    return _numbered(parsed).select("id", "file_name", "vec", "line_text")
+    parsed = parse_vectors(_numbered(lines), width or usual_width(lines, delimiter), delimiter)
+    return parsed.select("id", "file_name", "vec", "line_text")
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Every line as ``id, file_name, label, line_text``."""
-    return _numbered(parse_labels(scan_lines(spark.read, path))).select("id", "file_name", "label", "line_text")
+    """Every line as ``id, file_name, label, line_text``, in the manner of :func:`read_vectors`."""
+    return parse_labels(_numbered(scan_lines(spark.read, path))).select("id", "file_name", "label", "line_text")
 
 
 def save_lines(parsed: DataFrame, folder: str) -> Screened:
@@ -118,7 +127,7 @@ def _fields(delimiter: str) -> Column:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    return number_segments(lines, ["file_name", "part", "block_start"], "id")
+    return number_segments(with_serials(lines), ["file_name", "part", "block_start"], "id")
 
 
 def _unescaped(name: Column) -> Column:

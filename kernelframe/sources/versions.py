@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,18 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 class Versions:
-    """The numbered versions below one folder. ``schema`` saves inferring it when they are read."""
+    """The numbered versions below one folder, each split by the column ``partition``, if one is named.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType | None = None):
+    ``schema`` saves inferring it when they are read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | StructType | None = None, partition: str | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.partition = partition
         self._names: set[str] = set()
 
     def paths(self, before: int | None = None) -> dict[int, str]:
@@ -48,7 +55,8 @@ class Versions:
     def publish(self, number: int, frame: DataFrame) -> DataFrame:
         """Write a frame as version ``number`` and return it as read from there."""
         with self.publishing(number) as folder:
-            frame.write.parquet(folder)
+            dealt = frame.hint("rebalance", self.partition) if self.partition else frame
+            dealt.write.parquet(folder, partitionBy=self.partition)
         self.schema = frame.schema
         return self.read([folder])
 
@@ -68,7 +76,8 @@ class Versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if self.schema is None:
             self.schema = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema)
+        return reduce(DataFrame.union, map(reader.parquet, paths)) if self.partition else reader.parquet(*paths)
 
     def _refresh(self) -> None:
         """List the markers. Reading them one by one is skipped while only this object has added any."""
@@ -99,14 +108,15 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         compact_every: int = 32,
+        partition: str | None = None,
     ):
         self.keys = list(keys)
         self.order = list(order)
         self.compact_every = compact_every
         self._columns = StructType.fromDDL(schema).names
-        self._copies = Versions(spark, f"{folder}/full", schema)
-        self._digests = Versions(spark, f"{folder}/digests", schema)
-        self._changes = Versions(spark, f"{folder}/changes", schema)
+        self._copies = Versions(spark, f"{folder}/full", schema, partition)
+        self._digests = Versions(spark, f"{folder}/digests", schema, partition)
+        self._changes = Versions(spark, f"{folder}/changes", schema, partition)
 
     def load(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table already has them."""
@@ -116,14 +126,19 @@ class KeyedTable:
     def merge(self, batch_no: int, changes: DataFrame) -> DataFrame:
         """Apply a batch, numbered upwards from 1, and return its last change for each key.
 
-        Merging a batch number again leaves the table as it is.
+        Merging a batch again leaves the table as it is, and other changes under its number are an error.
+        Floating-point columns are not compared, since computing them again may round differently.
         """
-        batches = self._changes.paths()
+        batches, latest = self._changes.paths(), self._latest(changes.select(*self._columns))
         if batch_no in batches:
-            return self._changes.read([batches[batch_no]])
+            stored = self._changes.read([batches[batch_no]])
+            exact = [name for name, kind in stored.dtypes if "double" not in kind]
+            if stored.unionByName(latest).groupBy(*exact).count().where("count = 1").count():
+                raise ValueError(f"batch {batch_no} was merged before with other changes")
+            return stored
         if batch_no <= max(batches, default=0):
             raise ValueError(f"batch numbers must rise from 1; got {batch_no}")
-        merged = self._changes.publish(batch_no, self._latest(changes.select(*self._columns)))
+        merged = self._changes.publish(batch_no, latest)
         if len(self._pending(None)) >= self.compact_every:
             self._compact(batch_no)
         return merged

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import ExitStack
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kernelframe.session import unless_configured
+
+# Streams remember every event id they have seen. That outgrows the heap, and full snapshots per batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_START_LOCK = threading.Lock()
+
 
 class StreamJob:
     """A streaming job whose results and progress live in one shared folder.
@@ -20,9 +33,15 @@ class StreamJob:
         self.folder = folder
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start on a streaming DataFrame. Keywords go to ``DataStreamWriter.trigger``."""
+        """Start on a streaming DataFrame. Keywords go to ``DataStreamWriter.trigger``.
+
+        State is kept in RocksDB with changelog checkpoints, unless the session configures otherwise.
+        """
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _START_LOCK, ExitStack() as settings:
+            for key, value in STATE_SETTINGS.items():
+                settings.enter_context(unless_configured(stream.sparkSession, key, value))
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all the input that has arrived, then stop."""

@@ -109,7 +109,9 @@ class DailyKMeans(BatchwiseJob):
         at_day_start, means = to_matrix(state["at_day_start"], width), to_matrix(state["vec"], width)
 
         by_day = {open_day: (at_day_start, means, counts)}
-        with cached(batch.select(F.greatest("day", F.lit(open_day).cast("date")).alias("day"), "vec")) as events:
+        dated = batch.select(F.greatest("day", F.lit(open_day).cast("date")).alias("day"), "vec")
+        # In a sorted cache, each day's pass skips the blocks of all other days.
+        with cached(dated.sortWithinPartitions("day")) as events:
             for (day,) in sorted(events.select("day").distinct().collect()):
                 if day != open_day:
                     open_day, at_day_start = day, means

@@ -55,6 +55,8 @@ class SpectralRefit(BatchwiseJob):
         if not self._log.paths():
             with cached(self._points.live()) as live:
                 model = self._fit(live, self._draw(live, self.arguments.sample_size, fit_no=0))
+            if not len(model.centres):
+                raise ValueError("a clustering needs starting points to train on")
             self._publish(0, model)
             self._log.publish(0, frame_of_rows(self.spark, [(0, 0, None, True, 0, model.mean_cost)], LOG))
 

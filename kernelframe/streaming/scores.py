@@ -2,41 +2,53 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kernelframe.functions.batches import frame_of_rows
 from kernelframe.operators.agreement import LABEL_ORDER, PAIR_SCORES, pair_confusion
+from kernelframe.operators.joins import latest_per_key
 from kernelframe.sources.versions import KeyedTable, Versions
-from kernelframe.storage import checkpoint
+from kernelframe.storage import cached, checkpoint
 from kernelframe.streaming.base import BatchwiseJob
 
-TRUTH = "id BIGINT, truth INT, labelled_at TIMESTAMP_NTZ"
+TRUTH = "id BIGINT, truth INT, labelled_at TIMESTAMP_NTZ, bucket INT"
+RUNS = "run_name STRING, id BIGINT, label INT, bucket INT"
+LAYOUT = "n_buckets INT"
 CONTINGENCY = "run_name STRING, label INT, truth INT, n_points BIGINT"
 SCORES = f"run_name STRING, n_points BIGINT, {PAIR_SCORES}"
+MAX_BUCKETS = 65_536
 
 
 class RunningRandIndex(BatchwiseJob):
     """Pair counts and Rand index per run, for a stream of annotations ``id, truth, labelled_at``.
 
-    ``runs`` holds ``run_name, id, label``, once per run and id. A batch withdraws its points from the
-    contingency cells of their old truth and enters them under the new one, so only those points are
-    joined and regrouped.
+    ``runs`` holds ``run_name, id, label``, once per run and id, and is stored with the first batch. A
+    batch withdraws its points from the contingency cells of their old truth and enters them under the new
+    one. Runs and truth are stored in buckets by a hash of the id, of about ``bucket_rows`` run rows each,
+    and a batch reads only the buckets of its own ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, bucket_rows: int = 1_000_000):
         super().__init__(spark, folder)
         self.runs = runs
-        self._truth = KeyedTable(spark, f"{folder}/truth", TRUTH, ["id"], LABEL_ORDER)
+        self.bucket_rows = bucket_rows
+        self._layout = Versions(spark, f"{folder}/layout", LAYOUT)
+        self._runs = Versions(spark, f"{folder}/runs", RUNS, "bucket")
+        self._truth = KeyedTable(spark, f"{folder}/truth", TRUTH, ["bucket", "id"], LABEL_ORDER, partition="bucket")
         self._tables = Versions(spark, f"{folder}/contingency", CONTINGENCY)
         self._scores = Versions(spark, f"{folder}/scores", SCORES)
 
     def update(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._truth.merge(batch_no, batch)
-        withdrawn = self._truth.lookup(touched, before=batch_no).selectExpr("id", "truth", "-1L AS n_points")
-        entered = self._truth.lookup(touched, before=batch_no + 1).selectExpr("id", "truth", "1L AS n_points")
-        moves = self._stored_runs.join(withdrawn.unionByName(entered), "id").drop("id")
+        touched = self._truth.merge(batch_no, _in_buckets(batch, self._n_buckets))
+        is_touched = F.col("bucket").isin([row.bucket for row in touched.select("bucket").distinct().collect()])
+        before = checkpoint(self._truth.lookup(touched, before=batch_no).where(is_touched))
+        after = latest_per_key(before.unionByName(touched), ["id"], LABEL_ORDER)
+        changes = before.selectExpr("id", "truth", "-1L AS n_points").union(after.selectExpr("id", "truth", "1L"))
+        moves = self._runs.latest().where(is_touched).join(changes, "id").drop("id", "bucket")
         cells = moves.unionByName(self._tables.latest(before=batch_no)).groupBy("run_name", "label", "truth")
         table = self._tables.publish(batch_no, cells.agg(F.sum("n_points").alias("n_points")).where("n_points > 0"))
         self._scores.publish(batch_no, pair_confusion(table, ["run_name"]))
@@ -46,9 +58,18 @@ class RunningRandIndex(BatchwiseJob):
         return self._scores.latest()
 
     @cached_property
-    def _stored_runs(self) -> DataFrame:
-        """The runs computed once, rather than again for every batch."""
-        return checkpoint(self.runs.select("run_name", "id", "label"))
+    def _n_buckets(self) -> int:
+        """The number of buckets, which is fixed for good when the runs are stored."""
+        if not self._layout.paths():
+            with cached(self.runs.select("run_name", "id", "label")) as runs:
+                n_buckets = min(MAX_BUCKETS, max(1, math.ceil(runs.count() / self.bucket_rows)))
+                self._runs.publish(len(self._runs.paths()), _in_buckets(runs, n_buckets))
+            self._layout.publish(0, frame_of_rows(self.spark, [(n_buckets,)], LAYOUT))
+        return self._layout.latest().first().n_buckets
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("truth IS NOT NULL").select("id", "truth", F.col("labelled_at").cast("timestamp_ntz"))
+
+
+def _in_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(n_buckets)).cast("int"))

@@ -3,17 +3,18 @@
 import numpy as np
 import pytest
 
+from kernelframe.functions.batches import MATRIX_BYTES_SETTING, TooLarge
 from kernelframe.functions.kernels import CustomKernel, DotKernel, RbfKernel
 from kernelframe.operators import coarsening, eigensolver, exact, grouped, tiles
 from kernelframe.operators.accuracy import frobenius_errors
 from kernelframe.operators.decomposition import Decomposition, fit_double, fit_one_shot
 from kernelframe.operators.landmarks import double_map, one_shot_map
-from kernelframe.plans.decomposition import FeatureTable
-from kernelframe.plans.tuning import suggest_gammas
+from kernelframe.plans.decomposition import FeatureTable, decompose_text_files
+from kernelframe.plans.tuning import estimate_spectrum, suggest_gammas
 from kernelframe.queries.tables import Tables
 from kernelframe.sources.synthetic import gaussian_rows
 from tests import brute_force as brute
-from tests.support import assert_close, assert_same_span, blobs, columns_of, plan_of, rows_of
+from tests.support import assert_close, assert_same_span, blobs, columns_of, configured, plan_of, rows_of
 
 RBF = RbfKernel(0.05)
 X, _ = blobs(90, spread=2.0)
@@ -46,7 +47,7 @@ def test_double_without_compression_is_one_shot():
 )
 def test_functions_that_are_no_kernels_are_rejected(function, complaint):
     with pytest.raises(ValueError, match=complaint):
-        one_shot_map(CustomKernel(function), X[:10])
+        one_shot_map(CustomKernel(function, vectorized=False), X[:10])
 
 
 @pytest.mark.parametrize("sizes", [(10, 11, 5), (10, 5, 6), (10, 5, 0), (91, 5, 5)])
@@ -87,7 +88,7 @@ def test_a_saved_model_embeds_alike_without_a_shuffle(spark, tmp_path):
 
 
 def test_a_custom_kernel_must_be_supplied_on_loading(spark, tmp_path):
-    kernel, path = CustomKernel(lambda a, b: (1 + a @ b) ** 2), str(tmp_path / "model")
+    kernel, path = CustomKernel(lambda a, b: (1 + a @ b) ** 2, vectorized=False), str(tmp_path / "model")
     fitted = fit_one_shot(rows_of(spark, X), 8, 2, kernel)
     fitted.save(spark, path)
     with pytest.raises(ValueError, match="custom kernel"):
@@ -162,3 +163,42 @@ def test_distance_percentiles_of_a_few_points_are_exact(spark, n_points):
     result = columns_of(suggest_gammas(rows_of(spark, x), [1, 25, 50, 75]), "pct")
     assert_close(result["sq_dist"], np.percentile(pairs, [1, 25, 50, 75], method="inverted_cdf") if len(pairs) else [])
     assert (np.isnan(result["gamma"]) == (result["sq_dist"] == 0)).all()
+
+
+def test_one_enormous_point_hides_no_component(spark):
+    x = np.random.default_rng(6).normal(size=(400, 32))
+    x[brute.draw_order(range(len(x)))[-1]] = 1e8
+    fitted = fit_one_shot(rows_of(spark, x), 70)
+    assert_close(fitted.eigenvalues, np.linalg.svdvals(x) ** 2, rtol=1e-6)
+    assert_close(fitted.embedding(x).T @ fitted.embedding(x), np.eye(32), atol=1e-6)
+
+
+def test_the_tolerance_cuts_weak_landmark_directions(spark):
+    rows = rows_of(spark, X * [1, 1, 1, 1e-3])
+    assert len(fit_one_shot(rows, 20).eigenvalues) == 4
+    assert len(fit_one_shot(rows, 20, rtol=1e-4).eigenvalues) == 3
+    assert len(fit_double(rows, 20, 10, 4, rtol=1e-4).eigenvalues) == 3
+
+
+def test_one_inner_size_alone_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="both"):
+        decompose_text_files(spark, str(tmp_path), str(tmp_path / "out"), 2, 10, inner_rank=3)
+
+
+@pytest.mark.parametrize(("n_points", "scale"), [(1, 1.0), (7, 1.0), (700, 1.0), (700, 2.0)])
+def test_the_spectrum_estimate_holds_on_tiny_sets_and_flat_spectra(spark, n_points, scale):
+    x = np.random.default_rng(7).normal(0, scale, (n_points, 32))
+    estimate = columns_of(estimate_spectrum(rows_of(spark, x), RBF, 10, 0.02, 32), "component")
+    assert_close(estimate["eigenvalue"], np.linalg.eigvalsh(brute.rbf(x, x))[::-1][:10], rtol=0.02)
+
+
+def test_the_spectrum_estimate_finds_a_pair_that_small_samples_miss(spark):
+    x = np.random.default_rng(8).normal(0, 100, (600, 32))
+    x[brute.draw_order(range(len(x)))[-2:]] = 0
+    assert_close(estimate_spectrum(rows_of(spark, x), RBF, 10, 0.02, 32).first().eigenvalue, 2)
+
+
+def test_the_spectrum_estimate_tells_how_far_it_got_before_the_limit(spark):
+    rows = rows_of(spark, np.random.default_rng(9).normal(0, 100, (3000, 4)))
+    with configured(spark, MATRIX_BYTES_SETTING, 4 << 20), pytest.raises(TooLarge, match="1024 landmarks changed it"):
+        estimate_spectrum(rows, RBF, 10, 0.02, 4)

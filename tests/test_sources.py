@@ -13,7 +13,7 @@ from kernelframe.queries import inputs
 from kernelframe.sources import text
 from kernelframe.sources.synthetic import gaussian_rows
 from kernelframe.sources.versions import KeyedTable, Versions
-from tests.support import columns_of, rows_of
+from tests.support import columns_of, configured, rows_of
 
 
 @pytest.fixture
@@ -131,6 +131,8 @@ def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
         table.merge(batch_no, spark.createDataFrame(batch, schema))
     files = sorted(tmp_path.rglob("*"))
     table.merge(3, spark.createDataFrame(batches[2], schema))
+    with pytest.raises(ValueError, match="other changes"):
+        table.merge(3, spark.createDataFrame(batches[1], schema))
     assert sorted(tmp_path.rglob("*")) == files
     assert len(Versions(spark, str(tmp_path / "full")).paths()) == 2
     assert sorted(table.read().collect()) == [(1, 5, "newest"), (2, None, "untouched"), (3, 2, "changed")]
@@ -146,3 +148,10 @@ def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     assert columns_of(table.read(), "id")["at"].tolist() == [0, 1, 2, 3, 3] + [0] * 95
     monkeypatch.setattr("kernelframe.sources.versions.MAX_BROADCAST_KEYS", 1)
     assert columns_of(table.read(), "id")["at"].tolist() == [0, 1, 2, 3, 3] + [0] * 95
+
+
+def test_lines_are_never_numbered_from_other_splits_than_were_counted(spark, tmp_path):
+    (tmp_path / "labels.txt").write_text("7\n" * 200)
+    lines = text.read_labels(spark, str(tmp_path))
+    with configured(spark, "spark.sql.files.maxPartitionBytes", 64), pytest.raises(Exception, match="two reads"):
+        lines.collect()
