@@ -1,4 +1,4 @@
-"""Command line: ``python -m kernelframe {cluster,decompose,accuracy} ...``."""
+"""Command line: ``python -m kernelframe {cluster,graph,decompose,accuracy} ...``."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from kernelframe.functions.kernels import kernel_from_spec
 from kernelframe.plans.clustering import ClusteringArguments, cluster_text_files
 from kernelframe.plans.comparison import MethodComparison
 from kernelframe.plans.decomposition import decompose_text_files
+from kernelframe.plans.graph_clustering import cluster_graph
 from kernelframe.session import build_session
 from kernelframe.sources.synthetic import gaussian_rows
 
@@ -35,6 +36,13 @@ def cluster(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
     return [dataclasses.asdict(clustering.report)]
 
 
+def graph(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
+    """Cluster the nodes of a weighted graph and score the result."""
+    cells, truth = spark.read.parquet(options.cells), options.truth and spark.read.parquet(options.truth)
+    clustering = cluster_graph(cells, truth, options.clusters, options.iterations, options.output, options.seed)
+    return [dataclasses.asdict(clustering.report)]
+
+
 def decompose(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
     """Save the leading eigenpairs of the kernel matrix of the points in text files."""
     summary = decompose_text_files(
@@ -50,6 +58,7 @@ def decompose(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
         width=options.width,
         normalized=options.normalized,
         seed=options.seed,
+        rtol=options.rtol,
     )
     return [row.asDict() for row in summary.orderBy("component").collect()]
 
@@ -87,11 +96,19 @@ def build_parser() -> argparse.ArgumentParser:
     clustering.add_argument("--iterations", type=int, default=20)
     clustering.add_argument("--landmarks", type=int, default=0, help="up to --clusters means the exact method")
 
+    graphing = add(graph, reads_text=False)
+    graphing.add_argument("cells", help="a Parquet table of row_id, col_id, value")
+    graphing.add_argument("output", help="a new folder for the results")
+    graphing.add_argument("--truth", help="a Parquet table of id, truth")
+    graphing.add_argument("--clusters", type=int, required=True)
+    graphing.add_argument("--iterations", type=int, default=20)
+
     decomposing = add(decompose, reads_text=True)
     decomposing.add_argument("--kernel", type=kernel_from_spec, default="dot", help="dot, rbf or rbf_<gamma>")
     decomposing.add_argument("--landmarks", type=int, required=True)
     decomposing.add_argument("--components", type=int, help="default: all")
     decomposing.add_argument("--normalized", action=argparse.BooleanOptionalAction, default=True, help="one-shot only")
+    decomposing.add_argument("--rtol", type=float, help="share of the largest landmark eigenvalue that counts as zero")
 
     measuring = add(accuracy, reads_text=False)
     measuring.add_argument("--kernel", type=kernel_from_spec, default="rbf", help="dot, rbf or rbf_<gamma>")

@@ -1,38 +1,23 @@
-"""Decomposing and clustering many independent point sets that share one table."""
+"""Decomposing many independent point sets that share one table."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import (
-    arrow_schema,
-    collect_small,
-    extended_schema,
-    require_local,
-    to_batch,
-    to_matrix,
-    to_table,
-)
-from kernelframe.functions.dense import leading_eigenpairs, nearest
+from kernelframe.functions.batches import arrow_schema, extended_schema, require_local, to_batch, to_matrix, to_table
+from kernelframe.functions.dense import leading_eigenpairs
 from kernelframe.functions.kernels import Kernel
 from kernelframe.operators import tiles
-from kernelframe.operators.exact import FullKernel
-from kernelframe.operators.joins import attach
-from kernelframe.operators.kmeans import assign, cluster_sample, fit_kmeans
 from kernelframe.operators.landmarks import one_shot_map
 from kernelframe.operators.sampling import draw_fraction, first_drawn_per_group
-from kernelframe.session import concurrently, task_slots
-from kernelframe.storage import cached, new_folder, save_table
 
 ROWS_PER_PIECE = 50_000
-MAX_IN_TASK_ROWS = 2048
 
 
 def eigenvalues_by_group(
@@ -79,55 +64,3 @@ def eigenvalues_by_group(
 
     grams = tiles.cogrouped(pieces, drawn, [group, "piece"]).applyInArrow(piece_gram, gram_schema)
     return grams.groupBy(group).applyInArrow(spectrum, result_schema)
-
-
-def cluster_each_group(
-    rows: DataFrame, group: str, kernel: Kernel, k: int, max_iterations: int = 20, seed: int = 42
-) -> DataFrame:
-    """Exact spectral clustering per group: replace ``vec`` by ``label`` and the group's ``eigenvalues``.
-
-    A group that fits a task is solved there, many side by side. A larger one is never gathered: it
-    gets the distributed solver and k-means to itself.
-    """
-    spark, kept = rows.sparkSession, [name for name in rows.columns if name != "vec"]
-    rows = rows.where(F.col(group).isNotNull())
-    schema = extended_schema(rows, kept, "label INT, eigenvalues ARRAY<DOUBLE>")
-    layout = arrow_schema(schema)
-
-    def in_task(members):
-        labels, eigenvalues = _cluster_small_set(to_matrix(members["vec"]), kernel, k, max_iterations, seed)
-        columns = [*(members[name] for name in kept), labels, np.tile(eigenvalues, (len(members), 1))]
-        return to_table(columns, layout)
-
-    def distributed(members):
-        eigenvalues, embedded = FullKernel.of(members, kernel).normalized_eigenpairs(k, seed=seed)
-        with cached(embedded):
-            centres = fit_kmeans(embedded, k, max_iterations, width=len(eigenvalues), seed=seed).centres
-        return assign(embedded, centres).select(*kept, "label", F.lit(eigenvalues).alias("eigenvalues"))
-
-    oversized = rows.groupBy(group).count().where(F.col("count") > MAX_IN_TASK_ROWS).select(group)
-    large = collect_small(oversized, "the list of large groups")
-    results = []
-    if len(large):
-        numbers = spark.createDataFrame(large.append_column("large_no", pa.array(range(len(large)), pa.int32())))
-        numbered = attach(rows, numbers, group, "left")
-        # One folder per large group lets each solve read only its own rows.
-        parts = save_table(numbered.where("large_no IS NOT NULL"), new_folder(spark, "large-groups"), "large_no")
-        groups = [parts.where(F.col("large_no") == number).drop("large_no") for number in range(len(large))]
-        results = concurrently(spark, [partial(distributed, members) for members in groups])
-        rows = numbered.where("large_no IS NULL").drop("large_no")
-    small = rows.repartition(task_slots(spark), group).groupBy(group).applyInArrow(in_task, schema)
-    return reduce(DataFrame.unionByName, results, small)
-
-
-def _cluster_small_set(
-    vectors: np.ndarray, kernel: Kernel, k: int, max_iterations: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Labels and eigenvalues. Equal vectors are solved as one weighted point, so they share a label."""
-    distinct, back, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-    affinity = kernel.matrix(distinct, distinct)
-    scales = np.sqrt(copies / (affinity @ copies))
-    eigenvalues, eigenvectors = leading_eigenpairs(affinity * np.outer(scales, scales), k)
-    embedding = eigenvectors / np.sqrt(copies)[:, None]
-    centres = cluster_sample(embedding, copies.astype(np.float64), k, seed, tries=3, max_iterations=max_iterations)
-    return nearest(embedding, centres)[0][back], eigenvalues

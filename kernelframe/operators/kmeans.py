@@ -21,6 +21,9 @@ from kernelframe.operators.sampling import draw_landmarks, top_rows
 SEED_ROWS = 1024
 SEED_ROWS_PER_CLUSTER = 20
 SEED_TRIES = 6
+SEED_ITERATIONS = 20
+# A move that would gain only this share of its cluster's cost is floating-point noise.
+AT_REST = 1e-24
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,6 +35,17 @@ class Clusters:
     costs: np.ndarray
     means: np.ndarray
 
+    @classmethod
+    def from_tally(cls, centres: np.ndarray, total: np.ndarray) -> Clusters:
+        """The clusters from the sum of every batch's :func:`tally`. A centre without rows is its own mean."""
+        sizes, costs, offsets = total[:, 0], total[:, 1], total[:, 2:]
+        return cls(centres, sizes.astype(np.int64), costs, centres + offsets / np.maximum(sizes, 1)[:, None])
+
+    @property
+    def at_rest(self) -> bool:
+        """Whether every centre is at its mean, each judged by its own cluster's cost."""
+        return bool((self.sizes * squared_norms(self.means - self.centres) <= AT_REST * self.costs).all())
+
     @property
     def cost(self) -> float:
         """The summed squared distances to the centres."""
@@ -56,17 +70,17 @@ def assign(rows: DataFrame, centres: np.ndarray, vector: str = "vec") -> DataFra
     )
 
 
-def measure_clusters(rows: DataFrame, centres: np.ndarray, vector: str = "vec") -> Clusters:
-    """Assign the rows to the centres in one pass. A centre that gets none is its own mean."""
-    k = len(centres)
+def tally(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre: the number, the summed squared distance and the summed offset of its vectors."""
+    labels, sq_dists = nearest(vectors, centres)
+    per_vector = np.column_stack([np.ones(len(vectors)), sq_dists, vectors - centres[labels]])
+    return sum_by_label(per_vector, labels, len(centres))
 
-    def summarize(vectors):
-        labels, sq_dists = nearest(vectors, centres)
-        offsets = sum_by_label(vectors - centres[labels], labels, k)
-        return np.bincount(labels, minlength=k), np.bincount(labels, sq_dists, k), offsets
 
-    sizes, costs, offsets = sum_over_rows(rows, summarize, {vector: centres.shape[1]})
-    return Clusters(centres, sizes.astype(np.int64), costs, centres + offsets / np.maximum(sizes, 1)[:, None])
+def measure_clusters(rows: DataFrame, centres: np.ndarray, vector: str = "vec") -> Clusters:
+    """Assign the rows to the centres in one pass."""
+    (total,) = sum_over_rows(rows, lambda vectors: [tally(vectors, centres)], {vector: centres.shape[1]})
+    return Clusters.from_tally(centres, total)
 
 
 def fit_kmeans(
@@ -104,9 +118,9 @@ def seed_centres(rows: DataFrame, k: int, seed: int = 42, width: int | None = No
     """
     size = max(SEED_ROWS, SEED_ROWS_PER_CLUSTER * k)
     uniform = draw_landmarks(rows, size, seed, width).vectors
-    if len(uniform) < size:
-        return cluster_sample(uniform, np.ones(len(uniform)), k, seed)
-    rough = cluster_sample(uniform, np.ones(size), k, seed, tries=1)
+    if not len(uniform):
+        return uniform
+    rough = cluster_sample(uniform, np.ones(len(uniform)), k, seed, tries=1)
     usual = max(nearest(uniform, rough)[1].mean(), 1e-12 * squared_norms(uniform).mean(), 1e-150)
 
     def weigh(vectors):
@@ -114,25 +128,22 @@ def seed_centres(rows: DataFrame, k: int, seed: int = 42, width: int | None = No
 
     weighted = map_vectors(rows, weigh, "weight DOUBLE", {"vec": rough.shape[1]}, ["id", "vec"])
     ranked = weighted.withColumn("priority", F.col("weight") / uniform_draw("id", seed))
-    drawn = top_rows(ranked, size, F.desc("priority")).toArrow()
-    stands_for = np.maximum(1.0, drawn["priority"][-1].as_py() / drawn["weight"].to_numpy())
+    top = top_rows(ranked, size + 1, F.desc("priority")).toArrow()
+    drawn, best_left_out = top[:size], top["priority"].to_numpy()[size:].sum()
+    stands_for = np.maximum(1.0, best_left_out / drawn["weight"].to_numpy())
     # The rough centres stay in as candidates, in case far rows have crowded out all the others.
     candidates = np.vstack([to_matrix(drawn["vec"]), rough])
     return cluster_sample(candidates, np.concatenate([stands_for, np.ones(len(rough))]), k, seed)
 
 
-def cluster_sample(
-    vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, tries: int = SEED_TRIES, max_iterations: int = 20
-) -> np.ndarray:
+def cluster_sample(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, tries: int = SEED_TRIES) -> np.ndarray:
     """The cheapest centres that a few runs of weighted k-means find for a bounded set of vectors."""
-    if not len(vectors):
-        return vectors
     random = np.random.default_rng(seed % 2**64)
     results = []
     for _ in range(tries):
         centres = _spread_out_centres(vectors, weights, k, random)
         labels, sq_dists = nearest(vectors, centres)
-        for _ in range(max_iterations):
+        for _ in range(SEED_ITERATIONS):
             mass = np.bincount(labels, weights, len(centres))
             offsets = sum_by_label((vectors - centres[labels]) * weights[:, None], labels, len(centres))
             centres = centres + offsets / np.where(mass > 0, mass, 1)[:, None]

@@ -72,7 +72,7 @@ def with_block_counts(rows: DataFrame, group: str, block_rows: int) -> DataFrame
     return _attach_counts(members, _large_groups(members, group, block_rows, "_blocks"), group)
 
 
-def map_group_tiles(counted: DataFrame, group: str, compute: TileFunction, schema: StructType) -> DataFrame:
+def map_group_tiles(counted: DataFrame, group: str, compute: TileFunction, schema: str | StructType) -> DataFrame:
     """As :func:`map_symmetric_tiles`, within each group of the result of :func:`with_block_counts`."""
     tiles = _to_symmetric_tiles(counted, F.col("_blocks"))
     grouped = tiles.repartition(task_slots(counted.sparkSession), group, "_tile").groupBy(group, "_tile")

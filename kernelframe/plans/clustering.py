@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from kernelframe.operators.agreement import PAIR_COUNTS, PAIR_SCORES, rand_index
 from kernelframe.operators.decomposition import fit_double, fit_one_shot
 from kernelframe.operators.eigensolver import Eigenpairs
 from kernelframe.operators.exact import FullKernel
-from kernelframe.operators.kmeans import assign, fit_kmeans
+from kernelframe.operators.kmeans import Clusters, assign, fit_kmeans
 from kernelframe.operators.silhouette import mean_silhouette
 from kernelframe.session import concurrently
 from kernelframe.sources import text
@@ -43,6 +45,10 @@ class InvalidArguments(ValueError):
     """Clustering arguments that are missing, out of range or contradictory."""
 
 
+class RequestsFailed(RuntimeError):
+    """Valid requests that could not be served. The results of all others have been saved."""
+
+
 @dataclass(frozen=True)
 class ClusteringArguments:
     """What to cluster with. The sample sizes also choose the method.
@@ -106,6 +112,20 @@ class ClusteringReport:
     silhouette: float | None
     embedding_seconds: float
 
+    @classmethod
+    def of(
+        cls, method: str, spectrum: np.ndarray, clusters: Clusters, pairs: Row, silhouette: float | None, seconds: float
+    ) -> ClusteringReport:
+        """Gather the figures of a job's steps."""
+        figures = int(clusters.sizes.sum()), float(spectrum.sum()), clusters.scatter
+        counts = (int(pairs[name]) for name in PAIR_COUNTS)
+        return cls(method, *figures, *counts, pairs["rand_index"], silhouette, seconds)
+
+    def save(self, spark: SparkSession, output: str) -> None:
+        """Write the table ``report`` below ``output``, and log it."""
+        frame_of_rows(spark, [astuple(self)], REPORT).write.parquet(f"{output}/report")
+        logger.info("%s, saved in %s", self, output)
+
 
 class Clustering(NamedTuple):
     """The saved ``id, truth, row_norm, cluster_no`` and their scores."""
@@ -113,9 +133,8 @@ class Clustering(NamedTuple):
     assignments: DataFrame
     report: ClusteringReport
 
-    def with_scores(self) -> DataFrame:
-        """The assignments, with the cost, Rand index and silhouette repeated in every row."""
-        names = ("wssse", "rand_index", "silhouette")
+    def with_scores(self, names: Sequence[str] = ("wssse", "rand_index", "silhouette")) -> DataFrame:
+        """The assignments, with some figures of the report repeated in every row."""
         return self.assignments.withColumns({name: F.lit(getattr(self.report, name)).cast("double") for name in names})
 
 
@@ -148,36 +167,16 @@ def cluster_points(
     spark, width = points.sparkSession, width or vector_width(points)
     started = time.perf_counter()
     eigenvalues, embedded = spectral_embedding(points.select("id", "vec"), arguments, width)
-    with cached(embedded):
-        n_points = embedded.count()
+    with cached(embedded.select("id", "coords")) as coords:
+        coords.count()
         seconds = time.perf_counter() - started
-        clusters = fit_kmeans(
-            embedded,
-            arguments.num_clusters,
-            arguments.num_iterations,
-            vector="coords",
-            width=len(eigenvalues),
-            seed=arguments.seed,
-        )
-        (assignments, pairs), silhouette = concurrently(
-            spark,
-            [
-                lambda: _save_and_compare(assign(embedded.drop("vec"), clusters.centres, "coords"), truth, output),
-                lambda: mean_silhouette(assign(embedded, clusters.centres, "coords"), width),
-            ],
-        )
-    report = ClusteringReport(
-        method=arguments.method(),
-        n_points=n_points,
-        eigen_sum=float(eigenvalues.sum()),
-        wssse=clusters.scatter,
-        **{name: int(pairs[name]) for name in PAIR_COUNTS},
-        rand_index=pairs["rand_index"],
-        silhouette=silhouette,
-        embedding_seconds=seconds,
-    )
-    frame_of_rows(spark, [astuple(report)], REPORT).write.parquet(f"{output}/report")
-    logger.info("%s", report)
+        sizes = arguments.num_clusters, arguments.num_iterations
+        clusters = fit_kmeans(coords, *sizes, vector="coords", width=len(eigenvalues), seed=arguments.seed)
+    with cached(assign(embedded, clusters.centres, "coords")) as labelled:
+        save = partial(save_and_compare, labelled, truth, "row_norm", output)
+        (assignments, pairs), silhouette = concurrently(spark, [save, partial(mean_silhouette, labelled, width)])
+    report = ClusteringReport.of(arguments.method(), eigenvalues, clusters, pairs, silhouette, seconds)
+    report.save(spark, output)
     return Clustering(assignments, report)
 
 
@@ -202,7 +201,8 @@ def cluster_text_files(
         labels = text.save_lines(text.read_labels(spark, labels_path), f"{output}/labels").accepted
         return labels.selectExpr("id", "label AS truth")
 
-    points, truth = concurrently(spark, [load_points, load_truth])
+    with text.fixed_splits(spark):
+        points, truth = concurrently(spark, [load_points, load_truth])
     return cluster_points(points, truth, arguments, output, width)
 
 
@@ -220,15 +220,22 @@ def run_requests(requests: DataFrame, points: DataFrame, truth: DataFrame | None
     """Run a queue of clustering requests on one point set, and report on each.
 
     An invalid request gets the method ``invalid`` and its ``problem``, and stops no other. Equal
-    requests are computed once. Assignments go to ``request-<id>/assignments`` below ``output``.
+    requests are computed once. Assignments go to ``request-<id>/assignments`` below ``output``. A valid
+    request that fails stops no other either: their report is saved as ``results``, and then
+    :class:`RequestsFailed` names it.
     """
-    spark, results, waiting = points.sparkSession, [], {}
+    spark, results, waiting, failures = points.sparkSession, [], {}, {}
 
     def serve(arguments, request_ids):
         first, *others = request_ids
-        assignments, report = cluster_points(shared, truth, arguments, f"{output}/request-{first}", shape.width)
-        for request_id in others:
-            assignments.write.parquet(f"{output}/request-{request_id}/assignments")
+        try:
+            assignments, report = cluster_points(shared, truth, arguments, f"{output}/request-{first}", shape.width)
+            for request_id in others:
+                assignments.write.parquet(f"{output}/request-{request_id}/assignments")
+        except Exception as failure:
+            logger.exception("request %d failed", first)
+            failures.update(dict.fromkeys(request_ids, failure))
+            return []
         scores = report.method, report.eigen_sum, report.wssse, report.rand_index, report.silhouette
         return [(request_id, *scores, None) for request_id in request_ids]
 
@@ -246,14 +253,19 @@ def run_requests(requests: DataFrame, points: DataFrame, truth: DataFrame | None
         slowest_first = sorted(waiting, key=lambda arguments: arguments.method() != EXACT)
         for served in concurrently(spark, [partial(serve, each, waiting[each]) for each in slowest_first]):
             results += served
-    return frame_of_rows(spark, sorted(results), REQUEST_RESULTS)
+    report = frame_of_rows(spark, sorted(results), REQUEST_RESULTS)
+    if failures:
+        report.write.parquet(f"{output}/results")
+        reasons = "; ".join(f"request {request_id}: {failures[request_id]}" for request_id in sorted(failures))
+        raise RequestsFailed(f"{reasons}. The other results are in {output}/results") from failures[min(failures)]
+    return report
 
 
-def _save_and_compare(labelled: DataFrame, truth: DataFrame | None, output: str) -> tuple[DataFrame, Row]:
-    """The saved assignments, and their pair counts against the truth."""
+def save_and_compare(labelled: DataFrame, truth: DataFrame | None, detail: str, output: str) -> tuple[DataFrame, Row]:
+    """The saved assignments ``id, truth, <detail>, cluster_no``, and their pair counts against the truth."""
     if truth is None:
         labelled = labelled.withColumn("truth", F.lit(None).cast("int"))
     else:
         labelled = labelled.join(truth.select("id", "truth"), "id", "left")
-    saved = save_table(labelled.selectExpr("id", "truth", "row_norm", "label AS cluster_no"), f"{output}/assignments")
+    saved = save_table(labelled.selectExpr("id", "truth", detail, "label AS cluster_no"), f"{output}/assignments")
     return saved, rand_index(saved.withColumnRenamed("cluster_no", "label")).first()

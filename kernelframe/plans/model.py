@@ -30,9 +30,7 @@ class SpectralModel:
     def fit(
         cls, points: DataFrame, decomposition: Decomposition, k: int, max_iterations: int = 20, seed: int = 42
     ) -> SpectralModel:
-        """Run k-means on the points as the decomposition embeds them."""
-        if not decomposition.n_points:
-            raise ValueError("a clustering model needs points to train on")
+        """Run k-means on the points as the decomposition embeds them. No points give a model without clusters."""
         with cached(decomposition.embed(points.select("id", "vec"))) as embedded:
             clusters = fit_kmeans(embedded, k, max_iterations, width=len(decomposition.eigenvalues), seed=seed)
         return cls(decomposition, clusters.centres, np.arange(len(clusters.centres)), clusters.costs)
@@ -40,13 +38,15 @@ class SpectralModel:
     @property
     def mean_cost(self) -> float:
         """The training points' mean squared distance to their centres, in the embedding."""
-        return float(self.costs.sum()) / self.decomposition.n_points
+        return float(self.costs.sum()) / max(1, self.decomposition.n_points)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``vec`` by ``cluster_no`` and ``sq_dist``, the distance to its centre in the embedding."""
         embedding, centres, numbers = self.decomposition.embedding, self.centres, self.numbers
 
         def compute(vectors):
+            if not len(centres):
+                raise ValueError("the model was trained without points and has no clusters")
             places, sq_dists = nearest(embedding(vectors), centres)
             return numbers[places], sq_dists
 

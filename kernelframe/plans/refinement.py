@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kernelframe.functions.batches import collect_small, frame_of_columns, to_matrix
 from kernelframe.operators.kmeans import Clusters, measure_clusters
@@ -11,28 +11,38 @@ from kernelframe.sources.versions import Versions
 from kernelframe.storage import cached
 
 CENTRES = "centre_no BIGINT, vec ARRAY<DOUBLE>"
-# A move that would gain only this share of the cost is floating-point noise.
-AT_REST = 1e-24
+
+
+def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
+    """``centre_no, vec``, with centres numbered from 0."""
+    return frame_of_columns(spark, [np.arange(len(centres)), centres], CENTRES)
 
 
 def refine_centres(rows: DataFrame, centres: np.ndarray, iterations: int, folder: str) -> Clusters:
     """The clusters after ``iterations`` Lloyd iterations, with the centres saved after each.
 
-    Calling it again with the same folder carries on from the last saved iteration. Once the centres
-    have come to rest, the remaining iterations would change nothing and are skipped.
+    Calling it again with the same folder carries on from the last saved iteration, and fails if the
+    starting centres differ. Once every centre has come to rest, the remaining iterations would change
+    nothing and are skipped.
     """
-    spark, width = rows.sparkSession, centres.shape[1]
-    saved = Versions(spark, folder, CENTRES)
+    spark = rows.sparkSession
+    start, saved = Versions(spark, f"{folder}/start", CENTRES), Versions(spark, folder, CENTRES)
+    if not start.paths():
+        start.publish(0, centre_table(spark, centres))
+    elif not np.array_equal(_local_centres(start.latest(), centres.shape[1]), centres):
+        raise ValueError(f"{folder} holds a run from other starting centres")
     done = max(saved.paths(before=iterations + 1), default=0)
     if done:
-        latest = collect_small(saved.latest(before=iterations + 1), "the saved centres", width)
-        centres = to_matrix(latest.sort_by("centre_no")["vec"], width)
+        centres = _local_centres(saved.latest(before=iterations + 1), centres.shape[1])
     with cached(rows.select("vec")) as vectors:
         clusters = measure_clusters(vectors, centres)
         for iteration in range(done + 1, iterations + 1):
-            moved = frame_of_columns(spark, [np.arange(len(centres)), clusters.means], CENTRES)
-            saved.publish(iteration, moved)
-            if clusters.gain <= AT_REST * clusters.cost:
+            saved.publish(iteration, centre_table(spark, clusters.means))
+            if clusters.at_rest:
                 break
             clusters = measure_clusters(vectors, clusters.means)
     return clusters
+
+
+def _local_centres(table: DataFrame, width: int) -> np.ndarray:
+    return to_matrix(collect_small(table, "the saved centres", width).sort_by("centre_no")["vec"])

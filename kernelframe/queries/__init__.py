@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of the standard tables.
 
-Each is a function of ``(spark, folder)`` that returns a DataFrame. What it saves goes to a new
-folder in the shared working storage. Where plain SQL can state a result, a constant beside the
-query does so in DuckDB's dialect, and the tests compare the two.
+Each is a function of ``(spark, folder)`` that returns a DataFrame. What it saves goes to its argument
+``output``, by default a new folder in the shared working storage whose path is logged.
+Where plain SQL can state a result, a constant beside the query does so in DuckDB's dialect, and the
+tests compare the two.
 """

@@ -138,14 +138,14 @@ FROM stacked WHERE {sound_sql(WIDTH)}
 """
 
 
-def stack_rows(spark: SparkSession, folder: str) -> DataFrame:
+def stack_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the stored points and the feed's vectors as one matrix, keeping every row."""
     tables = Tables(spark, folder)
     blocks = [
         tables.points().selectExpr("'points' AS origin", "id AS point_id", "vec"),
         sound_upserts(tables.feed(), WIDTH).selectExpr("'feed' AS origin", "id AS point_id", "vec"),
     ]
-    saved = save_table(matrix.stack_rows(blocks, WIDTH), new_folder(spark, "stacked-rows"))
+    saved = save_table(matrix.stack_rows(blocks, WIDTH), output or new_folder(spark, "stacked-rows"))
     return saved.select("origin", "point_id", squared_norm("vec").alias("sq_norm"))
 
 

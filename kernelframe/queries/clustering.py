@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import frame_of_columns
 from kernelframe.operators.agreement import rand_index
-from kernelframe.operators.grouped import cluster_each_group
 from kernelframe.operators.joins import attach
 from kernelframe.operators.kmeans import assign, fit_kmeans
 from kernelframe.operators.matrix import elements
 from kernelframe.operators.power_iteration import power_iteration_clusters
+from kernelframe.operators.set_clustering import cluster_each_group
 from kernelframe.plans.clustering import ClusteringArguments, cluster_table, run_requests
+from kernelframe.plans.graph_clustering import cluster_graph
 from kernelframe.plans.model import SpectralModel
-from kernelframe.plans.refinement import CENTRES, refine_centres
+from kernelframe.plans.refinement import CENTRES, centre_table, refine_centres
 from kernelframe.queries.spectra import standard_fit
 from kernelframe.queries.tables import (
     CLUSTERS,
@@ -40,31 +41,37 @@ ONE_SHOT_ARGUMENTS = ClusteringArguments(GAMMA, CLUSTERS, ITERATIONS, LANDMARKS,
 DOUBLE_ARGUMENTS = ClusteringArguments(GAMMA, CLUSTERS, ITERATIONS, LANDMARKS, INNER_LANDMARKS, INNER_RANK, SEED)
 
 
-def spectral_cluster_points(spark: SparkSession, folder: str) -> DataFrame:
+def spectral_cluster_points(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cluster the main point set by the one-shot method, save the result and score it against the truth."""
-    tables, output = Tables(spark, folder), new_folder(spark, "clustering")
+    tables, output = Tables(spark, folder), output or new_folder(spark, "clustering")
     clustering = cluster_table(tables.raw_points(), tables.truth(), WIDTH, ONE_SHOT_ARGUMENTS, output)
     return clustering.with_scores().withColumnRenamed("id", "point_id")
 
 
-def spectral_job_exact(spark: SparkSession, folder: str) -> DataFrame:
+def spectral_job_exact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cluster the pilot set by its full normalized affinity, save the result and score it."""
-    pilot, output = Tables(spark, folder).raw_pilot(), new_folder(spark, "clustering")
+    pilot, output = Tables(spark, folder).raw_pilot(), output or new_folder(spark, "clustering")
     clustering = cluster_table(pilot, pilot.select("id", "truth"), WIDTH, EXACT_ARGUMENTS, output)
     return clustering.with_scores().withColumnRenamed("id", "pilot_id")
 
 
-def spectral_job_requests(spark: SparkSession, folder: str) -> DataFrame:
+def spectral_job_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Cluster the graph of positive links by its normalized affinity, save the result and score it."""
+    tables, output = Tables(spark, folder), output or new_folder(spark, "graph-clustering")
+    clustering = cluster_graph(tables.cells(), tables.truth(), CLUSTERS, ITERATIONS, output, SEED)
+    return clustering.with_scores(["eigen_sum", "wssse", "rand_index"])
+
+
+def spectral_job_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate every queued request, run the valid ones on the pilot set and report on each."""
-    tables = Tables(spark, folder)
+    tables, output = Tables(spark, folder), output or new_folder(spark, "requests")
     truth = tables.raw_pilot().select("id", "truth")
-    results = run_requests(tables.read("job_requests"), tables.pilot(), truth, new_folder(spark, "requests"))
-    return results.drop("problem")
+    return run_requests(tables.read("job_requests"), tables.pilot(), truth, output).drop("problem")
 
 
-def cluster_new_points(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_new_points(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train and save a model on the points, then let the reloaded model cluster them and the feed."""
-    tables, path = Tables(spark, folder), new_folder(spark, "spectral-model")
+    tables, path = Tables(spark, folder), output or new_folder(spark, "spectral-model")
     points = tables.points()
     SpectralModel.fit(points, standard_fit(points, normalized=True), CLUSTERS, ITERATIONS, SEED).save(spark, path)
     model = SpectralModel.load(spark, path)
@@ -92,20 +99,19 @@ def power_iteration_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return power_iteration_clusters(links, k=3, steps=10, seed=SEED).selectExpr("id", "score", "label AS cluster_no")
 
 
-def kmeans(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save ten centres, and give each point's nearest one along with the total cost."""
     with cached(Tables(spark, folder).points()) as points:
         clusters = fit_kmeans(points, CLUSTERS, ITERATIONS, width=WIDTH, seed=SEED)
-    centres = frame_of_columns(spark, [np.arange(len(clusters.centres)), clusters.centres], CENTRES)
-    centres.write.parquet(new_folder(spark, "centres"))
+    centre_table(spark, clusters.centres).write.parquet(output or new_folder(spark, "centres"))
     assigned = assign(points, clusters.centres).toDF("point_id", "cluster_no", "sq_dist")
     return assigned.withColumn("wssse", F.lit(clusters.cost))
 
 
-def kmeans_from_centres(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_from_centres(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refine the supplied centres by twenty resumable iterations, and give each one's size and cost."""
-    tables = Tables(spark, folder)
-    clusters = refine_centres(tables.points(), tables.matrix("centres"), ITERATIONS, new_folder(spark, "centres"))
+    tables, output = Tables(spark, folder), output or new_folder(spark, "centres")
+    clusters = refine_centres(tables.points(), tables.matrix("centres"), ITERATIONS, output)
     columns = [np.arange(len(clusters.centres)), clusters.centres, clusters.sizes, clusters.costs]
     final = frame_of_columns(spark, columns, f"{CENTRES}, n_points BIGINT, sse DOUBLE")
     return elements(final).select("centre_no", "pos", "value", "n_points", "sse")

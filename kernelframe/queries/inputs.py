@@ -30,9 +30,9 @@ SELECT id, unnest(range({WIDTH}))::INT AS pos, unnest(vec) AS value, truth AS cl
 """
 
 
-def export_text_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def export_text_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the labelled points as line-aligned text files, and return what reading them back gives."""
-    tables, output = Tables(spark, folder), new_folder(spark, "text-inputs")
+    tables, output = Tables(spark, folder), output or new_folder(spark, "text-inputs")
     labelled = attach_labels(tables.points(), tables.truth().withColumnRenamed("truth", "label"))
     text.write_aligned_text(labelled, f"{output}/points", f"{output}/labels", "SPACE")
     vectors, labels = concurrently(
@@ -72,12 +72,12 @@ FROM points
 """
 
 
-def sample_split(spark: SparkSession, folder: str) -> DataFrame:
+def sample_split(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save exactly four fifths of all points, drawn uniformly, and the rest.
 
     One pass writes both tables, as the folders ``in_sample=true`` and ``in_sample=false``.
     """
     points = Tables(spark, folder).raw_points()
     marked = sampling.mark_sample(points, 4 * points.count() // 5, SEED).withColumnRenamed("id", "point_id")
-    saved = save_table(marked, new_folder(spark, "sample-split"), "in_sample")
+    saved = save_table(marked, output or new_folder(spark, "sample-split"), "in_sample")
     return saved.select("point_id", "source_id", "in_sample")

@@ -52,11 +52,11 @@ FROM sound p, landmarks l
 """
 
 
-def kernel_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def kernel_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save every point's RBF kernels with the supplied landmarks as a dense row, and return the cells."""
     tables = Tables(spark, folder)
     rows = kernels.kernel_rows(spread(tables.points()), tables.matrix("landmarks"), vec=RBF)
-    saved = save_table(rows.withColumnRenamed("id", "point_id"), new_folder(spark, "kernel-matrix"))
+    saved = save_table(rows.withColumnRenamed("id", "point_id"), output or new_folder(spark, "kernel-matrix"))
     return elements(saved).selectExpr("point_id", "bigint(pos) AS landmark_no", "value")
 
 

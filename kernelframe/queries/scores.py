@@ -210,6 +210,11 @@ def _points_by_class(tables: Tables) -> DataFrame:
 
 
 def _labelled_points(tables: Tables, labels: DataFrame) -> DataFrame:
-    """Points joined to labels once, and over all cores, for the several passes that silhouettes take."""
-    slots = task_slots(tables.spark)
-    return checkpoint(agreement.attach_labels(*(side.repartition(slots, "id") for side in (tables.points(), labels))))
+    """Points joined to labels once, and over all cores, for the several passes that silhouettes take.
+
+    A vector is stored once, beside the list of its labels, which has at most one entry per run.
+    """
+    slots, entry = task_slots(tables.spark), F.struct(*labels.drop("id").columns)
+    lists = labels.repartition(slots, "id").groupBy("id").agg(F.collect_list(entry).alias("labels"))
+    stored = checkpoint(agreement.attach_labels(tables.points().repartition(slots, "id"), lists))
+    return stored.select("id", "vec", F.inline("labels"))

@@ -57,10 +57,12 @@ def oneshot_eigen(spark: SparkSession, folder: str) -> DataFrame:
     return _by_component(fitted.embed(points), fitted.eigenvalues, "point_id")
 
 
-def oneshot_eigen_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """The points' spectral embedding by the one-shot method. It logs how many lack a positive degree."""
+def oneshot_eigen_normalized(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The points' spectral embedding by the one-shot method. It saves how many lack a positive degree."""
     points = Tables(spark, folder).points()
     fitted = standard_fit(points, normalized=True)
+    report = frame_of_rows(spark, [(fitted.n_points, fitted.n_zeroed)], "n_points BIGINT, n_zeroed BIGINT")
+    report.write.parquet(output or new_folder(spark, "degree-report"))
     return _by_component(fitted.embed(points), fitted.eigenvalues, "point_id")
 
 
@@ -78,13 +80,13 @@ def double_eigen(spark: SparkSession, folder: str) -> DataFrame:
     return _by_component(fitted.embed(points), fitted.eigenvalues, "point_id")
 
 
-def double_eigen_many_landmarks(spark: SparkSession, folder: str) -> DataFrame:
+def double_eigen_many_landmarks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save thirty eigenpairs from 2,000 landmarks, which the two-stage method makes affordable."""
     points = spread(Tables(spark, folder).points())
     fitted = fit_double(
         points, 2000, inner_landmarks=500, inner_rank=100, k=30, kernel=RBF, seed=SEED, width=WIDTH, allow_fewer=True
     )
-    return save_eigenpairs(points, fitted, new_folder(spark, "double-eigenpairs")).eigenvalues
+    return save_eigenpairs(points, fitted, output or new_folder(spark, "double-eigenpairs")).eigenvalues
 
 
 def exact_embedding(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,39 +110,39 @@ def eigen_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return eigenvalues_by_group(points, "source_id", RBF, LANDMARKS, COMPONENTS, SEED, rtol=1e-9)
 
 
-def embed_new_points(spark: SparkSession, folder: str) -> DataFrame:
+def embed_new_points(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save a decomposition of the points, then embed the feed's vectors with the reloaded model."""
-    tables, path = Tables(spark, folder), new_folder(spark, "decomposition")
+    tables, path = Tables(spark, folder), output or new_folder(spark, "decomposition")
     standard_fit(tables.points()).save(spark, path)
     model = Decomposition.load(spark, path)
     events = sound_upserts(tables.feed(), WIDTH).selectExpr("event_id AS id", "vec")
     return _by_component(model.embed(events).dropDuplicates(["id"]), model.eigenvalues, "event_id").drop("eigenvalue")
 
 
-def refresh_eigen_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_eigen_after_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The eigenvalues of a saved feature table before and after the feed's changes are merged into it."""
     tables = Tables(spark, folder)
     feature_map = landmarks.one_shot_map(RBF, tables.matrix("landmarks"))
-    features = FeatureTable(spark, new_folder(spark, "features"), feature_map)
+    features = FeatureTable(spark, output or new_folder(spark, "features"), feature_map)
     features.load(spread(tables.points()))
     before = features.decomposition(COMPONENTS)
     features.merge(1, tables.feed())
     return _named_spectra(spark, "stage", {"before": before, "after": features.decomposition(COMPONENTS)})
 
 
-def truncated_svd(spark: SparkSession, folder: str) -> DataFrame:
+def truncated_svd(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The ten leading singular values and right vectors of the point matrix; the left ones are saved."""
     values, left, right = tall_svd(Tables(spark, folder).points(), COMPONENTS, WIDTH)
-    left.withColumnRenamed("id", "point_id").write.parquet(new_folder(spark, "left-singular-vectors"))
+    left.withColumnRenamed("id", "point_id").write.parquet(output or new_folder(spark, "left-singular-vectors"))
     columns = [np.arange(1, len(values) + 1), values, right.T]
     loadings = elements(frame_of_columns(spark, columns, "component INT, singular_value DOUBLE, vec ARRAY<DOUBLE>"))
     return loadings.selectExpr("component", "pos", "singular_value", "value AS loading", "abs(value) AS abs_loading")
 
 
-def truncated_svd_wide(spark: SparkSession, folder: str) -> DataFrame:
+def truncated_svd_wide(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The five leading singular values of the link matrix; both sets of vectors are saved."""
     values, left, right, energy = sparse_svd(Tables(spark, folder).cells(), k=5, seed=SEED)
-    output = new_folder(spark, "singular-vectors")
+    output = output or new_folder(spark, "singular-vectors")
     concurrently(
         spark,
         [

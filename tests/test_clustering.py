@@ -9,14 +9,16 @@ import pytest
 
 from kernelframe.__main__ import main
 from kernelframe.functions.kernels import RbfKernel
-from kernelframe.operators import grouped
+from kernelframe.operators import set_clustering
 from kernelframe.operators.decomposition import fit_one_shot
+from kernelframe.operators.graph import graph_embedding
 from kernelframe.operators.kmeans import fit_kmeans
-from kernelframe.plans import refinement
+from kernelframe.plans import clustering, refinement
 from kernelframe.plans.clustering import (
     REQUEST_ARGUMENTS,
     ClusteringArguments,
     InvalidArguments,
+    RequestsFailed,
     cluster_table,
     run_requests,
 )
@@ -24,7 +26,7 @@ from kernelframe.plans.model import SpectralModel
 from kernelframe.sources.versions import Versions
 from tests import brute_force as brute
 from tests.odd_tables import damaged_vectors
-from tests.support import assert_close, blobs, columns_of, rows_of
+from tests.support import assert_close, blobs, cells_of, columns_of, rows_of, with_job_count
 
 RBF = RbfKernel(0.05)
 
@@ -63,6 +65,14 @@ def test_refinement_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
     assert list(Versions(spark, str(tmp_path)).paths()) == [1, 2, 3, 4]
 
 
+def test_one_very_wide_cluster_stops_no_other_centre(spark, tmp_path):
+    x = np.vstack([np.random.default_rng(4).normal(size=(200, 2)), [[1e14, 1e14], [2e14, 2e14]]])
+    refined = refinement.refine_centres(rows_of(spark, x), x[:5], 6, str(tmp_path))
+    assert_close(refined.centres, brute.lloyd(x, x[:5], 6))
+    with pytest.raises(ValueError, match="other starting centres"):
+        refinement.refine_centres(rows_of(spark, x), x[1:6], 6, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("sizes", "method"),
     [
@@ -120,6 +130,23 @@ def test_every_valid_request_gets_its_own_assignments(spark, tmp_path):
         assert brute.rand_index(saved["cluster_no"], labels) == 1
 
 
+def test_a_failed_request_is_named_and_the_others_are_saved(spark, tmp_path, monkeypatch):
+    embed = clustering.spectral_embedding
+
+    def fail_for_one_gamma(points, arguments, width):
+        if arguments.gamma == 0.5:
+            raise RuntimeError("no convergence")
+        return embed(points, arguments, width)
+
+    monkeypatch.setattr(clustering, "spectral_embedding", fail_for_one_gamma)
+    queue = [(number, gamma, 3, 5, 15, 0, 0) for number, gamma in enumerate([0.05, 0.5, -1.0])]
+    requests = spark.createDataFrame(queue, ["request_id", *REQUEST_ARGUMENTS])
+    with pytest.raises(RequestsFailed, match="request 1: no convergence"):
+        run_requests(requests, rows_of(spark, blobs(60)[0]), None, str(tmp_path))
+    saved = spark.read.parquet(str(tmp_path / "results")).select("request_id", "method")
+    assert sorted(saved.collect()) == [(0, "oneshot"), (2, "invalid")]
+
+
 def test_cluster_numbers_carry_over_between_fits(spark, tmp_path):
     rows = rows_of(spark, blobs(60)[0])
     first, second = (
@@ -133,14 +160,58 @@ def test_cluster_numbers_carry_over_between_fits(spark, tmp_path):
 
 
 def test_a_set_too_large_for_a_task_is_clustered_by_all(spark, monkeypatch):
-    monkeypatch.setattr(grouped, "MAX_IN_TASK_ROWS", 30)
+    monkeypatch.setattr(set_clustering, "MAX_IN_TASK_ROWS", 30)
     x, labels = blobs(80, k=2, width=2)
-    result = columns_of(grouped.cluster_each_group(rows_of(spark, x, team=[1] * 60 + [2] * 20), "team", RBF, 2), "id")
+    rows = rows_of(spark, x, team=[1] * 60 + [2] * 20)
+    result = columns_of(set_clustering.cluster_each_group(rows, "team", RBF, 2), "id")
     for part in (slice(60), slice(60, 80)):
         assert brute.rand_index(result["label"][part], labels[part]) == 1
         assert_close(result["eigenvalues"][part][0], brute.exact_eigenpairs(brute.normalized_affinity(x[part]), 2)[0])
 
 
+def test_sets_get_the_same_labels_on_both_sides_of_the_size_limit(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    strip, cloud = random.uniform(size=(600, 2)) * [60, 5], random.normal(size=(300, 2)) * [3, 2]
+    rows = rows_of(spark, np.vstack([strip, cloud, np.ones((210, 2))]), team=[1] * 600 + [2] * 300 + [3] * 210)
+
+    def solve():
+        clustered = set_clustering.cluster_each_group(rows, "team", RBF, 2, max_iterations=4)
+        return columns_of(clustered.selectExpr("id", "label", "get(eigenvalues, 1) AS second"), "id")
+
+    in_tasks = solve()
+    monkeypatch.setattr(set_clustering, "MAX_IN_TASK_ROWS", 200)
+    tiled = solve()
+    assert_close(tiled["second"], in_tasks["second"])
+    assert (tiled["label"] == in_tasks["label"]).all()
+    assert not tiled["label"][900:].any()
+
+
+def test_more_large_sets_take_no_more_jobs(spark, monkeypatch):
+    monkeypatch.setattr(set_clustering, "MAX_IN_TASK_ROWS", 30)
+    x, _ = blobs(40, k=2, width=2)
+
+    def jobs_for(n_sets):
+        rows = rows_of(spark, np.tile(x, (n_sets, 1)), team=np.arange(n_sets).repeat(len(x)))
+        return with_job_count(spark, lambda: set_clustering.cluster_each_group(rows, "team", RBF, 2).count())[1]
+
+    assert jobs_for(12) <= 1.1 * jobs_for(2)
+
+
+def test_graph_eigenvalues_count_repeats_and_keep_their_signs(spark):
+    links = np.kron(np.eye(3), [[0, 2], [0, 0]])
+    eigenvalues, vectors = graph_embedding(cells_of(spark, links), 10)
+    coords = columns_of(vectors, "id")["coords"]
+    assert_close(eigenvalues, [1, 1, 1, -1, -1, -1])
+    assert_close((links + links.T) / 2 @ coords, coords * eigenvalues)
+
+
+def test_command_line_for_graphs(spark, tmp_path, capsys):
+    cells_of(spark, np.kron(np.eye(2), np.ones((4, 4))) + 0.01).write.parquet(str(tmp_path / "cells"))
+    spark.range(8).selectExpr("id", "int(id < 4) AS truth").write.parquet(str(tmp_path / "truth"))
+    main(["graph", str(tmp_path / "cells"), str(tmp_path / "out"), "--clusters=2", f"--truth={tmp_path / 'truth'}"])
+    assert json.loads(capsys.readouterr().out)["rand_index"] == 1
+
+
 def test_command_line(spark, tmp_path, capsys):
     x, labels = blobs(60)
     points, truth = str(tmp_path / "points.txt"), str(tmp_path / "labels.txt")

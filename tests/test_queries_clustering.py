@@ -96,6 +96,25 @@ def test_spectral_cluster_sets(spark, tables):
     assert np.mean(of_large_sets) >= 0.9
 
 
+def test_spectral_job_graph(spark, tables, tmp_path):
+    ids, links = tables.link_matrix(positive=True)
+    roots = np.sqrt((links + links.T).sum(axis=1))
+    affinity, truth = (links + links.T) / np.outer(roots, roots), list(map(tables.truth().get, ids))
+    eigenvalues = np.linalg.eigvalsh(affinity)[::-1][:10]
+    result = columns_of(clustering.spectral_job_graph(spark, tables.folder, str(tmp_path)), "id")
+    embedding = result["embedding"]
+    assert (result["id"] == ids).all()
+    assert np.linalg.norm(affinity @ embedding - embedding * eigenvalues, axis=0).max() <= 1e-5
+    assert_close(embedding.T @ embedding, np.eye(10), atol=1e-8)
+    assert_close(result["eigen_sum"], eigenvalues.sum())
+    cost, settled = brute.scatter(embedding, result["cluster_no"])
+    assert settled >= 0.95 and set(result["cluster_no"]) == set(range(10))
+    assert_close(result["wssse"], cost)
+    assert_close(result["rand_index"], brute.rand_index(result["cluster_no"], truth))
+    assert spark.read.parquet(str(tmp_path / "assignments")).count() == len(ids)
+    assert spark.read.parquet(str(tmp_path / "report")).first().embedding_seconds > 0
+
+
 def test_power_iteration_cluster(spark, tables):
     ids, links = tables.link_matrix(positive=True)
     np.fill_diagonal(links, 0)

@@ -8,9 +8,11 @@ WITHOUT_ROWS = [
     accuracy.degree_comparison,
     algebra.gram_matrix,
     algebra.transpose,
+    clustering.cluster_new_points,
     clustering.kmeans,
     clustering.power_iteration_cluster,
     clustering.spectral_cluster_sets,
+    clustering.spectral_job_graph,
     inputs.export_text_inputs,
     inputs.sample_split,
     kernels.normalized_affinity,
