@@ -19,9 +19,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kernelframe.functions.vectors import element_sum, vector_sum
 from kernelframe.llm.chunks import chunked_udf, letter_codes
 from kernelframe.llm.columns import text_or_empty
-from kernelframe.session import task_slots
 from kernelframe.storage import materialize
 
 DICTIONARY_BYTES = 1 << 16
@@ -34,6 +34,7 @@ WINDOW = re.compile(rb".{1,59}>|.{1,60}", re.DOTALL)
 WINDOW_PADDING = b"\0" * 24
 FILLER = b"\1"
 
+CLASSES = ("toxic", "ordinary")
 # Words are judged by their stems: their first so many characters, or all of them.
 STEM_CHARS = (*range(5, 12), MAX_WORD_CHARS)
 MIN_TOXIC_SHARE = 0.8
@@ -86,10 +87,11 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct labelled ``texts`` in folds, and ``counts`` of the toxic and ordinary ones that hold each word."""
+    """Distinct labelled ``texts`` in folds, and how often each fold's classes hold their ``words`` and ``stems``."""
 
     texts: DataFrame
-    counts: DataFrame
+    words: DataFrame
+    stems: DataFrame
 
     @classmethod
     def of(cls, labelled: DataFrame, label: str, n_folds: int) -> Examples:
@@ -103,7 +105,9 @@ class Examples:
             return F.array(*(F.count_if(is_counted & (F.col("fold") == fold)) for fold in range(n_folds)))
 
         toxic, ordinary = by_fold(F.col("is_toxic")).alias("toxic"), by_fold(~F.col("is_toxic")).alias("ordinary")
-        return cls(texts, materialize(words.dropna().groupBy("word").agg(toxic, ordinary)))
+        words = materialize(words.dropna().groupBy("word").agg(toxic, ordinary))
+        stems = _with_stems(words).groupBy("stem").agg(*(vector_sum(name, n_folds).alias(name) for name in CLASSES))
+        return cls(texts, words, materialize(stems.where(element_sum("toxic") >= MIN_VOTES)))
 
     def in_fold(self, fold: int) -> DataFrame:
         """The texts of one fold."""
@@ -111,15 +115,10 @@ class Examples:
 
     def train(self, without_fold: int | None = None) -> DictionaryPair:
         """Both dictionaries from all examples, or from all but one fold."""
-
-        def total(name):
-            in_all = F.aggregate(name, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-            return (in_all if without_fold is None else in_all - F.col(name)[without_fold]).alias(name)
-
-        texts = self.texts.where(~F.col("fold").eqNullSafe(without_fold))
-        counts = self.counts.select("word", total("toxic"), total("ordinary"))
-        toxic_words = _fitting(_telling_words(texts, counts))
-        others = counts.where("ordinary > 0").repartition(task_slots(texts.sparkSession), "word")
+        totals = {name: element_sum(name) - F.coalesce(F.get(name, F.lit(without_fold)), F.lit(0)) for name in CLASSES}
+        texts, words = self.texts.where(~F.col("fold").eqNullSafe(without_fold)), self.words.withColumns(totals)
+        toxic_words = _fitting(_telling_words(texts, words, self.stems.withColumns(totals)))
+        others = words.where("ordinary > 0")
         pieces = others.select(F.explode_outer(_shared_pieces("word", toxic_words)).alias("entry"), "ordinary")
         lookalikes = _fitting(pieces.dropna().groupBy("entry").agg(F.sum("ordinary").alias("count")))
         return DictionaryPair(FILLER.join(toxic_words), FILLER.join(lookalikes))
@@ -135,7 +134,12 @@ def _distinct_words(text: str) -> Column:
     return chunked_udf(lambda: per_chunk, "ARRAY<STRING>")(text)
 
 
-def _telling_words(texts: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_stems(words: DataFrame) -> DataFrame:
+    stems = F.array_distinct(F.array(*(F.substring("word", 1, chars) for chars in STEM_CHARS)))
+    return words.withColumn("stem", F.explode(stems))
+
+
+def _telling_words(texts: DataFrame, words: DataFrame, stems: DataFrame) -> DataFrame:
     """The words, as ``entry, count``, whose stem occurs in toxic examples far more than chance explains.
 
     Near copies of one toxic text make all its rare words look like that. So each example votes only for
@@ -146,14 +150,11 @@ def _telling_words(texts: DataFrame, counts: DataFrame) -> DataFrame:
     share = F.try_divide(toxic, toxic + ordinary)
     for_ordinary = F.coalesce(ordinary * F.log(F.try_divide(1 - share, F.lit(1 - base_rate))), F.lit(0))
     strength = toxic * F.log(F.try_divide(share, F.lit(base_rate))) + for_ordinary
-    stems_of_word = F.array_distinct(F.array(*(F.substring("word", 1, chars) for chars in STEM_CHARS)))
-    stemmed = counts.withColumn("stem", F.explode_outer(stems_of_word))
-    stems = stemmed.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
     stems = stems.where(share >= MIN_TOXIC_SHARE).select("stem", strength.alias("strength"))
     stems = stems.where(F.col("strength") >= MIN_STRENGTH).orderBy(F.desc("strength"), "stem").limit(MAX_STEMS)
 
-    candidates = stemmed.where(share >= MIN_TOXIC_SHARE).join(F.broadcast(stems), "stem").groupBy("word", "toxic")
-    candidates = candidates.agg(F.min(F.struct((-F.col("strength")).alias("weakness"), "stem")).alias("best"))
+    candidates = _with_stems(words.where(share >= MIN_TOXIC_SHARE)).join(F.broadcast(stems), "stem")
+    candidates = candidates.groupBy("word", "toxic").agg(F.expr("min(struct(-strength AS weakness, stem)) AS best"))
     candidates = materialize(candidates.orderBy("best", F.desc("toxic"), "word").limit(MAX_STEMS))
 
     seen = texts.where("is_toxic").select("example", F.explode_outer(_distinct_words("text")).alias("word"))

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from kernelframe.llm.chunks import Words, chunked_udf, offsets_of
 from kernelframe.llm.columns import text_or_empty
