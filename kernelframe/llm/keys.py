@@ -45,7 +45,7 @@ class KeyFilter:
         n_bits = int(frame.sparkSession.conf.get(FILTER_BITS_SETTING, str(FILTER_BITS)))
         bit = F.pmod(F.xxhash64(*key), F.lit(n_bits))
         words = frame.groupBy(word_of(bit).alias("_word")).agg(F.bit_or(single_bit(bit)).alias("_mask"))
-        return cls(materialize(words.coalesce(1)), n_bits)
+        return cls(materialize(words.repartition(1)), n_bits)
 
     def split(self, frame: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and those whose key is not."""
