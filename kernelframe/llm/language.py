@@ -150,8 +150,10 @@ class LanguageProfiles:
         """The documents that resemble one of the ``wanted`` languages, by default any learned one.
 
         Unrelated vectors have a cosine of about ``±1/√dimensions``, so the default rejects texts that are
-        no closer to any language than chance would have it.
+        no closer to any language than chance would have it. Profiles without any language reject nothing.
         """
+        if not self.languages:
+            return docs
         predicted = self.predict()
         is_wanted = predicted["lang_pred"].isin(list(self.languages) if wanted is None else wanted)
         return docs.where(is_wanted & (predicted["score"] >= min_score))

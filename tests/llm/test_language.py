@@ -47,7 +47,9 @@ def test_the_filter_judges_whole_texts_and_keeps_all_columns(spark):
 
 def test_without_training_rows_nothing_is_identified(spark, empty_folder):
     docs = corpus.frame_of(spark, [(1, "some words", None), (2, "123", "digits")])
-    assert {(row.lang_pred, row.score) for row in LanguageProfiles.fit(docs).identify(docs).collect()} == {("und", 0)}
+    profiles = LanguageProfiles.fit(docs)
+    assert {(row.lang_pred, row.score) for row in profiles.identify(docs).collect()} == {("und", 0)}
+    assert profiles.keep_identified(docs).count() == 2
     assert queries.language_id(spark, empty_folder).collect() == []
 
 
