@@ -12,7 +12,7 @@ from kernelframe.queries.tables import LANDMARKS, LATEST_TRUTH_SQL, SEED, SOUND_
 from kernelframe.session import concurrently
 from kernelframe.sources import text
 from kernelframe.sources.synthetic import gaussian_rows
-from kernelframe.storage import new_folder, save_table
+from kernelframe.storage import checkpoint, new_folder, save_table
 
 ROW_INDEX_SQL = "SELECT point_id, row_number() OVER (ORDER BY created_at, point_id) - 1 AS row_no FROM points"
 
@@ -35,14 +35,13 @@ def export_text_inputs(spark: SparkSession, folder: str, output: str | None = No
     tables, output = Tables(spark, folder), output or new_folder(spark, "text-inputs")
     labelled = attach_labels(tables.points(), tables.truth().withColumnRenamed("truth", "label"))
     text.write_aligned_text(labelled, f"{output}/points", f"{output}/labels", "SPACE")
-    vectors, labels = concurrently(
-        spark,
-        [
-            lambda: text.read_vectors(spark, f"{output}/points", WIDTH, "SPACE").select("id", "vec"),
-            lambda: text.read_labels(spark, f"{output}/labels").select("id", "label"),
-        ],
-    )
-    return elements(attach_labels(vectors, labels)).selectExpr("id", "pos", "value", "label AS class_label")
+    readers = [
+        lambda: text.read_vectors(spark, f"{output}/points", WIDTH, "SPACE").select("id", "vec"),
+        lambda: text.read_labels(spark, f"{output}/labels").select("id", "label"),
+    ]
+    with text.fixed_splits(spark):
+        reread = checkpoint(attach_labels(*concurrently(spark, readers)))
+    return elements(reread).selectExpr("id", "pos", "value", "label AS class_label")
 
 
 def gaussian_vectors(spark: SparkSession, folder: str) -> DataFrame:
