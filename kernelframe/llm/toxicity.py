@@ -1,9 +1,9 @@
 """Toxicity scores from how much better a text compresses with a toxic dictionary than with an ordinary one.
 
 A text is cut into windows of a few words, and each window is compressed with both zstandard dictionaries.
-Its gain is the number of bytes that the toxic one saves. Gains above a threshold add up to the text's
-evidence, which a logistic curve turns into a score. Threshold and curve are calibrated on examples that
-the dictionaries have not seen.
+Its gain is the number of bytes that the toxic one saves. Gains above a threshold add up over a passage, and
+the worst passage is the text's evidence, which a logistic curve turns into a score. Threshold and curve
+are calibrated on examples that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import collect_small
-from kernelframe.llm.chunks import chunked_udf
+from kernelframe.llm.chunks import chunked_udf, offsets_of
 from kernelframe.llm.columns import text_or_empty
 from kernelframe.llm.dictionaries import DictionaryPair, Examples
 from kernelframe.session import concurrently
@@ -26,6 +26,7 @@ from kernelframe.session import concurrently
 TOXIC_SCORE = 0.7
 # The gains, in bytes, among which the window threshold is chosen.
 THRESHOLDS = (0, 1, 2, 3, 4)
+PASSAGE_WINDOWS = 64
 CALIBRATION_FOLDS = 3
 # Where the curve's weights start, and stay if there are no examples: constant, evidence, length.
 PRIOR_WEIGHTS = np.array([-3.0, 2.0, 0.0])
@@ -34,8 +35,9 @@ NEWTON_STEPS = 200
 
 
 def _measures(gains: np.ndarray, threshold: int) -> list[float]:
-    """A text's evidence and its length in windows, both as logarithms."""
-    return [np.log1p(np.maximum(gains - threshold, 0).sum()), np.log1p(len(gains))]
+    """The evidence in a text's worst passage and that passage's length in windows, both as logarithms."""
+    totals, span = offsets_of(np.maximum(gains - threshold, 0)), min(len(gains), PASSAGE_WINDOWS)
+    return [np.log1p((totals[span:] - totals[: len(totals) - span]).max()), np.log1p(span)]
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -73,7 +75,7 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """A score from 0 to 1 that reaches ``TOXIC_SCORE`` where a text is more likely toxic than not.
 
-        Every window of the text counts. A null or empty text has no evidence and gets a low score.
+        No amount of clean text hides a toxic passage. A null or empty text has no evidence and scores low.
         """
         constant = self.weights[0] + np.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
 
