@@ -1,7 +1,9 @@
-"""Connected components of a table of links, by alternating large-star and small-star steps.
+"""Connected components of a table of links.
 
-Neither step adds links, and the number of rounds is about logarithmic in the size of the largest
-component. See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
+In each round every node adopts its least neighbour as its parent. Its link to that parent moves on to the
+grandparent, and its other links move on to the parents of both their ends. No round adds links, and their
+number is about logarithmic in the size of the largest component. See Liu and Tarjan, "Simple Concurrent
+Labeling Algorithms for Connected Components", 2019.
 """
 
 from __future__ import annotations
@@ -20,15 +22,25 @@ LINKS = "node BIGINT, other BIGINT"
 CONTRACTED_LINKS = 1 << 20
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``node, other``, one link from each node to the smallest of its component, but for that one."""
-    links = materialize(_contracted(_downward(links)))
+def connected_components(links: DataFrame, n_nodes: int) -> DataFrame:
+    """From links ``node, other``, one link from each node to the smallest of its component, but for that one.
+
+    ``n_nodes`` is about how many nodes there are, and only sizes the tasks.
+    """
     while True:
+        links = materialize(_contracted(_downward(links)), n_nodes)
         ends = links.union(links.select("other", "node")).groupBy("node")
-        nodes = materialize(ends.agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("degree")))
-        if not nodes.where("least < node AND degree > 1").count():
-            return links
-        links = materialize(_small_star(_large_star(links, nodes)))
+        parent, has_rival = F.least("node", F.min("other")).alias("parent"), F.min("other") < F.max("other")
+        nodes = materialize(ends.agg(parent, has_rival.alias("has_rival"), F.count("*").alias("degree")), n_nodes)
+        unsettled, max_degree = nodes.agg(F.expr("count_if(parent < node AND has_rival)"), F.max("degree")).first()
+        if not unsettled:
+            return materialize(nodes.where("parent < node").selectExpr("node", "parent AS other"), n_nodes)
+        salting = Salting(None)
+        if max_degree > MIN_ROWS_PER_SALT:
+            salting = Salting.from_counts(nodes.select("node", "degree"), MIN_ROWS_PER_SALT)
+        for end in ("node", "other"):
+            links = salting.join(links, nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end)
+        links = links.selectExpr("if(other = node_parent, node, node_parent) AS node", "other_parent AS other")
 
 
 def with_components(frame: DataFrame, components: DataFrame) -> DataFrame:
@@ -42,21 +54,6 @@ def _downward(links: DataFrame) -> DataFrame:
     return ordered.where("node > other").distinct()
 
 
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to the least node that this end knows."""
-    salting = Salting.from_counts(nodes.select("node", "degree"), MIN_ROWS_PER_SALT)
-    moved = salting.join(links, nodes.selectExpr("node AS other", "least"), "other")
-    return materialize(moved.selectExpr("node", "least AS other").distinct())
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node, and its smaller neighbours, to the least of them."""
-    nodes = links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    salting = Salting.from_counts(nodes.select("node", "degree"), MIN_ROWS_PER_SALT)
-    joined = salting.join(links, nodes, "node")
-    return joined.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
-
-
 def _contracted(links: DataFrame) -> DataFrame:
     """Turn each bounded run of a task's links into stars, which saves rounds."""
     layout = arrow_schema(LINKS)

@@ -36,8 +36,9 @@ def lay_out(members: DataFrame) -> DataFrame:
         _n_blocks(F.sum("load")).alias("n_blocks"),
         F.max_by("node", "weight").alias("pivot"),
     )
-    groups = materialize(groups.where("size > 1"))
-    return materialize(join_groups(members.drop("weight"), groups, "group", "size", "node"))
+    n_members = members.count()
+    groups = materialize(groups.where("size > 1"), n_members)
+    return materialize(join_groups(members.drop("weight"), groups, "group", "size", "node"), n_members)
 
 
 def components_within(placed: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
@@ -47,9 +48,13 @@ def components_within(placed: DataFrame, payloads: DataFrame, comparison: Compar
     """
     blocks = placed.groupBy("group", "pivot", _block("n_blocks")).agg(F.collect_list("node").alias("nodes"))
     cells = blocks.select(F.array_union("nodes", F.array("pivot")).alias("nodes"))
-    components = connected_components(_forests(cells, payloads, comparison))
+    n_nodes = payloads.count()
+    components = connected_components(_forests(cells, payloads, comparison), n_nodes)
 
-    large = materialize(with_components(placed.where("n_blocks > 1").select("group", "node", "load"), components))
+    large = placed.where("n_blocks > 1").select("group", "node", "load")
+    if not (n_large := large.count()):
+        return components
+    large = materialize(with_components(large, components), n_large)
     parts = large.groupBy("group", "component").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
     unsettled = parts.groupBy("group").agg(
         F.sum("size").alias("size"),
@@ -58,11 +63,11 @@ def components_within(placed: DataFrame, payloads: DataFrame, comparison: Compar
         _n_blocks(F.max("load")).alias("core_blocks"),
         _n_blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    unsettled = materialize(unsettled.where("n_components > 1"))
+    unsettled = materialize(unsettled.where("n_components > 1"), n_large)
     if not unsettled.count():
         return components
     cells = _stray_cells(join_groups(large, unsettled, "group", "size", "node"))
-    return connected_components(components.union(_forests(cells, payloads, comparison)))
+    return connected_components(components.union(_forests(cells, payloads, comparison)), n_nodes)
 
 
 def _n_blocks(load: Column) -> Column:

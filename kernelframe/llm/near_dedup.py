@@ -83,16 +83,17 @@ class NearDuplicates:
         first = F.min(F.struct(F.isnull("doc.doc_id").alias("has_no_id"), "doc")).alias("first")
         shared = [F.any_value(name).alias(name) for name in ("n_shingles", "signature")]
         nodes = sketches.groupBy("digest").agg(first, F.count("*").alias("copies"), *shared)
+        n_rows = sketches.count()
         # The numbers are arbitrary, but fixed once they are written.
-        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), n_rows)
 
         components = self._confirmed(docs, nodes, self._neighbourhoods(nodes))
-        nodes = materialize(with_components(nodes.select("node", "digest", "first", "copies"), components))
+        nodes = materialize(with_components(nodes.select("node", "digest", "first", "copies"), components), n_rows)
         totals = nodes.groupBy("component").agg(
             F.min("first").alias("first"), F.sum("copies").alias("group_size"), F.count("*").alias("n_nodes")
         )
-        nodes = materialize(join_groups(nodes.drop("first"), materialize(totals), "component", "n_nodes", "node"))
-        return join_groups(sketches.drop("signature"), nodes, "digest", "copies", "doc")
+        nodes = join_groups(nodes.drop("first"), materialize(totals, n_rows), "component", "n_nodes", "node")
+        return join_groups(sketches.drop("signature"), materialize(nodes, n_rows), "digest", "copies", "doc")
 
     def _neighbourhoods(self, nodes: DataFrame) -> DataFrame:
         """The Hamming join: each ``node`` that has a close signature, its ``group`` and how central it is."""
@@ -112,7 +113,8 @@ class NearDuplicates:
     def _confirmed(self, docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
         """The components of the exact test within the neighbourhoods."""
         load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)), F.lit(1))
-        members = materialize(neighbourhoods.join(nodes.select("node", "first.doc", load.alias("load")), "node"))
+        members = neighbourhoods.join(nodes.select("node", "first.doc", load.alias("load")), "node")
+        members = materialize(members, nodes.count())
         texts = KeyFilter.of(members, "doc").narrow(docs.select(doc_key(), "text"), "doc").dropDuplicates(["doc"])
         sets = texts.join(members, "doc").select("node", minhash.shingles("text", self.width).alias("payload"))
         comparison = partial(minhash.jaccard_at_least, self.threshold)
