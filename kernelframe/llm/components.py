@@ -1,8 +1,8 @@
 """Connected components of a table of links.
 
-In each round every node adopts its least neighbour as its parent. Its link to that parent moves on to the
-grandparent, and its other links move on to the parents of both their ends. No round adds links, and their
-number is about logarithmic in the size of the largest component. See Liu and Tarjan, "Simple Concurrent
+In each step every node adopts its least neighbour as its parent. Its link to that parent moves on to the
+grandparent, and its other links move on to the parents of both their ends. No step adds links, and the steps
+are about logarithmic in the size of the largest component. See Liu and Tarjan, "Simple Concurrent
 Labeling Algorithms for Connected Components", 2019.
 """
 
@@ -55,7 +55,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Turn each bounded run of a task's links into stars, which saves rounds."""
+    """Turn each bounded run of a task's links into stars, which saves steps."""
     layout = arrow_schema(LINKS)
 
     def per_task(batches):

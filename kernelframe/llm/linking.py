@@ -9,6 +9,7 @@ rest of their group, block by block. So no link between different components is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,8 +49,8 @@ def components_within(placed: DataFrame, payloads: DataFrame, comparison: Compar
     """
     blocks = placed.groupBy("group", "pivot", _block("n_blocks")).agg(F.collect_list("node").alias("nodes"))
     cells = blocks.select(F.array_union("nodes", F.array("pivot")).alias("nodes"))
-    n_nodes = payloads.count()
-    components = connected_components(_forests(cells, payloads, comparison), n_nodes)
+    n_nodes, unlinked = payloads.count(), payloads.withColumn("component", F.col("node"))
+    components = connected_components(_forests(cells, unlinked, comparison), n_nodes)
 
     large = placed.where("n_blocks > 1").select("group", "node", "load")
     if not (n_large := large.count()):
@@ -67,7 +68,8 @@ def components_within(placed: DataFrame, payloads: DataFrame, comparison: Compar
     if not unsettled.count():
         return components
     cells = _stray_cells(join_groups(large, unsettled, "group", "size", "node"))
-    return connected_components(components.union(_forests(cells, payloads, comparison)), n_nodes)
+    further = _forests(cells, with_components(payloads, components), comparison)
+    return connected_components(components.union(further), n_nodes)
 
 
 def _n_blocks(load: Column) -> Column:
@@ -92,18 +94,16 @@ def _stray_cells(members: DataFrame) -> DataFrame:
 
 
 def _forests(cells: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
-    """The links that span the components within each distinct cell of ``nodes``."""
+    """For each distinct cell of ``nodes``, just enough links between their known ``component`` values."""
     layout = arrow_schema(LINKS)
 
     def per_task(batches):
         settle_worker()
         for batch in batches:
-            cell_members, links = batch["members"], []
-            offsets = cell_members.offsets.to_numpy()
-            nodes, data = cell_members.values.field("node").to_numpy(), cell_members.values.field("payload")
-            for start, end in zip(offsets, offsets[1:]):
-                for root, reached in _spanning(end - start, comparison(data[start:end].to_pylist())):
-                    links += [(node, nodes[start + root]) for node in nodes[start + reached]]
+            components, data = batch["members"].values.flatten()
+            links = []
+            for start, end in pairwise(batch["members"].offsets.to_numpy()):
+                links += _spanning(components[start:end].to_numpy(), comparison(data[start:end].to_pylist()))
             yield to_batch(np.array(links, np.int64).reshape(-1, 2).T, layout)
 
     distinct = cells.select(F.sort_array("nodes").alias("nodes")).distinct()
@@ -111,18 +111,20 @@ def _forests(cells: DataFrame, payloads: DataFrame, comparison: Comparison) -> D
     members = members.select("cell", F.explode_outer("nodes").alias("node")).join(payloads, "node")
     # A stated number of tasks keeps Spark from merging them by size, which says little about their work.
     gathered = members.repartition(task_slots(cells.sparkSession), "cell").groupBy("cell")
-    return gathered.agg(F.collect_list(F.struct("node", "payload")).alias("members")).mapInArrow(per_task, LINKS)
+    return gathered.agg(F.collect_list(F.struct("component", "payload")).alias("members")).mapInArrow(per_task, LINKS)
 
 
-def _spanning(n_members: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield roots with members that they reach. A member, once reached, is not tested for again."""
-    waiting = np.arange(n_members)
+def _spanning(components: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Search a cell's members and link each component to the first that reaches it. None is looked for twice."""
+    waiting = np.argsort(components, kind="stable")
     while len(waiting) > 1:
-        root, waiting = waiting[0], waiting[1:]
-        frontier = [root]
+        root = components[waiting[0]]
+        is_reached = components[waiting] == root
+        frontier, waiting = list(waiting[is_reached]), waiting[~is_reached]
         while frontier and len(waiting):
-            is_reached = linked(frontier.pop(), waiting)
-            if is_reached.any():
-                reached, waiting = waiting[is_reached], waiting[~is_reached]
-                frontier.extend(reached)
-                yield root, reached
+            reached = components[waiting[linked(frontier.pop(), waiting)]]
+            if len(reached):
+                is_reached = np.isin(components[waiting], reached)
+                frontier.extend(waiting[is_reached])
+                waiting = waiting[~is_reached]
+                yield from ((component, root) for component in set(reached))

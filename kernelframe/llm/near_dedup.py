@@ -67,10 +67,10 @@ class NearDuplicates:
         Documents that are alone in their group are not shuffled.
         """
         grouped = self._grouped(docs).where("group_size > 1")
-        verdicts = materialize(grouped.selectExpr("doc", "doc = first.doc AS stays").distinct())
+        decisions = materialize(grouped.selectExpr("doc", "doc = first.doc AS stays").distinct())
         rows = docs.select(F.struct("*").alias("row"), doc_key())
-        listed, alone = KeyFilter.of(verdicts, "doc").split(rows, "doc")
-        staying = listed.join(verdicts.where("NOT stays"), "doc", "left_anti").dropDuplicates(["doc"])
+        listed, alone = KeyFilter.of(decisions, "doc").split(rows, "doc")
+        staying = listed.join(decisions.where("NOT stays"), "doc", "left_anti").dropDuplicates(["doc"])
         return alone.select("row.*").union(staying.select("row.*"))
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
