@@ -49,11 +49,11 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with only their kept lines in ``text``, and with ``n_lines`` (before) and ``n_dropped``.
 
-    Documents without a bitmap are not shuffled.
+    Documents without a bitmap are not shuffled, and the others are not sorted.
     """
     bitmaps = materialize(bitmaps)
     listed, untouched = KeyFilter.of(bitmaps, "doc").split(docs.select(F.struct("*").alias("row"), doc_key()), "doc")
-    rows = listed.join(bitmaps, "doc", "left").unionByName(untouched, allowMissingColumns=True)
+    rows = listed.join(bitmaps.hint("shuffle_hash"), "doc", "left").unionByName(untouched, allowMissingColumns=True)
     lines = _lines("row.text")
     text = F.when(F.col("keep").isNull(), text_or_empty("row.text")).otherwise(_kept_text(lines, F.col("keep")))
     row = F.col("row").withField("text", text).withField("n_lines", F.size(lines).cast("long"))
