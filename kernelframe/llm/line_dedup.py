@@ -31,7 +31,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     a null id is the smallest. ``keep`` maps ``w`` to the bits of lines ``64·w`` to ``64·w + 63``, and
     leaves out the words in which every line stays.
     """
-    lines = docs.select(doc_key(), F.posexplode(_lines("text")))
+    # Beside the explode, the key would hash the whole text again for every line.
+    lines = docs.select(doc_key(), "text").select("doc", F.posexplode(_lines("text")))
     stripped = F.btrim("col", F.lit(string.whitespace))
     keyed = lines.where(F.length(stripped) >= min_chars).select("doc", "pos", ascii_lower(stripped).alias("key"))
     line_hash = F.substring(F.unhex(F.sha2("key", 256)), 1, 16)
