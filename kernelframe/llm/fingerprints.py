@@ -56,30 +56,37 @@ class Lexicon:
         self,
         docs: DataFrame,
         keys: Sequence[str] = ("doc_id",),
+        carried: Sequence[str] = (),
         subset_shares: Sequence[float] = SUBSET_SHARES,
         min_terms: int = 5,
     ) -> DataFrame:
-        """The columns ``keys`` and the ``fingerprint`` of every row: its signatures, joined by colons.
+        """Every row's ``keys``, the ``carried`` columns that they determine, and its ``fingerprint``.
 
-        The signature of a subset that has none of the text's terms is empty. A text with fewer than
-        ``min_terms`` lexicon terms, a null or empty one included, takes its first signature from the
-        whole text, so that unrelated scraps do not pass for copies. Equal texts get equal fingerprints.
-        Input that is already partitioned by one of ``keys`` is not shuffled.
+        A fingerprint is the signatures joined by colons, and equal texts get equal ones. The signature of
+        a subset that has none of the text's terms is empty. A text with fewer than ``min_terms`` lexicon
+        terms, a null or empty one included, takes its first signature from the whole text, so that
+        unrelated scraps do not pass for copies. Input that is partitioned by one of ``keys`` is not shuffled.
         """
         if not subset_shares or not all(0 < share < 1 for share in subset_shares):
             raise ValueError("there must be subsets, and their shares must lie between 0 and 1")
-        text_hash = F.xxhash64(text_or_empty()).alias("_text_hash")
-        postings = docs.select(*keys, text_hash, _terms().alias("_terms"))
-        postings = postings.select(*keys, "_text_hash", F.explode_outer("_terms").alias("_term"))
-        matched = self._matched(postings.withColumn("_term_hash", F.xxhash64("_term", F.lit(self.seed))))
+        postings = docs.select(
+            *keys,
+            F.struct(*carried).alias("_carried"),
+            F.xxhash64(text_or_empty()).alias("_text_hash"),
+            _terms().alias("_terms"),
+        ).withColumn("_term", F.explode_outer("_terms"))
+        matched = self._matched(postings.drop("_terms").withColumn("_term_hash", F.xxhash64("_term", F.lit(self.seed))))
         # The empty term stands for the row itself, so that rows without lexicon terms are not lost.
-        matched = matched.withColumn("_is_row", F.col("_term") == "").where("_is_row OR _code IS NOT NULL")
-        gathered = matched.groupBy("_text_hash", *keys).agg(
-            F.sort_array(F.collect_set("_code")).alias("_codes"), F.count_if("_is_row").alias("_copies")
+        matched = matched.withColumn("_row", F.when(F.col("_term") == "", F.col("_carried")))
+        gathered = matched.where("_row IS NOT NULL OR _code IS NOT NULL").groupBy("_text_hash", *keys)
+        gathered = gathered.agg(
+            F.sort_array(F.collect_set("_code")).alias("_codes"),
+            F.first("_row", ignorenulls=True).alias("_row"),
+            F.count("_row").alias("_copies"),
         )
         whole = F.when(F.size("_codes") >= min_terms, F.xxhash64("_codes")).otherwise(F.col("_text_hash"))
         fingerprint = F.lower(F.concat_ws(SEPARATOR, F.hex(whole), _subset_signatures(F.col("_codes"), subset_shares)))
-        return repeat_rows(gathered.select(*keys, fingerprint.alias("fingerprint"), "_copies"), "_copies")
+        return repeat_rows(gathered.select(*keys, "_row.*", fingerprint.alias("fingerprint"), "_copies"), "_copies")
 
     def _matched(self, postings: DataFrame) -> DataFrame:
         codes = self.terms.withColumn("_term_hash", F.col("_code"))
