@@ -9,7 +9,7 @@ harmless word which resembles a toxic one compresses equally well with both.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import ahocorasick
@@ -92,6 +92,7 @@ class Examples:
     texts: DataFrame
     words: DataFrame
     stems: DataFrame
+    n_folds: int
 
     @classmethod
     def of(cls, labelled: DataFrame, label: str, n_folds: int) -> Examples:
@@ -107,21 +108,74 @@ class Examples:
         toxic, ordinary = by_fold(F.col("is_toxic")).alias("toxic"), by_fold(~F.col("is_toxic")).alias("ordinary")
         words = materialize(words.dropna().groupBy("word").agg(toxic, ordinary))
         stems = _with_stems(words).groupBy("stem").agg(*(vector_sum(name, n_folds).alias(name) for name in CLASSES))
-        return cls(texts, words, materialize(stems.where(element_sum("toxic") >= MIN_VOTES)))
+        return cls(texts, words, materialize(stems.where(element_sum("toxic") >= MIN_VOTES)), n_folds)
 
     def in_fold(self, fold: int) -> DataFrame:
         """The texts of one fold."""
         return self.texts.where(F.col("fold") == fold)
 
-    def train(self, without_fold: int | None = None) -> DictionaryPair:
-        """Both dictionaries from all examples, or from all but one fold."""
-        totals = {name: element_sum(name) - F.coalesce(F.get(name, F.lit(without_fold)), F.lit(0)) for name in CLASSES}
-        texts, words = self.texts.where(~F.col("fold").eqNullSafe(without_fold)), self.words.withColumns(totals)
-        toxic_words = _fitting(_telling_words(texts, words, self.stems.withColumns(totals)))
-        others = words.where("ordinary > 0")
-        pieces = others.select(F.explode_outer(_shared_pieces("word", toxic_words)).alias("entry"), "ordinary")
-        lookalikes = _fitting(pieces.dropna().groupBy("entry").agg(F.sum("ordinary").alias("count")))
-        return DictionaryPair(FILLER.join(toxic_words), FILLER.join(lookalikes))
+    def train(self) -> list[DictionaryPair]:
+        """One pair without each fold, and last the pair from all examples.
+
+        All are trained in the same jobs, in which the column ``left_out`` tells them apart.
+        """
+        toxic_words = self._fitting(self._telling_words())
+        shared = F.posexplode_outer(_shared_pieces("word", toxic_words)).alias("left_out", "pieces")
+        pieces = self.words.select("ordinary", shared).withColumn("entry", F.explode("pieces"))
+        pieces = pieces.groupBy("left_out", "entry").agg(F.sum(_in_other_folds("ordinary")).alias("count"))
+        lookalikes = self._fitting(pieces.where("count > 0"))
+        return [DictionaryPair(*map(FILLER.join, entries)) for entries in zip(toxic_words, lookalikes)]
+
+    def _for_each_pair(self, counts: DataFrame) -> DataFrame:
+        repeated = counts.withColumn("left_out", F.explode(F.lit(list(range(self.n_folds + 1)))))
+        return repeated.withColumns({name: _in_other_folds(name) for name in CLASSES})
+
+    def _base_rate(self) -> Column:
+        """The share of toxic examples outside the fold ``left_out``."""
+        sizes = np.zeros((self.n_folds + 1, 2))
+        for fold, is_toxic, count in self.texts.groupBy("fold", "is_toxic").count().collect():
+            sizes[fold, int(is_toxic)] = count
+        others = sizes.sum(axis=0) - sizes
+        return F.lit(others[:, 1] / np.maximum(1, others.sum(axis=1)))[F.col("left_out")]
+
+    def _telling_words(self) -> DataFrame:
+        """The words, as ``entry, count``, whose stem occurs in toxic examples far more than chance explains.
+
+        Near copies of one toxic text make all its rare words look like that. So each example votes only
+        for its strongest stems, and a stem needs the votes of several.
+        """
+        toxic, ordinary, base_rate = F.col("toxic"), F.col("ordinary"), self._base_rate()
+        share, most = F.try_divide(toxic, toxic + ordinary), MAX_STEMS * (self.n_folds + 1)
+        for_ordinary = F.coalesce(ordinary * F.log(F.try_divide(1 - share, 1 - base_rate)), F.lit(0))
+        strength = toxic * F.log(F.try_divide(share, base_rate)) + for_ordinary
+        stems, words = (self._for_each_pair(each).where(share >= MIN_TOXIC_SHARE) for each in (self.stems, self.words))
+        stems = stems.select("left_out", "stem", strength.alias("strength")).where(F.col("strength") >= MIN_STRENGTH)
+        stems = stems.orderBy(F.desc("strength"), "stem", "left_out").limit(most)
+
+        words = _with_stems(words).join(F.broadcast(stems), ["left_out", "stem"]).groupBy("left_out", "word", "toxic")
+        words = words.agg(F.expr("min(struct(-strength AS weakness, stem)) AS best"))
+        words = F.broadcast(materialize(words.orderBy("best", F.desc("toxic"), "word", "left_out").limit(most)))
+
+        seen = self.texts.where("is_toxic").withColumn("word", F.explode_outer(_distinct_words("text")))
+        ballots = seen.join(words, "word").where("fold != left_out").select("example", "left_out", "best").distinct()
+        place = F.row_number().over(Window.partitionBy("example", "left_out").orderBy("best"))
+        votes = ballots.withColumn("place", place).where(F.col("place") <= VOTES_PER_EXAMPLE)
+        elected = votes.groupBy("left_out", "best").count().where(F.col("count") >= MIN_VOTES)
+        elected = elected.join(words, ["left_out", "best"])
+        return elected.selectExpr("left_out", "binary(word) AS entry", "toxic AS count")
+
+    def _fitting(self, entries: DataFrame) -> list[list[bytes]]:
+        """For each pair, the most frequent of ``entry, count`` that fit a dictionary, the most frequent last."""
+        contents, room = [[] for _ in range(self.n_folds + 1)], [DICTIONARY_BYTES] * (self.n_folds + 1)
+        for row in entries.orderBy(F.desc("count"), "entry", "left_out").take(MAX_ENTRIES * len(contents)):
+            room[row.left_out] -= len(row.entry) + len(FILLER)
+            if room[row.left_out] > 0:
+                contents[row.left_out].append(bytes(row.entry))
+        return [content[::-1] for content in contents]
+
+
+def _in_other_folds(counts: str) -> Column:
+    return element_sum(counts) - F.coalesce(F.get(counts, "left_out"), F.lit(0))
 
 
 def _distinct_words(text: str) -> Column:
@@ -139,59 +193,32 @@ def _with_stems(words: DataFrame) -> DataFrame:
     return words.withColumn("stem", F.explode(stems))
 
 
-def _telling_words(texts: DataFrame, words: DataFrame, stems: DataFrame) -> DataFrame:
-    """The words, as ``entry, count``, whose stem occurs in toxic examples far more than chance explains.
-
-    Near copies of one toxic text make all its rare words look like that. So each example votes only for
-    its strongest stems, and a stem needs the votes of several.
-    """
-    base_rate = texts.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    share = F.try_divide(toxic, toxic + ordinary)
-    for_ordinary = F.coalesce(ordinary * F.log(F.try_divide(1 - share, F.lit(1 - base_rate))), F.lit(0))
-    strength = toxic * F.log(F.try_divide(share, F.lit(base_rate))) + for_ordinary
-    stems = stems.where(share >= MIN_TOXIC_SHARE).select("stem", strength.alias("strength"))
-    stems = stems.where(F.col("strength") >= MIN_STRENGTH).orderBy(F.desc("strength"), "stem").limit(MAX_STEMS)
-
-    candidates = _with_stems(words.where(share >= MIN_TOXIC_SHARE)).join(F.broadcast(stems), "stem")
-    candidates = candidates.groupBy("word", "toxic").agg(F.expr("min(struct(-strength AS weakness, stem)) AS best"))
-    candidates = materialize(candidates.orderBy("best", F.desc("toxic"), "word").limit(MAX_STEMS))
-
-    seen = texts.where("is_toxic").select("example", F.explode_outer(_distinct_words("text")).alias("word"))
-    ballots = seen.join(F.broadcast(candidates), "word").select("example", "best").distinct()
-    ballots = ballots.withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy("best")))
-    votes = ballots.where(F.col("place") <= VOTES_PER_EXAMPLE).groupBy("best").count()
-    elected = votes.where(F.col("count") >= MIN_VOTES).join(F.broadcast(candidates), "best")
-    return elected.select(F.col("word").cast("binary").alias("entry"), toxic.alias("count"))
-
-
-def _fitting(entries: DataFrame) -> list[bytes]:
-    """The most frequent of ``entry, count`` that fit a dictionary, with the most frequent last."""
-    best = [bytes(row.entry) for row in entries.orderBy(F.desc("count"), "entry").limit(MAX_ENTRIES).collect()]
-    ends = np.cumsum([len(entry) + len(FILLER) for entry in best])
-    return best[: np.searchsorted(ends, DICTIONARY_BYTES)][::-1]
-
-
-def _shared_pieces(word: str, toxic_words: list[bytes]) -> Column:
-    """The longest pieces of a word that a toxic word other than itself would match."""
+def _shared_pieces(word: str, word_lists: list[list[bytes]]) -> Column:
+    """For each list of toxic words, the longest pieces of a word outside it that they would match."""
 
     def prepare():
-        # The automaton takes strings, so bytes pass through it as Latin-1. The filler keeps it from being empty.
-        automaton, listed = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set(toxic_words)
-        for entry in (FILLER * MIN_MATCH, *toxic_words):
-            for start in range(len(entry)):
-                for end in range(start + MIN_MATCH, len(entry) + 1):
-                    automaton.add_word(entry[start:end].decode("latin-1"))
-        automaton.make_automaton()
-
-        def pieces(data: bytes) -> Iterator[bytes]:
-            ends = {last + 1 - length: last + 1 for last, length in automaton.iter(data.decode("latin-1"))}
-            covered = len(data) if data in listed else 0
-            for start in sorted(ends):
-                if ends[start] > covered:
-                    covered = ends[start]
-                    yield data[start:covered]
-
-        return lambda words: pa.array([list(pieces(data)) for data in words.to_pylist()], pa.list_(pa.binary()))
-
-    return chunked_udf(prepare, "ARRAY<BINARY>")(F.col(word).cast("binary"))
+        finders, nested = list(map(_piece_finder, word_lists)), pa.list_(pa.list_(pa.binary()))
+        return lambda words: pa.array([[find(data) for find in finders] for data in words.to_pylist()], nested)
+
+    return chunked_udf(prepare, "ARRAY<ARRAY<BINARY>>")(F.col(word).cast("binary"))
+
+
+def _piece_finder(toxic_words: list[bytes]) -> Callable[[bytes], list[bytes]]:
+    # The automaton takes strings, so bytes pass through it as Latin-1. The filler keeps it from being empty.
+    automaton, listed = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set(toxic_words)
+    for entry in (FILLER * MIN_MATCH, *toxic_words):
+        for start in range(len(entry)):
+            for end in range(start + MIN_MATCH, len(entry) + 1):
+                automaton.add_word(entry[start:end].decode("latin-1"))
+    automaton.make_automaton()
+
+    def find(data):
+        ends = {last + 1 - length: last + 1 for last, length in automaton.iter(data.decode("latin-1"))}
+        pieces, covered = [], len(data) if data in listed else 0
+        for start in sorted(ends):
+            if ends[start] > covered:
+                covered = ends[start]
+                pieces.append(data[start:covered])
+        return pieces
+
+    return find

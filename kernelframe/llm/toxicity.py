@@ -9,7 +9,7 @@ are calibrated on examples that the dictionaries have not seen.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ from kernelframe.functions.batches import collect_small
 from kernelframe.llm.chunks import chunked_udf, offsets_of
 from kernelframe.llm.columns import text_or_empty
 from kernelframe.llm.dictionaries import DictionaryPair, Examples
-from kernelframe.session import concurrently
 
 # The score of a text that is as likely toxic as not.
 TOXIC_SCORE = 0.7
@@ -60,10 +59,8 @@ class ToxicityModel:
         no text scores as toxic.
         """
         examples = Examples.of(labelled, label, CALIBRATION_FOLDS)
-        folds = range(CALIBRATION_FOLDS)
-        jobs = [partial(examples.train, without_fold=fold) for fold in (None, *folds)]
-        dictionaries, *blind = concurrently(labelled.sparkSession, jobs)
-        measured = reduce(DataFrame.union, (_measure(examples.in_fold(fold), blind[fold]) for fold in folds))
+        *blind, dictionaries = examples.train()
+        measured = reduce(DataFrame.union, (_measure(examples.in_fold(fold), pair) for fold, pair in enumerate(blind)))
         # Rounded logarithms take few values, however many examples there are.
         rounded = [F.round(name, 1).alias(name) for name in ("evidence", "length")]
         cells = collect_small(measured.groupBy("threshold", "is_toxic", *rounded).count(), "the calibration table")
