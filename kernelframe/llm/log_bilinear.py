@@ -33,6 +33,8 @@ NOISE_SAMPLES = 2
 LEARNING_RATE = 0.08
 BLOCK_TOKENS = 1 << 18
 PRODUCT_TOKENS = 1024
+# Powers of e up to this size keep all their digits in single precision.
+MAX_EXPONENT = 60
 SHARD_TOKENS = 1 << 21
 # The first shard of each stage of training, and its tokens per update. Averaging needs a good common
 # start, so the early stages are small and update often.
@@ -75,24 +77,20 @@ class LogBilinear:
         """The normalized natural log-probability of each unit of consecutive whole texts."""
         inputs, outputs, mixer = _parts(self.weights)
         contexts, result = contexts_of(units), np.zeros(len(units))
-
-        def choose(first_option, predicted, picks):
-            options = slice(first_option, first_option + BRANCHES)
-            logits = outputs[options] @ predicted.T
-            logits += self.priors[options, None]
-            logits -= logits.max(axis=0)
-            picked = logits[picks, np.arange(len(picks))]
-            return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
-
+        # A last element of 1 in every predicted vector lets the product add the priors too.
+        options = np.column_stack([outputs, self.priors]).reshape(-1, BRANCHES, WIDTH + 1)
         for block in _slices(0, len(units), BLOCK_TOKENS):
             order = block.start + np.argsort(units[block], kind="stable")
             classes, places = np.divmod(units[order], BRANCHES)
-            predicted = inputs.take(contexts[order], axis=0).reshape(len(order), -1) @ mixer
+            predicted, logs = np.ones((len(order), WIDTH + 1), np.float32), np.zeros(len(order))
             for rows in _slices(0, len(order), PRODUCT_TOKENS):
-                result[order[rows]] = choose(N_UNITS, predicted[rows], classes[rows])
+                seen = inputs.take(contexts.take(order[rows], axis=0), axis=0)
+                predicted[rows, :WIDTH] = seen.reshape(len(seen), -1) @ mixer
+                logs[rows] = _log_softmax(options[-1], predicted[rows], classes[rows])
             for number, members in enumerate(pairwise(np.searchsorted(classes, np.arange(BRANCHES + 1)))):
                 for rows in _slices(*members, PRODUCT_TOKENS):
-                    result[order[rows]] += choose(number * BRANCHES, predicted[rows], places[rows])
+                    logs[rows] += _log_softmax(options[number], predicted[rows], places[rows])
+            result[order] = logs
         return result
 
     def fit(self, texts: DataFrame, n_tokens: int, seed: int) -> LogBilinear:
@@ -160,6 +158,20 @@ def with_noise(units: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return np.hstack([chosen, firsts + random.integers(BRANCHES, size=firsts.shape, dtype=UNIT_TYPE)], dtype=np.int64)
 
 
+def _log_softmax(options: np.ndarray, predicted: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """The log-probability of one picked option for each predicted vector.
+
+    Contrastive training keeps the unnormalized sums near 1, so the careful way of adding is rarely needed.
+    """
+    logits = options @ predicted.T
+    picked = logits[picks, np.arange(len(picks))]
+    with np.errstate(over="ignore", divide="ignore"):
+        log_sums = np.log(np.exp(logits, out=logits).sum(axis=0))
+    if np.abs(log_sums).max() > MAX_EXPONENT:
+        log_sums = np.logaddexp.reduce(options @ predicted.T, axis=0)
+    return picked - log_sums
+
+
 def _parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return weights[:N_UNITS], weights[N_UNITS : -CONTEXT * WIDTH], weights[-CONTEXT * WIDTH :]
 

@@ -13,10 +13,10 @@ from tests.llm import corpus
 from tests.support import assert_close, columns_of
 
 
-def random_network():
+def random_network(spread=0.3):
     random = np.random.default_rng(0)
     network = LogBilinear.from_counts(random.random(N_UNITS) + 0.1, seed=0)
-    return replace(network, weights=random.normal(0, 0.3, network.weights.shape).astype(np.float32))
+    return replace(network, weights=random.normal(0, spread, network.weights.shape).astype(np.float32))
 
 
 def test_probabilities_after_a_context_add_up_to_one():
@@ -27,6 +27,11 @@ def test_probabilities_after_a_context_add_up_to_one():
     assert_close(logs[:, :2], np.tile(logs[0, :2], (N_UNITS, 1)), rtol=1e-5)
 
 
+def test_huge_logits_do_not_overflow():
+    logs = random_network(spread=5).log_probabilities(np.arange(1000, dtype=UNIT_TYPE))
+    assert np.isfinite(logs).all() and logs.max() <= 0
+
+
 def test_the_gradient_is_that_of_the_contrastive_likelihood():
     network, random = random_network(), np.random.default_rng(1)
     units = random.integers(300, size=50).astype(UNIT_TYPE)
