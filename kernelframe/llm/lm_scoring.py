@@ -77,6 +77,17 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame) -> pa.Table:
+    """The ``HEAD_TOKENS`` most frequent tokens. A histogram of the counts narrows them down first."""
+    grades = counts.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
+    least = n_contenders = 0
+    for _, least, n_tokens in sorted(grades, reverse=True):
+        n_contenders += n_tokens
+        if n_contenders >= HEAD_TOKENS:
+            break
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(HEAD_TOKENS).toArrow()
+
+
 class Head(NamedTuple):
     """The most frequent tokens with their counts and units, each shape's unit, and each unit's smoothed count."""
 
@@ -89,8 +100,7 @@ class Head(NamedTuple):
     @classmethod
     def of(cls, counts: DataFrame) -> Head:
         """Lay the units out by falling count, so that those of one class are about equally frequent."""
-        short = counts.where(F.octet_length("token").between(1, HEAD_TOKEN_BYTES))
-        top = short.orderBy(F.desc("count"), "token").limit(HEAD_TOKENS).toArrow()
+        top = _most_frequent(counts.where(F.octet_length("token").between(1, HEAD_TOKEN_BYTES)))
         shape = F.when(F.col("token") == END_TOKEN, N_SHAPES).otherwise(_shape("token")).alias("shape")
         by_shape = counts.groupBy(shape).agg(F.sum("count").alias("count"), F.count("*").alias("n")).toArrow()
         totals, distinct = np.zeros((2, N_SHAPES + 1))
