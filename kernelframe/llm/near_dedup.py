@@ -101,12 +101,12 @@ class NearDuplicates:
         signatures = nodes.where("n_shingles > 0").select("node", "signature")
         filed = index.buckets(signatures.repartition(task_slots(nodes.sparkSession), "node"))
         shared = KeyFilter.of(filed.groupBy("group").count().where("count > 1"), "group")
-        members = materialize(shared.narrow(filed, "group"))
-        placed = lay_out(members.withColumns({"load": F.lit(1 / BLOCK_SIGNATURES), "weight": -F.col("node")}))
+        members = _merged_buckets(materialize(shared.narrow(filed, "group")))
+        placed = lay_out(members.selectExpr("group", "node", f"1D / {BLOCK_SIGNATURES} AS load", "-node AS weight"))
         close = components_within(placed, signatures.toDF("node", "payload"), index.within_radius)
 
         # The original of many edited copies is in the fullest buckets, which makes it the best pivot.
-        centrality = placed.groupBy("node").agg(F.sum("size").alias("weight"))
+        centrality = members.groupBy("node").agg(F.sum("company").alias("weight"))
         roots = close.select("other", "other").distinct()
         return close.union(roots).toDF("node", "group").join(centrality, "node")
 
@@ -119,3 +119,16 @@ class NearDuplicates:
         sets = texts.join(members, "doc").select("node", minhash.shingles("text", self.width).alias("payload"))
         comparison = partial(minhash.jaccard_at_least, self.threshold)
         return components_within(lay_out(members.drop("doc")), materialize(sets), comparison)
+
+
+def _merged_buckets(filed: DataFrame) -> DataFrame:
+    """Merge the buckets that have the same least node, as ``group, node`` and ``company``, their summed sizes.
+
+    Two buckets share their least node about as often as they overlap. So a crowd of copies, which fills
+    one bucket for every symbol, is compared a few times instead of a hundred. Both sides of the join are
+    plain tables, which lets Spark split a hot bucket.
+    """
+    n_filed = filed.count()
+    buckets = filed.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    members = filed.join(materialize(buckets.where("size > 1"), n_filed), "group")
+    return materialize(members.groupBy("least", "node").sum("size").toDF("group", "node", "company"), n_filed)
