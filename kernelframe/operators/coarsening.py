@@ -62,21 +62,25 @@ class CoarseGraph:
         eigenvalues, eigenvectors = leading_eigenpairs(links / roots / roots.T)
         return cls(centres, eigenvalues, eigenvectors / roots)
 
+    def with_regions(self, rows: DataFrame) -> DataFrame:
+        """Add the ``region`` of each row's ``vec``."""
+        centres, inputs = self.centres, {"vec": self.centres.shape[1]}
+        return map_vectors(rows, lambda vectors: [nearest(vectors, centres)[0]], "region BIGINT", inputs, rows.columns)
+
     def corrected(self, rows: DataFrame, n_columns: int) -> DataFrame:
-        """Strengthen the slowly converging parts of ``search``, for rows with ``vec`` and ``root_degree``."""
-        centres = self.centres
-        inputs = {"vec": centres.shape[1], "search": n_columns, "_root": 1}
-        unpacked = rows.selectExpr("*", "array(root_degree) AS _root")
+        """Strengthen the slowly converging parts of ``search``, for rows with ``region`` and ``root_degree``."""
+        n_regions, inputs = len(self.centres), {"_region": 1, "search": n_columns, "_root": 1}
+        unpacked = rows.selectExpr("*", "array(double(region)) AS _region", "array(root_degree) AS _root")
 
-        def restrict(vectors, search, roots):
-            return [sum_by_label(search * roots, nearest(vectors, centres)[0], len(centres))]
+        def restrict(regions, search, roots):
+            return [sum_by_label(search * roots, regions[:, 0].astype(int), n_regions)]
 
         (per_region,) = sum_over_rows(unpacked, restrict, inputs)
         gains = self.eigenvalues / (1 + SHIFT - self.eigenvalues)
         shifts = self.eigenvectors * gains @ (self.eigenvectors.T @ per_region)
 
-        def prolong(vectors, search, roots):
-            return [search + shifts[nearest(vectors, centres)[0]] * roots]
+        def prolong(regions, search, roots):
+            return [search + shifts[regions[:, 0].astype(int)] * roots]
 
         return map_vectors(unpacked, prolong, "search ARRAY<DOUBLE>", inputs, keep=rows.drop("search").columns)
 

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,7 @@ from kernelframe.functions.batches import arrow_schema, collect_if_small, max_lo
 from kernelframe.functions.dense import SLICE_SIDE, patches, row_slices
 from kernelframe.operators.joins import attach
 from kernelframe.session import MAX_TASKS, task_slots
+from kernelframe.storage import cached
 
 # A tile whose every cell is held or returned.
 CELL_BLOCK_ROWS = 1024
@@ -31,6 +34,7 @@ MIN_BLOCK_ROWS = 256
 MAX_BLOCK_ROWS = 16_384
 
 MAX_BROADCAST_ROWS = 20_000
+TILE_KEYS = ("_task", "_tile")
 
 Columns = Sequence[Any]
 TileFunction = Callable[[pa.Table, pa.Table], Columns]
@@ -42,7 +46,8 @@ def map_blocks(
     """Deal the rows into random blocks and apply ``compute`` to each, its rows in random order."""
     layout = arrow_schema(schema)
     hashed = rows.withColumn("_hash", F.xxhash64("id", F.lit(seed)))
-    blocks = _dealt_evenly(hashed.withColumn("_tile", F.pmod("_hash", F.lit(n_blocks))), n_blocks, per_task=512)
+    dealt = _dealt_evenly(hashed.withColumn("_tile", F.pmod("_hash", F.lit(n_blocks))), n_blocks, per_task=512)
+    blocks = dealt.groupBy(*TILE_KEYS)
     return blocks.applyInArrow(lambda block: to_table(compute(block.sort_by("_hash")), layout), schema)
 
 
@@ -52,13 +57,41 @@ def map_symmetric_tiles(rows: DataFrame, n_rows: int, compute: TileFunction, sch
     On the diagonal both arguments are the same object. Elsewhere ``compute`` also stands in for the
     mirrored tile, which halves the work of symmetric kernels.
     """
-    slots = task_slots(rows.sparkSession)
-    to_fill_cluster = min(math.ceil(math.sqrt(4 * slots)) - 1, n_rows // MIN_BLOCK_ROWS)
-    n_blocks = max(1, to_fill_cluster, math.ceil(n_rows / MAX_BLOCK_ROWS))
-    tiles = _dealt_evenly(_to_symmetric_tiles(rows, F.lit(n_blocks)), math.comb(n_blocks + 1, 2), per_task=8)
+    tiles = _dealt_symmetric_tiles(rows, n_rows).groupBy(*TILE_KEYS)
     return tiles.applyInArrow(_on_symmetric_tile(compute, arrow_schema(schema)), schema)
 
 
+@dataclass(frozen=True)
+class HeldTiles:
+    """The symmetric tiles of a table, kept in their tasks for many passes."""
+
+    tiles: DataFrame
+    n_rows: int
+
+    @classmethod
+    @contextmanager
+    def of(cls, rows: DataFrame, n_rows: int) -> Iterator[HeldTiles]:
+        """Shuffle the rows into their tiles once, for the passes made inside the block."""
+        with cached(_dealt_symmetric_tiles(rows, n_rows).sortWithinPartitions(*TILE_KEYS)) as tiles:
+            # Spark plans around a cache's partitioning only once the cache is filled.
+            tiles.count()
+            yield cls(tiles, n_rows)
+
+    def map(self, further: DataFrame, compute: TileFunction, schema: str) -> DataFrame:
+        """As :func:`map_symmetric_tiles` of the rows with ``further`` columns for each id, which alone are shuffled."""
+        on_tile = _on_symmetric_tile(compute, arrow_schema(schema))
+
+        def on_both_parts(held, added):
+            if len(held) != len(added):
+                raise ValueError("the further columns must have one row for each id")
+            held, added = held.sort_by("id"), added.sort_by("id").drop_columns(["id", *TILE_KEYS])
+            return on_tile(pa.table(held.columns + added.columns, held.column_names + added.column_names))
+
+        parts = self.tiles, _dealt_symmetric_tiles(further, self.n_rows).drop("_side")
+        first, second = (part.toDF(*part.columns).groupBy(*TILE_KEYS) for part in parts)
+        return first.cogroup(second).applyInArrow(on_both_parts, schema)
+
+
 def mirrored_patches(low: pa.Table, high: pa.Table) -> Iterator[tuple[slice, slice, bool]]:
     """The patches of a symmetric tile to compute, and whether each also stands for its mirror image."""
     for rows, columns in patches(len(low), len(high)):
@@ -139,11 +172,18 @@ def every_block(n_blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1))
 
 
-def _dealt_evenly(rows: DataFrame, n_tiles: int, per_task: int) -> GroupedData:
-    """Group by ``_tile``, giving tiles to tasks in turn; hashing a few tiles would leave cores idle."""
+def _dealt_evenly(rows: DataFrame, n_tiles: int, per_task: int) -> DataFrame:
+    """Partition by ``_tile``, giving tiles to tasks in turn; hashing a few tiles would leave cores idle."""
     n_tasks = min(n_tiles, max(task_slots(rows.sparkSession), n_tiles // per_task), MAX_TASKS)
     routed = rows.withColumn("_task", (F.col("_tile") % n_tasks).cast("int"))
-    return routed.repartitionById(n_tasks, "_task").groupBy("_task", "_tile")
+    return routed.repartitionById(n_tasks, "_task")
+
+
+def _dealt_symmetric_tiles(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in all their tiles, of which there are enough to fill the cluster and to bound each one."""
+    to_fill_cluster = min(math.ceil(math.sqrt(4 * task_slots(rows.sparkSession))) - 1, n_rows // MIN_BLOCK_ROWS)
+    n_blocks = max(1, to_fill_cluster, math.ceil(n_rows / MAX_BLOCK_ROWS))
+    return _dealt_evenly(_to_symmetric_tiles(rows, F.lit(n_blocks)), math.comb(n_blocks + 1, 2), per_task=8)
 
 
 def _to_symmetric_tiles(rows: DataFrame, n_blocks: Column) -> DataFrame:

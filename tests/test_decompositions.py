@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from kernelframe.functions.batches import MATRIX_BYTES_SETTING, TooLarge
 from kernelframe.functions.kernels import CustomKernel, DotKernel, RbfKernel
@@ -131,6 +132,30 @@ def test_a_crowded_spectrum_is_solved_in_a_few_steps(spark, monkeypatch, caplog,
     assert caplog.text.count("eigensolver step") <= 8
 
 
+def test_a_product_shuffles_its_operand_but_not_the_points(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MIN_BLOCK_ROWS", 30)
+    tall = np.random.default_rng(0).normal(size=(len(X), 2))
+    with exact.FullKernel.of(rows_of(spark, X), RBF).multiplier() as times:
+        product = times(rows_of(spark, tall).toDF("id", "search"), 2)
+        outside_cache = plan_of(product).split("InMemoryTableScan")[0]
+        assert "Exchange" not in outside_cache.split("FlatMapCoGroupsInArrow")[1]
+        assert_close(columns_of(product, "id")["product"], RBF.matrix(X, X) @ tall)
+        with pytest.raises(PythonException, match="one row for each id"):
+            times(rows_of(spark, tall[1:]).toDF("id", "search"), 2).collect()
+
+
+def test_the_exact_solver_saves_no_points_but_returns_them(spark, monkeypatch):
+    saved, checkpoint = set(), eigensolver.checkpoint
+    monkeypatch.setattr(exact, "START_LANDMARKS", 20)
+    monkeypatch.setattr(eigensolver, "checkpoint", lambda state: saved.update(state.columns) or checkpoint(state))
+    rows = rows_of(spark, X, region=list(range(len(X))))
+    result = columns_of(exact.FullKernel.of(rows, RBF).normalized_eigenpairs(3, "coords").vectors, "id")
+    assert saved == {"id", "root_degree", "basis", "image"}
+    assert_close(result["vec"], X)
+    assert_close(result["region"], np.arange(len(X)))
+    assert_same_span(result["coords"], brute.exact_eigenpairs(brute.normalized_affinity(X), 3)[1], atol=1e-5)
+
+
 def test_a_far_too_wide_kernel_still_converges(spark):
     x, _ = blobs(600, spread=1.5)
     result = exact.FullKernel.of(rows_of(spark, x), RbfKernel(1e-5)).normalized_eigenpairs(8)
