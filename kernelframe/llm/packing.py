@@ -27,7 +27,8 @@ from kernelframe.storage import materialize
 BINS_PER_SHARD = 1 << 24
 # Rows that are alike in every way hash alike, so they are dealt out in lots of this size.
 COPIES_PER_LOT = 16
-CONFLICT_WEIGHT = 0.1
+# How much an item's conflicts count beside its size. Which is best depends on the skew, so all are tried.
+CONFLICT_WEIGHTS = (0.0, 0.1, 0.3, 1.0)
 PIECE_COLUMNS = ("doc_id", "source", "cluster", "token_start", "n_tokens")
 
 # A size, a source and a cluster.
@@ -43,8 +44,8 @@ class Bin(NamedTuple):
     clusters: int = 0
 
 
-def hardest_first(items: list[Item], capacity: int, per_source: int) -> np.ndarray:
-    """The order in which to pack items: by falling size, but sooner if their source or cluster needs many bins.
+def hardest_first(items: list[Item], capacity: int, per_source: int) -> list[np.ndarray]:
+    """Orders in which to pack items: by falling size, but sooner if their source or cluster needs many bins.
 
     Left to the end, small items that conflict with each other would each open a bin (Muritiba et al.,
     "Algorithms for the Bin Packing Problem with Conflicts", 2010).
@@ -53,7 +54,8 @@ def hardest_first(items: list[Item], capacity: int, per_source: int) -> np.ndarr
     of_source, of_cluster = (Counter(label for label in labels if label is not None) for labels in (sources, clusters))
     needed = np.array([max(of_source[source] / per_source, of_cluster[cluster]) for _, source, cluster in items])
     shares = np.array(sizes) / capacity
-    return np.argsort(-shares - CONFLICT_WEIGHT * needed / max(1, shares.sum()), kind="stable")
+    conflicts = needed / max(1, shares.sum())
+    return [np.argsort(-shares - weight * conflicts, kind="stable") for weight in CONFLICT_WEIGHTS]
 
 
 def best_fit(items: Iterable[Item], capacity: int, per_source: int) -> Iterator[tuple[int, int]]:
@@ -80,6 +82,15 @@ def best_fit(items: Iterable[Item], capacity: int, per_source: int) -> Iterator[
         insort(open_bins, Bin(chosen.residual - size, chosen.number, sources, chosen.clusters | cluster_bit))
 
 
+def fewest_bins(items: list[Item], capacity: int, per_source: int) -> np.ndarray:
+    """Each item's bin and offset, from the first order in which :func:`best_fit` needs the fewest bins."""
+
+    def places_in(order):
+        return np.array(list(best_fit((items[at] for at in order), capacity, per_source)))[np.argsort(order)]
+
+    return min(map(places_in, hardest_first(items, capacity, per_source)), key=lambda places: places[:, 0].max())
+
+
 def pack(
     docs: DataFrame,
     n_tokens: Column,
@@ -119,9 +130,7 @@ def pack(
         shard = shard.sort_by("hash")
         shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
         items = list(zip(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))))
-        order = hardest_first(items, capacity, per_source)
-        bins, offsets = np.array(list(best_fit((items[at] for at in order), capacity, per_source))).T
-        shard = shard.take(order)
+        bins, offsets = fewest_bins(items, capacity, per_source).T
         bin_ids = shard["shard"].to_numpy() * BINS_PER_SHARD + bins
         return shard.select(PIECE_COLUMNS).append_column("bin_id", [bin_ids]).append_column("bin_offset", [offsets])
 

@@ -1,5 +1,6 @@
 """Packing against a search of all bins, and its guarantees on whole tables."""
 
+import random
 from collections import Counter, defaultdict
 
 from hypothesis import given
@@ -7,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kernelframe.llm import queries
-from kernelframe.llm.packing import BINS_PER_SHARD, best_fit, pack
+from kernelframe.llm import packing, queries
+from kernelframe.llm.packing import BINS_PER_SHARD, best_fit, fewest_bins, pack
 from tests.llm import corpus
 
 LABELS = st.none() | st.integers(0, 4)
@@ -41,6 +42,21 @@ def test_each_item_takes_the_tightest_compatible_bin(items, per_source):
     assert list(best_fit(items, 10, per_source)) == expected
 
 
+def test_the_tightest_of_all_orders_is_kept(monkeypatch):
+    draw = random.Random(0)
+    items = [(min(2048, int(draw.lognormvariate(6.6, 1))), n % 19 if n % 3 else "hot", n) for n in range(2000)]
+
+    def n_bins():
+        return fewest_bins(items, 2048, 1)[:, 0].max() + 1
+
+    chosen, by_order = n_bins(), []
+    for weight in packing.CONFLICT_WEIGHTS:
+        monkeypatch.setattr(packing, "CONFLICT_WEIGHTS", [weight])
+        by_order.append(n_bins())
+    assert chosen == min(by_order) < by_order[0]
+    assert sum(size for size, *_ in items) >= 0.99 * 2048 * chosen
+
+
 def test_every_token_of_every_odd_row_is_placed_once(spark, odd_folder):
     tokenizer = Tokenizer.from_file(str(queries.tokenizer_file(queries.BPE_FILE)))
     sizes = [(doc_id, len(tokenizer.encode(text or ""))) for doc_id, text, _ in corpus.odd_rows()]
