@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ CHUNK_SIZE = 4 << 20
 # Rows count as at least this large, which bounds the number of rows in a chunk too.
 MIN_ROW_SIZE = 1 << 10
 SPACE = ord(" ")
+# The odd multiplier of the SplitMix64 finalizer.
+MIX_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def chunk_slices(values: pa.Array, chunk_size: int = CHUNK_SIZE) -> Iterator[slice]:
@@ -53,6 +56,20 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
+    values = (values ^ values >> np.uint64(30)) * MIX_MULTIPLIER
+    return values ^ values >> np.uint64(27)
+
+
+def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """From the hashes of words, a hash of every ``width`` consecutive ones."""
+    grams = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
+    for first in range(width):
+        grams = mixed(grams + hashes[first : first + len(grams)])
+    return grams
+
+
 class Words(NamedTuple):
     """The words of a chunk of texts. Text ``i`` is ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
@@ -76,6 +93,17 @@ class Words(NamedTuple):
         encoded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, text_offsets))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash for each word of each text."""
+        spelled = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[self.codes]
+
+    def runs(self, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """The words from each start up to its end, both counted over the whole chunk."""
+        offsets = offsets_of(ends - starts)
+        places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+        return pa.ListArray.from_arrays(offsets, self.distinct.take(self.codes[places]))
+
 
 def code_points(text: str) -> np.ndarray:
     """A text as an array of code points."""

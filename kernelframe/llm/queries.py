@@ -1,4 +1,7 @@
-"""The text operators as functions of ``(spark, folder)`` over the tables ``documents`` and ``labels``.
+"""The text operators as functions of ``(spark, folder)`` over a folder of Parquet tables.
+
+The tables are ``documents``, ``labels`` (``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``) and
+``embeddings`` (``vec_id, embedding, label``).
 
 Models are fitted without one fold of the ids, whose rows are marked ``held_out`` so that they can serve
 as a test set. Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names, unless one is given.
@@ -15,10 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kernelframe.llm import filter_audit
+from kernelframe.llm.angles import AngularIndex
 from kernelframe.llm.bpe import ByteBpe
 from kernelframe.llm.chunks import chunked_udf
 from kernelframe.llm.columns import in_fold
+from kernelframe.llm.decontamination import Benchmark
 from kernelframe.llm.exact_dedup import mark_exact_duplicates, text_digest
+from kernelframe.llm.hard_negatives import mine_hard_negatives, quantize
 from kernelframe.llm.language import LanguageProfiles
 from kernelframe.llm.line_dedup import drop_repeated_lines
 from kernelframe.llm.lm_scoring import LanguageModel
@@ -119,6 +126,44 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return NearDuplicates(width=3, threshold=0.85).groups(read_documents(spark, folder))
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of the benchmark, and of which items."""
+    benchmark = Benchmark.of(spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return benchmark.overlaps(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What five quality filters remove from each source in each of their orders. Failing ids go to ``output``."""
+    filters = {
+        "A": filter_audit.fewer_words_than(200),
+        "B": filter_audit.distinct_words_below(50),
+        "C": filter_audit.capitals_above(2),
+        "D": filter_audit.matches("[#$%&*|]"),
+        "E": filter_audit.repeated_text(),
+    }
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return filter_audit.FilterAudit.of(read_documents(spark, folder), filters, "source", marks, output).report()
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of the vectors whose id is divisible by 100.
+
+    A vector whose id is divisible by 7 counts as one of the next of the ten classes.
+    """
+    label = F.expr("if(id % 7 = 0, (label + 1) % 10, label)")
+    vectors = quantize(spark.read.parquet(f"{folder}/embeddings.parquet"), scale=256).withColumn("label", label)
+    return mine_hard_negatives(AngularIndex.of(vectors), F.col("id") % 100 == 0, 5, 10, percent_range=(30, 90))
+
+
 def _ids_digest(ids: str) -> Column:
     """The SHA-256 of ids as little-endian unsigned 32-bit integers."""
 

@@ -32,6 +32,11 @@ def prose(seed, n_words=60, lang="aa"):
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 3))) for _ in range(n_words))
 
 
+def megabytes():
+    """A text of about three megabytes."""
+    return "\n".join([prose(5000, 20_000)] * 28)
+
+
 def insulting(text, seed):
     draw, words = random.Random(seed), text.split(" ")
     for insult in draw.choices(INSULTS, k=3):
