@@ -6,6 +6,7 @@ start of that order. It is thus the same on any cluster, and a prefix of every l
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import TooLarge, frame_of_columns, require_local, to_matrix
 from kernelframe.functions.vectors import vector_width
-from kernelframe.session import ample_tasks, concurrently, limit_setting
+from kernelframe.session import concurrently, limit_setting
 from kernelframe.storage import checkpoint
 
 TOP_ROWS_SETTING = "spark.kernelframe.orderedSampleRows"
 MAX_TOP_ROWS = 100_000
 MERGED_ROWS = 1_000_000
+# Spark numbers the rows of task t from t times this.
+ROW_NUMBERS_PER_TASK = 1 << 33
 DIGITS_PER_PASS = 3
 
 
@@ -44,18 +47,24 @@ def draw_fraction(seed: int) -> Column:
 
 
 def top_rows(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
-    """The first ``count`` rows in an order, without sorting the table.
+    """The first ``count`` rows in an order, without shuffling the table.
 
-    Each task keeps its own first rows and one task merges those. Limiting the number of tasks keeps
-    that merge from growing with the table. ``spark.kernelframe.orderedSampleRows`` bounds ``count``.
+    The scan keeps its splits, and each task passes on only its own first rows. Those are merged in a tree
+    whose tasks read about ``MERGED_ROWS`` at most. ``spark.kernelframe.orderedSampleRows`` bounds ``count``.
     """
     limit = limit_setting(TOP_ROWS_SETTING, MAX_TOP_ROWS)
     if count < 0:
         raise ValueError("a sample size cannot be negative")
     if count > limit:
         raise TooLarge(f"an ordered sample holds up to {limit} rows; raise {TOP_ROWS_SETTING} or use mark_sample")
-    max_tasks = max(MERGED_ROWS // max(1, count), ample_tasks(rows.sparkSession))
-    return rows.coalesce(max_tasks).orderBy(*order).limit(count)
+    n_tasks, fan_in = rows.rdd.getNumPartitions(), max(2, MERGED_ROWS // max(1, count))
+    while n_tasks > fan_in:
+        n_tasks = math.ceil(n_tasks / fan_in)
+        numbered = rows.sortWithinPartitions(*order).withColumn("_number", F.monotonically_increasing_id())
+        leading = numbered.where(F.col("_number") % ROW_NUMBERS_PER_TASK < count)
+        merger = F.expr(f"int(_number DIV {ROW_NUMBERS_PER_TASK * fan_in})")
+        rows = leading.repartitionById(n_tasks, merger).drop("_number")
+    return rows.orderBy(*order).limit(count)
 
 
 def first_drawn(rows: DataFrame, count: int, seed: int = 42, key: str = "id") -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kernelframe.storage import shared_folder
 from tests import brute_force
 
 
@@ -104,11 +105,31 @@ def configured(spark, key, value):
         spark.conf.unset(key)
 
 
-def with_job_count(spark, action):
-    """An action's result, and the number of Spark jobs it ran."""
+def with_jobs(spark, action):
+    """An action's result, and the ids of the Spark jobs it ran."""
     context, name = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", name)
     try:
-        return action(), len(context.statusTracker().getJobIdsForGroup(name))
+        result = action()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return result, context.statusTracker().getJobIdsForGroup(name)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def with_job_count(spark, action):
+    """An action's result, and the number of Spark jobs it ran."""
+    result, jobs = with_jobs(spark, action)
+    return result, len(jobs)
+
+
+def with_stage_sizes(spark, action):
+    """An action's result, and how many tasks each of its stages ran."""
+    (result, jobs), tracker = with_jobs(spark, action), spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return result, [tracker.getStageInfo(stage).numCompletedTasks for stage in stages]
+
+
+def working_tables(spark):
+    """How many tables and checkpoints the shared folder holds."""
+    return len(list(Path(shared_folder(spark).removeprefix("file:")).iterdir()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kernelframe.operators import sampling
 from kernelframe.operators.indexing import row_index
 from tests.brute_force import draw_order
-from tests.support import blobs, columns_of, plan_of, rows_of
+from tests.support import blobs, columns_of, plan_of, rows_of, with_stage_sizes
 
 
 def test_a_sample_ignores_partitioning_and_sorts_nothing(spark):
@@ -16,6 +16,15 @@ def test_a_sample_ignores_partitioning_and_sorts_nothing(spark):
     assert "TakeOrderedAndProject" in plan_of(sample)
 
 
+@pytest.mark.parametrize(("merged_rows", "tasks_by_level"), [(10_000, [40]), (160, [5, 40]), (80, [3, 10, 40])])
+def test_a_scan_keeps_its_splits_and_a_tree_merges_the_same_sample(spark, monkeypatch, merged_rows, tasks_by_level):
+    monkeypatch.setattr(sampling, "MERGED_ROWS", merged_rows)
+    sample = sampling.sample_rows(spark.range(0, 4000, numPartitions=40), 20, seed=3)
+    drawn, stages = with_stage_sizes(spark, lambda: columns_of(sample, "draw_no")["id"])
+    assert (drawn == draw_order(range(4000), 3)[:20]).all()
+    assert sorted(size for size in stages if size > 1) == tasks_by_level
+
+
 @pytest.mark.parametrize("count", [0, 1, 37, 50])
 def test_a_split_has_the_exact_size(spark, count):
     sample, rest = sampling.split_sample(spark.range(50), count)
