@@ -57,6 +57,32 @@ def unless_configured(spark: SparkSession, key: str, value: int | str) -> Iterat
         spark.conf.unset(key)
 
 
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Have the session plan its queries once and with one number of partitions inside the block.
+
+    An iteration runs the same joins again and again on tables that are partitioned alike. Adaptive execution
+    would stop at each of their shuffles to plan anew, and merge tasks by a size that says little about their work.
+    """
+    wanted = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(task_slots(spark)),
+    }
+    # What is set already stays untouched, so blocks in other threads cannot restore each other's settings.
+    before = {key: own for key, value in wanted.items() if (own := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key, own in before.items():
+            if own is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, own)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
     return spark.sparkContext.master.startswith("local")

@@ -1,6 +1,7 @@
 """Shared working storage, checkpoints and Parquet outputs.
 
-Nothing here overwrites or deletes: writing to a path that exists is an error.
+Nothing here overwrites: writing to a path that exists is an error. The only thing ever removed is a
+working table that a :class:`Succession` wrote itself and has since replaced.
 """
 
 from __future__ import annotations
@@ -94,11 +95,24 @@ def materialize(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
 
     ``max_rows``, a rough bound for a frame of narrow rows, spares a small table from being written in crumbs.
     """
-    if max_rows is not None:
-        frame = frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, max_rows // NARROW_FILE_ROWS))
-    path = _unused_path(frame.sparkSession, "table")
-    frame.write.parquet(path, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _working_table(frame, _unused_path(frame.sparkSession, "table"), max_rows)
+
+
+class Succession:
+    """The states of an iteration, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def save(self, frame: DataFrame, max_rows: int | None = None) -> DataFrame:
+        """As :func:`materialize`. Once the new table is complete, the one that this object wrote before is removed."""
+        spark, path = frame.sparkSession, _unused_path(frame.sparkSession, "step")
+        table = _working_table(frame, path, max_rows)
+        replaced, self._latest = self._latest, path
+        if replaced:
+            located = spark._jvm.org.apache.hadoop.fs.Path(replaced)
+            located.getFileSystem(spark._jsc.hadoopConfiguration()).delete(located, True)
+        return table
 
 
 def with_status(frame: DataFrame, is_accepted: Column) -> DataFrame:
@@ -111,5 +125,12 @@ def split_by_status(frame: DataFrame) -> Screened:
     return Screened(*(frame.where(F.col("status") == status).drop("status") for status in (ACCEPTED, QUARANTINED)))
 
 
+def _working_table(frame: DataFrame, path: str, max_rows: int | None) -> DataFrame:
+    if max_rows is not None:
+        frame = frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, max_rows // NARROW_FILE_ROWS))
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _unused_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
