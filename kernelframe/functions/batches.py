@@ -97,6 +97,21 @@ def map_vectors(
     """
     if keep is None:
         keep = [name for name in rows.columns if name not in inputs]
+
+    def on_matrices(batch):
+        return compute(*(to_matrix(batch[name], width) for name, width in inputs.items()))
+
+    return map_batches(rows.select(*dict.fromkeys([*keep, *inputs])), on_matrices, added, keep, output_width)
+
+
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence[Any]],
+    added: str,
+    keep: Sequence[str],
+    output_width: int = 1,
+) -> DataFrame:
+    """As :func:`map_vectors`, for a ``compute`` that receives the batch itself."""
     schema = extended_schema(rows, keep, added)
     layout, max_rows = arrow_schema(schema), max(1, OUTPUT_NUMBERS // max(1, output_width))
 
@@ -105,10 +120,9 @@ def map_vectors(
         for batch in batches:
             for start in range(0, len(batch), max_rows):
                 part = batch.slice(start, max_rows)
-                matrices = [to_matrix(part[name], width) for name, width in inputs.items()]
-                yield to_batch([*(part[name] for name in keep), *compute(*matrices)], layout)
+                yield to_batch([*(part[name] for name in keep), *compute(part)], layout)
 
-    return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(over_batches, schema)
+    return rows.mapInArrow(over_batches, schema)
 
 
 def reduce_tasks(

@@ -99,6 +99,13 @@ def sum_by_label(vectors: np.ndarray, labels: np.ndarray, n_labels: int) -> np.n
     return np.bincount(slots, vectors.ravel(), n_labels * width).reshape(n_labels, width)
 
 
+def members_by_label(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """The rising positions at which each label occurs."""
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 def stacked_factor(*blocks: np.ndarray) -> np.ndarray:
     """The square ``R`` of ``M = Q·R``, where ``M`` is the blocks of rows stacked."""
     width = blocks[0].shape[1]

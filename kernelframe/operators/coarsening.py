@@ -1,8 +1,10 @@
-"""A small stand-in for a full affinity graph, with one node per region of nearby points.
+"""A small stand-in for an affinity graph, with one node per region of closely linked points.
 
 Many islands, or long thin shapes, crowd the normalized eigenvalues just below 1, and a solver alone
 needs hundreds of steps to tell them apart. Their eigenvectors are almost constant on each region,
-though, so the small graph gives both a close start and a correction for every step.
+though, so the small graph gives both a close start and a correction for every step. What varies within
+the regions is corrected by exact solves on small patches. Together the two are an additive Schwarz
+preconditioner; see Toselli and Widlund, "Domain Decomposition Methods", 2005.
 """
 
 from __future__ import annotations
@@ -10,85 +12,104 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kernelframe.functions.batches import map_vectors, sum_over_rows, to_matrix
-from kernelframe.functions.dense import leading_eigenpairs, nearest, squared_norms, sum_by_label
+from kernelframe.functions.batches import map_vectors, to_matrix
+from kernelframe.functions.dense import leading_eigenpairs, nearest, squared_norms
 from kernelframe.functions.kernels import Kernel
 from kernelframe.operators.cells import sum_duplicates
 from kernelframe.operators.kernel_matrix import CELLS
 from kernelframe.operators.sampling import draw_landmarks
-from kernelframe.operators.tiles import map_symmetric_tiles, mirrored_patches
+from kernelframe.operators.tiles import TileFunction, map_symmetric_tiles, mirrored_patches
 
 MAX_REGIONS = 1024
 CANDIDATES_PER_REGION = 4
-# Keeps the correction finite along eigenvectors whose eigenvalue is 1.
-SHIFT = 1e-4
+PATCH_ROWS = 256
+# Keeps the corrections finite along eigenvectors whose eigenvalue is 1.
+SHIFT = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
 class CoarseGraph:
-    """The regions' centres, and the solutions of ``K·u = λ·D·u`` that are constant on each region."""
+    """The solutions of ``K·u = λ·D·u`` that are constant on each region, for positive ``λ``, falling."""
 
-    centres: np.ndarray
     eigenvalues: np.ndarray
     eigenvectors: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, kernel: Kernel, n_points: int, width: int, seed: int) -> CoarseGraph:
-        """Add up the affinities between regions, in one sweep of tiles."""
-        centres = _farthest_first(draw_landmarks(rows, CANDIDATES_PER_REGION * MAX_REGIONS, seed, width).vectors)
-
-        def by_region(side):
-            vectors = to_matrix(side["vec"], width)
-            regions = nearest(vectors, centres)[0]
-            return vectors[np.argsort(regions)], np.sort(regions)
-
-        def on_tile(low, high):
-            (low_vectors, low_regions), (high_vectors, high_regions) = by_region(low), by_region(high)
-            sums = np.zeros((len(centres), len(centres)))
-            for i, j, mirrored in mirrored_patches(low, high):
-                row_regions, row_starts = np.unique(low_regions[i], return_index=True)
-                col_regions, col_starts = np.unique(high_regions[j], return_index=True)
-                cells = np.add.reduceat(kernel.matrix(low_vectors[i], high_vectors[j]), col_starts, axis=1)
-                sums[np.ix_(row_regions, col_regions)] += np.add.reduceat(cells, row_starts) * (1 if mirrored else 0.5)
-            return *np.nonzero(sums), sums[sums != 0]
-
-        halves = sum_duplicates(map_symmetric_tiles(rows.select("id", "vec"), n_points, on_tile, CELLS)).toArrow()
-        links = np.zeros((len(centres), len(centres)))
-        links[halves["row_id"].to_numpy(), halves["col_id"].to_numpy()] = halves["value"].to_numpy()
-        links = links + links.T
-        roots = np.sqrt(links.sum(axis=1, keepdims=True))
-        eigenvalues, eigenvectors = leading_eigenpairs(links / roots / roots.T)
-        return cls(centres, eigenvalues, eigenvectors / roots)
-
-    def with_regions(self, rows: DataFrame) -> DataFrame:
-        """Add the ``region`` of each row's ``vec``."""
-        centres, inputs = self.centres, {"vec": self.centres.shape[1]}
-        return map_vectors(rows, lambda vectors: [nearest(vectors, centres)[0]], "region BIGINT", inputs, rows.columns)
+    def of(cls, normalized: np.ndarray, roots: np.ndarray) -> CoarseGraph:
+        """From the regions' normalized affinity and the square roots of their degrees."""
+        eigenvalues, eigenvectors = leading_eigenpairs(normalized)
+        return cls(eigenvalues, eigenvectors / roots[:, None])
 
-    def corrected(self, rows: DataFrame, n_columns: int) -> DataFrame:
-        """Strengthen the slowly converging parts of ``search``, for rows with ``region`` and ``root_degree``."""
-        n_regions, inputs = len(self.centres), {"_region": 1, "search": n_columns, "_root": 1}
-        unpacked = rows.selectExpr("*", "array(double(region)) AS _region", "array(root_degree) AS _root")
+    @classmethod
+    def of_halves(cls, halves: pa.Table) -> CoarseGraph:
+        """From the sums of :func:`region_links` over all tiles."""
+        rows, columns, values = (halves[name].to_numpy() for name in ("row_id", "col_id", "value"))
+        links = np.zeros((rows.max() + 1,) * 2)
+        links[rows, columns] = values
+        links = links + links.T
+        roots = np.sqrt(links.sum(axis=1))
+        return cls.of(links / np.outer(roots, roots), roots)
 
-        def restrict(regions, search, roots):
-            return [sum_by_label(search * roots, regions[:, 0].astype(int), n_regions)]
+    @property
+    def n_regions(self) -> int:
+        """The number of the graph's nodes."""
+        return len(self.eigenvectors)
 
-        (per_region,) = sum_over_rows(unpacked, restrict, inputs)
+    def shifts(self, per_region: np.ndarray) -> np.ndarray:
+        """What to add on each region to strengthen the slowly converging parts of residuals with these sums."""
         gains = self.eigenvalues / (1 + SHIFT - self.eigenvalues)
-        shifts = self.eigenvectors * gains @ (self.eigenvectors.T @ per_region)
+        return self.eigenvectors * gains @ (self.eigenvectors.T @ per_region)
 
-        def prolong(regions, search, roots):
-            return [search + shifts[regions[:, 0].astype(int)] * roots]
 
-        return map_vectors(unpacked, prolong, "search ARRAY<DOUBLE>", inputs, keep=rows.drop("search").columns)
+def coarsen_points(
+    rows: DataFrame, kernel: Kernel, n_points: int, width: int, seed: int
+) -> tuple[np.ndarray, CoarseGraph]:
+    """The centres of a point set's regions, and their graph from one sweep of tiles."""
+    candidates = draw_landmarks(rows, CANDIDATES_PER_REGION * MAX_REGIONS, seed, width).vectors
+    centres = farthest_first(candidates, MAX_REGIONS)
+    cells = map_symmetric_tiles(with_regions(rows.select("id", "vec"), centres), n_points, region_links(kernel), CELLS)
+    return centres, CoarseGraph.of_halves(sum_duplicates(cells).toArrow())
 
 
-def _farthest_first(candidates: np.ndarray) -> np.ndarray:
-    """Distinct centres, each as far as possible from those before it, so that no island is left out."""
+def farthest_first(candidates: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct centres, each as far as possible from those before it, so no island is left out."""
     chosen, sq_dists = [], np.full(len(candidates), np.inf)
-    while len(chosen) < MAX_REGIONS and sq_dists.any():
+    while len(chosen) < count and sq_dists.any():
         chosen.append(sq_dists.argmax())
         sq_dists = np.minimum(sq_dists, squared_norms(candidates - candidates[chosen[-1]]))
     return candidates[chosen]
+
+
+def with_regions(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``region`` of each row's ``vec``."""
+    inputs = {"vec": centres.shape[1]}
+    return map_vectors(rows, lambda vectors: [nearest(vectors, centres)[0]], "region BIGINT", inputs, rows.columns)
+
+
+def region_links(kernel: Kernel) -> TileFunction:
+    """A symmetric tile's affinities, added up by ``region`` into cells that still lack their mirror images."""
+
+    def by_region(side):
+        side = side.sort_by("region")
+        return to_matrix(side["vec"]), *np.unique(side["region"].to_numpy(), return_inverse=True)
+
+    def on_tile(low, high):
+        (low_vectors, low_regions, low_places), (high_vectors, high_regions, high_places) = map(by_region, (low, high))
+        sums = np.zeros((len(low_regions), len(high_regions)))
+        for i, j, mirrored in mirrored_patches(low, high):
+            rows, row_starts = np.unique(low_places[i], return_index=True)
+            columns, col_starts = np.unique(high_places[j], return_index=True)
+            cells = np.add.reduceat(kernel.matrix(low_vectors[i], high_vectors[j]), col_starts, axis=1)
+            sums[np.ix_(rows, columns)] += np.add.reduceat(cells, row_starts) * (1 if mirrored else 0.5)
+        rows, columns = np.nonzero(sums)
+        return low_regions[rows], high_regions[columns], sums[rows, columns]
+
+    return on_tile
+
+
+def solve_patch(normalized: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """The best correction within a patch, from its own block of the normalized affinity."""
+    return np.linalg.solve((1 + SHIFT) * np.eye(len(normalized)) - normalized, residuals)

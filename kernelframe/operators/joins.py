@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,8 +30,13 @@ class Salting:
     salts: DataFrame | None
 
     @classmethod
-    def of(cls, facts: DataFrame, *keys: str, min_rows: int | None = None) -> Salting:
-        """Find the hot values of one or more key columns of the same type, from a sample."""
+    def of(cls, facts: DataFrame, *keys: str, min_rows: int | None = None, max_per_key: float = math.inf) -> Salting:
+        """Find the hot values of one or more key columns of the same type, from a sample.
+
+        ``max_per_key``, a known bound on any key's rows, spares the search where none can be hot.
+        """
+        if max_per_key <= (min_rows or ROWS_PER_SALT):
+            return cls(None)
         probe = facts.sample(PROBE_FRACTION, seed=0).select(F.explode(F.array(*keys)).alias("key"))
         return cls.from_counts(probe.groupBy("key").agg(F.count("*") / PROBE_FRACTION), min_rows)
 

@@ -14,26 +14,34 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import arrow_schema, extended_schema, to_batch, to_table
 from kernelframe.operators import tiles
-from kernelframe.storage import materialize
 
 STATE = "state BINARY, is_done BOOLEAN"
 
 
+def packed(state: Any) -> bytes:
+    """A state as the value of a column. Its class goes with it, since executors need no copy of this package."""
+    return cloudpickle.dumps(state)
+
+
 @dataclass(frozen=True)
 class Pieces:
-    """``rows`` with an ``id``, a ``group`` and ``_blocks``, the number of pieces of that group."""
+    """``rows`` with an ``id``, a ``group`` and ``_blocks``, the number of pieces of that group.
+
+    Rows are dealt into pieces by their ids, unless they name their own as ``_piece``.
+    """
 
     rows: DataFrame
     group: str
 
     def initial(self, state: Any) -> DataFrame:
         """``group, _blocks, state``, with the same state for every group."""
-        return self.rows.select(self.group, "_blocks").distinct().withColumn("state", F.lit(pickle.dumps(state)))
+        return self.rows.select(self.group, "_blocks").distinct().withColumn("state", F.lit(packed(state)))
 
     def map(
         self, states: DataFrame, compute: Callable[[pa.Table, Any], Sequence[Any]], keep: Sequence[str], added: str
@@ -50,9 +58,13 @@ class Pieces:
         states: DataFrame,
         summarize: Callable[[pa.Table, Any], Any],
         merge: Callable[[Any, Any], Any],
-        advance: Callable[[Any, Any], tuple[Any, bool]],
+        advance: Callable[..., tuple[Any, bool]],
+        reserves: DataFrame | None = None,
     ) -> DataFrame:
-        """The next states, with ``is_done``: ``advance(state, total)`` for each group's merged summaries."""
+        """The next states, with ``is_done``: ``advance(state, total)`` for each group's merged summaries.
+
+        A group's ``reserve`` in ``reserves`` is a further argument of ``advance`` that is not sent to the pieces.
+        """
         keys = [self.group, "_blocks"]
         schema = extended_schema(self.rows, keys, STATE)
         layout = arrow_schema(schema)
@@ -62,14 +74,20 @@ class Pieces:
             return [*(piece[name][:1] for name in keys), [state], [summary]]
 
         def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = []
+            totals, reserved, last = [], [], None
             for batch in batches:
-                totals = [reduce(merge, [*totals, *map(pickle.loads, batch["summary"].to_pylist())])]
-            state, is_done = advance(pickle.loads(batch["state"][0].as_py()), totals[0])
-            yield to_batch([*(batch[name][:1] for name in keys), [pickle.dumps(state)], [bool(is_done)]], layout)
-
-        summaries = self._meet(states, per_piece, keys, "state BINARY, summary BINARY")
-        return materialize(summaries.groupBy(self.group).applyInArrow(per_group, schema))
+                reserved += batch["reserve"].drop_null().to_pylist()
+                if len(sent := batch.drop_columns("reserve").drop_null()):
+                    totals, last = [reduce(merge, [*totals, *map(pickle.loads, sent["summary"].to_pylist())])], sent
+            if totals:
+                state, is_done = advance(pickle.loads(last["state"][0].as_py()), *totals, *map(pickle.loads, reserved))
+                yield to_batch([*(last[name][:1] for name in keys), [packed(state)], [bool(is_done)]], layout)
+
+        sent = self._meet(states, per_piece, keys, "state BINARY, summary BINARY")
+        sent = sent.withColumn("reserve", F.lit(None).cast("binary"))
+        if reserves is not None:
+            sent = sent.unionByName(reserves.select(self.group, "reserve"), allowMissingColumns=True)
+        return sent.groupBy(self.group).applyInArrow(per_group, schema)
 
     def _meet(
         self, states: DataFrame, compute: Callable[[pa.Table, bytes], Sequence[Any]], keep: Sequence[str], added: str
@@ -82,6 +100,6 @@ class Pieces:
                 return layout.empty_table()
             return to_table(compute(piece, state["state"][0].as_py()), layout)
 
-        pieces = self.rows.withColumn("_piece", tiles.block_of("id", F.col("_blocks")))
+        pieces = self.rows.withColumn("_piece", tiles.own_block(self.rows, F.col("_blocks")))
         copies = states.select(self.group, "state", tiles.every_block(F.col("_blocks")).alias("_piece"))
         return tiles.cogrouped(pieces, copies, [self.group, "_piece"]).applyInArrow(on_piece, schema)

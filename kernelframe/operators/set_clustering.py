@@ -10,37 +10,40 @@ A set that fits a task is solved there. All larger ones are tiled and solved tog
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kernelframe.functions.batches import arrow_schema, extended_schema, to_matrix, to_table
-from kernelframe.functions.dense import leading_eigenpairs, nearest, squared_norms, stacked_factor
+from kernelframe.functions.dense import leading_eigenpairs, nearest, squared_norms
 from kernelframe.functions.kernels import Kernel
-from kernelframe.functions.vectors import gaussian_vector, vector_sum
 from kernelframe.operators import tiles
-from kernelframe.operators.eigensolver import MAX_STEPS, Subspace
-from kernelframe.operators.exact import PRODUCTS, START_LANDMARKS, sample_guess, tile_products
+from kernelframe.operators.eigensolver import MAX_STEPS
 from kernelframe.operators.kmeans import Clusters, tally
 from kernelframe.operators.pieces import Pieces
-from kernelframe.operators.sampling import draw_key
-from kernelframe.session import task_slots
-from kernelframe.storage import materialize
+from kernelframe.operators.set_embedding import embed_sets
+from kernelframe.session import fixed_plans, task_slots
+from kernelframe.storage import Succession, materialize
 
 MAX_IN_TASK_ROWS = 2048
-SPARE_VECTORS = 22
-TOLERANCE = 1e-8
 # Embedded points count as equal within this squared distance, relative to their squared length.
 SAME_POINT = 1e-14
-RESULT = "label INT, eigenvalues ARRAY<DOUBLE>"
+RESULT = "label INT, eigenvalues ARRAY<DOUBLE>, residual DOUBLE"
 
 
 def cluster_each_group(
-    rows: DataFrame, group: str, kernel: Kernel, k: int, max_iterations: int = 20, seed: int = 42
+    rows: DataFrame,
+    group: str,
+    kernel: Kernel,
+    k: int,
+    max_iterations: int = 20,
+    seed: int = 42,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """Replace ``vec`` by ``label`` and the ``eigenvalues`` of the row's group. Rows without a group are dropped."""
+    """Replace ``vec`` by ``label`` and the ``eigenvalues`` of the row's group. Rows without a group are dropped.
+
+    ``residual`` is 0 for a set that was solved directly. For a larger one it is within the solver's tolerance,
+    unless ``max_steps`` cut that set's solve short.
+    """
     kept = [name for name in rows.columns if name != "vec"]
     schema = extended_schema(rows, kept, RESULT)
     layout = arrow_schema(schema)
@@ -48,7 +51,8 @@ def cluster_each_group(
     def in_task(members):
         eigenvalues, coords = _embed_in_task(to_matrix(members["vec"]), kernel, k)
         labels = nearest(coords, _centres_in_task(members["id"].to_numpy(), coords, k, max_iterations))[0]
-        return to_table([*(members[name] for name in kept), labels, np.tile(eigenvalues, (len(members), 1))], layout)
+        results = labels, np.tile(eigenvalues, (len(members), 1)), np.zeros(len(members))
+        return to_table([*(members[name] for name in kept), *results], layout)
 
     counted = tiles.with_block_counts(rows, group, MAX_IN_TASK_ROWS)
     small = counted.where("_blocks = 1").repartition(task_slots(rows.sparkSession), group)
@@ -56,12 +60,15 @@ def cluster_each_group(
     large = materialize(counted.where("_blocks > 1"))
     if large.isEmpty():
         return clustered
-    embedded = Pieces(_embed_together(Pieces(large, group), kernel, k, seed), group)
+    with fixed_plans(rows.sparkSession):
+        solved = embed_sets(Pieces(large.withColumnRenamed(group, "_set"), "_set"), kernel, k, seed, max_steps)
+        embedded = Pieces(materialize(large.drop("vec").join(solved, "id")), group)
+        centres = _centres_together(embedded, k, max_iterations)
 
-    def label(piece, centres):
-        return [nearest(to_matrix(piece["coords"]), centres)[0], piece["eigenvalues"]]
+    def label(piece, own):
+        return [nearest(to_matrix(piece["coords"]), own)[0], piece["eigenvalues"], piece["residual"]]
 
-    return clustered.unionByName(embedded.map(_centres_together(embedded, k, max_iterations), label, kept, RESULT))
+    return clustered.unionByName(embedded.map(centres, label, kept, RESULT))
 
 
 def _candidate(ids: np.ndarray, coords: np.ndarray, chosen: list[np.ndarray]) -> tuple[float, int, list[float]]:
@@ -105,11 +112,14 @@ def _centres_together(embedded: Pieces, k: int, max_iterations: int) -> DataFram
     def choose_last(chosen, best):
         return np.array(_choose(chosen, best)[0][1:]), False
 
-    states = embedded.initial([])
+    def tally_of(piece, centres):
+        return tally(to_matrix(piece["coords"]), centres)
+
+    states, saved = embedded.initial([]), Succession()
     for advance in [_choose] * k + [choose_last]:
-        states = embedded.update(states, candidate, max, advance)
+        states = saved.save(embedded.update(states, candidate, max, advance))
     for _ in range(max_iterations):
-        states = embedded.update(states, lambda piece, at: tally(to_matrix(piece["coords"]), at), np.add, _move)
+        states = saved.save(embedded.update(states, tally_of, np.add, _move))
         if not states.where("NOT is_done").count():
             break
     return states
@@ -122,84 +132,3 @@ def _embed_in_task(vectors: np.ndarray, kernel: Kernel, k: int) -> tuple[np.ndar
     scales = np.sqrt(copies / (affinity @ copies))
     eigenvalues, eigenvectors = leading_eigenpairs(affinity * np.outer(scales, scales), k)
     return eigenvalues, (eigenvectors / np.sqrt(copies)[:, None])[back]
-
-
-def _embed_together(sets: Pieces, kernel: Kernel, k: int, seed: int) -> DataFrame:
-    """Replace ``vec`` by ``coords`` and ``eigenvalues``, by one block solver per set, all taking their steps together.
-
-    Unused columns of a set's basis are zero, so that all sets have the same widths. A set leaves the
-    iteration as soon as it has converged.
-    """
-    group, block = sets.group, 2 * k + SPARE_VECTORS
-    kept, carried = sets.rows.drop("vec").columns, [*sets.rows.columns, "root_degree"]
-
-    def times(rows, columns, n_columns, scale):
-        operand = rows.selectExpr(group, "_blocks", "id", "vec", f"{columns} AS block", f"{scale} AS scale")
-        partials = tiles.map_group_tiles(operand, group, tile_products(kernel, n_columns), PRODUCTS)
-        return rows.join(partials.groupBy("id").agg(vector_sum("product", n_columns).alias("product")), "id")
-
-    def both(piece):
-        return np.hstack([to_matrix(piece["basis"]), to_matrix(piece["image"])])
-
-    def plan(previous, factor):
-        subspace = Subspace(factor)
-        if subspace.largest_residual(k, TOLERANCE) <= TOLERANCE:
-            return (subspace.coefficients[:, :k] / subspace.values[:k], subspace.values[:k]), True
-        keeping = subspace.worth_keeping(block, previous[2] if previous else 0)
-        search = subspace.search_directions(block, keeping)
-        return (_widened(keeping, 2 * block), _widened(search, block), min(block, len(subspace.values))), False
-
-    def advance(piece, step):
-        return [*(to_matrix(piece[name]) @ step[0] for name in ("basis", "image")), both(piece) @ step[1]]
-
-    def read_off(piece, solution):
-        return [to_matrix(piece["image"]) @ solution[0], np.tile(solution[1], (len(piece), 1))]
-
-    trials = materialize(_trial_vectors(sets, kernel, k, block, seed))
-    # As for a single set, an extra column of ones lets the first product yield the degrees.
-    state = times(trials, "concat(basis, array(1D))", block + 1, "1D").selectExpr(
-        *sets.rows.columns,
-        f"sqrt(product[{block}]) AS root_degree",
-        "transform(basis, x -> x * root_degree) AS basis",
-        f"transform(slice(product, 1, {block}), x -> x / root_degree) AS image",
-    )
-    steps, solved = sets.initial(None), []
-    for _ in range(MAX_STEPS):
-        active = Pieces(materialize(state), group)
-        steps = active.update(steps, lambda piece, _: stacked_factor(both(piece)), stacked_factor, plan)
-        outcomes = {row.is_done for row in steps.select("is_done").distinct().collect()}
-        if True in outcomes:
-            added = "coords ARRAY<DOUBLE>, eigenvalues ARRAY<DOUBLE>"
-            solved.append(materialize(active.map(steps.where("is_done"), read_off, kept, added)))
-        if False not in outcomes:
-            return reduce(DataFrame.unionByName, solved)
-        steps = steps.where("NOT is_done")
-        added = "basis ARRAY<DOUBLE>, image ARRAY<DOUBLE>, search ARRAY<DOUBLE>"
-        state = times(materialize(active.map(steps, advance, carried, added)), "search", block, "1 / root_degree")
-        state = state.selectExpr(*carried, "concat(basis, search) AS basis", "concat(image, product) AS image")
-    raise RuntimeError(f"the eigenvectors of {group} {steps.first()[group]} did not converge in {MAX_STEPS} steps")
-
-
-def _trial_vectors(sets: Pieces, kernel: Kernel, k: int, block: int, seed: int) -> DataFrame:
-    """Add ``basis``: guesses from a sample of the row's own set, then ``k`` random vectors."""
-    rows = sets.rows.withColumns({"_draw": draw_key(seed), "_noise": gaussian_vector("id", k, seed)})
-    drawing = Pieces(rows, sets.group)
-
-    def first_drawn(*tables):
-        return pa.concat_tables(tables).sort_by("_draw").take(np.arange(min(START_LANDMARKS, sum(map(len, tables)))))
-
-    def guess(piece, sample):
-        guesses = sample_guess(kernel, sample, block - k)[1](to_matrix(piece["vec"]))
-        return [np.hstack([_widened(guesses, block - k), to_matrix(piece["_noise"])])]
-
-    samples = drawing.update(
-        drawing.initial(None),
-        lambda piece, _: first_drawn(piece.select(["_draw", "vec"])),
-        first_drawn,
-        lambda _, drawn: (to_matrix(drawn["vec"]), True),
-    )
-    return drawing.map(samples, guess, sets.rows.columns, "basis ARRAY<DOUBLE>")
-
-
-def _widened(matrix: np.ndarray, n_columns: int) -> np.ndarray:
-    return np.pad(matrix, [(0, 0), (0, n_columns - matrix.shape[1])])

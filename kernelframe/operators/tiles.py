@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -66,29 +67,46 @@ class HeldTiles:
     """The symmetric tiles of a table, kept in their tasks for many passes."""
 
     tiles: DataFrame
-    n_rows: int
+    deal: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
 
     @classmethod
-    @contextmanager
-    def of(cls, rows: DataFrame, n_rows: int) -> Iterator[HeldTiles]:
+    def of(cls, rows: DataFrame, n_rows: int) -> AbstractContextManager[HeldTiles]:
         """Shuffle the rows into their tiles once, for the passes made inside the block."""
-        with cached(_dealt_symmetric_tiles(rows, n_rows).sortWithinPartitions(*TILE_KEYS)) as tiles:
+        return cls._holding(rows, partial(_dealt_symmetric_tiles, n_rows=n_rows), TILE_KEYS)
+
+    @classmethod
+    def of_groups(cls, counted: DataFrame, group: str) -> AbstractContextManager[HeldTiles]:
+        """The same for the tiles of :func:`map_group_tiles`."""
+        return cls._holding(counted, partial(_dealt_group_tiles, group=group), (group, "_tile"))
+
+    @classmethod
+    @contextmanager
+    def _holding(cls, rows: DataFrame, deal: Callable, keys: tuple[str, ...]) -> Iterator[HeldTiles]:
+        with cached(deal(rows).sortWithinPartitions(*keys)) as tiles:
             # Spark plans around a cache's partitioning only once the cache is filled.
             tiles.count()
-            yield cls(tiles, n_rows)
+            yield cls(tiles, deal, keys)
+
+    def map(self, further: DataFrame, compute: TileFunction, schema: str | StructType) -> DataFrame:
+        """As :func:`map_symmetric_tiles` of the rows with ``further`` columns for each id, which alone are shuffled.
 
-    def map(self, further: DataFrame, compute: TileFunction, schema: str) -> DataFrame:
-        """As :func:`map_symmetric_tiles` of the rows with ``further`` columns for each id, which alone are shuffled."""
-        on_tile = _on_symmetric_tile(compute, arrow_schema(schema))
+        A group that ``further`` lacks altogether is passed over.
+        """
+        layout = arrow_schema(schema)
+        on_tile = _on_symmetric_tile(compute, layout)
 
         def on_both_parts(held, added):
+            if not len(added):
+                return layout.empty_table()
             if len(held) != len(added):
-                raise ValueError("the further columns must have one row for each id")
-            held, added = held.sort_by("id"), added.sort_by("id").drop_columns(["id", *TILE_KEYS])
+                raise ValueError(f"the further columns must have one row for each id, not {len(added)} for {len(held)}")
+            new = [name for name in added.column_names if name not in held.column_names]
+            held, added = held.sort_by("id"), added.sort_by("id").select(new)
             return on_tile(pa.table(held.columns + added.columns, held.column_names + added.column_names))
 
-        parts = self.tiles, _dealt_symmetric_tiles(further, self.n_rows).drop("_side")
-        first, second = (part.toDF(*part.columns).groupBy(*TILE_KEYS) for part in parts)
+        parts = self.tiles, self.deal(further).drop("_side")
+        first, second = (part.toDF(*part.columns).groupBy(*self.keys) for part in parts)
         return first.cogroup(second).applyInArrow(on_both_parts, schema)
 
 
@@ -107,8 +125,7 @@ def with_block_counts(rows: DataFrame, group: str, block_rows: int) -> DataFrame
 
 def map_group_tiles(counted: DataFrame, group: str, compute: TileFunction, schema: str | StructType) -> DataFrame:
     """As :func:`map_symmetric_tiles`, within each group of the result of :func:`with_block_counts`."""
-    tiles = _to_symmetric_tiles(counted, F.col("_blocks"))
-    grouped = tiles.repartition(task_slots(counted.sparkSession), group, "_tile").groupBy(group, "_tile")
+    grouped = _dealt_group_tiles(counted, group).groupBy(group, "_tile")
     return grouped.applyInArrow(_on_symmetric_tile(compute, arrow_schema(schema)), schema)
 
 
@@ -167,6 +184,11 @@ def block_of(key: str, n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64(key), n_blocks)
 
 
+def own_block(rows: DataFrame, n_blocks: Column) -> Column:
+    """A row's block: that of its id, unless the rows have been dealt already and name it as ``_piece``."""
+    return F.col("_piece") if "_piece" in rows.columns else block_of("id", n_blocks)
+
+
 def every_block(n_blocks: Column) -> Column:
     """Generator: one row for each block."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1))
@@ -186,9 +208,14 @@ def _dealt_symmetric_tiles(rows: DataFrame, n_rows: int) -> DataFrame:
     return _dealt_evenly(_to_symmetric_tiles(rows, F.lit(n_blocks)), math.comb(n_blocks + 1, 2), per_task=8)
 
 
+def _dealt_group_tiles(counted: DataFrame, group: str) -> DataFrame:
+    tiles = _to_symmetric_tiles(counted, F.col("_blocks"))
+    return tiles.repartition(task_slots(counted.sparkSession), group, "_tile")
+
+
 def _to_symmetric_tiles(rows: DataFrame, n_blocks: Column) -> DataFrame:
     """Copy each row into the tiles of its block. ``_side`` is 0 on the diagonal, else its sign tells the block."""
-    copies = rows.select("*", block_of("id", n_blocks).alias("_own"), every_block(n_blocks).alias("_other"))
+    copies = rows.select("*", own_block(rows, n_blocks).alias("_own"), every_block(n_blocks).alias("_other"))
     tile = "greatest(_own, _other) * (greatest(_own, _other) + 1) div 2 + least(_own, _other)"
     return copies.selectExpr("*", f"{tile} AS _tile", "_own - _other AS _side").drop("_own", "_other")
 

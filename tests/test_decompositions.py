@@ -14,6 +14,7 @@ from kernelframe.plans.decomposition import FeatureTable, decompose_text_files
 from kernelframe.plans.tuning import estimate_spectrum, suggest_gammas
 from kernelframe.queries.tables import Tables
 from kernelframe.sources.synthetic import gaussian_rows
+from kernelframe.storage import Succession
 from tests import brute_force as brute
 from tests.support import assert_close, assert_same_span, blobs, columns_of, configured, plan_of, rows_of
 
@@ -109,7 +110,6 @@ def test_merging_the_same_changes_again_leaves_a_feature_table_as_it_is(spark, t
 def test_the_exact_solver_finds_an_outlier_that_its_sample_missed(spark, monkeypatch):
     monkeypatch.setattr(exact, "START_LANDMARKS", 20)
     monkeypatch.setattr(tiles, "MIN_BLOCK_ROWS", 30)
-    monkeypatch.setattr(eigensolver, "STEPS_PER_TABLE", 2)
     x = X.copy()
     x[brute.draw_order(range(90))[-1]] = 500
     values, vectors = brute.exact_eigenpairs(brute.normalized_affinity(x), 4)
@@ -145,9 +145,9 @@ def test_a_product_shuffles_its_operand_but_not_the_points(spark, monkeypatch):
 
 
 def test_the_exact_solver_saves_no_points_but_returns_them(spark, monkeypatch):
-    saved, checkpoint = set(), eigensolver.checkpoint
+    saved, save = set(), Succession.save
     monkeypatch.setattr(exact, "START_LANDMARKS", 20)
-    monkeypatch.setattr(eigensolver, "checkpoint", lambda state: saved.update(state.columns) or checkpoint(state))
+    monkeypatch.setattr(Succession, "save", lambda own, state: saved.update(state.columns) or save(own, state))
     rows = rows_of(spark, X, region=list(range(len(X))))
     result = columns_of(exact.FullKernel.of(rows, RBF).normalized_eigenpairs(3, "coords").vectors, "id")
     assert saved == {"id", "root_degree", "basis", "image"}
