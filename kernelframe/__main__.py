@@ -1,4 +1,4 @@
-"""Command line: ``python -m kernelframe {cluster,graph,decompose,accuracy} ...``."""
+"""Command line: ``python -m kernelframe {cluster,neighbours,graph,classify,decompose,accuracy} ...``."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from kernelframe.functions.kernels import kernel_from_spec
+from kernelframe.functions.kernels import RbfKernel, kernel_from_spec
+from kernelframe.operators.eigensolver import MAX_STEPS
+from kernelframe.plans.classification import classify_table
 from kernelframe.plans.clustering import ClusteringArguments, cluster_text_files
 from kernelframe.plans.comparison import MethodComparison
 from kernelframe.plans.decomposition import decompose_text_files
-from kernelframe.plans.graph_clustering import cluster_graph
+from kernelframe.plans.graph_clustering import build_neighbour_graph, cluster_graph
 from kernelframe.session import build_session
 from kernelframe.sources.synthetic import gaussian_rows
 
@@ -36,13 +38,28 @@ def cluster(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
     return [dataclasses.asdict(clustering.report)]
 
 
+def neighbours(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
+    """Save the RBF graph of every point's nearest neighbours, as input for the command graph."""
+    points, kernel = spark.read.parquet(options.points), RbfKernel(options.gamma)
+    found = build_neighbour_graph(points, options.count, kernel, options.output, options.accuracy, options.seed)
+    return [{"n_points": found.n_points, "accuracy": found.accuracy, "n_curves": found.n_curves}]
+
+
 def graph(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
     """Cluster the nodes of a weighted graph and score the result."""
     cells, truth = spark.read.parquet(options.cells), options.truth and spark.read.parquet(options.truth)
-    clustering = cluster_graph(cells, truth, options.clusters, options.iterations, options.output, options.seed)
+    sizes = options.clusters, options.iterations
+    clustering = cluster_graph(cells, truth, *sizes, options.output, options.seed, options.max_steps)
     return [dataclasses.asdict(clustering.report)]
 
 
+def classify(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
+    """Train and save a kernel classifier on the labelled points, and give every point a class."""
+    points, truth = spark.read.parquet(options.points), spark.read.parquet(options.truth)
+    settings = options.kernel, options.landmarks, options.output, options.penalty, options.seed
+    return [classify_table(points, truth, *settings)[1]._asdict()]
+
+
 def decompose(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
     """Save the leading eigenpairs of the kernel matrix of the points in text files."""
     summary = decompose_text_files(
@@ -96,12 +113,25 @@ def build_parser() -> argparse.ArgumentParser:
     clustering.add_argument("--iterations", type=int, default=20)
     clustering.add_argument("--landmarks", type=int, default=0, help="up to --clusters means the exact method")
 
+    linking, classifying = add(neighbours, reads_text=False), add(classify, reads_text=False)
+    for subparser in (linking, classifying):
+        subparser.add_argument("points", help="a Parquet table of id, vec")
+        subparser.add_argument("output", help="a new folder for the results")
+    linking.add_argument("--gamma", type=float, required=True)
+    linking.add_argument("--count", type=int, default=10, help="neighbours per point")
+    linking.add_argument("--accuracy", type=float, default=0.97, help="share of links within a tenth of the best")
+    classifying.add_argument("--truth", required=True, help="a Parquet table of id, truth")
+    classifying.add_argument("--kernel", type=kernel_from_spec, default="rbf", help="dot, rbf or rbf_<gamma>")
+    classifying.add_argument("--landmarks", type=int, required=True)
+    classifying.add_argument("--penalty", type=float, default=1.0)
+
     graphing = add(graph, reads_text=False)
     graphing.add_argument("cells", help="a Parquet table of row_id, col_id, value")
     graphing.add_argument("output", help="a new folder for the results")
     graphing.add_argument("--truth", help="a Parquet table of id, truth")
     graphing.add_argument("--clusters", type=int, required=True)
     graphing.add_argument("--iterations", type=int, default=20)
+    graphing.add_argument("--max-steps", type=int, default=MAX_STEPS, help="of the eigensolver, before it gives up")
 
     decomposing = add(decompose, reads_text=True)
     decomposing.add_argument("--kernel", type=kernel_from_spec, default="dot", help="dot, rbf or rbf_<gamma>")

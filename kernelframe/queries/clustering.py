@@ -1,4 +1,4 @@
-"""K-means, spectral and power iteration clustering of the standard tables."""
+"""Clustering, neighbour graphs and classification of the standard tables."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from kernelframe.operators.kmeans import assign, fit_kmeans
 from kernelframe.operators.matrix import elements
 from kernelframe.operators.power_iteration import power_iteration_clusters
 from kernelframe.operators.set_clustering import cluster_each_group
+from kernelframe.plans.classification import classify_table
 from kernelframe.plans.clustering import ClusteringArguments, cluster_table, run_requests
-from kernelframe.plans.graph_clustering import cluster_graph
+from kernelframe.plans.graph_clustering import build_neighbour_graph, cluster_graph
 from kernelframe.plans.model import SpectralModel
 from kernelframe.plans.refinement import CENTRES, centre_table, refine_centres
 from kernelframe.queries.spectra import standard_fit
@@ -25,6 +26,7 @@ from kernelframe.queries.tables import (
     INNER_RANK,
     ITERATIONS,
     LANDMARKS,
+    NEIGHBOURS,
     RBF,
     SEED,
     SOUND_POINTS_SQL,
@@ -62,6 +64,21 @@ def spectral_job_graph(spark: SparkSession, folder: str, output: str | None = No
     return clustering.with_scores(["eigen_sum", "wssse", "rand_index"])
 
 
+def neighbour_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Link every point to ten near ones, and save the links with their RBF weights as cells for graph clustering."""
+    points, output = Tables(spark, folder).points(), output or new_folder(spark, "neighbour-graph")
+    cells = build_neighbour_graph(points, NEIGHBOURS, RBF, output, seed=SEED).links
+    return cells.selectExpr("row_id AS point_id", "neighbour_no", "col_id AS neighbour_id", "sq_dist", "value")
+
+
+def classify_points(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and save a kernel classifier on the labelled points, then give every point a class and its score."""
+    tables, output = Tables(spark, folder), output or new_folder(spark, "classification")
+    predictions, report = classify_table(tables.points(), tables.truth(), RBF, LANDMARKS, output, 1.0, SEED, WIDTH)
+    accuracy = F.lit(report.train_accuracy).cast("double")
+    return predictions.withColumnRenamed("id", "point_id").withColumn("train_accuracy", accuracy)
+
+
 def spectral_job_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate every queued request, run the valid ones on the pilot set and report on each."""
     tables, output = Tables(spark, folder), output or new_folder(spark, "requests")

@@ -24,6 +24,7 @@ INNER_RANK = 30
 COMPONENTS = 10
 CLUSTERS = 10
 ITERATIONS = 20
+NEIGHBOURS = 10
 
 FEED = (
     "event_id BIGINT, point_id BIGINT, is_delete BOOLEAN, event_time TIMESTAMP_NTZ, "

@@ -8,8 +8,10 @@ WITHOUT_ROWS = [
     accuracy.degree_comparison,
     algebra.gram_matrix,
     algebra.transpose,
+    clustering.classify_points,
     clustering.cluster_new_points,
     clustering.kmeans,
+    clustering.neighbour_graph,
     clustering.power_iteration_cluster,
     clustering.spectral_cluster_sets,
     clustering.spectral_job_graph,
