@@ -8,8 +8,11 @@ and Kanerva, "Language Geometry using Random Indexing", 2016.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,7 @@ from kernelframe.llm.columns import text_or_empty
 
 UNDETERMINED = "und"
 ORDER = 3
-# Letters are told apart by the low bits of their code points, which keeps the table of vectors small.
-LETTER_BITS = 14
+LETTER_BITS = 21
 LETTER_MASK = (1 << LETTER_BITS) - 1
 GRAMS_PER_PRODUCT = 256
 SCORED_CHUNK_SIZE = 256 << 10
@@ -35,16 +37,23 @@ class Encoder:
     """Turns texts into hypervectors. Letter vectors are packed bits, so binding is an exclusive or."""
 
     def __init__(self, dimensions: int, seed: int):
-        letters = np.random.default_rng(seed).integers(0, 256, (LETTER_MASK + 1, dimensions // 8), np.uint8)
-        self.rotated = [np.roll(letters, place, axis=1) for place in range(ORDER)]
-        self.dimensions = dimensions
-
-    def bind(self, grams: np.ndarray) -> np.ndarray:
-        """One row of bits per n-gram, in which 1 stands for -1 and 0 for +1."""
-        bound = 0
-        for place, letters in enumerate(self.rotated):
-            bound = bound ^ letters[(grams >> place * LETTER_BITS) & LETTER_MASK]
-        return np.unpackbits(bound, axis=1)
+        self.dimensions, self.seed = dimensions, seed
+
+    def letter(self, code_point: int) -> np.ndarray:
+        """A letter's random vector, hashed from its whole code point."""
+        digest = hashlib.shake_128(f"{self.seed}:{code_point}".encode()).digest(self.dimensions // 8)
+        return np.frombuffer(digest, np.uint8)
+
+    def bind(self, grams: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the n-grams, with one row of bits for each, in which 1 stands for -1 and 0 for +1."""
+        by_place = (grams >> LETTER_BITS * np.arange(ORDER)[:, None]) & LETTER_MASK
+        alphabet, spelled = np.unique(by_place, return_inverse=True)
+        letters = np.array(list(map(self.letter, alphabet)), np.uint8).reshape(-1, self.dimensions // 8)
+        rotated = [np.roll(letters, place, axis=1) for place in range(ORDER)]
+        for start in range(0, len(grams), GRAMS_PER_PRODUCT):
+            part = slice(start, start + GRAMS_PER_PRODUCT)
+            bound = reduce(np.bitwise_xor, (vectors[codes[part]] for vectors, codes in zip(rotated, spelled)))
+            yield part, np.unpackbits(bound, axis=1)
 
     def bundle(self, texts: list[str], together: bool = False) -> np.ndarray:
         """One vector per text, or one for all of them. A text without letters adds nothing."""
@@ -57,9 +66,8 @@ class Encoder:
             table = np.zeros((len(texts), len(distinct)), np.float32)
             table[np.repeat(np.arange(len(texts)), list(map(len, grams))), columns] = np.concatenate(weights)
         negative = np.zeros((len(table), self.dimensions), np.float32)
-        for start in range(0, len(distinct), GRAMS_PER_PRODUCT):
-            part = slice(start, start + GRAMS_PER_PRODUCT)
-            negative += table[:, part] @ self.bind(distinct[part]).astype(np.float32)
+        for part, bits in self.bind(distinct):
+            negative += table[:, part] @ bits.astype(np.float32)
         return table.sum(axis=1, keepdims=True) - 2 * negative
 
 
@@ -68,7 +76,7 @@ def weighted_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     The weights have length 1, so neither a repeated word nor a long text outvotes the others.
     """
-    letters = (letter_codes(text) & LETTER_MASK).astype(np.int64)
+    letters = letter_codes(text).astype(np.int64)
     n_grams = max(0, len(letters) - ORDER + 1)
     packed = sum(letters[place : place + n_grams] << place * LETTER_BITS for place in range(ORDER))
     grams, counts = np.unique(packed, return_counts=True)

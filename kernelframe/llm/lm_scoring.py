@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from kernelframe.functions.runtime import settle_worker
 from kernelframe.llm.chunks import Words, chunk_slices, chunked_udf, offsets_of, owners_of
 from kernelframe.llm.columns import doc_key, text_or_empty
 from kernelframe.llm.keys import MIN_ROWS_PER_SALT
-from kernelframe.llm.log_bilinear import END, N_UNITS, UNIT_TYPE, LogBilinear
+from kernelframe.llm.log_bilinear import END, STAGES, LogBilinear, unit_type
 from kernelframe.operators.joins import Salting
 from kernelframe.storage import materialize
 
@@ -98,7 +99,7 @@ class Head(NamedTuple):
     unit_counts: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame) -> Head:
+    def of(cls, counts: DataFrame, own_vectors: int) -> Head:
         """Lay the units out by falling count, so that those of one class are about equally frequent."""
         top = _most_frequent(counts.where(F.octet_length("token").between(1, HEAD_TOKEN_BYTES)))
         shape = F.when(F.col("token") == END_TOKEN, N_SHAPES).otherwise(_shape("token")).alias("shape")
@@ -108,17 +109,18 @@ class Head(NamedTuple):
 
         tokens = pa.concat_arrays([pa.array([END_TOKEN]), top["token"].combine_chunks().cast(pa.string())])
         head_counts, shapes = np.append(totals[N_SHAPES], top["count"].to_numpy()), _shapes(tokens)
-        first_shape = N_UNITS - N_SHAPES
-        n_own = min(first_shape, 1 + np.count_nonzero(head_counts[1:] >= MIN_COUNT_FOR_UNIT))
+        n_units = math.ceil(math.sqrt(own_vectors + N_SHAPES)) ** 2
+        first_shape = n_units - N_SHAPES
+        n_own = min(own_vectors, 1 + np.count_nonzero(head_counts[1:] >= MIN_COUNT_FOR_UNIT))
         own = head_counts[:n_own] + SMOOTHING
         # A small corpus leaves some units without a token. They get next to no probability.
-        masses = np.full(N_UNITS, 1e-12)
+        masses = np.full(n_units, 1e-12)
         masses[:n_own] = own
         masses[first_shape:] = (totals + SMOOTHING * (distinct + 1))[:N_SHAPES]
         masses[first_shape:] -= np.bincount(shapes[1:n_own], own[1:], N_SHAPES)
 
         order = np.append(END, 1 + np.argsort(-masses[1:], kind="stable"))
-        units = np.argsort(order).astype(UNIT_TYPE)
+        units = np.argsort(order).astype(unit_type(n_units))
         head_units = np.append(units[:n_own], units[first_shape + shapes[n_own:]])
         return cls(tokens, head_counts, head_units, units[first_shape:], masses[order])
 
@@ -141,11 +143,21 @@ class LanguageModel:
     network: LogBilinear
 
     @classmethod
-    def fit(cls, docs: DataFrame, seed: int = 0) -> LanguageModel:
-        """Count and train on every token of every row. A null or empty text is just an end."""
+    def fit(
+        cls, docs: DataFrame, seed: int = 0, own_vectors: int = 12_288, stages: Mapping[int, int] = STAGES
+    ) -> LanguageModel:
+        """Count and train on every token of every row. A null or empty text is just an end.
+
+        Up to ``own_vectors`` of the most frequent tokens, at most ``HEAD_TOKENS``, get vectors of their own;
+        scoring takes time in proportion to the square root. Training passes through shards of about two million
+        tokens, and ``stages`` maps the shard at which each batch size begins to that size in tokens. The default
+        grows the batches in place of a falling learning rate, so a small corpus ends within the first stage.
+        """
+        if own_vectors < 1 or 0 not in stages:
+            raise ValueError("own_vectors must be positive, and the first stage begin at shard 0")
         counts = materialize(count_tokens(docs))
         n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        head = Head.of(counts)
+        head = Head.of(counts, own_vectors)
 
         def encode(texts):
             tokens = _tokens(texts)
@@ -154,7 +166,7 @@ class LanguageModel:
 
         units = chunked_udf(lambda: encode, "BINARY")(text_or_empty())
         texts = materialize(docs.select(F.xxhash64(doc_key()).alias("order"), units.alias("units")))
-        network = LogBilinear.from_counts(head.unit_counts, seed).fit(texts, n_tokens, seed)
+        network = LogBilinear.from_counts(head.unit_counts, seed).fit(texts, n_tokens, seed, stages)
         return cls(counts, n_tokens, n_distinct, head, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -164,21 +176,21 @@ class LanguageModel:
         model ``(c + 0.1) / (N + 0.1·(V + 1))``. ``n_known`` counts the tokens seen in training. Only the
         tokens outside the head are shuffled, once for each text that holds them.
         """
-        partial = docs.select(doc_key(), self._partial_scores().alias("partial")).select("doc", "partial.*")
-        partial = materialize(partial)
-        tail = partial.select("doc", F.posexplode("tail")).select("doc", "pos", "col.*")
+        partial = docs.select("doc_id", self._partial_scores().alias("partial")).select("doc_id", "partial.*")
+        # The row numbers are arbitrary, but fixed once they are written.
+        partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+        tail = partial.select("row", F.inline("tail"))
         counted = Salting.of(tail, "token", min_rows=MIN_ROWS_PER_SALT).join(tail, self.counts, "token", "left")
-        sums = counted.groupBy("doc").agg(
-            F.count_if(F.col("pos") == 0).alias("copies"),
+        sums = counted.groupBy("row").agg(
             F.sum(F.when(F.col("count").isNotNull(), F.col("n"))).alias("known"),
             F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("log_counts"),
         )
-        return partial.join(materialize(sums), "doc", "left").selectExpr(
-            "doc.doc_id",
+        return partial.join(materialize(sums).hint("merge"), "row", "left").selectExpr(
+            "doc_id",
             "n_tokens",
-            "n_known + coalesce(known DIV copies, 0) AS n_known",
-            "base_score + coalesce(log_counts / copies, 0) AS base_score",
-            "score + coalesce(log_counts / copies, 0) AS score",
+            "n_known + coalesce(known, 0) AS n_known",
+            "base_score + coalesce(log_counts, 0) AS base_score",
+            "score + coalesce(log_counts, 0) AS score",
         )
 
     def _partial_scores(self) -> Column:

@@ -10,7 +10,7 @@ Machine Translation", 2015.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import reduce_tasks
 from kernelframe.session import ample_tasks
 
-BRANCHES = 128
-N_UNITS = BRANCHES**2
-UNIT_TYPE = np.dtype("<u2")
 # Every text ends with this unit, and it stands in for whatever precedes a text.
 END = 0
 CONTEXT = 3
@@ -43,7 +40,7 @@ STAGES = {0: 1 << 12, 1: 1 << 14, 7: 1 << 15}
 
 def contexts_of(units: np.ndarray) -> np.ndarray:
     """For each unit of consecutive whole texts, the ``CONTEXT`` units before it, nearest first."""
-    contexts = np.full((len(units), CONTEXT), END, UNIT_TYPE)
+    contexts = np.full((len(units), CONTEXT), END, units.dtype)
     for back in range(1, CONTEXT + 1):
         contexts[back:, back - 1] = units[:-back]
         if back > 1:
@@ -64,48 +61,57 @@ class LogBilinear:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, seed: int) -> LogBilinear:
-        """An untrained network that predicts each unit in proportion to its positive count."""
-        by_class = counts.reshape(BRANCHES, BRANCHES)
+        """An untrained network that predicts each unit in proportion to its positive count.
+
+        The number of units must be a square: there are as many classes as units in each.
+        """
+        by_class = counts.reshape(math.isqrt(len(counts)), -1)
         classes = by_class.sum(axis=1)
         priors = np.log(np.append(by_class / classes[:, None], classes / classes.sum()))
-        inputs = np.random.default_rng(seed).normal(0, 0.05, (N_UNITS, WIDTH))
+        inputs = np.random.default_rng(seed).normal(0, 0.05, (len(counts), WIDTH))
         mixers = [np.eye(WIDTH) / back for back in range(1, CONTEXT + 1)]
         weights = np.vstack([inputs, np.zeros((len(priors), WIDTH)), *mixers])
         return cls(weights.astype(np.float32), priors.astype(np.float32))
 
+    @property
+    def branches(self) -> int:
+        """The number of classes, and of units in each."""
+        return math.isqrt(len(self.priors))
+
     def log_probabilities(self, units: np.ndarray) -> np.ndarray:
         """The normalized natural log-probability of each unit of consecutive whole texts."""
-        inputs, outputs, mixer = _parts(self.weights)
+        inputs, outputs, mixer = self._parts(self.weights)
         contexts, result = contexts_of(units), np.zeros(len(units))
         # A last element of 1 in every predicted vector lets the product add the priors too.
-        options = np.column_stack([outputs, self.priors]).reshape(-1, BRANCHES, WIDTH + 1)
+        options = np.column_stack([outputs, self.priors]).reshape(-1, self.branches, WIDTH + 1)
         for block in _slices(0, len(units), BLOCK_TOKENS):
             order = block.start + np.argsort(units[block], kind="stable")
-            classes, places = np.divmod(units[order], BRANCHES)
+            classes, places = np.divmod(units[order], self.branches)
             predicted, logs = np.ones((len(order), WIDTH + 1), np.float32), np.zeros(len(order))
             for rows in _slices(0, len(order), PRODUCT_TOKENS):
                 seen = inputs.take(contexts.take(order[rows], axis=0), axis=0)
                 predicted[rows, :WIDTH] = seen.reshape(len(seen), -1) @ mixer
                 logs[rows] = _log_softmax(options[-1], predicted[rows], classes[rows])
-            for number, members in enumerate(pairwise(np.searchsorted(classes, np.arange(BRANCHES + 1)))):
+            for number, members in enumerate(pairwise(np.searchsorted(classes, np.arange(self.branches + 1)))):
                 for rows in _slices(*members, PRODUCT_TOKENS):
                     logs[rows] += _log_softmax(options[number], predicted[rows], places[rows])
             result[order] = logs
         return result
 
-    def fit(self, texts: DataFrame, n_tokens: int, seed: int) -> LogBilinear:
+    def fit(self, texts: DataFrame, n_tokens: int, seed: int, stages: Mapping[int, int] = STAGES) -> LogBilinear:
         """Train on every token of ``texts`` once. It has the ``units`` of each text as bytes, and an ``order``.
 
         Texts are dealt into shards by their ``order``. Within a stage, every shard trains its own copy of
         the weights, and the copies are averaged (McDonald, Hall and Mann, 2010). Shards depend on the
-        data alone, so partitioning and retried tasks change nothing but rounding.
+        data alone, so partitioning and retried tasks change nothing but rounding. ``stages`` maps the first
+        shard of each stage, from 0, to its tokens per update.
         """
         n_shards, network = math.ceil(n_tokens / SHARD_TOKENS), self
-        for first, end in pairwise([*(start for start in STAGES if start < n_shards), n_shards]):
+        for first, end in pairwise([*sorted(start for start in stages if start < n_shards), n_shards]):
             dealt = texts.withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
             dealt = dealt.where(F.col("shard").between(first, end - 1))
             dealt = dealt.repartitionById(min(end - first, ample_tasks(texts.sparkSession)), "shard")
-            network = network._averaged(dealt.sortWithinPartitions("shard", "order"), STAGES[first], seed)
+            network = network._averaged(dealt.sortWithinPartitions("shard", "order"), stages[first], seed)
         return network
 
     def _averaged(self, dealt: DataFrame, batch_tokens: int, seed: int) -> LogBilinear:
@@ -122,11 +128,11 @@ class LogBilinear:
         """The weights after one pass of AdaGrad over a stream of texts."""
         network = replace(self, weights=self.weights.copy())
         gradient, squares = np.zeros_like(self.weights), np.ones(len(self.weights), np.float32)
-        for units in _blocks(texts):
+        for units in _blocks(texts, unit_type(self.branches**2)):
             order = random.permutation(len(units))
             contexts, units = contexts_of(units).take(order, axis=0), units[order]
             for batch in _slices(0, len(units), batch_tokens):
-                options = with_noise(units[batch], random)
+                options = self.with_noise(units[batch], random)
                 for rows in _slices(0, len(options), PRODUCT_TOKENS):
                     network.add_nce_gradient(gradient, contexts[batch][rows], options[rows])
                 squares += np.einsum("ij,ij->i", gradient, gradient)
@@ -137,25 +143,32 @@ class LogBilinear:
 
     def add_nce_gradient(self, gradient: np.ndarray, contexts: np.ndarray, options: np.ndarray) -> None:
         """Add the gradient of the log-likelihood of telling the true ``options`` from the noise among them."""
-        inputs, outputs, mixer = _parts(self.weights)
+        inputs, outputs, mixer = self._parts(self.weights)
         seen = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
         predicted, vectors = seen @ mixer, outputs.take(options, axis=0)
         scores = np.einsum("now,nw->no", vectors, predicted) + self.priors[options]
-        errors = -0.5 - 0.5 * np.tanh((scores - math.log(NOISE_SAMPLES / BRANCHES)) / 2)
+        errors = -0.5 - 0.5 * np.tanh((scores - math.log(NOISE_SAMPLES / self.branches)) / 2)
         errors[:, :2] += 1
 
-        for_inputs, for_outputs, for_mixer = _parts(gradient)
+        for_inputs, for_outputs, for_mixer = self._parts(gradient)
         for_predicted = np.einsum("no,now->nw", errors, vectors)
         _add_rows(for_outputs, options, np.einsum("no,nw->now", errors, predicted))
         _add_rows(for_inputs, contexts, for_predicted @ mixer.T)
         for_mixer += seen.T @ for_predicted
 
+    def with_noise(self, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each unit its two true options, the unit and its class, followed by uniformly drawn rivals of both."""
+        chosen = np.column_stack([units, self.branches**2 + units.astype(np.int64) // self.branches])
+        firsts = np.repeat(chosen - chosen % self.branches, NOISE_SAMPLES, axis=1)
+        return np.hstack([chosen, firsts + random.integers(self.branches, size=firsts.shape, dtype=np.uint16)])
+
+    def _parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        return np.split(weights, [self.branches**2, -CONTEXT * WIDTH])
 
-def with_noise(units: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """For each unit its two true options, the unit and its class, followed by uniformly drawn rivals of both."""
-    chosen = np.column_stack([units, N_UNITS + units // BRANCHES])
-    firsts = np.repeat(chosen - chosen % BRANCHES, NOISE_SAMPLES, axis=1)
-    return np.hstack([chosen, firsts + random.integers(BRANCHES, size=firsts.shape, dtype=UNIT_TYPE)], dtype=np.int64)
+
+def unit_type(n_units: int) -> np.dtype:
+    """The type in which so many units are stored."""
+    return np.min_scalar_type(n_units - 1).newbyteorder("<")
 
 
 def _log_softmax(options: np.ndarray, predicted: np.ndarray, picks: np.ndarray) -> np.ndarray:
@@ -172,10 +185,6 @@ def _log_softmax(options: np.ndarray, predicted: np.ndarray, picks: np.ndarray)
     return picked - log_sums
 
 
-def _parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return weights[:N_UNITS], weights[N_UNITS : -CONTEXT * WIDTH], weights[-CONTEXT * WIDTH :]
-
-
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] += values`` with repeated rows. Only the flat form is fast, and pairing numbers halves it."""
     cells = rows.reshape(-1, 1).astype(np.int64) * (WIDTH // 2) + np.arange(WIDTH // 2)
@@ -186,12 +195,12 @@ def _slices(start: int, stop: int, step: int) -> Iterator[slice]:
     return (slice(first, min(first + step, stop)) for first in range(start, stop, step))
 
 
-def _blocks(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+def _blocks(texts: Iterable[bytes], dtype: np.dtype) -> Iterator[np.ndarray]:
     """Whole texts joined into arrays of about ``BLOCK_TOKENS`` units."""
     block = bytearray()
     for text in texts:
         block += text
-        if len(block) >= BLOCK_TOKENS * UNIT_TYPE.itemsize:
-            yield np.frombuffer(block, UNIT_TYPE)
+        if len(block) >= BLOCK_TOKENS * dtype.itemsize:
+            yield np.frombuffer(block, dtype)
             block = bytearray()
-    yield np.frombuffer(block, UNIT_TYPE)
+    yield np.frombuffer(block, dtype)

@@ -7,22 +7,45 @@ import numpy as np
 from kernelframe.llm import queries
 from kernelframe.llm.language import Encoder, LanguageProfiles
 from tests.llm import corpus
-from tests.support import assert_close
+from tests.support import assert_close, columns_of
 
 
-def test_a_profile_bundles_bound_and_rotated_letter_vectors():
-    encoder = Encoder(64, seed=1)
-    letters = 1 - 2 * np.unpackbits(encoder.rotated[0], axis=1).astype(float)
-    spaced = " abab é ab "
+def plain_profile(text, encoder):
+    spaced = f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} "
+    letters = {c: 1 - 2 * np.unpackbits(encoder.letter(ord(c))).astype(float) for c in set(spaced)}
     grams = Counter(spaced[start : start + 3] for start in range(len(spaced) - 2))
-    expected = sum(
-        np.sqrt(count / grams.total()) * np.prod([np.roll(letters[ord(c)], 8 * n) for n, c in enumerate(gram)], axis=0)
+    return sum(
+        np.sqrt(count / grams.total()) * np.prod([np.roll(letters[c], 8 * n) for n, c in enumerate(gram)], axis=0)
         for gram, count in grams.items()
     )
+
+
+def test_a_profile_bundles_bound_and_rotated_letter_vectors():
+    encoder = Encoder(64, seed=1)
+    expected = plain_profile("abab é ab", encoder)
     assert_close(encoder.bundle(["Abab, É: 12 ab", "42"]), [expected, np.zeros(64)], atol=1e-5)
     assert_close(encoder.bundle(["Abab, É: 12 ab"] * 2, together=True), [2 * expected], atol=1e-5)
 
 
+def test_the_query_matches_plain_prototypes_and_cosines(spark, tmp_path):
+    rows = corpus.odd_rows()[:30]
+    profiles = np.array([plain_profile(text, Encoder(2048, seed=0)) for _, text, _ in rows])
+    teaching = [[lang == own and not corpus.in_fold(n, 2, 4) for n, _, own in rows] for lang in corpus.SYLLABLES]
+    prototypes = np.array(teaching) @ profiles
+    cosines = profiles @ prototypes.T / np.outer(*(np.linalg.norm(each, axis=1) for each in (profiles, prototypes)))
+    result = columns_of(queries.language_id(spark, corpus.write(tmp_path, rows)), "doc_id")
+    assert (result["lang_pred"] == np.array(list(corpus.SYLLABLES))[cosines.argmax(axis=1)]).all()
+    assert_close(result["score"], cosines.max(axis=1), atol=1e-5)
+
+
+def test_far_apart_alphabets_differ_and_ties_go_to_the_first_language(spark):
+    low, high = ("".join(chr(first + ord(c)) for c in corpus.prose(1)) for first in (0x4E00, 0x4E00 + 2**14))
+    docs = corpus.frame_of(spark, [(1, low, "low"), (2, high, "high"), (3, "same", "tie b"), (4, "same", "tie a")])
+    profiles = LanguageProfiles.fit(docs)
+    assert [row.lang_pred for row in profiles.identify(docs).collect()] == ["low", "high", "tie a", "tie a"]
+    assert abs(profiles.prototypes[0] @ profiles.prototypes[1]) < 0.1
+
+
 def test_every_odd_row_gets_a_language(spark, odd_folder):
     rows, result = corpus.odd_rows(), queries.language_id(spark, odd_folder).collect()
     has_letters = Counter((doc_id, any(map(str.isalpha, text or ""))) for doc_id, text, _ in rows)

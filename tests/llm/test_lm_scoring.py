@@ -1,17 +1,23 @@
 """The language model: exact counts, normalized probabilities and a gain on held-out texts."""
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from kernelframe.llm import lm_scoring, log_bilinear, queries
 from kernelframe.llm.lm_scoring import LanguageModel
-from kernelframe.llm.log_bilinear import BRANCHES, END, N_UNITS, UNIT_TYPE, LogBilinear
+from kernelframe.llm.log_bilinear import END, LogBilinear
 from tests.llm import corpus
 from tests.support import assert_close, columns_of
 
+BRANCHES = 128
+N_UNITS = BRANCHES**2
+UNIT_TYPE = log_bilinear.unit_type(N_UNITS)
+
 
 def random_network(spread=0.3):
     random = np.random.default_rng(0)
@@ -35,7 +41,7 @@ def test_huge_logits_do_not_overflow():
 def test_the_gradient_is_that_of_the_contrastive_likelihood():
     network, random = random_network(), np.random.default_rng(1)
     units = random.integers(300, size=50).astype(UNIT_TYPE)
-    contexts, options = log_bilinear.contexts_of(units), log_bilinear.with_noise(units, random)
+    contexts, options = log_bilinear.contexts_of(units), network.with_noise(units, random)
 
     def likelihood(weights):
         predicted = weights[contexts].reshape(len(units), -1) @ weights[-log_bilinear.CONTEXT * log_bilinear.WIDTH :]
@@ -74,6 +80,34 @@ def test_an_untrained_network_scores_like_the_counts(spark, monkeypatch):
     assert_close(result["score"], result["base_score"] + result["n_tokens"] * for_more_unknowns, rtol=1e-5)
 
 
+@pytest.mark.parametrize("own_vectors", [50, 70_000])
+def test_trained_scores_match_a_plain_softmax(spark, own_vectors):
+    rows = [(n, f"{corpus.prose(n)} one two three") for n in range(60)]
+    model = LanguageModel.fit(corpus.frame_of(spark, rows), own_vectors=own_vectors, stages={0: 256})
+    head, n_units, side = model.head, len(model.head.unit_counts), model.network.branches
+    inputs, outputs, mixer = np.split(model.network.weights.astype(float), [n_units, 2 * n_units + side])
+    counts = Counter(token for _, text in rows for token in [*text.split(), ""])
+    known = dict(zip(head.tokens.to_pylist(), head.units.tolist()))
+    assert len(set(known.values()) - set(head.shape_units)) == min(own_vectors, sum(n >= 5 for n in counts.values()))
+
+    def plain_score(text):
+        total, context = 0, [END] * 3
+        for token in [*text.split(), ""]:
+            shape = zlib.crc32((token[:2] + token[-1:]).encode()) % lm_scoring.N_SHAPES
+            unit = known.get(token, int(head.shape_units[shape]))
+            weights = np.exp(outputs @ (inputs[context].ravel() @ mixer) + model.network.priors).reshape(-1, side)
+            chances, (kind, place) = weights / weights.sum(axis=1, keepdims=True), divmod(unit, side)
+            within_unit = (counts[token] + 0.1) / head.unit_counts[unit]
+            total += math.log10(chances[-1, kind] * chances[kind, place] * within_unit)
+            context = [unit, *context[:2]]
+        return total
+
+    texts = ["", "one two three", f"unseen {corpus.prose(99, 20)}"]
+    result = columns_of(model.score(corpus.frame_of(spark, enumerate(texts))), "doc_id")
+    assert np.abs(outputs).max() > 0.1
+    assert_close(result["score"], list(map(plain_score, texts)), rtol=1e-5)
+
+
 def test_averaged_shards_learn_word_order_on_any_partitioning(spark, monkeypatch):
     monkeypatch.setattr(log_bilinear, "SHARD_TOKENS", 4000)
     docs = corpus.frame_of(spark, [(doc_id, "one two three four " * 25) for doc_id in range(400)])
