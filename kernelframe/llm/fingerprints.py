@@ -10,7 +10,6 @@ Randomization", 2004.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -25,8 +24,10 @@ from kernelframe.storage import materialize
 
 # The share of the lexicon in each subset: four large ones, then ever smaller ones down to one in a thousand.
 SUBSET_SHARES = (*[0.62] * 4, *(0.07 * 0.93**n for n in range(60)))
-# Terms that occur in between one document in 20 and one in 5,000.
-IDF_BAND = (math.log(20), math.log(5000))
+# By default, the commonest terms are stop words as long as they make up no more than this share of all postings.
+STOP_SHARE = 0.5
+# By default, a term counts as a typo if only one document holds it, or fewer than one in so many.
+RAREST_ONE_IN = 5000
 MAX_BROADCAST_TERMS = 2_000_000
 SEPARATOR = ":"
 
@@ -45,11 +46,18 @@ class Lexicon:
     seed: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, seed: int = 0) -> Lexicon:
-        """Keep the terms whose ``ln(rows / rows with the term)`` lies in ``idf_band``, ends included."""
-        postings = docs.select(F.explode(_terms()).alias("term")).where("term != ''")
-        counts = postings.groupBy(F.xxhash64("term", F.lit(seed)).alias("_code")).count()
-        terms = materialize(counts.where(F.log(docs.count() / F.col("count")).between(*idf_band)).select("_code"))
+    def fit(cls, docs: DataFrame, idf_band: tuple[float, float] | None = None, seed: int = 0) -> Lexicon:
+        """Keep the terms whose ``ln(rows / rows with the term)`` lies in ``idf_band``, ends included.
+
+        By default the band is derived from the corpus: between its stop words and its typos.
+        """
+        postings, n_rows = docs.select(F.explode(_terms()).alias("term")).where("term != ''"), docs.count()
+        counts = materialize(postings.groupBy(F.xxhash64("term", F.lit(seed)).alias("_code")).count())
+        if idf_band:
+            in_band = F.log(n_rows / F.col("count")).between(*idf_band)
+        else:
+            in_band = F.col("count").between(max(2, n_rows / RAREST_ONE_IN), _below_stop_words(counts))
+        terms = materialize(counts.where(in_band).select("_code"))
         return cls(terms, terms.count(), seed)
 
     def fingerprint(
@@ -59,13 +67,15 @@ class Lexicon:
         carried: Sequence[str] = (),
         subset_shares: Sequence[float] = SUBSET_SHARES,
         min_terms: int = 5,
+        min_share: float = 0.1,
     ) -> DataFrame:
         """Every row's ``keys``, the ``carried`` columns that they determine, and its ``fingerprint``.
 
         A fingerprint is the signatures joined by colons, and equal texts get equal ones. The signature of
-        a subset that has none of the text's terms is empty. A text with fewer than ``min_terms`` lexicon
-        terms, a null or empty one included, takes its first signature from the whole text, so that
-        unrelated scraps do not pass for copies. Input that is partitioned by one of ``keys`` is not shuffled.
+        a subset that has none of the text's terms is empty. If the lexicon has fewer than ``min_terms``
+        of a text's terms, or less than ``min_share``, all of them count. So unrelated scraps do not pass for
+        copies, and copies so frequent that their terms look like stop words still match. A null text has no
+        terms. Input that is partitioned by one of ``keys`` is not shuffled.
         """
         if not subset_shares or not all(0 < share < 1 for share in subset_shares):
             raise ValueError("there must be subsets, and their shares must lie between 0 and 1")
@@ -76,16 +86,19 @@ class Lexicon:
             _terms().alias("_terms"),
         ).withColumn("_term", F.explode_outer("_terms"))
         matched = self._matched(postings.drop("_terms").withColumn("_term_hash", F.xxhash64("_term", F.lit(self.seed))))
-        # The empty term stands for the row itself, so that rows without lexicon terms are not lost.
-        matched = matched.withColumn("_row", F.when(F.col("_term") == "", F.col("_carried")))
-        gathered = matched.where("_row IS NOT NULL OR _code IS NOT NULL").groupBy("_text_hash", *keys)
-        gathered = gathered.agg(
-            F.sort_array(F.collect_set("_code")).alias("_codes"),
-            F.first("_row", ignorenulls=True).alias("_row"),
-            F.count("_row").alias("_copies"),
+        # The empty term stands for the row itself, so that rows without terms are not lost.
+        is_row = F.col("_term") == ""
+        gathered = matched.groupBy("_text_hash", *keys).agg(
+            F.collect_set("_code").alias("_inside"),
+            F.collect_set(F.when(F.isnull("_code") & ~is_row, F.col("_term_hash"))).alias("_outside"),
+            F.first(F.when(is_row, F.col("_carried")), ignorenulls=True).alias("_row"),
+            F.count_if(is_row).alias("_copies"),
         )
-        whole = F.when(F.size("_codes") >= min_terms, F.xxhash64("_codes")).otherwise(F.col("_text_hash"))
-        fingerprint = F.lower(F.concat_ws(SEPARATOR, F.hex(whole), _subset_signatures(F.col("_codes"), subset_shares)))
+        every, n_inside = F.concat("_inside", "_outside"), F.size("_inside")
+        codes = F.when((n_inside >= min_terms) & (n_inside >= min_share * F.size(every)), F.col("_inside"))
+        gathered = gathered.withColumn("_codes", F.sort_array(F.coalesce(codes, every)))
+        signatures = F.hex(F.xxhash64("_codes")), _subset_signatures(F.col("_codes"), subset_shares)
+        fingerprint = F.lower(F.concat_ws(SEPARATOR, *signatures))
         return repeat_rows(gathered.select(*keys, "_row.*", fingerprint.alias("fingerprint"), "_copies"), "_copies")
 
     def _matched(self, postings: DataFrame) -> DataFrame:
@@ -95,6 +108,16 @@ class Lexicon:
         return Salting.of(postings, "_term_hash").join(postings, codes, "_term_hash", "left")
 
 
+def _below_stop_words(counts: DataFrame) -> int:
+    """The largest ``count`` of a term that is no stop word, from a histogram with eight steps for every doubling."""
+    steps = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.sum("count")).collect()
+    room = STOP_SHARE * sum(n_postings for *_, n_postings in steps)
+    for _, largest, n_postings in sorted(steps, reverse=True):
+        if (room := room - n_postings) < 0:
+            return largest
+    return 0
+
+
 def _subset_signatures(codes: Column, shares: Sequence[float]) -> Column:
     """A 24-bit hash of the sorted codes in each subset.
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from itertools import combinations
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -18,21 +19,22 @@ def test_signatures_agree_exactly_where_the_terms_in_their_subsets_do(spark):
     docs = corpus.frame_of(spark, rows)
     terms = {text: set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())) for _, text, _ in rows}
     counts = Counter(term for _, text, _ in rows for term in terms[text])
-    in_band = [(term,) for term, count in counts.items() if band[0] <= math.log(len(rows) / count) <= band[1]]
-    codes = dict(spark.createDataFrame(in_band, "term STRING").select("term", F.xxhash64("term", F.lit(3))).collect())
+    in_band = {term for term, count in counts.items() if band[0] <= math.log(len(rows) / count) <= band[1]}
+    codes = dict(spark.createDataFrame(list(counts), "string").select("value", F.xxhash64("value", F.lit(3))).collect())
     arcs = [(0, 0.7), (0.7, 0.5), (0.2, 0.03)]
     subsets = [{term for term in codes if (codes[term] / 2**64 - start) % 1 < share} for start, share in arcs]
 
     lexicon, shares = Lexicon.fit(docs, band, seed=3), [share for _, share in arcs]
     result = lexicon.fingerprint(docs.withColumn("key", F.col("text")), ["key"], subset_shares=shares)
     assert not any(word in plan_of(result) for word in ("Python", "Pandas", "Arrow"))
-    assert lexicon.n_terms == len(codes)
+    assert lexicon.n_terms == len(in_band)
     prints = result.collect()
     assert Counter(row.key for row in prints) == Counter(text for _, text, _ in rows)
     judged = []
     for text, fingerprint in prints:
-        whole = terms[text] & codes.keys()
-        hashed = [whole if len(whole) >= 5 else text or "", *(whole & subset for subset in subsets)]
+        inside = terms[text] & in_band
+        whole = inside if len(inside) >= max(5, 0.1 * len(terms[text])) else terms[text]
+        hashed = [whole, *(whole & subset for subset in subsets)]
         judged.append((fingerprint.split(":"), hashed))
     for (first, first_terms), (second, second_terms) in combinations(judged, 2):
         assert [a == b for a, b in zip(first, second)] == [a == b for a, b in zip(first_terms, second_terms)]
@@ -47,6 +49,22 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == scores[0] == scores[1] > scores[2] > scores[3] > scores[4] and scores[4] < 0.1
 
 
+def test_the_default_band_lies_between_the_stop_words_and_the_typos(spark):
+    rows = [(n, f"the of and topic{n % 10} pair{n // 2} typo{n} quarter{n % 4}") for n in range(40)]
+    assert Lexicon.fit(corpus.frame_of(spark, rows)).n_terms == 10 + 20 + 4
+
+
+@pytest.mark.parametrize(("n_copies", "n_others"), [(2, 2), (59, 140)], ids=["five rows", "a cluster of 30%"])
+def test_near_copies_are_alike_in_any_table(spark, n_copies, n_others):
+    original = corpus.prose(1000, 300)
+    copies = [f"{original} ", *(corpus.edited(original, n, n + 9, mark=f"m{n % 7}") for n in range(n_copies - 1))]
+    texts = [original, *copies, *(corpus.prose(n, 300, list(corpus.SYLLABLES)[n % 3]) for n in range(n_others))]
+    docs = corpus.frame_of(spark, enumerate(texts))
+    prints = Lexicon.fit(docs).fingerprint(docs).orderBy("doc_id")
+    scores = [row[0] for row in prints.select(likeness("fingerprint", F.lit(prints.first().fingerprint))).collect()]
+    assert scores[1] == 1 and min(scores[: n_copies + 1]) > 0.6 and max(scores[n_copies + 1 :]) < 0.2
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, monkeypatch):
     docs = corpus.frame_of(spark, corpus.odd_rows())
     lexicon = Lexicon.fit(docs)
