@@ -17,37 +17,26 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from kernelframe.llm.chunks import Words, chunked_udf, offsets_of
+from kernelframe.llm.chunks import Words, chunked_udf, gram_hashes, mixed, offsets_of
 from kernelframe.llm.columns import text_or_empty
 
 # A signature has one symbol of b = 8 bits for each hash function.
 N_SYMBOLS = 128
 SYMBOL_BITS = 8
 SHINGLES_PER_STEP = 1024
-# The odd multiplier of the SplitMix64 finalizer.
-MIX_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
+SHINGLE_BYTES = 8
 SKETCH = "n_shingles BIGINT, digest BINARY, signature BINARY"
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(30)) * MIX_MULTIPLIER
-    return values ^ values >> np.uint64(27)
-
-
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words, as sorted 64-bit hashes.
 
     A text of fewer words has its whole sequence as its only shingle, and one without words has none.
     """
-    distinct, codes, offsets = Words.between_spaces(texts)
-    spelled = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(distinct))[codes]
-    sets = []
-    for start, end in pairwise(offsets):
-        span = min(width, end - start)
-        hashes = np.zeros(end - start - span + 1 if span else 0, np.uint64)
-        for first in range(start, start + span):
-            hashes = _mixed(hashes + words[first : first + len(hashes)])
+    words = Words.between_spaces(texts)
+    of_words, sets = words.hashes(), []
+    for start, end in pairwise(words.offsets):
+        hashes = gram_hashes(of_words[start:end], max(1, min(width, end - start)))
         hashes.sort()
         sets.append(np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]))
     return sets
@@ -62,6 +51,28 @@ def shingles(text: Column | str, width: int) -> Column:
     return chunked_udf(lambda: per_chunk, "BINARY")(text_or_empty(text))
 
 
+def unpacked(sets: Column | str) -> Column:
+    """The result of :func:`shingles` as an array of hashes."""
+
+    def per_chunk(packed):
+        return pa.array([np.frombuffer(data, np.int64) for data in packed.to_pylist()], pa.list_(pa.int64()))
+
+    return chunked_udf(lambda: per_chunk, "ARRAY<BIGINT>")(sets)
+
+
+def family(text: Column | str = "text", width: int = 5, n_least: int = 2) -> Column:
+    """A key that copies share, and texts of Jaccard similarity ``s`` with a chance of about ``s ** n_least``.
+
+    It hashes a text's least shingles, and so takes no shuffle. A text without words has none.
+    """
+
+    def per_chunk(texts):
+        least = (hashes[:n_least] for hashes in shingle_sets(texts, width))
+        return pa.array([xxhash.xxh3_64_intdigest(hashes) >> 1 if len(hashes) else None for hashes in least], "int64")
+
+    return chunked_udf(lambda: per_chunk, "BIGINT")(text_or_empty(text))
+
+
 def sketch(text: Column | str, width: int, seed: int) -> Column:
     """A struct of a text's ``n_shingles``, a 128-bit ``digest`` of its shingle set, and its ``signature``."""
     masks, multipliers = np.random.default_rng(seed).integers(1 << 32, size=(2, N_SYMBOLS, 1), dtype=np.uint32)
@@ -73,7 +84,7 @@ def sketch(text: Column | str, width: int, seed: int) -> Column:
             permuted = hashes[start : start + SHINGLES_PER_STEP].astype(np.uint32) ^ masks
             permuted *= multipliers
             np.minimum(least, permuted.min(axis=1), out=least)
-        return (_mixed(least.astype(np.uint64)) >> np.uint64(64 - SYMBOL_BITS)).astype(np.uint8).tobytes()
+        return (mixed(least.astype(np.uint64)) >> np.uint64(64 - SYMBOL_BITS)).astype(np.uint8).tobytes()
 
     def per_chunk(texts):
         sets = shingle_sets(texts, width)
@@ -83,10 +94,15 @@ def sketch(text: Column | str, width: int, seed: int) -> Column:
     return chunked_udf(lambda: per_chunk, SKETCH)(text_or_empty(text))
 
 
+def as_ratio(threshold: float) -> Fraction:
+    """The fraction that a threshold such as 0.85 stands for."""
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def jaccard_at_least(threshold: float, sets: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
     """Tells which of some other non-empty sets one set is that similar to, in whole numbers and so exactly."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    sizes = np.array([len(data) // 8 for data in sets])
+    ratio = as_ratio(threshold)
+    sizes = np.array([len(data) // SHINGLE_BYTES for data in sets])
     offsets = offsets_of(sizes)
     universe, members = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
 

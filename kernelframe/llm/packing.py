@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Hashable, Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.functions.batches import extended_schema
+from kernelframe.functions.batches import arrow_schema, extended_schema, to_table
 from kernelframe.functions.runtime import settle_worker
 from kernelframe.session import task_slots
 from kernelframe.storage import materialize
@@ -29,10 +29,15 @@ BINS_PER_SHARD = 1 << 24
 COPIES_PER_LOT = 16
 # How much an item's conflicts count beside its size. Which is best depends on the skew, so all are tried.
 CONFLICT_WEIGHTS = (0.0, 0.1, 0.3, 1.0)
+# A derived quota starts at so many times a source's even share, and may cost so many times the bins of no quota.
+QUOTA_SLACK = 1.5
+QUOTA_COST = 1.02
 PIECE_COLUMNS = ("doc_id", "source", "cluster", "token_start", "n_tokens")
 
 # A size, a source and a cluster.
 Item = tuple[int, Hashable, Hashable]
+# How many items of each source a bin may hold.
+Quotas = Mapping[Hashable, int]
 
 
 class Bin(NamedTuple):
@@ -44,7 +49,7 @@ class Bin(NamedTuple):
     clusters: int = 0
 
 
-def hardest_first(items: list[Item], capacity: int, per_source: int) -> list[np.ndarray]:
+def hardest_first(items: list[Item], capacity: int, quotas: Quotas) -> list[np.ndarray]:
     """Orders in which to pack items: by falling size, but sooner if their source or cluster needs many bins.
 
     Left to the end, small items that conflict with each other would each open a bin (Muritiba et al.,
@@ -52,13 +57,13 @@ def hardest_first(items: list[Item], capacity: int, per_source: int) -> list[np.
     """
     sizes, sources, clusters = zip(*items)
     of_source, of_cluster = (Counter(label for label in labels if label is not None) for labels in (sources, clusters))
-    needed = np.array([max(of_source[source] / per_source, of_cluster[cluster]) for _, source, cluster in items])
+    needed = np.array([max(of_source[source] / quotas[source], of_cluster[cluster]) for _, source, cluster in items])
     shares = np.array(sizes) / capacity
     conflicts = needed / max(1, shares.sum())
     return [np.argsort(-shares - weight * conflicts, kind="stable") for weight in CONFLICT_WEIGHTS]
 
 
-def best_fit(items: Iterable[Item], capacity: int, per_source: int) -> Iterator[tuple[int, int]]:
+def best_fit(items: Iterable[Item], capacity: int, quotas: Quotas) -> Iterator[tuple[int, int]]:
     """Yield each item's bin and its offset in it.
 
     Open bins are ordered by their residual. The search starts at the first with enough room and passes
@@ -78,17 +83,39 @@ def best_fit(items: Iterable[Item], capacity: int, per_source: int) -> Iterator[
             chosen, n_bins = Bin(capacity, n_bins), n_bins + 1
         yield chosen.number, capacity - chosen.residual
         taken[chosen.number, source] += 1
-        sources = chosen.sources | source_bit if taken[chosen.number, source] == per_source else chosen.sources
+        sources = chosen.sources | source_bit if taken[chosen.number, source] == quotas[source] else chosen.sources
         insort(open_bins, Bin(chosen.residual - size, chosen.number, sources, chosen.clusters | cluster_bit))
 
 
-def fewest_bins(items: list[Item], capacity: int, per_source: int) -> np.ndarray:
+def fewest_bins(items: list[Item], capacity: int, quotas: Quotas) -> np.ndarray:
     """Each item's bin and offset, from the first order in which :func:`best_fit` needs the fewest bins."""
 
     def places_in(order):
-        return np.array(list(best_fit((items[at] for at in order), capacity, per_source)))[np.argsort(order)]
+        return np.array(list(best_fit((items[at] for at in order), capacity, quotas)))[np.argsort(order)]
 
-    return min(map(places_in, hardest_first(items, capacity, per_source)), key=lambda places: places[:, 0].max())
+    return min(map(places_in, hardest_first(items, capacity, quotas)), key=_n_bins)
+
+
+def within_quotas(items: list[Item], capacity: int, per_source: int | None) -> tuple[np.ndarray, Quotas]:
+    """Each item's bin and offset, and the quotas that they keep.
+
+    Without ``per_source``, a source's quota follows its share of the items: a little more than it would have in
+    every bin if it were spread evenly. The quotas are doubled until they leave next to no room unused.
+    """
+    counts = Counter(source for _, source, _ in items)
+    if per_source:
+        quotas = dict.fromkeys(counts, per_source)
+        return fewest_bins(items, capacity, quotas), quotas
+    unhindered, slack = _n_bins(fewest_bins(items, capacity, counts)), QUOTA_SLACK
+    while True:
+        quotas = {source: min(count, math.ceil(slack * count / unhindered)) for source, count in counts.items()}
+        if _n_bins(places := fewest_bins(items, capacity, quotas)) <= QUOTA_COST * unhindered:
+            return places, quotas
+        slack *= 2
+
+
+def _n_bins(places: np.ndarray) -> int:
+    return places[:, 0].max() + 1
 
 
 def pack(
@@ -97,18 +124,20 @@ def pack(
     source: Column,
     cluster: Column,
     capacity: int = 2048,
-    per_source: int = 1,
+    per_source: int | None = None,
     shard_pieces: int = 4096,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
-    A sequence holds at most ``per_source`` pieces of one source and one piece of a duplicate cluster.
-    Null sources and clusters conflict with nothing. The result has one row per piece: ``doc_id, source,
-    cluster``, the span ``token_start, n_tokens`` of the document, and its place ``bin_id, bin_offset``.
-    Bin ids are not consecutive. A size that is null or not positive gives one piece without tokens.
+    A sequence holds at most one piece of a duplicate cluster, and ``per_source`` pieces of one source or, by
+    default, a quota that follows the source's share. Null sources and clusters conflict with nothing. The
+    result has one row per piece: ``doc_id, source, cluster``, the span ``token_start, n_tokens`` of the
+    document, its place ``bin_id, bin_offset`` and the ``quota`` of its source there. Bin ids are not
+    consecutive. A size that is null or not positive gives one piece without tokens.
     Repeated rows are each packed, and the result does not depend on the input's order or partitioning.
     """
-    if min(capacity, per_source, shard_pieces) < 1 or shard_pieces * COPIES_PER_LOT > BINS_PER_SHARD:
+    sizes = [size for size in (capacity, per_source, shard_pieces) if size is not None]
+    if min(sizes) < 1 or shard_pieces * COPIES_PER_LOT > BINS_PER_SHARD:
         raise ValueError("capacity, per_source and shard_pieces must be positive, and shard_pieces at most 2**20")
     size = F.greatest(n_tokens.cast("long"), F.lit(0))
     sized = docs.select("doc_id", source.alias("source"), cluster.alias("cluster"), size.alias("size"))
@@ -130,10 +159,12 @@ def pack(
         shard = shard.sort_by("hash")
         shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
         items = list(zip(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))))
-        bins, offsets = fewest_bins(items, capacity, per_source).T
-        bin_ids = shard["shard"].to_numpy() * BINS_PER_SHARD + bins
-        return shard.select(PIECE_COLUMNS).append_column("bin_id", [bin_ids]).append_column("bin_offset", [offsets])
+        places, quotas = within_quotas(items, capacity, per_source)
+        bin_ids = shard["shard"].to_numpy() * BINS_PER_SHARD + places[:, 0]
+        placed = bin_ids, places[:, 1], [quotas[source] for _, source, _ in items]
+        return to_table([*shard.select(PIECE_COLUMNS).columns, *placed], layout)
 
-    schema = extended_schema(dealt, PIECE_COLUMNS, "bin_id BIGINT, bin_offset BIGINT")
+    schema = extended_schema(dealt, PIECE_COLUMNS, "bin_id BIGINT, bin_offset BIGINT, quota BIGINT")
+    layout = arrow_schema(schema)
     n_tasks = min(n_shards, task_slots(docs.sparkSession))
     return dealt.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema)

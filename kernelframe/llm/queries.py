@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelframe.llm import filter_audit
+from kernelframe.llm import filter_audit, minhash
 from kernelframe.llm.angles import AngularIndex
 from kernelframe.llm.bpe import ByteBpe
 from kernelframe.llm.chunks import chunked_udf
@@ -57,10 +57,17 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
 
 
-def pack_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack BPE tokens into sequences of 2,048, keeping pieces of one source or of equal texts apart."""
+def pack_sequences(
+    docs: DataFrame, tokenizer_dir: str | None = None, per_source: int | None = None, cluster: str | None = None
+) -> DataFrame:
+    """Pack BPE tokens into sequences of 2,048, mixing the sources and keeping copies apart.
+
+    ``per_source`` fixes the quota of :func:`pack`. ``cluster`` names a column of duplicate groups, such as a
+    ``component_id``. Without it, a hash of the least shingles keeps all copies and most near copies apart.
+    """
     n_tokens = ByteBpe.load(tokenizer_file(BPE_FILE, tokenizer_dir)).count("text")
-    return pack(docs, n_tokens, F.col("source"), F.xxhash64(text_digest()), SEQUENCE_TOKENS)
+    groups = F.col(cluster) if cluster else minhash.family()
+    return pack(docs, n_tokens, F.col("source"), groups, SEQUENCE_TOKENS, per_source)
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +105,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack_sequences(read_documents(spark, folder), tokenizer_dir)
+def packed_sequences(
+    spark: SparkSession,
+    folder: str,
+    tokenizer_dir: str | None = None,
+    per_source: int | None = None,
+    cluster: str | None = None,
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of :func:`pack_sequences`."""
+    return pack_sequences(read_documents(spark, folder), tokenizer_dir, per_source, cluster)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Packing against a search of all bins, and its guarantees on whole tables."""
 
 import random
+import string
 from collections import Counter, defaultdict
+from itertools import cycle
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,31 +18,74 @@ from tests.llm import corpus
 LABELS = st.none() | st.integers(0, 4)
 
 
-def assert_valid(pieces, capacity, per_source):
+def assert_valid(pieces, capacity):
     bins = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: (piece.bin_offset, piece.n_tokens)):
         assert piece.bin_offset == sum(earlier.n_tokens for earlier in bins[piece.bin_id]) <= capacity - piece.n_tokens
         bins[piece.bin_id].append(piece)
-    for name, most in (("source", per_source), ("cluster", 1)):
-        assert max(Counter((piece.bin_id, piece[name]) for piece in pieces if piece[name] is not None).values()) <= most
+    sources, clusters = (Counter((piece.bin_id, piece[name]) for piece in pieces) for name in ("source", "cluster"))
+    assert all(piece.source is None or sources[piece.bin_id, piece.source] <= piece.quota for piece in pieces)
+    assert all(piece.cluster is None or clusters[piece.bin_id, piece.cluster] == 1 for piece in pieces)
 
 
-@given(items=st.lists(st.tuples(st.integers(0, 10), LABELS, LABELS), max_size=40), per_source=st.integers(1, 2))
-def test_each_item_takes_the_tightest_compatible_bin(items, per_source):
-    bins, expected = [], []
+def fill(pieces, capacity):
+    return sum(piece.n_tokens for piece in pieces) / capacity / len({piece.bin_id for piece in pieces})
+
+
+def brute_force(items, capacity, quotas):
+    """Each item's bin and offset, from trying every bin."""
+    bins, places = [], []
     for size, source, cluster in items:
         options = [
             (-used, number)
             for number, held in enumerate(bins)
-            if (used := sum(item[0] for item in held)) + size <= 10
-            and (source is None or sum(item[1] == source for item in held) < per_source)
+            if (used := sum(item[0] for item in held)) + size <= capacity
+            and (source is None or sum(item[1] == source for item in held) < quotas[source])
             and (cluster is None or all(item[2] != cluster for item in held))
         ]
         used, number = min(options, default=(0, len(bins)))
         bins += [[]] * (number == len(bins))
         bins[number].append((size, source, cluster))
-        expected.append((number, -used))
-    assert list(best_fit(items, 10, per_source)) == expected
+        places.append((number, -used))
+    return places
+
+
+@given(items=st.lists(st.tuples(st.integers(0, 10), LABELS, LABELS), max_size=40), per_source=st.integers(1, 2))
+def test_each_item_takes_the_tightest_compatible_bin(items, per_source):
+    quotas = defaultdict(lambda: per_source, {0: 3})
+    assert list(best_fit(items, 10, quotas)) == brute_force(items, 10, quotas)
+
+
+def test_the_query_places_pieces_as_a_search_of_all_bins_does(spark, tmp_path):
+    sizes = random.Random(0).sample(range(5, 2000), 80)
+    rows = [(n, f" {word}" * size) for n, (size, word) in enumerate(zip(sizes, cycle(string.ascii_lowercase)))]
+    pieces = queries.packed_sequences(spark, corpus.write(tmp_path, rows)).collect()
+    items, quotas = [(p.n_tokens, p.source, p.cluster) for p in pieces], {p.source: p.quota for p in pieces}
+    assert sorted(item[0] for item in items) == sorted(sizes) and len({item[2] for item in items}) == 26
+    orders = packing.hardest_first(items, 2048, quotas)
+    tries = [dict(zip(order, brute_force([items[at] for at in order], 2048, quotas))) for order in orders]
+    expected = min(tries, key=lambda places: max(places.values())[0])
+    assert {at: (piece.bin_id, piece.bin_offset) for at, piece in enumerate(pieces)} == expected
+
+
+@pytest.mark.parametrize("n_sources", [1, 3])
+@pytest.mark.parametrize("size", ["100", "if(id % 2 = 0, 2048, 10)"])
+def test_few_sources_fill_their_sequences_and_still_mix(spark, n_sources, size):
+    docs, doc_id = spark.range(3000).withColumn("doc_id", F.col("id")), F.col("id")
+    pieces = pack(docs, F.expr(size), doc_id % n_sources, doc_id).collect()
+    assert_valid(pieces, 2048)
+    assert fill(pieces, 2048) >= 0.95
+    assert (size, n_sources) != ("100", 3) or {piece.quota for piece in pieces} == {10}
+
+
+def test_copies_are_kept_apart_by_their_shingles_or_by_a_column(spark):
+    texts = [corpus.edited(corpus.prose(n // 2, 100), *[99] * (n % 2)) for n in range(60)]
+    docs = corpus.frame_of(spark, enumerate(texts)).withColumn("pair", F.expr("doc_id DIV 2"))
+    derived, given = (queries.pack_sequences(docs, None, *options).collect() for options in ((), (2, "pair")))
+    assert len({piece.cluster for piece in derived}) <= 32 and {piece.quota for piece in given} == {2}
+    for pieces in (derived, given):
+        assert_valid(pieces, 2048)
+        assert len({(piece.bin_id, piece.doc_id // 2) for piece in pieces}) == 60
 
 
 def test_the_tightest_of_all_orders_is_kept(monkeypatch):
@@ -47,7 +93,7 @@ def test_the_tightest_of_all_orders_is_kept(monkeypatch):
     items = [(min(2048, int(draw.lognormvariate(6.6, 1))), n % 19 if n % 3 else "hot", n) for n in range(2000)]
 
     def n_bins():
-        return fewest_bins(items, 2048, 1)[:, 0].max() + 1
+        return fewest_bins(items, 2048, defaultdict(lambda: 1))[:, 0].max() + 1
 
     chosen, by_order = n_bins(), []
     for weight in packing.CONFLICT_WEIGHTS:
@@ -63,7 +109,7 @@ def test_every_token_of_every_odd_row_is_placed_once(spark, odd_folder):
     expected = [(doc_id, at, min(2048, size - at)) for doc_id, size in sizes for at in range(0, size or 1, 2048)]
     pieces = queries.packed_sequences(spark, odd_folder).collect()
     assert Counter((piece.doc_id, piece.token_start, piece.n_tokens) for piece in pieces) == Counter(expected)
-    assert_valid(pieces, 2048, 1)
+    assert_valid(pieces, 2048)
 
 
 def test_a_hot_source_and_a_hot_cluster_pack_tightly_on_any_partitioning(spark):
@@ -71,7 +117,8 @@ def test_a_hot_source_and_a_hot_cluster_pack_tightly_on_any_partitioning(spark):
     columns = F.pmod(F.hash(doc_id), F.lit(90)), F.greatest(doc_id % 30, F.lit(9)), F.greatest(doc_id, F.lit(999))
     first, second = (pack(docs.repartition(n), *columns, 100, 2, shard_pieces=500).collect() for n in (1, 5))
     assert sorted(first) == sorted(second)
-    assert_valid(first, 100, 2)
+    assert_valid(first, 100)
+    assert {piece.quota for piece in first} == {2}
     assert sum(piece.n_tokens for piece in first) >= 95 * len({piece.bin_id for piece in first})
     assert max(Counter(piece.bin_id // BINS_PER_SHARD for piece in first).values()) < 600
 

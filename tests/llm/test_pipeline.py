@@ -27,5 +27,19 @@ def test_each_stage_drops_its_own_cases(spark, odd_folder, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.token_start == 0) == Counter(remaining)
 
 
+def test_one_language_of_one_source_with_a_text_of_megabytes_fills_its_sequences(spark, tmp_path):
+    rows = [(1000 + 4 * n, corpus.prose(n, 40, lang), lang) for n, lang in enumerate(["aa", "cc"] * 200)]
+    folder = corpus.write(tmp_path, [*rows, (4000, corpus.megabytes(), "aa")])
+    pieces = corpus_pipeline.run(spark, folder, languages=["aa"]).collect()
+    assert {piece.doc_id for piece in pieces} == {4000, *(doc_id for doc_id, _, lang in rows if lang == "aa")}
+    short = [piece for piece in pieces if piece.n_tokens < 2048]
+    assert len({piece.bin_id for piece in short}) <= 1 + sum(piece.n_tokens for piece in short) / (0.95 * 2048)
+
+
+def test_a_stage_may_drop_every_row(spark, tmp_path):
+    folder = corpus.write(tmp_path, [(1, corpus.prose(1), "aa")])
+    assert corpus_pipeline.run(spark, folder, languages=["cc"], per_source=2, cluster="lang").collect() == []
+
+
 def test_empty_tables(spark, empty_folder):
     assert corpus_pipeline.run(spark, empty_folder).collect() == []
