@@ -26,9 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return ToxicityModel.fit(read_labelled(spark, sf_dir)).drop_toxic(docs)
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without letters, and those that resemble none of the languages that ``lang`` names."""
-    return LanguageProfiles.fit(docs).keep_identified(docs)
+def drop_unidentified(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None
+) -> DataFrame:
+    """Drop the texts without letters, and those in none of the ``languages``, by default all that ``lang`` names."""
+    return LanguageProfiles.fit(docs).keep_identified(docs, wanted=languages)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +43,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return NearDuplicates(width=5, threshold=0.8).drop(docs)
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, per_source: int | None = None, cluster: str | None = None
+) -> DataFrame:
     """Give every token a place in a training sequence. A null or empty text is one piece without tokens."""
-    return pack_sequences(docs)
+    return pack_sequences(docs, per_source=per_source, cluster=cluster)
 
 
 STAGES = [
@@ -55,11 +59,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is saved under its name in ``output``, by default a new shared folder."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    languages: list[str] | None = None,
+    per_source: int | None = None,
+    cluster: str | None = None,
+) -> DataFrame:
+    """Apply all stages to ``documents``. Each is saved under its name in ``output``, by default a new shared folder.
+
+    ``languages`` are those to keep. ``per_source`` bounds a source's pieces in a sequence, and ``cluster`` names
+    a column whose equal values never share one; by default both are derived from the documents.
+    """
     output = output or new_folder(spark, "corpus")
+    options = {"language_id": {"languages": languages}, "packing": {"per_source": per_source, "cluster": cluster}}
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         log.info("stage %s", name)
-        docs = save_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = save_table(stage(spark, docs, sf_dir, **options.get(name, {})), f"{output}/{name}")
     return docs
