@@ -1,53 +1,69 @@
 """A toxic and an ordinary zstandard dictionary, trained against each other.
 
 Toxic text is mostly ordinary words, so a trainer that fills each dictionary with its class's most
-frequent strings makes two that differ mainly by chance. Here the toxic dictionary gets the words that set
-toxic texts apart. The ordinary one gets the pieces of those words that ordinary texts hold too, so that a
-harmless word which resembles a toxic one compresses equally well with both.
+frequent strings makes two that differ mainly by chance. Here each dictionary gets the words and phrases that
+set its own class apart. The ordinary one also gets the pieces of the toxic entries that ordinary texts hold
+too, so that a harmless word which resembles an insult, or is part of a threat, compresses equally well with both.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kernelframe.functions.vectors import element_sum, vector_sum
-from kernelframe.llm.chunks import chunked_udf, letter_codes
+from kernelframe.llm import markup
+from kernelframe.llm.chunks import chunked_udf
 from kernelframe.llm.columns import text_or_empty
+from kernelframe.llm.sieve import Sieve
 from kernelframe.storage import materialize
 
-DICTIONARY_BYTES = 1 << 16
 MIN_MATCH = 6
-MAX_ENTRIES = DICTIONARY_BYTES // MIN_MATCH
-MAX_WORD_CHARS = 64
 # Whole words where possible. Below 64 bytes zstandard stores literals as they are, so a match saves its length.
-WINDOW = re.compile(rb".{1,59}>|.{1,60}", re.DOTALL)
+WINDOW_BYTES = 62
+WINDOW = re.compile(rb".{1,%d}>|.{1,%d}" % (WINDOW_BYTES - 1, WINDOW_BYTES), re.DOTALL)
 # A block that shrinks too little is stored raw, which would hide a small saving; this run always shrinks.
 WINDOW_PADDING = b"\0" * 24
 FILLER = b"\1"
+CHUNK_SIZE = 1 << 20
 
 CLASSES = ("toxic", "ordinary")
-# Words are judged by their stems: their first so many characters, or all of them.
-STEM_CHARS = (*range(5, 12), MAX_WORD_CHARS)
-MIN_TOXIC_SHARE = 0.8
-# The least log-likelihood ratio against a stem being spread like the labels.
-MIN_STRENGTH = 6.0
-MAX_STEMS = MAX_ENTRIES * len(STEM_CHARS)
-VOTES_PER_EXAMPLE = 5
-MIN_VOTES = 2
+# Words are judged by their stems too: their first so many characters.
+STEM_CHARS = range(4, 11)
 
 
-def marked_words(text: str) -> str:
-    """A text's lower-cased runs of letters, each in angle brackets so that its ends can be matched."""
-    return letter_codes(text).tobytes().decode("utf-32-le").replace(" ", "><")[1:-1]
+@dataclass(frozen=True)
+class Training:
+    """How the dictionaries are filled. Every example is counted whatever these are.
+
+    Entries have up to ``max_words`` words and ``max_term_bytes``, and fill up to ``dictionary_bytes``, the most
+    frequent first. A term or stem sets its class apart if it occurs there with a log-likelihood ratio of
+    ``min_strength`` against being spread like the labels, and if at least ``min_toxic_share`` of the examples that
+    hold it are toxic, or the odds are as far the other way. Near copies of one toxic text make all its rare terms
+    look like that. So the strongest ``max_candidates`` stand for election: each toxic example has
+    ``votes_per_example`` for words and as many for phrases, and an entry needs ``min_votes``. Phrases are so many
+    that some stand out by chance, so one gets a vote only with ``min_phrase_strength`` of the example's best term.
+    """
+
+    dictionary_bytes: int = 1 << 16
+    max_words: int = 4
+    max_term_bytes: int = 256
+    min_strength: float = 6.0
+    min_toxic_share: float = 0.8
+    max_candidates: int = 50_000
+    votes_per_example: int = 5
+    min_votes: int = 2
+    min_phrase_strength: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -57,58 +73,80 @@ class DictionaryPair:
     toxic: bytes
     ordinary: bytes
 
-    def gain_meter(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to the bytes, if any, that the toxic dictionary saves on each of its windows."""
-        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        plain = bytes(range(2, 64))
-        plain_sizes = np.array([len(ordinary(plain[:n] + WINDOW_PADDING)) for n in range(len(plain))])
+    def compressors(self) -> list[Callable[[bytes], bytes]]:
+        """The toxic and the ordinary compressor."""
+        # Filler puts all content at distances of the same number of bits, so a match costs the same anywhere.
+        bits = (max(len(self.toxic), len(self.ordinary), 1 << 16) + 256).bit_length()
+        sizes = dict(search_log=6, hash_log=bits, chain_log=bits + 1, window_log=bits + 1)
+        settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, min_match=MIN_MATCH, **sizes)
+        padded = (FILLER * 8 + content + FILLER * (1 << bits) for content in (self.toxic, self.ordinary))
+        raw = (zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT) for data in padded)
+        return [zstandard.ZstdCompressor(dict_data=each, compression_params=settings).compress for each in raw]
+
+    def gain_meter(self) -> Callable[[pa.Array], list[np.ndarray]]:
+        """A function from texts to the bytes that the toxic dictionary saves, or loses, on each of their windows.
+
+        A phrase can only straddle two windows if the toxic dictionary shortens both. There a further window is
+        laid over the seam, and the first of the two counts with the larger gain.
+        """
+        toxic, ordinary = self.compressors()
+        plain_sizes = _sizes(toxic, [bytes(range(255, 255 - length, -1)) for length in range(WINDOW_BYTES + 1)])
 
         def gains(text):
-            windows = [window + WINDOW_PADDING for window in WINDOW.findall(marked_words(text).encode())]
-            sizes = np.fromiter(map(len, map(toxic, windows)), int, len(windows))
-            saved = plain_sizes[np.fromiter(map(len, windows), int, len(windows)) - len(WINDOW_PADDING)] - sizes
-            # Where the toxic dictionary found nothing to shorten, it cannot beat the ordinary one.
-            for at in np.flatnonzero(saved > 0):
-                saved[at] = len(ordinary(windows[at])) - sizes[at]
-            return np.maximum(saved, 0)
+            windows = WINDOW.findall(text)
+            sizes = _sizes(toxic, windows)
+            saved, is_shortened = _sizes(ordinary, windows) - sizes, sizes < plain_sizes[list(map(len, windows))]
+            if len(seams := np.flatnonzero(is_shortened[:-1] & is_shortened[1:])):
+                bridges = [_bridge(windows[at], windows[at + 1]) for at in seams]
+                saved[seams] = np.maximum(saved[seams], _sizes(ordinary, bridges) - _sizes(toxic, bridges))
+            return saved
+
+        return lambda texts: list(map(gains, markup.marked(texts)))
 
-        return gains
 
+def _sizes(compress: Callable[[bytes], bytes], windows: list[bytes]) -> np.ndarray:
+    return np.array([len(compress(window + WINDOW_PADDING)) for window in windows], int)
 
-def _compressor(content: bytes) -> Callable[[bytes], bytes]:
-    # The filler puts all content at distances of the same number of bits, so a match costs the same anywhere.
-    data = FILLER * 8 + content + FILLER * (DICTIONARY_BYTES * 2)
-    dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=MIN_MATCH, search_log=6, hash_log=17, chain_log=18, window_log=18
-    )
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+
+def _bridge(first: bytes, second: bytes) -> bytes:
+    """The whole words around the seam of two windows."""
+    halves = first[-WINDOW_BYTES // 2 :] + second[: WINDOW_BYTES // 2]
+    return halves[max(0, halves.find(b"<")) : halves.rfind(b">") + 1]
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct labelled ``texts`` in folds, and how often each fold's classes hold their ``words`` and ``stems``."""
+    """Distinct labelled ``texts`` in folds, and how often each fold's classes hold their ``terms`` and ``stems``."""
 
     texts: DataFrame
-    words: DataFrame
+    terms: DataFrame
     stems: DataFrame
+    terms_of_text: Column
     n_folds: int
+    training: Training
 
     @classmethod
-    def of(cls, labelled: DataFrame, label: str, n_folds: int) -> Examples:
-        """Prepare rows with a ``text`` and a ``label``, in one pass over them."""
+    def of(cls, labelled: DataFrame, label: str, n_folds: int, training: Training = Training()) -> Examples:
+        """Count all words of the rows with a ``text`` and a ``label``, and the phrases that toxic ones share."""
         texts = labelled.select(text_or_empty().alias("text"), (F.col(label).cast("int") == 1).alias("is_toxic"))
         texts = texts.dropna().distinct().withColumn("example", F.xxhash64("text"))
         texts = materialize(texts.withColumn("fold", F.pmod("example", F.lit(n_folds))))
-        words = texts.select("fold", "is_toxic", F.explode_outer(_distinct_words("text")).alias("word"))
+
+        hashes = chunked_udf(lambda: partial(markup.phrase_hashes, max_words=training.max_words), "ARRAY<BIGINT>")
+        phrases = texts.where("is_toxic").select(F.explode_outer(hashes("text")).alias("hash")).dropna()
+        shared = phrases.groupBy("hash").count().where(F.col("count") >= training.min_votes)
+        find = partial(markup.terms, max_words=training.max_words, phrases=Sieve.of(materialize(shared.select("hash"))))
+        terms_of_text = F.explode_outer(chunked_udf(lambda: find, "ARRAY<STRING>", CHUNK_SIZE)("text"))
 
         def by_fold(is_counted):
             return F.array(*(F.count_if(is_counted & (F.col("fold") == fold)) for fold in range(n_folds)))
 
         toxic, ordinary = by_fold(F.col("is_toxic")).alias("toxic"), by_fold(~F.col("is_toxic")).alias("ordinary")
-        words = materialize(words.dropna().groupBy("word").agg(toxic, ordinary))
-        stems = _with_stems(words).groupBy("stem").agg(*(vector_sum(name, n_folds).alias(name) for name in CLASSES))
-        return cls(texts, words, materialize(stems.where(element_sum("toxic") >= MIN_VOTES)), n_folds)
+        terms = texts.withColumn("term", terms_of_text).where(F.octet_length("term") <= training.max_term_bytes)
+        terms = materialize(terms.groupBy("term").agg(toxic, ordinary))
+        stems = _with_stems(terms).groupBy("stem").agg(*(vector_sum(name, n_folds).alias(name) for name in CLASSES))
+        stems = materialize(stems.where(element_sum("toxic") >= training.min_votes))
+        return cls(texts, terms, stems, terms_of_text, n_folds, training)
 
     def in_fold(self, fold: int) -> DataFrame:
         """The texts of one fold."""
@@ -119,16 +157,30 @@ class Examples:
 
         All are trained in the same jobs, in which the column ``left_out`` tells them apart.
         """
-        toxic_words = self._fitting(self._telling_words())
-        shared = F.posexplode_outer(_shared_pieces("word", toxic_words)).alias("left_out", "pieces")
-        pieces = self.words.select("ordinary", shared).withColumn("entry", F.explode("pieces"))
-        pieces = pieces.groupBy("left_out", "entry").agg(F.sum(_in_other_folds("ordinary")).alias("count"))
-        lookalikes = self._fitting(pieces.where("count > 0"))
-        return [DictionaryPair(*map(FILLER.join, entries)) for entries in zip(toxic_words, lookalikes)]
-
-    def _for_each_pair(self, counts: DataFrame) -> DataFrame:
+        base_rate, room = self._base_rate(), self.training.dictionary_bytes
+        elected = map(_without_echoes, self._most_frequent(self._toxic_terms(base_rate)))
+        toxic = [_fitting(_marked(rows), room) for rows in elected]
+        ordinary = map(_marked, self._most_frequent(self._ordinary_terms(base_rate)))
+
+        shared = F.posexplode_outer(_shared_pieces("term", toxic)).alias("left_out", "pieces")
+        pieces = self.terms.select("ordinary", shared).withColumn("entry", F.explode("pieces"))
+        pieces = pieces.groupBy("left_out", "entry").agg(F.sum(self._in_other_folds("ordinary")).alias("count"))
+        lookalikes = ([bytes(row.entry) for row in rows] for rows in self._most_frequent(pieces.where("count > 0")))
+        ordinary = (_fitting(first + second, room) for first, second in zip(lookalikes, ordinary))
+        return [DictionaryPair(*map(FILLER.join, entries)) for entries in zip(toxic, ordinary)]
+
+    def _in_other_folds(self, counts: str) -> Column:
+        return sum(F.when(F.col("left_out") != fold, F.col(counts)[fold]).otherwise(0) for fold in range(self.n_folds))
+
+    def _judged(self, counts: DataFrame, base_rate: Column) -> DataFrame:
+        """Counts for each pair, with their ``share`` of toxic examples and their ``strength``."""
         repeated = counts.withColumn("left_out", F.explode(F.lit(list(range(self.n_folds + 1)))))
-        return repeated.withColumns({name: _in_other_folds(name) for name in CLASSES})
+        toxic, ordinary = F.col("toxic"), F.col("ordinary")
+        share = F.try_divide(toxic, toxic + ordinary)
+        ratios = (toxic, F.try_divide(share, base_rate)), (ordinary, F.try_divide(1 - share, 1 - base_rate))
+        strength = sum(F.coalesce(count * F.log(ratio), F.lit(0)) for count, ratio in ratios)
+        repeated = repeated.withColumns({name: self._in_other_folds(name) for name in CLASSES})
+        return repeated.withColumns({"share": share, "strength": strength})
 
     def _base_rate(self) -> Column:
         """The share of toxic examples outside the fold ``left_out``."""
@@ -138,87 +190,100 @@ class Examples:
         others = sizes.sum(axis=0) - sizes
         return F.lit(others[:, 1] / np.maximum(1, others.sum(axis=1)))[F.col("left_out")]
 
-    def _telling_words(self) -> DataFrame:
-        """The words, as ``entry, count``, whose stem occurs in toxic examples far more than chance explains.
-
-        Near copies of one toxic text make all its rare words look like that. So each example votes only
-        for its strongest stems, and a stem needs the votes of several.
-        """
-        toxic, ordinary, base_rate = F.col("toxic"), F.col("ordinary"), self._base_rate()
-        share, most = F.try_divide(toxic, toxic + ordinary), MAX_STEMS * (self.n_folds + 1)
-        for_ordinary = F.coalesce(ordinary * F.log(F.try_divide(1 - share, 1 - base_rate)), F.lit(0))
-        strength = toxic * F.log(F.try_divide(share, base_rate)) + for_ordinary
-        stems, words = (self._for_each_pair(each).where(share >= MIN_TOXIC_SHARE) for each in (self.stems, self.words))
-        stems = stems.select("left_out", "stem", strength.alias("strength")).where(F.col("strength") >= MIN_STRENGTH)
+    def _toxic_terms(self, base_rate: Column) -> DataFrame:
+        """The elected terms, as ``left_out, entry, count, strength``."""
+        rules, most = self.training, self.training.max_candidates * (self.n_folds + 1)
+        leans_toxic = F.col("share") >= rules.min_toxic_share
+        stems, terms = (self._judged(counts, base_rate).where(leans_toxic) for counts in (self.stems, self.terms))
+        stems = stems.select("left_out", "stem", "strength").where(F.col("strength") >= rules.min_strength)
         stems = stems.orderBy(F.desc("strength"), "stem", "left_out").limit(most)
 
-        words = _with_stems(words).join(F.broadcast(stems), ["left_out", "stem"]).groupBy("left_out", "word", "toxic")
-        words = words.agg(F.expr("min(struct(-strength AS weakness, stem)) AS best"))
-        words = F.broadcast(materialize(words.orderBy("best", F.desc("toxic"), "word", "left_out").limit(most)))
-
-        seen = self.texts.where("is_toxic").withColumn("word", F.explode_outer(_distinct_words("text")))
-        ballots = seen.join(words, "word").where("fold != left_out").select("example", "left_out", "best").distinct()
-        place = F.row_number().over(Window.partitionBy("example", "left_out").orderBy("best"))
-        votes = ballots.withColumn("place", place).where(F.col("place") <= VOTES_PER_EXAMPLE)
-        elected = votes.groupBy("left_out", "best").count().where(F.col("count") >= MIN_VOTES)
-        elected = elected.join(words, ["left_out", "best"])
-        return elected.selectExpr("left_out", "binary(word) AS entry", "toxic AS count")
-
-    def _fitting(self, entries: DataFrame) -> list[list[bytes]]:
-        """For each pair, the most frequent of ``entry, count`` that fit a dictionary, the most frequent last."""
-        contents, room = [[] for _ in range(self.n_folds + 1)], [DICTIONARY_BYTES] * (self.n_folds + 1)
-        for row in entries.orderBy(F.desc("count"), "entry", "left_out").take(MAX_ENTRIES * len(contents)):
-            room[row.left_out] -= len(row.entry) + len(FILLER)
-            if room[row.left_out] > 0:
-                contents[row.left_out].append(bytes(row.entry))
-        return [content[::-1] for content in contents]
-
-
-def _in_other_folds(counts: str) -> Column:
-    return element_sum(counts) - F.coalesce(F.get(counts, "left_out"), F.lit(0))
-
-
-def _distinct_words(text: str) -> Column:
-    def words_of(text):
-        return list({word[:MAX_WORD_CHARS] for word in set(marked_words(text).replace("><", "> <").split())})
-
-    def per_chunk(texts):
-        return pa.array(map(words_of, texts.to_pylist()), pa.list_(pa.string()))
-
-    return chunked_udf(lambda: per_chunk, "ARRAY<STRING>")(text)
-
-
-def _with_stems(words: DataFrame) -> DataFrame:
-    stems = F.array_distinct(F.array(*(F.substring("word", 1, chars) for chars in STEM_CHARS)))
-    return words.withColumn("stem", F.explode(stems))
-
-
-def _shared_pieces(word: str, word_lists: list[list[bytes]]) -> Column:
-    """For each list of toxic words, the longest pieces of a word outside it that they would match."""
+        terms = _with_stems(terms.drop("strength")).join(F.broadcast(stems), ["left_out", "stem"])
+        terms = terms.groupBy("left_out", "term", "toxic").agg(F.expr("max(struct(strength, stem)) AS best"))
+        terms = F.broadcast(materialize(terms.orderBy(F.desc("best"), F.desc("toxic"), "term", "left_out").limit(most)))
+
+        seen = self.texts.where("is_toxic").withColumn("term", self.terms_of_text)
+        ballots = seen.join(terms, "term").where("fold != left_out").select("example", "left_out", "best").distinct()
+        is_phrase, voter = F.col("best.stem").contains(" "), ("example", "left_out")
+        place = F.row_number().over(Window.partitionBy(*voter, is_phrase).orderBy(F.desc("best")))
+        least = F.max("best.strength").over(Window.partitionBy(*voter)) * rules.min_phrase_strength
+        is_cast = (place <= rules.votes_per_example) & (~is_phrase | (F.col("best.strength") >= least))
+        votes = ballots.withColumn("is_cast", is_cast).where("is_cast").groupBy("left_out", "best").count()
+        elected = votes.where(F.col("count") >= rules.min_votes).join(terms, ["left_out", "best"])
+        return elected.selectExpr("left_out", "term AS entry", "toxic AS count", "best.strength")
+
+    def _ordinary_terms(self, base_rate: Column) -> DataFrame:
+        """The terms that set ordinary examples apart, as ``left_out, entry, count``."""
+        odds, toxic_share = F.try_divide(base_rate, 1 - base_rate), self.training.min_toxic_share
+        leans_ordinary = F.col("toxic") * toxic_share <= F.col("ordinary") * odds * odds * (1 - toxic_share)
+        terms = self._judged(self.terms, base_rate).where(leans_ordinary & (F.col("share") < base_rate))
+        terms = terms.where(F.col("strength") >= self.training.min_strength)
+        return terms.selectExpr("left_out", "term AS entry", "ordinary AS count")
+
+    def _most_frequent(self, entries: DataFrame) -> list[list[Row]]:
+        """For each pair, about as many of its rows as a dictionary could hold, by falling ``count``."""
+        most = self.training.dictionary_bytes // MIN_MATCH * (self.n_folds + 1)
+        rows = entries.orderBy(F.desc("count"), "entry", "left_out").take(most)
+        return [[row for row in rows if row.left_out == pair] for pair in range(self.n_folds + 1)]
+
+
+def _marked(rows: list[Row]) -> list[bytes]:
+    return markup.marked(pa.array([row.entry for row in rows], pa.string()))
+
+
+def _fitting(entries: list[bytes], room: int) -> list[bytes]:
+    """The first entries that fit, with the very first last, where the compressor looks first."""
+    ends = np.cumsum([len(entry) + len(FILLER) for entry in entries])
+    return entries[: np.searchsorted(ends, room)][::-1]
+
+
+def _without_echoes(rows: list[Row]) -> list[Row]:
+    """Leave out the terms that owe their standing to a stronger one, which is part of them or always around them."""
+    by_term, echoes = {row.entry: row for row in rows}, set()
+    for whole in rows:
+        words = whole.entry.split(" ")
+        for start, end in combinations(range(len(words) + 1), 2):
+            part = by_term.get(" ".join(words[start:end]), whole)
+            if part.strength > whole.strength:
+                echoes.add(whole)
+            elif part.strength < whole.strength and part["count"] == whole["count"]:
+                echoes.add(part)
+    return [row for row in rows if row not in echoes]
+
+
+def _with_stems(terms: DataFrame) -> DataFrame:
+    """Each term with each ``stem``: itself, closed by a bracket, and for a word its beginnings."""
+    whole = F.concat("term", F.lit(">"))
+    beginnings = F.array_distinct(F.array(whole, *(F.substring(whole, 1, chars) for chars in STEM_CHARS)))
+    return terms.withColumn("stem", F.explode(F.when(whole.contains(" "), F.array(whole)).otherwise(beginnings)))
+
+
+def _shared_pieces(term: str, entry_lists: Sequence[list[bytes]]) -> Column:
+    """For each list of toxic entries, the longest pieces of a term that they would match."""
 
     def prepare():
-        finders, nested = list(map(_piece_finder, word_lists)), pa.list_(pa.list_(pa.binary()))
-        return lambda words: pa.array([[find(data) for find in finders] for data in words.to_pylist()], nested)
+        finders, nested = list(map(_piece_finder, entry_lists)), pa.list_(pa.list_(pa.binary()))
+        return lambda terms: pa.array([[find(data) for find in finders] for data in markup.marked(terms)], nested)
 
-    return chunked_udf(prepare, "ARRAY<ARRAY<BINARY>>")(F.col(word).cast("binary"))
+    return chunked_udf(prepare, "ARRAY<ARRAY<BINARY>>")(term)
 
 
-def _piece_finder(toxic_words: list[bytes]) -> Callable[[bytes], list[bytes]]:
+def _piece_finder(entries: list[bytes]) -> Callable[[bytes], list[bytes]]:
+    """Finds the pieces of a term that match the entries. A term that holds a whole entry is no lookalike."""
     # The automaton takes strings, so bytes pass through it as Latin-1. The filler keeps it from being empty.
-    automaton, listed = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set(toxic_words)
-    for entry in (FILLER * MIN_MATCH, *toxic_words):
-        for start in range(len(entry)):
-            for end in range(start + MIN_MATCH, len(entry) + 1):
-                automaton.add_word(entry[start:end].decode("latin-1"))
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for entry in (each.decode("latin-1") for each in (FILLER * MIN_MATCH, *entries)):
+        for piece in (entry, *(entry[start : start + MIN_MATCH] for start in range(len(entry) - MIN_MATCH + 1))):
+            automaton.add_word(piece)
     automaton.make_automaton()
 
     def find(data):
-        ends = {last + 1 - length: last + 1 for last, length in automaton.iter(data.decode("latin-1"))}
-        pieces, covered = [], len(data) if data in listed else 0
-        for start in sorted(ends):
-            if ends[start] > covered:
-                covered = ends[start]
-                pieces.append(data[start:covered])
-        return pieces
+        spans = []
+        for last, length in automaton.iter(data.decode("latin-1")):
+            if length > MIN_MATCH:
+                return []
+            start = spans.pop()[0] if spans and spans[-1][1] == last else last + 1 - length
+            spans.append((start, last + 1))
+        return [data[start:end] for start, end in spans]
 
     return find

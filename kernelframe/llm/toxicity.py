@@ -1,13 +1,15 @@
 """Toxicity scores from how much better a text compresses with a toxic dictionary than with an ordinary one.
 
 A text is cut into windows of a few words, and each window is compressed with both zstandard dictionaries.
-Its gain is the number of bytes that the toxic one saves. Gains above a threshold add up over a passage, and
-the worst passage is the text's evidence, which a logistic curve turns into a score. Threshold and curve
-are calibrated on examples that the dictionaries have not seen.
+Its gain is the number of bytes that the toxic one saves, and negative where the ordinary one does better. Gains
+above a threshold add up over a passage, and the worst passage is the text's evidence. A logistic curve weighs it
+against that passage's length and losses. Threshold and curve are calibrated on examples that the dictionaries
+have not seen.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import collect_small
 from kernelframe.llm.chunks import chunked_udf, offsets_of
 from kernelframe.llm.columns import text_or_empty
-from kernelframe.llm.dictionaries import DictionaryPair, Examples
+from kernelframe.llm.dictionaries import CHUNK_SIZE, DictionaryPair, Examples, Training
 
 # The score of a text that is as likely toxic as not.
 TOXIC_SCORE = 0.7
@@ -27,16 +29,21 @@ TOXIC_SCORE = 0.7
 THRESHOLDS = (0, 1, 2, 3, 4)
 PASSAGE_WINDOWS = 64
 CALIBRATION_FOLDS = 3
-# Where the curve's weights start, and stay if there are no examples: constant, evidence, length.
-PRIOR_WEIGHTS = np.array([-3.0, 2.0, 0.0])
+# What is measured of a passage, and to how many decimals for the calibration.
+MEASURES = {"evidence": 1, "length": 1, "losses": 0}
+# Where the curve's weights start, and stay if there are no examples: a constant, then one for each measure.
+PRIOR_WEIGHTS = np.array([-3.0, 2.0, 0.0, 0.0])
 PRIOR_STRENGTH = 0.3
 NEWTON_STEPS = 200
 
 
 def _measures(gains: np.ndarray, threshold: int) -> list[float]:
-    """The evidence in a text's worst passage and that passage's length in windows, both as logarithms."""
+    """The logarithms of the gains in a text's worst passage, of its length in windows, and of its losses."""
     totals, span = offsets_of(np.maximum(gains - threshold, 0)), min(len(gains), PASSAGE_WINDOWS)
-    return [np.log1p((totals[span:] - totals[: len(totals) - span]).max()), np.log1p(span)]
+    evidence = totals[span:] - totals[: len(totals) - span]
+    start = evidence.argmax()
+    losses = np.maximum(-threshold - gains[start : start + span], 0).sum()
+    return [math.log1p(evidence[start]), math.log1p(span), math.log1p(losses)]
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -52,17 +59,17 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, label: str = "toxic") -> ToxicityModel:
+    def fit(cls, labelled: DataFrame, label: str = "toxic", training: Training = Training()) -> ToxicityModel:
         """Learn from every row with a ``text`` and a ``label`` of 1 (toxic) or 0.
 
         Null labels are ignored, and equal texts with equal labels count once. Without toxic examples,
         no text scores as toxic.
         """
-        examples = Examples.of(labelled, label, CALIBRATION_FOLDS)
+        examples = Examples.of(labelled, label, CALIBRATION_FOLDS, training)
         *blind, dictionaries = examples.train()
         measured = reduce(DataFrame.union, (_measure(examples.in_fold(fold), pair) for fold, pair in enumerate(blind)))
         # Rounded logarithms take few values, however many examples there are.
-        rounded = [F.round(name, 1).alias(name) for name in ("evidence", "length")]
+        rounded = [F.round(name, decimals).alias(name) for name, decimals in MEASURES.items()]
         cells = collect_small(measured.groupBy("threshold", "is_toxic", *rounded).count(), "the calibration table")
         cells = cells.sort_by([(name, "ascending") for name in cells.column_names])
         fits = [_fit_curve(cells.filter(cells["threshold"].to_numpy() == threshold)) for threshold in THRESHOLDS]
@@ -80,14 +87,14 @@ class ToxicityModel:
             gains_of = self.dictionaries.gain_meter()
 
             def scores(texts):
-                measures = np.array([_measures(gains_of(text), self.threshold) for text in texts.to_pylist()])
+                measures = np.array([_measures(gains, self.threshold) for gains in gains_of(texts)])
                 logits = constant + measures @ self.weights[1:]
                 # However common toxic examples were, a text without any evidence is not called toxic.
                 return pa.array(_logistic(np.where(measures[:, 0] > 0, logits, np.minimum(logits, 0))))
 
             return scores
 
-        return chunked_udf(prepare, "DOUBLE")(text_or_empty(text))
+        return chunked_udf(prepare, "DOUBLE", CHUNK_SIZE)(text_or_empty(text))
 
     def drop_toxic(self, docs: DataFrame, max_score: float = TOXIC_SCORE) -> DataFrame:
         """The documents that score below ``max_score``."""
@@ -95,23 +102,24 @@ class ToxicityModel:
 
 
 def _measure(examples: DataFrame, dictionaries: DictionaryPair) -> DataFrame:
-    """Each example's ``is_toxic, threshold, evidence, length``, once for every threshold."""
+    """Each example's ``is_toxic, threshold`` and measures, once for every threshold."""
 
     def prepare():
         gains_of = dictionaries.gain_meter()
         return lambda texts: pa.array(
-            [[_measures(gains, threshold) for threshold in THRESHOLDS] for gains in map(gains_of, texts.to_pylist())]
+            [[_measures(gains, threshold) for threshold in THRESHOLDS] for gains in gains_of(texts)]
         )
 
-    measured = examples.select("is_toxic", F.posexplode_outer(chunked_udf(prepare, "ARRAY<ARRAY<DOUBLE>>")("text")))
+    by_threshold = chunked_udf(prepare, "ARRAY<ARRAY<DOUBLE>>", CHUNK_SIZE)("text")
+    measured = examples.select("is_toxic", F.posexplode_outer(by_threshold))
     threshold = F.lit(list(THRESHOLDS))[F.col("pos")].alias("threshold")
-    return measured.select("is_toxic", threshold, F.expr("col[0] AS evidence"), F.expr("col[1] AS length"))
+    return measured.select("is_toxic", threshold, *(F.col("col")[at].alias(name) for at, name in enumerate(MEASURES)))
 
 
 def _fit_curve(cells: pa.Table) -> tuple[float, np.ndarray]:
     """The loss and the weights of a logistic regression on counted examples, drawn towards the prior."""
-    toxic, evidence, length, counts = (cells[name].to_numpy() for name in ("is_toxic", "evidence", "length", "count"))
-    features, weights = np.column_stack([np.ones(len(cells)), evidence, length]), PRIOR_WEIGHTS
+    toxic, counts, *measures = (cells[name].to_numpy() for name in ("is_toxic", "count", *MEASURES))
+    features, weights = np.column_stack([np.ones(len(cells)), *measures]), PRIOR_WEIGHTS
     for _ in range(NEWTON_STEPS):
         chance = _logistic(features @ weights)
         gradient = features.T @ (counts * (chance - toxic)) + PRIOR_STRENGTH * (weights - PRIOR_WEIGHTS)
