@@ -16,7 +16,7 @@ from kernelframe.functions.batches import arrow_schema, to_batch
 from kernelframe.functions.runtime import settle_worker
 from kernelframe.llm.keys import MIN_ROWS_PER_SALT
 from kernelframe.operators.joins import Salting
-from kernelframe.storage import materialize
+from kernelframe.storage import Succession, materialize
 
 LINKS = "node BIGINT, other BIGINT"
 CONTRACTED_LINKS = 1 << 20
@@ -27,11 +27,12 @@ def connected_components(links: DataFrame, n_nodes: int) -> DataFrame:
 
     ``n_nodes`` is about how many nodes there are, and only sizes the tasks.
     """
+    link_tables, node_tables = Succession(), Succession()
     while True:
-        links = materialize(_contracted(_downward(links)), n_nodes)
+        links = link_tables.save(_contracted(_downward(links)), n_nodes)
         ends = links.union(links.select("other", "node")).groupBy("node")
         parent, has_rival = F.least("node", F.min("other")).alias("parent"), F.min("other") < F.max("other")
-        nodes = materialize(ends.agg(parent, has_rival.alias("has_rival"), F.count("*").alias("degree")), n_nodes)
+        nodes = node_tables.save(ends.agg(parent, has_rival.alias("has_rival"), F.count("*").alias("degree")), n_nodes)
         unsettled, max_degree = nodes.agg(F.expr("count_if(parent < node AND has_rival)"), F.max("degree")).first()
         if not unsettled:
             return materialize(nodes.where("parent < node").selectExpr("node", "parent AS other"), n_nodes)

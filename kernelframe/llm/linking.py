@@ -2,8 +2,9 @@
 
 Nodes meet in cells of bounded size, and a cell returns only a spanning forest of its links. A group that
 fits one cell is settled there. A larger one is cut into blocks that all get the group's pivot, which joins
-a crowd of alike nodes into one core with linear work. Only the nodes left outside the core then meet the
-rest of their group, block by block. So no link between different components is missed.
+a crowd of alike nodes into one core with linear work. A group that leaves many strays outside its core is
+then taken apart by a test that parts no linked nodes, and its parts are treated the same way. The strays that
+remain meet the rest of their group, block by block. So no link between different components is missed.
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import arrow_schema, to_batch
 from kernelframe.functions.runtime import settle_worker
 from kernelframe.llm.components import LINKS, connected_components, with_components
-from kernelframe.llm.keys import join_groups
+from kernelframe.llm.keys import MIN_ROWS_PER_SALT, join_groups
+from kernelframe.operators.joins import Salting
 from kernelframe.session import task_slots
 from kernelframe.storage import materialize
 
 # Takes the payloads of a cell. Returns a function that tells which of some others a member is linked to.
 Comparison = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Takes ``node, load`` and the payloads. Returns members for :func:`lay_out`, with all linked nodes in one group.
+Regrouping = Callable[[DataFrame, DataFrame], DataFrame]
+# Up to so many blocks of strays meet their whole group, which is then cheaper than taking it apart.
+FEW_STRAY_BLOCKS = 3
 
 
 def lay_out(members: DataFrame) -> DataFrame:
@@ -42,34 +48,61 @@ def lay_out(members: DataFrame) -> DataFrame:
     return materialize(join_groups(members.drop("weight"), groups, "group", "size", "node"), n_members)
 
 
-def components_within(placed: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
-    """The components, as :func:`connected_components` gives them, of all links inside any of the groups.
+def rough_components(placed: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
+    """Components that hold every link inside any of the groups, from linear work.
 
-    ``placed`` comes from :func:`lay_out`, and ``payloads`` has each ``node`` with its binary ``payload``.
+    A group that fits one cell is compared, and a larger one counts as linked throughout. ``placed`` comes
+    from :func:`lay_out`, and ``payloads`` has each ``node`` with its binary ``payload``.
     """
+    cells = placed.where("n_blocks = 1").groupBy("group").agg(F.collect_list("node").alias("nodes"))
+    compared = _forests(cells, payloads.withColumn("component", F.col("node")), comparison)
+    return connected_components(compared.union(placed.where("n_blocks > 1").select("node", "pivot")), payloads.count())
+
+
+def components_within(placed: DataFrame, payloads: DataFrame, comparison: Comparison, regroup: Regrouping) -> DataFrame:
+    """The exact components, as :func:`connected_components` gives them, of the links inside disjoint groups."""
+    n_nodes = payloads.count()
+
+    def extended(components, cells, salting=Salting(None)):
+        further = _forests(cells, with_components(payloads, components), comparison, salting)
+        return connected_components(components.union(further), n_nodes)
+
+    components = extended(placed.select("node", "pivot").toDF("node", "other").limit(0), *_pivot_cells(placed))
+    members, most_blocks = _unsettled(placed, components)
+    if most_blocks > FEW_STRAY_BLOCKS:
+        has_many = F.col("stray_blocks") > FEW_STRAY_BLOCKS
+        parts = lay_out(regroup(materialize(members.where(has_many).select("node", "load"), n_nodes), payloads))
+        components = extended(components, *_pivot_cells(parts))
+        members, most_blocks = _unsettled(parts.unionByName(members.where(~has_many), True), components)
+    return extended(components, _stray_cells(members)) if most_blocks else components
+
+
+def _pivot_cells(placed: DataFrame) -> tuple[DataFrame, Salting]:
+    """One cell for each block with its group's pivot, and the salting of the pivots that are in very many."""
     blocks = placed.groupBy("group", "pivot", _block("n_blocks")).agg(F.collect_list("node").alias("nodes"))
+    pivots = placed.where("node = pivot AND n_blocks > 1").select("node", "n_blocks")
     cells = blocks.select(F.array_union("nodes", F.array("pivot")).alias("nodes"))
-    n_nodes, unlinked = payloads.count(), payloads.withColumn("component", F.col("node"))
-    components = connected_components(_forests(cells, unlinked, comparison), n_nodes)
+    return cells, Salting.from_counts(pivots, MIN_ROWS_PER_SALT)
+
 
-    large = placed.where("n_blocks > 1").select("group", "node", "load")
+def _unsettled(placed: DataFrame, components: DataFrame) -> tuple[DataFrame | None, int]:
+    """The members of the large groups that have several components, and the most blocks of strays in any."""
+    large = placed.where("n_blocks > 1").select("group", "node", "load", "n_blocks")
     if not (n_large := large.count()):
-        return components
+        return None, 0
     large = materialize(with_components(large, components), n_large)
     parts = large.groupBy("group", "component").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
-    unsettled = parts.groupBy("group").agg(
+    groups = parts.groupBy("group").agg(
         F.sum("size").alias("size"),
         F.count("*").alias("n_components"),
         F.max_by("component", "load").alias("core"),
         _n_blocks(F.max("load")).alias("core_blocks"),
         _n_blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    unsettled = materialize(unsettled.where("n_components > 1"), n_large)
-    if not unsettled.count():
-        return components
-    cells = _stray_cells(join_groups(large, unsettled, "group", "size", "node"))
-    further = _forests(cells, with_components(payloads, components), comparison)
-    return connected_components(components.union(further), n_nodes)
+    groups = materialize(groups.where("n_components > 1"), n_large)
+    if not (most_blocks := groups.agg(F.max("stray_blocks")).first()[0]):
+        return None, 0
+    return join_groups(large, groups, "group", "size", "node"), most_blocks
 
 
 def _n_blocks(load: Column) -> Column:
@@ -93,7 +126,9 @@ def _stray_cells(members: DataFrame) -> DataFrame:
     return cells.agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
 
 
-def _forests(cells: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
+def _forests(
+    cells: DataFrame, payloads: DataFrame, comparison: Comparison, salting: Salting = Salting(None)
+) -> DataFrame:
     """For each distinct cell of ``nodes``, just enough links between their known ``component`` values."""
     layout = arrow_schema(LINKS)
 
@@ -108,7 +143,8 @@ def _forests(cells: DataFrame, payloads: DataFrame, comparison: Comparison) -> D
 
     distinct = cells.select(F.sort_array("nodes").alias("nodes")).distinct()
     members = distinct.select(F.xxhash64("nodes").alias("cell"), "nodes")
-    members = members.select("cell", F.explode_outer("nodes").alias("node")).join(payloads, "node")
+    members = members.select("cell", F.explode_outer("nodes").alias("node"))
+    members = salting.join(members, payloads.hint("merge"), "node", by="cell")
     # A stated number of tasks keeps Spark from merging them by size, which says little about their work.
     gathered = members.repartition(task_slots(cells.sparkSession), "cell").groupBy("cell")
     return gathered.agg(F.collect_list(F.struct("component", "payload")).alias("members")).mapInArrow(per_task, LINKS)

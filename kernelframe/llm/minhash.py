@@ -51,15 +51,6 @@ def shingles(text: Column | str, width: int) -> Column:
     return chunked_udf(lambda: per_chunk, "BINARY")(text_or_empty(text))
 
 
-def unpacked(sets: Column | str) -> Column:
-    """The result of :func:`shingles` as an array of hashes."""
-
-    def per_chunk(packed):
-        return pa.array([np.frombuffer(data, np.int64) for data in packed.to_pylist()], pa.list_(pa.int64()))
-
-    return chunked_udf(lambda: per_chunk, "ARRAY<BIGINT>")(sets)
-
-
 def family(text: Column | str = "text", width: int = 5, n_least: int = 2) -> Column:
     """A key that copies share, and texts of Jaccard similarity ``s`` with a chance of about ``s ** n_least``.
 

@@ -2,9 +2,9 @@
 
 1. Documents with equal shingle sets collapse into one node, so copies cost nothing further.
 2. The multi-index brings together all nodes whose signatures lie within its radius. Those pairs are not
-   listed but joined into neighbourhoods.
+   listed but joined into neighbourhoods, and a bucket too full to be compared joins one as a whole.
 3. Only the texts in a neighbourhood are read again, and the groups are the components of the exact
-   Jaccard test within it.
+   Jaccard test within it. Pages that only share a template are told apart by their rarest shingles.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. A text without words, a null one
 included, is linked with nothing.
@@ -18,15 +18,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelframe.llm import minhash
+from kernelframe.llm import minhash, rare_shingles
 from kernelframe.llm.columns import doc_key
 from kernelframe.llm.components import with_components
 from kernelframe.llm.keys import KeyFilter, join_groups
-from kernelframe.llm.linking import components_within, lay_out
+from kernelframe.llm.linking import components_within, lay_out, rough_components
 from kernelframe.session import task_slots
 from kernelframe.storage import materialize
 
-BLOCK_SIGNATURES = 512
+BLOCK_SIGNATURES = 128
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 1 << 18
 
@@ -70,7 +70,7 @@ class NearDuplicates:
         decisions = materialize(grouped.selectExpr("doc", "doc = first.doc AS stays").distinct())
         rows = docs.select(F.struct("*").alias("row"), doc_key())
         listed, alone = KeyFilter.of(decisions, "doc").split(rows, "doc")
-        staying = listed.join(decisions.where("NOT stays"), "doc", "left_anti").dropDuplicates(["doc"])
+        staying = listed.dropDuplicates(["doc"]).join(decisions.where("NOT stays"), "doc", "left_anti")
         return alone.select("row.*").union(staying.select("row.*"))
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ class NearDuplicates:
         shared = KeyFilter.of(filed.groupBy("group").count().where("count > 1"), "group")
         members = _merged_buckets(materialize(shared.narrow(filed, "group")))
         placed = lay_out(members.selectExpr("group", "node", f"1D / {BLOCK_SIGNATURES} AS load", "-node AS weight"))
-        close = components_within(placed, signatures.toDF("node", "payload"), index.within_radius)
+        close = rough_components(placed, signatures.toDF("node", "payload"), index.within_radius)
 
         # The original of many edited copies is in the fullest buckets, which makes it the best pivot.
         centrality = members.groupBy("node").agg(F.sum("company").alias("weight"))
@@ -118,7 +118,8 @@ class NearDuplicates:
         texts = KeyFilter.of(members, "doc").narrow(docs.select(doc_key(), "text"), "doc").dropDuplicates(["doc"])
         sets = texts.join(members, "doc").select("node", minhash.shingles("text", self.width).alias("payload"))
         comparison = partial(minhash.jaccard_at_least, self.threshold)
-        return components_within(lay_out(members.drop("doc")), materialize(sets), comparison)
+        regroup = partial(rare_shingles.regroup, self.threshold)
+        return components_within(lay_out(members.drop("doc")), materialize(sets), comparison, regroup)
 
 
 def _merged_buckets(filed: DataFrame) -> DataFrame:
@@ -130,5 +131,5 @@ def _merged_buckets(filed: DataFrame) -> DataFrame:
     """
     n_filed = filed.count()
     buckets = filed.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    members = filed.join(materialize(buckets.where("size > 1"), n_filed), "group")
+    members = filed.join(materialize(buckets.where("size > 1"), n_filed).hint("merge"), "group")
     return materialize(members.groupBy("least", "node").sum("size").toDF("group", "node", "company"), n_filed)

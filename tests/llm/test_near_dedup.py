@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
-from kernelframe.llm import components, minhash, near_dedup, queries, sql
+from kernelframe.llm import components, linking, minhash, near_dedup, queries, rare_shingles, sql
 from kernelframe.llm.near_dedup import NearDuplicates
 from tests.llm import corpus
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, working_tables
 
 
 def smallest_reachable(nodes, links):
@@ -56,6 +57,41 @@ def test_no_link_is_lost_in_a_crowd_or_a_chain_of_many_blocks(spark, monkeypatch
     assert dict(result.select("doc_id", "component_id").collect()) == expected
 
 
+def page(number, n_own):
+    """A template of 90 words, followed by the page's own."""
+    return " ".join([*(f"t{n}" for n in range(90)), *(f"p{number}-{n}" for n in range(n_own))])
+
+
+def test_the_query_matches_all_pairs_on_pages_around_the_threshold(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", 16)
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 8)
+    monkeypatch.setattr(rare_shingles, "COMMON_SHINGLES", 80)
+    texts = [page(number, 4 + number % 16) for number in range(160)]
+    texts += [page(number, 25 + number % 21) for number in range(0, 160, 3)]
+    texts += [corpus.edited(page(500, 0), n, 89 - n, 3 * n % 90, mark=f"m{n}") for n in range(30)]
+    result = queries.near_duplicates(spark, corpus.write(tmp_path, list(enumerate(texts))))
+    expected = brute_force(texts, 3, 85)
+    assert 80 < len(set(expected.values())) < 160
+    assert dict(result.select("doc_id", "component_id").collect()) == expected
+
+
+def test_the_work_on_pages_of_one_template_grows_in_proportion(spark, monkeypatch):
+    forests, shuffled = linking._forests, Counter()
+
+    def counting(cells, payloads, comparison, *salting):
+        kind = "sets" if isinstance(comparison, partial) else "signatures"
+        shuffled[kind, n_pages] += cells.selectExpr("sum(size(nodes))").first()[0] or 0
+        return forests(cells, payloads, comparison, *salting)
+
+    monkeypatch.setattr(linking, "_forests", counting)
+    for n_pages in (2000, 16_000):
+        rows = [(n, page(n, 14)) for n in range(n_pages)] + [(n_pages + n, page(n, 16)) for n in range(0, n_pages, 100)]
+        groups = NearDuplicates(3, 0.85).groups(spark.createDataFrame(corpus.table_of(rows)))
+        dropped = dict(groups.where("NOT kept").select("doc_id", "component_id").collect())
+        assert dropped == {n_pages + n: n for n in range(0, n_pages, 100)}
+        assert shuffled["sets", n_pages] <= 1.1 * n_pages and shuffled["signatures", n_pages] <= 16 * n_pages
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = corpus.prose(1, 200)
     rows = [(5, text), (3, corpus.edited(text, 7)), (3, corpus.edited(text, 7)), (None, text), (8, ""), (9, None)]
@@ -92,6 +128,8 @@ def test_components_of_a_path_and_a_hot_star(spark, monkeypatch):
     monkeypatch.setattr(components, "_contracted", lambda links: links)
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 900)), (1000, 1000)]
+    before = working_tables(spark)
     result = components.connected_components(spark.createDataFrame(links, components.LINKS), 900)
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert sorted(result.collect()) == sorted((node, root) for node, root in expected.items() if node != root)
+    assert working_tables(spark) - before <= 3
