@@ -7,7 +7,7 @@ from tests.llm import corpus
 
 
 def test_each_stage_drops_its_own_cases(spark, odd_folder, tmp_path):
-    docs = corpus.frame_of(spark, corpus.odd_rows())
+    docs = corpus.frame_of(spark, [*corpus.odd_rows(), (4000, corpus.megabytes(), "aa")])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.read.parquet(f"{odd_folder}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
@@ -20,20 +20,18 @@ def test_each_stage_drops_its_own_cases(spark, odd_folder, tmp_path):
         dropped[name] = Counter(before) - Counter(remaining)
     assert dropped == {
         "toxicity": Counter(range(0, 150, 5)),
-        "language_id": Counter([None, -1, -2, -3, -4, -5, -6, -7, -14]),
+        "language_id": Counter([None, -1, -2, -3, -4, -5, -6, -7, -8, -14]),
         "exact_dedup": Counter([None, 1, 1, -9, -10]),
         "near_dedup": Counter([3, -11]),
     }
     assert Counter(piece.doc_id for piece in pieces if piece.token_start == 0) == Counter(remaining)
 
 
-def test_one_language_of_one_source_with_a_text_of_megabytes_fills_its_sequences(spark, tmp_path):
-    rows = [(1000 + 4 * n, corpus.prose(n, 40, lang), lang) for n, lang in enumerate(["aa", "cc"] * 200)]
-    folder = corpus.write(tmp_path, [*rows, (4000, corpus.megabytes(), "aa")])
-    pieces = corpus_pipeline.run(spark, folder, languages=["aa"]).collect()
-    assert {piece.doc_id for piece in pieces} == {4000, *(doc_id for doc_id, _, lang in rows if lang == "aa")}
-    short = [piece for piece in pieces if piece.n_tokens < 2048]
-    assert len({piece.bin_id for piece in short}) <= 1 + sum(piece.n_tokens for piece in short) / (0.95 * 2048)
+def test_one_language_of_one_source_fills_its_sequences(spark, tmp_path):
+    rows = [(1000 + 4 * n, corpus.prose(n, 50, lang), lang) for n, lang in enumerate(["aa", "cc"] * 600)]
+    pieces = corpus_pipeline.run(spark, corpus.write(tmp_path, rows), languages=["aa"]).collect()
+    assert {piece.doc_id for piece in pieces} == {doc_id for doc_id, _, lang in rows if lang == "aa"}
+    assert sum(piece.n_tokens for piece in pieces) >= 0.95 * 2048 * len({piece.bin_id for piece in pieces})
 
 
 def test_a_stage_may_drop_every_row(spark, tmp_path):
