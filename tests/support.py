@@ -131,5 +131,5 @@ def with_stage_sizes(spark, action):
 
 
 def working_tables(spark):
-    """How many tables and checkpoints the shared folder holds."""
-    return len(list(Path(shared_folder(spark).removeprefix("file:")).iterdir()))
+    """How many tables the shared folder holds, apart from the checkpoints, which Spark clears away itself."""
+    return sum(not path.name.startswith("rdd-") for path in Path(shared_folder(spark).removeprefix("file:")).iterdir())
