@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, compress
 
 import ahocorasick
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kernelframe.functions.vectors import element_sum, vector_sum
 from kernelframe.llm import markup
-from kernelframe.llm.chunks import chunked_udf
+from kernelframe.llm.chunks import MIX_MULTIPLIER, chunked_udf, offsets_of
 from kernelframe.llm.columns import text_or_empty
 from kernelframe.llm.sieve import Sieve
 from kernelframe.storage import materialize
@@ -35,7 +35,10 @@ WINDOW = re.compile(rb".{1,%d}>|.{1,%d}" % (WINDOW_BYTES - 1, WINDOW_BYTES), re.
 # A block that shrinks too little is stored raw, which would hide a small saving; this run always shrinks.
 WINDOW_PADDING = b"\0" * 24
 FILLER = b"\1"
-CHUNK_SIZE = 1 << 20
+CHUNK_SIZE = 2 << 20
+# A hashed table tells which dictionary, if any, may hold a string.
+SLOT_BITS = 21
+ONLY_ORDINARY, IN_TOXIC = 1, 2
 
 CLASSES = ("toxic", "ordinary")
 # Words are judged by their stems too: their first so many characters.
@@ -86,26 +89,43 @@ class DictionaryPair:
     def gain_meter(self) -> Callable[[pa.Array], list[np.ndarray]]:
         """A function from texts to the bytes that the toxic dictionary saves, or loses, on each of their windows.
 
-        A phrase can only straddle two windows if the toxic dictionary shortens both. There a further window is
-        laid over the seam, and the first of the two counts with the larger gain.
+        A window that shares no string with a dictionary compresses as it would without it. So only windows
+        that share one with the toxic dictionary can gain, and are compressed first. Losses only matter beside
+        gains: a text without any gain has all zeros. Where a phrase could straddle two windows, a further
+        one is laid over the seam, and the first of the two counts with the larger gain.
         """
         toxic, ordinary = self.compressors()
-        plain_sizes = _sizes(toxic, [bytes(range(255, 255 - length, -1)) for length in range(WINDOW_BYTES + 1)])
+        has_phrases, holders = self.toxic.count(b"<") > self.toxic.count(FILLER) + 1, np.zeros(1 << SLOT_BITS, np.uint8)
+        holders[_slots(self.ordinary)] = ONLY_ORDINARY
+        holders[_slots(self.toxic)] = IN_TOXIC
+
+        def saved_on(windows):
+            padded = (window + WINDOW_PADDING for window in windows)
+            return [len(ordinary(window)) - len(toxic(window)) for window in padded]
 
         def gains(text):
-            windows = WINDOW.findall(text)
-            sizes = _sizes(toxic, windows)
-            saved, is_shortened = _sizes(ordinary, windows) - sizes, sizes < plain_sizes[list(map(len, windows))]
-            if len(seams := np.flatnonzero(is_shortened[:-1] & is_shortened[1:])):
-                bridges = [_bridge(windows[at], windows[at + 1]) for at in seams]
-                saved[seams] = np.maximum(saved[seams], _sizes(ordinary, bridges) - _sizes(toxic, bridges))
+            windows, held = WINDOW.findall(text), holders.take(_slots(text))
+            if IN_TOXIC not in held:
+                return np.zeros(len(windows), int)
+            kinds = np.maximum.reduceat(held, offsets_of(list(map(len, windows)))[:-1])
+            saved, may_gain, may_lose = np.zeros(len(windows), int), kinds == IN_TOXIC, kinds == ONLY_ORDINARY
+            saved[may_gain] = saved_on(compress(windows, may_gain))
+            if has_phrases and len(seams := np.flatnonzero(may_gain[:-1] & may_gain[1:])):
+                saved[seams] = np.maximum(saved[seams], saved_on(_bridge(*windows[at : at + 2]) for at in seams))
+            if saved.max() <= 0:
+                return np.zeros_like(saved)
+            saved[may_lose] = saved_on(compress(windows, may_lose))
             return saved
 
         return lambda texts: list(map(gains, markup.marked(texts)))
 
 
-def _sizes(compress: Callable[[bytes], bytes], windows: list[bytes]) -> np.ndarray:
-    return np.array([len(compress(window + WINDOW_PADDING)) for window in windows], int)
+def _slots(data: bytes) -> np.ndarray:
+    """A hash of the shortest string that could match, at every position."""
+    slots = np.ndarray(len(data), "<u8", data + bytes(8), strides=1) & np.uint64(256**MIN_MATCH - 1)
+    slots *= MIX_MULTIPLIER
+    slots >>= np.uint64(64 - SLOT_BITS)
+    return slots.view(np.int64)
 
 
 def _bridge(first: bytes, second: bytes) -> bytes:
@@ -116,12 +136,16 @@ def _bridge(first: bytes, second: bytes) -> bytes:
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct labelled ``texts`` in folds, and how often each fold's classes hold their ``terms`` and ``stems``."""
+    """Distinct labelled ``texts`` in folds, and how often each fold's classes hold their ``terms`` and ``stems``.
+
+    ``base_rates`` are the shares of toxic examples without each fold, and last among all.
+    """
 
     texts: DataFrame
     terms: DataFrame
     stems: DataFrame
     terms_of_text: Column
+    base_rates: np.ndarray
     n_folds: int
     training: Training
 
@@ -131,10 +155,13 @@ class Examples:
         texts = labelled.select(text_or_empty().alias("text"), (F.col(label).cast("int") == 1).alias("is_toxic"))
         texts = texts.dropna().distinct().withColumn("example", F.xxhash64("text"))
         texts = materialize(texts.withColumn("fold", F.pmod("example", F.lit(n_folds))))
+        base_rates = _base_rates(texts, n_folds)
 
-        hashes = chunked_udf(lambda: partial(markup.phrase_hashes, max_words=training.max_words), "ARRAY<BIGINT>")
-        phrases = texts.where("is_toxic").select(F.explode_outer(hashes("text")).alias("hash")).dropna()
-        shared = phrases.groupBy("hash").count().where(F.col("count") >= training.min_votes)
+        # With fewer toxic examples a term cannot be strong enough, even if no ordinary one holds it.
+        fewest = max(training.min_votes, training.min_strength / -np.log(base_rates[base_rates > 0].min(initial=0.5)))
+        hash_all = partial(markup.phrase_hashes, max_words=training.max_words)
+        hashes = F.explode_outer(chunked_udf(lambda: hash_all, "ARRAY<BIGINT>", CHUNK_SIZE)("text")).alias("hash")
+        shared = texts.where("is_toxic").select(hashes).dropna().groupBy("hash").count().where(F.col("count") >= fewest)
         find = partial(markup.terms, max_words=training.max_words, phrases=Sieve.of(materialize(shared.select("hash"))))
         terms_of_text = F.explode_outer(chunked_udf(lambda: find, "ARRAY<STRING>", CHUNK_SIZE)("text"))
 
@@ -145,8 +172,8 @@ class Examples:
         terms = texts.withColumn("term", terms_of_text).where(F.octet_length("term") <= training.max_term_bytes)
         terms = materialize(terms.groupBy("term").agg(toxic, ordinary))
         stems = _with_stems(terms).groupBy("stem").agg(*(vector_sum(name, n_folds).alias(name) for name in CLASSES))
-        stems = materialize(stems.where(element_sum("toxic") >= training.min_votes))
-        return cls(texts, terms, stems, terms_of_text, n_folds, training)
+        stems = materialize(stems.where(element_sum("toxic") >= fewest))
+        return cls(texts, terms, stems, terms_of_text, base_rates, n_folds, training)
 
     def in_fold(self, fold: int) -> DataFrame:
         """The texts of one fold."""
@@ -157,7 +184,7 @@ class Examples:
 
         All are trained in the same jobs, in which the column ``left_out`` tells them apart.
         """
-        base_rate, room = self._base_rate(), self.training.dictionary_bytes
+        base_rate, room = F.lit(self.base_rates)[F.col("left_out")], self.training.dictionary_bytes
         elected = map(_without_echoes, self._most_frequent(self._toxic_terms(base_rate)))
         toxic = [_fitting(_marked(rows), room) for rows in elected]
         ordinary = map(_marked, self._most_frequent(self._ordinary_terms(base_rate)))
@@ -174,22 +201,19 @@ class Examples:
 
     def _judged(self, counts: DataFrame, base_rate: Column) -> DataFrame:
         """Counts for each pair, with their ``share`` of toxic examples and their ``strength``."""
-        repeated = counts.withColumn("left_out", F.explode(F.lit(list(range(self.n_folds + 1)))))
+
+        def without(left_out):
+            folds = [fold for fold in range(self.n_folds) if fold != left_out]
+            totals = (sum(F.col(name)[fold] for fold in folds).alias(name) for name in CLASSES)
+            return F.struct(F.lit(left_out).alias("left_out"), *totals)
+
+        repeated = counts.select(counts.columns[0], F.inline(F.array(*map(without, range(self.n_folds + 1)))))
         toxic, ordinary = F.col("toxic"), F.col("ordinary")
         share = F.try_divide(toxic, toxic + ordinary)
         ratios = (toxic, F.try_divide(share, base_rate)), (ordinary, F.try_divide(1 - share, 1 - base_rate))
         strength = sum(F.coalesce(count * F.log(ratio), F.lit(0)) for count, ratio in ratios)
-        repeated = repeated.withColumns({name: self._in_other_folds(name) for name in CLASSES})
         return repeated.withColumns({"share": share, "strength": strength})
 
-    def _base_rate(self) -> Column:
-        """The share of toxic examples outside the fold ``left_out``."""
-        sizes = np.zeros((self.n_folds + 1, 2))
-        for fold, is_toxic, count in self.texts.groupBy("fold", "is_toxic").count().collect():
-            sizes[fold, int(is_toxic)] = count
-        others = sizes.sum(axis=0) - sizes
-        return F.lit(others[:, 1] / np.maximum(1, others.sum(axis=1)))[F.col("left_out")]
-
     def _toxic_terms(self, base_rate: Column) -> DataFrame:
         """The elected terms, as ``left_out, entry, count, strength``."""
         rules, most = self.training, self.training.max_candidates * (self.n_folds + 1)
@@ -227,6 +251,14 @@ class Examples:
         return [[row for row in rows if row.left_out == pair] for pair in range(self.n_folds + 1)]
 
 
+def _base_rates(texts: DataFrame, n_folds: int) -> np.ndarray:
+    sizes = np.zeros((n_folds + 1, 2))
+    for fold, is_toxic, count in texts.groupBy("fold", "is_toxic").count().collect():
+        sizes[fold, int(is_toxic)] = count
+    others = sizes.sum(axis=0) - sizes
+    return others[:, 1] / np.maximum(1, others.sum(axis=1))
+
+
 def _marked(rows: list[Row]) -> list[bytes]:
     return markup.marked(pa.array([row.entry for row in rows], pa.string()))
 
