@@ -24,7 +24,7 @@ ALL_KEPT = -1
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """Which lines stay, as ``doc, n_dropped, keep`` for each document that loses any.
+    """Which lines stay, as ``doc, n_dropped, keep`` for each document that loses any, with its ``n_rows`` repeats.
 
     A key of at least ``min_chars`` code points that occurs under at least ``min_docs`` ids stays only
     under the largest of them, and there as often as it occurs. Rows with one id count as one document, and
@@ -36,25 +36,26 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     stripped = F.btrim("col", F.lit(string.whitespace))
     keyed = lines.where(F.length(stripped) >= min_chars).select("doc", "pos", ascii_lower(stripped).alias("key"))
     line_hash = F.substring(F.unhex(F.sha2("key", 256)), 1, 16)
-    occurrences = materialize(keyed.select(line_hash.alias("hash"), "doc.*", "pos"))
+    occurrences = materialize(keyed.select(line_hash.alias("hash"), "doc.*", "pos")).withColumn("n_rows", F.lit(1))
 
     dropped = _with_owners(occurrences).where((F.col("n_docs") >= min_docs) & ~F.expr("doc_id <=> owner"))
     words = dropped.groupBy(F.struct("doc_id", "text_hash").alias("doc"), word_of(F.col("pos")).alias("word"))
-    words = words.agg(F.bit_or(single_bit(F.col("pos"))).alias("dropped"))
+    words = words.agg(F.bit_or(single_bit(F.col("pos"))).alias("dropped"), F.sum("n_rows").alias("in_all_rows"))
     return words.groupBy("doc").agg(
         F.sum(F.bit_count("dropped")).alias("n_dropped"),
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("dropped"))))).alias("keep"),
+        F.expr("max(in_all_rows DIV bit_count(dropped)) AS n_rows"),
     )
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with only their kept lines in ``text``, and with ``n_lines`` (before) and ``n_dropped``.
 
-    Documents without a bitmap are not shuffled, and the others are not sorted.
+    Documents without a bitmap are not shuffled, nor are those repeated very often, and the others are not sorted.
     """
     bitmaps = materialize(bitmaps)
     listed, untouched = KeyFilter.of(bitmaps, "doc").split(docs.select(F.struct("*").alias("row"), doc_key()), "doc")
-    rows = listed.join(bitmaps.hint("shuffle_hash"), "doc", "left").unionByName(untouched, allowMissingColumns=True)
+    rows = _with_bitmaps(listed, bitmaps).unionByName(untouched, allowMissingColumns=True)
     lines = _lines("row.text")
     text = F.when(F.col("keep").isNull(), text_or_empty("row.text")).otherwise(_kept_text(lines, F.col("keep")))
     row = F.col("row").withField("text", text).withField("n_lines", F.size(lines).cast("long"))
@@ -71,11 +72,26 @@ def _lines(text: str) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
+def _with_bitmaps(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Join each row to its bitmap, if it has one.
+
+    No salt derived from a row can split its repeats. So a document with more rows than a task's fair share
+    stays where it is and has its bitmap broadcast; there are fewer such documents than tasks.
+    """
+    crowded = Salting.from_counts(bitmaps.select("doc", "n_rows"), MIN_ROWS_PER_SALT).salts
+    if crowded is None:
+        return rows.join(bitmaps.hint("shuffle_hash"), "doc", "left")
+    theirs = F.broadcast(bitmaps.join(F.broadcast(crowded), F.expr("doc = _key"), "semi"))
+    others = rows.join(theirs, "doc", "anti").join(bitmaps.hint("shuffle_hash"), "doc", "left")
+    return others.unionByName(rows.join(theirs, "doc"))
+
+
 def _with_owners(occurrences: DataFrame) -> DataFrame:
     """Give each occurrence its key's ``owner``, the largest id, and ``n_docs``, the number of ids.
 
-    The run of a hot key is cut into slices of whole documents, and the heads of its slices are merged
-    afterwards. There are fewer hot keys than tasks, which bounds the broadcast of the merged heads.
+    The run of a hot key is cut into slices of whole documents, with repeated rows counted rather than listed,
+    and the heads of its slices are merged afterwards. There are fewer hot keys than tasks, which bounds the
+    broadcast of the merged heads.
     """
     salting = Salting.of(occurrences, "hash", min_rows=MIN_ROWS_PER_SALT)
     run = salting.join_keys("hash")
@@ -93,15 +109,14 @@ def _with_owners(occurrences: DataFrame) -> DataFrame:
         )
         return ranged.withColumn("n_docs", F.count_if("is_new_doc").over(Window.partitionBy(*run)))
 
-    runs = streamed(occurrences)
     if salting.salts is None:
-        return runs
-    hot = occurrences.join(F.broadcast(salting.salts), F.expr("hash = _key"), "left_semi")
+        return streamed(occurrences)
+    cold, hot = (occurrences.join(F.broadcast(salting.salts), F.expr("hash = _key"), how) for how in ("anti", "semi"))
+    hot = hot.groupBy("hash", "doc_id", "text_hash", "pos").agg(F.sum("n_rows").alias("n_rows"))
     heads = streamed(hot).where("is_first").groupBy("hash")
-    merged = heads.agg(F.struct(F.max("owner").alias("owner"), F.sum("n_docs").alias("n_docs")).alias("whole"))
-    runs = runs.join(F.broadcast(merged), "hash", "left")
-    runs = runs.withColumn("whole", F.coalesce("whole", F.struct("owner", "n_docs")))
-    return runs.select("doc_id", "text_hash", "pos", "whole.*")
+    merged = heads.agg(F.max("owner").alias("owner"), F.sum("n_docs").alias("n_docs"))
+    owned = hot.join(F.broadcast(merged), "hash")
+    return streamed(cold).select(*owned.columns).union(owned)
 
 
 def _kept_text(lines: Column, keep: Column) -> Column:

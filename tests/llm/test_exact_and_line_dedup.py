@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kernelframe.llm import exact_dedup, keys, queries, sql
 from kernelframe.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
@@ -71,3 +72,17 @@ def test_the_slices_of_a_hot_line_agree_on_its_owner(spark, monkeypatch):
     cleaned = drop_repeated_lines(docs, min_docs=600).select("doc_id", "text", "n_lines", "n_dropped", "key")
     expected = [(n, f"line {n}", 2, 1, "mine") for n in range(599)]
     assert sorted(cleaned.collect()) == [*expected, (599, f"{corpus.NOTICE}\nline 599", 2, 0, "mine")]
+
+
+@pytest.mark.parametrize("repeated_id", [0, None])
+def test_a_row_repeated_100000_times_stays_spread_over_tasks(spark, repeated_id):
+    doc_id = F.when(F.col("id").between(1, 9), F.col("id")).otherwise(repeated_id).alias("doc_id")
+    docs = spark.range(100_009, numPartitions=10).select(doc_id, F.lit(f"{corpus.NOTICE}\nshort").alias("text"))
+    cleaned = drop_repeated_lines(docs).withColumn("task", F.spark_partition_id())
+    per_task, outcomes = Counter(), Counter()
+    for task, *outcome, n_rows in cleaned.groupBy("task", "doc_id", "text", "n_dropped").count().collect():
+        per_task[task] += n_rows
+        outcomes[tuple(outcome)] += n_rows
+    expected = {(n, "short", 1): 1 for n in range(1, 9)} | {(9, f"{corpus.NOTICE}\nshort", 0): 1}
+    assert outcomes == expected | {(repeated_id, "short", 1): 100_000}
+    assert max(per_task.values()) < 11_000
