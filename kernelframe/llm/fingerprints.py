@@ -33,8 +33,8 @@ SEPARATOR = ":"
 
 
 def _terms() -> Column:
-    """A text's distinct runs of letters and digits in lower case. The empty string is always among them."""
-    return F.array_distinct(F.split(F.concat(F.lower(text_or_empty()), F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+"))
+    """A text's distinct runs of letters and digits in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{M}\p{N}]+")), "")
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Lexicon:
 
         By default the band is derived from the corpus: between its stop words and its typos.
         """
-        postings, n_rows = docs.select(F.explode(_terms()).alias("term")).where("term != ''"), docs.count()
+        postings, n_rows = docs.select(F.explode(_terms()).alias("term")), docs.count()
         counts = materialize(postings.groupBy(F.xxhash64("term", F.lit(seed)).alias("_code")).count())
         if idf_band:
             in_band = F.log(n_rows / F.col("count")).between(*idf_band)
@@ -79,27 +79,25 @@ class Lexicon:
         """
         if not subset_shares or not all(0 < share < 1 for share in subset_shares):
             raise ValueError("there must be subsets, and their shares must lie between 0 and 1")
-        postings = docs.select(
-            *keys,
-            F.struct(*carried).alias("_carried"),
-            F.xxhash64(text_or_empty()).alias("_text_hash"),
-            _terms().alias("_terms"),
-        ).withColumn("_term", F.explode_outer("_terms"))
-        matched = self._matched(postings.drop("_terms").withColumn("_term_hash", F.xxhash64("_term", F.lit(self.seed))))
-        # The empty term stands for the row itself, so that rows without terms are not lost.
-        is_row = F.col("_term") == ""
+        hashes = F.transform(_terms(), lambda term: F.xxhash64(term, F.lit(self.seed)))
+        row = F.struct(F.struct(*carried).alias("carried"), hashes.alias("hashes"))
+        rows = docs.select(*keys, F.xxhash64(text_or_empty()).alias("_text_hash"), row.alias("_whole"))
+        # A row travels once, with its first posting or alone, so its other postings can go unless they match.
+        zipped = F.arrays_zip("_whole.hashes", F.array("_whole"))
+        postings = rows.select(*keys, "_text_hash", F.inline_outer(zipped).alias("_term_hash", "_row"))
+        matched = self._matched(postings).where("_row IS NOT NULL OR _code IS NOT NULL")
         gathered = matched.groupBy("_text_hash", *keys).agg(
             F.collect_set("_code").alias("_inside"),
-            F.collect_set(F.when(F.isnull("_code") & ~is_row, F.col("_term_hash"))).alias("_outside"),
-            F.first(F.when(is_row, F.col("_carried")), ignorenulls=True).alias("_row"),
-            F.count_if(is_row).alias("_copies"),
+            F.first("_row", ignorenulls=True).alias("_row"),
+            F.count("_row").alias("_copies"),
         )
-        every, n_inside = F.concat("_inside", "_outside"), F.size("_inside")
+        every, n_inside = F.col("_row.hashes"), F.size("_inside")
         codes = F.when((n_inside >= min_terms) & (n_inside >= min_share * F.size(every)), F.col("_inside"))
         gathered = gathered.withColumn("_codes", F.sort_array(F.coalesce(codes, every)))
         signatures = F.hex(F.xxhash64("_codes")), _subset_signatures(F.col("_codes"), subset_shares)
         fingerprint = F.lower(F.concat_ws(SEPARATOR, *signatures))
-        return repeat_rows(gathered.select(*keys, "_row.*", fingerprint.alias("fingerprint"), "_copies"), "_copies")
+        prints = gathered.select(*keys, "_row.carried.*", fingerprint.alias("fingerprint"), "_copies")
+        return repeat_rows(prints, "_copies")
 
     def _matched(self, postings: DataFrame) -> DataFrame:
         codes = self.terms.withColumn("_term_hash", F.col("_code"))
