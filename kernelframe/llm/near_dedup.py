@@ -78,7 +78,9 @@ class NearDuplicates:
         sketches = docs.select(doc_key(), minhash.sketch("text", self.width, self.seed).alias("sketch"))
         own_digest = F.unhex(F.md5(F.to_json("doc")))
         digest = F.when(F.col("sketch.n_shingles") > 0, F.col("sketch.digest")).otherwise(own_digest).alias("digest")
-        sketches = materialize(sketches.select("doc", "sketch.n_shingles", digest, "sketch.signature"))
+        # Repeated rows are alike in everything else, so only a stored number can deal them over tasks.
+        row = F.monotonically_increasing_id().alias("row")
+        sketches = materialize(sketches.select("doc", "sketch.n_shingles", digest, "sketch.signature", row))
 
         first = F.min(F.struct(F.isnull("doc.doc_id").alias("has_no_id"), "doc")).alias("first")
         shared = [F.any_value(name).alias(name) for name in ("n_shingles", "signature")]
@@ -93,7 +95,7 @@ class NearDuplicates:
             F.min("first").alias("first"), F.sum("copies").alias("group_size"), F.count("*").alias("n_nodes")
         )
         nodes = join_groups(nodes.drop("first"), materialize(totals, n_rows), "component", "n_nodes", "node")
-        return join_groups(sketches.drop("signature"), materialize(nodes, n_rows), "digest", "copies", "doc")
+        return join_groups(sketches.drop("signature"), materialize(nodes, n_rows), "digest", "copies", "row")
 
     def _neighbourhoods(self, nodes: DataFrame) -> DataFrame:
         """The Hamming join: each ``node`` that has a close signature, its ``group`` and how central it is."""
