@@ -1,12 +1,15 @@
 """A row that makes up most of a table must not crowd one task."""
 
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kernelframe.llm.lm_scoring import LanguageModel
 from kernelframe.llm.near_dedup import NearDuplicates
 from kernelframe.session import fixed_plans
 from tests.llm import corpus
+from tests.support import assert_close
 
 
 def test_near_duplicate_groups_deal_100000_repeats_over_tasks(spark):
@@ -23,3 +26,17 @@ def test_near_duplicate_groups_deal_100000_repeats_over_tasks(spark):
         outcomes[tuple(outcome)] += n_rows
     assert outcomes == {(7, 3, 100_001): 100_000, (3, 3, 100_001): 1, (9, 9, 1): 1}
     assert max(per_task.values()) < 34_000
+
+
+def test_language_model_scores_deal_100000_repeats_over_tasks(spark):
+    model = LanguageModel.fit(corpus.frame_of(spark, [(1, "one two two")]))
+    repeats = spark.range(100_000).selectExpr("7L AS doc_id", "'two unseen' AS text")
+    scores = model.score(repeats)
+    with fixed_plans(spark):
+        counts = scores.withColumn("task", F.spark_partition_id()).groupBy("task", *scores.columns).count().collect()
+    per_task = Counter()
+    for row in counts:
+        per_task[row.task] += row["count"]
+        assert (row.doc_id, row.n_tokens, row.n_known) == (7, 3, 2)
+        assert_close(row.base_score, math.log10(2.1 * 0.1 * 1.1 / 4.4**3))
+    assert per_task.total() == 100_000 and max(per_task.values()) < 20_000
