@@ -130,6 +130,14 @@ def with_stage_sizes(spark, action):
     return result, [tracker.getStageInfo(stage).numCompletedTasks for stage in stages]
 
 
+def with_largest_shuffle(spark, action):
+    """An action's result, and the most rows that any of its stages shuffled."""
+    (result, jobs), tracker = with_jobs(spark, action), spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return result, max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def working_tables(spark):
     """How many tables the shared folder holds, apart from the checkpoints, which Spark clears away itself."""
     return sum(not path.name.startswith("rdd-") for path in Path(shared_folder(spark).removeprefix("file:")).iterdir())
