@@ -44,3 +44,8 @@ def test_sums_over_many_bands_come_once_for_each_point(spark, monkeypatch):
     with configured(spark, LOCAL_BYTES_SETTING, 10_000):
         sums = columns_of(tiles.Blocks.of(rows, len(X)).sums(tile_products(RBF, 4), PRODUCTS, 9, 4), "id")
     assert_close(sums["product"], KERNEL @ X)
+
+
+def test_the_exact_clustering_job(in_linear_space, tmp_path):
+    clustering = in_linear_space(lambda rows: cluster_points(rows, None, ClusteringArguments(0.05, 3), str(tmp_path)))
+    assert_close(clustering.report.eigen_sum, LEADING.sum())
