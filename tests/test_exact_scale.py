@@ -49,3 +49,9 @@ def test_sums_over_many_bands_come_once_for_each_point(spark, monkeypatch):
 def test_the_exact_clustering_job(in_linear_space, tmp_path):
     clustering = in_linear_space(lambda rows: cluster_points(rows, None, ClusteringArguments(0.05, 3), str(tmp_path)))
     assert_close(clustering.report.eigen_sum, LEADING.sum())
+
+
+def test_a_request_for_the_exact_method(spark, in_linear_space, tmp_path):
+    requests = spark.createDataFrame([(1, 0.05, 3, 5, 0, 0, 0)], ["request_id", *REQUEST_ARGUMENTS])
+    served = in_linear_space(lambda rows: run_requests(requests, rows, None, str(tmp_path)).first())
+    assert (served.method, served.eigen_sum) == ("exact", pytest.approx(LEADING.sum()))
