@@ -55,3 +55,8 @@ def test_a_request_for_the_exact_method(spark, in_linear_space, tmp_path):
     requests = spark.createDataFrame([(1, 0.05, 3, 5, 0, 0, 0)], ["request_id", *REQUEST_ARGUMENTS])
     served = in_linear_space(lambda rows: run_requests(requests, rows, None, str(tmp_path)).first())
     assert (served.method, served.eigen_sum) == ("exact", pytest.approx(LEADING.sum()))
+
+
+def test_the_compared_spectra(in_linear_space):
+    spectra = in_linear_space(lambda rows: columns_of(MethodComparison.of(rows, RBF, 20, 10, 5).spectra(3)))
+    assert_close(spectra["exact_eigenvalue"], np.linalg.eigvalsh(KERNEL)[:-4:-1])
