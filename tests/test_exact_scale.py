@@ -60,3 +60,8 @@ def test_a_request_for_the_exact_method(spark, in_linear_space, tmp_path):
 def test_the_compared_spectra(in_linear_space):
     spectra = in_linear_space(lambda rows: columns_of(MethodComparison.of(rows, RBF, 20, 10, 5).spectra(3)))
     assert_close(spectra["exact_eigenvalue"], np.linalg.eigvalsh(KERNEL)[:-4:-1])
+
+
+def test_the_timed_embeddings(in_linear_space):
+    timed = in_linear_space(lambda rows: time_embeddings(rows, [ClusteringArguments(0.05, 3)]).first())
+    assert_close(timed.eigen_sum, LEADING.sum())
