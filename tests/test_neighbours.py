@@ -9,7 +9,7 @@ from kernelframe.__main__ import main
 from kernelframe.operators import neighbours
 from kernelframe.operators.neighbours import nearest_neighbours
 from kernelframe.queries.clustering import neighbour_graph
-from tests.support import assert_close, columns_of, rows_of
+from tests.support import assert_close, columns_of, rows_of, with_largest_shuffle
 
 
 def share_of_good_links(result, ids, x, k, slack=1.1):
@@ -71,3 +71,18 @@ def test_the_command_line_tells_two_rings_apart_through_their_graph(spark, tmp_p
     main(["graph", cells, str(tmp_path / "clusters"), "--clusters=2", f"--truth={points}"])
     linked, clustered = map(json.loads, capsys.readouterr().out.splitlines())
     assert (linked["n_points"], linked["accuracy"], clustered["rand_index"]) == (300, 1, 1)
+
+
+def test_candidates_travel_as_one_list_for_each_point_and_curve(spark):
+    x = np.random.default_rng(1).normal(size=(500, 8))
+    found, n_shuffled = with_largest_shuffle(spark, lambda: nearest_neighbours(rows_of(spark, x)))
+    assert share_of_good_links(columns_of(found.links, "id", "neighbour_no"), np.arange(500), x, 10) == 1
+    assert n_shuffled <= (neighbours.CURVES_PER_ROUND + 1) * len(x)
+
+
+@pytest.mark.parametrize(("offset", "scale"), [(0, 1), (1e6, 1), (1e60, 1e50), (0, 1e-30)])
+def test_close_points_are_told_apart_where_single_precision_fails(offset, scale):
+    x = np.random.default_rng(2).normal(size=(700, 8)) * scale
+    x[::3] += offset
+    expected = np.sort([((x - point) ** 2).sum(axis=1) for point in x])[:, 1:6]
+    assert_close(np.sort(neighbours._closest_others(x, len(x), 5)[1]), expected, rtol=1e-3, atol=0)
