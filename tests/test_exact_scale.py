@@ -65,3 +65,20 @@ def test_the_compared_spectra(in_linear_space):
 def test_the_timed_embeddings(in_linear_space):
     timed = in_linear_space(lambda rows: time_embeddings(rows, [ClusteringArguments(0.05, 3)]).first())
     assert_close(timed.eigen_sum, LEADING.sum())
+
+
+@pytest.mark.parametrize("outlier", [0, 1e6, 1e200])
+def test_patches_keep_their_digits_beside_an_outlier(outlier):
+    x = np.vstack([X, np.full((1, 4), outlier)])
+    assert_close(RBF.patches(x, x)(slice(50), slice(20, 300)), KERNEL[:50, 20:], rtol=1e-12, atol=0)
+
+
+def error_of(fitted, rank=None):
+    factor = fitted.factor()(X)[:, :rank]
+    return np.linalg.norm(KERNEL - factor @ factor.T)
+
+
+def test_the_error_of_a_decomposition(spark, in_linear_space):
+    fitted = fit_one_shot(rows_of(spark, X), 20, 3, RBF)
+    errors = in_linear_space(lambda rows: frobenius_errors(rows, [fitted]))
+    assert_close([errors.kernel_norm, errors.by_rank[0][-1]], [np.linalg.norm(KERNEL), error_of(fitted)], rtol=1e-10)
