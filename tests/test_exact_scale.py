@@ -82,3 +82,10 @@ def test_the_error_of_a_decomposition(spark, in_linear_space):
     fitted = fit_one_shot(rows_of(spark, X), 20, 3, RBF)
     errors = in_linear_space(lambda rows: frobenius_errors(rows, [fitted]))
     assert_close([errors.kernel_norm, errors.by_rank[0][-1]], [np.linalg.norm(KERNEL), error_of(fitted)], rtol=1e-10)
+
+
+@pytest.mark.parametrize("landmarks", [20, 250])
+def test_the_errors_of_every_rank_however_small(spark, in_linear_space, landmarks):
+    fitted = fit_one_shot(rows_of(spark, X), landmarks, None, RBF)
+    (by_rank,) = in_linear_space(lambda rows: frobenius_errors(rows, [fitted])).by_rank
+    assert_close(by_rank, [error_of(fitted, rank) for rank in range(len(by_rank))], rtol=1e-6)
