@@ -89,3 +89,8 @@ def test_the_errors_of_every_rank_however_small(spark, in_linear_space, landmark
     fitted = fit_one_shot(rows_of(spark, X), landmarks, None, RBF)
     (by_rank,) = in_linear_space(lambda rows: frobenius_errors(rows, [fitted])).by_rank
     assert_close(by_rank, [error_of(fitted, rank) for rank in range(len(by_rank))], rtol=1e-6)
+
+
+def test_the_compared_errors(spark, in_linear_space):
+    errors = in_linear_space(lambda rows: columns_of(MethodComparison.of(rows, RBF, 20, 10, 5).errors(5), "method"))
+    assert_close(errors["frobenius_error"][1], error_of(fit_one_shot(rows_of(spark, X), 20, 5, RBF)), rtol=1e-10)
