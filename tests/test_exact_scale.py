@@ -67,6 +67,11 @@ def test_the_timed_embeddings(in_linear_space):
     assert_close(timed.eigen_sum, LEADING.sum())
 
 
+def test_the_compared_degrees(in_linear_space):
+    degrees = in_linear_space(lambda rows: columns_of(MethodComparison.of(rows, RBF, 20, 10, 5).degrees(), "id"))
+    assert_close(degrees["exact_degree"], KERNEL.sum(axis=1), rtol=1e-12)
+
+
 @pytest.mark.parametrize("outlier", [0, 1e6, 1e200])
 def test_patches_keep_their_digits_beside_an_outlier(outlier):
     x = np.vstack([X, np.full((1, 4), outlier)])
