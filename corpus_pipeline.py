@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet before the
 next one starts. ``sf_dir`` is the folder of the tables ``documents`` and ``labels``. Every stage accepts
-nulls, repeated rows, further columns and an empty table, as its operator describes.
+nulls, repeated rows, further columns and an empty table, as its operator describes. Each also bounds the
+session's batches for whole documents; see :func:`bound_text_batches`.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kernelframe.llm.chunks import bound_text_batches
 from kernelframe.llm.exact_dedup import drop_exact_duplicates
 from kernelframe.llm.language import LanguageProfiles
 from kernelframe.llm.near_dedup import NearDuplicates
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of all labelled documents calls toxic. Null and empty texts stay."""
+    bound_text_batches(spark)
     return ToxicityModel.fit(read_labelled(spark, sf_dir)).drop_toxic(docs)
 
 
@@ -30,16 +33,19 @@ def drop_unidentified(
     spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None
 ) -> DataFrame:
     """Drop the texts without letters, and those in none of the ``languages``, by default all that ``lang`` names."""
+    bound_text_batches(spark)
     return LanguageProfiles.fit(docs).keep_identified(docs, wanted=languages)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A-Z, keep one row with the largest id."""
+    bound_text_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 on five-word shingles, keep one row with the smallest id."""
+    bound_text_batches(spark)
     return NearDuplicates(width=5, threshold=0.8).drop(docs)
 
 
@@ -47,6 +53,7 @@ def pack_documents(
     spark: SparkSession, docs: DataFrame, sf_dir: str, per_source: int | None = None, cluster: str | None = None
 ) -> DataFrame:
     """Give every token a place in a training sequence. A null or empty text is one piece without tokens."""
+    bound_text_batches(spark)
     return pack_sequences(docs, per_source=per_source, cluster=cluster)
 
 

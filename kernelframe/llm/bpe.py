@@ -28,7 +28,7 @@ from kernelframe.llm.pretokenizer import split_words
 SHORT_WORD_BYTES = 64
 NO_PART = -1
 NO_MERGE = np.iinfo(np.int32).max
-ENCODED_CHUNK_SIZE = 2 << 20
+ENCODED_CHUNK_SIZE = 1 << 20
 DECODED_CHUNK_SIZE = 1 << 20
 # The bytes that stand for themselves in a vocabulary file. The others are numbered on from U+0100.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))

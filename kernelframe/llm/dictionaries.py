@@ -35,7 +35,6 @@ WINDOW = re.compile(rb".{1,%d}>|.{1,%d}" % (WINDOW_BYTES - 1, WINDOW_BYTES), re.
 # A block that shrinks too little is stored raw, which would hide a small saving; this run always shrinks.
 WINDOW_PADDING = b"\0" * 24
 FILLER = b"\1"
-CHUNK_SIZE = 2 << 20
 # A hashed table tells which dictionary, if any, may hold a string.
 SLOT_BITS = 21
 ONLY_ORDINARY, IN_TOXIC = 1, 2
@@ -160,10 +159,10 @@ class Examples:
         # With fewer toxic examples a term cannot be strong enough, even if no ordinary one holds it.
         fewest = max(training.min_votes, training.min_strength / -np.log(base_rates[base_rates > 0].min(initial=0.5)))
         hash_all = partial(markup.phrase_hashes, max_words=training.max_words)
-        hashes = F.explode_outer(chunked_udf(lambda: hash_all, "ARRAY<BIGINT>", CHUNK_SIZE)("text")).alias("hash")
+        hashes = F.explode_outer(chunked_udf(lambda: hash_all, "ARRAY<BIGINT>")("text")).alias("hash")
         shared = texts.where("is_toxic").select(hashes).dropna().groupBy("hash").count().where(F.col("count") >= fewest)
         find = partial(markup.terms, max_words=training.max_words, phrases=Sieve.of(materialize(shared.select("hash"))))
-        terms_of_text = F.explode_outer(chunked_udf(lambda: find, "ARRAY<STRING>", CHUNK_SIZE)("text"))
+        terms_of_text = F.explode_outer(chunked_udf(lambda: find, "ARRAY<STRING>")("text"))
 
         def by_fold(is_counted):
             return F.array(*(F.count_if(is_counted & (F.col("fold") == fold)) for fold in range(n_folds)))

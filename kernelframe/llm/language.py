@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kernelframe.functions.batches import arrow_schema, collect_small, to_batch, to_matrix
-from kernelframe.functions.runtime import settle_worker
+from kernelframe.functions.runtime import release_memory, settle_worker
 from kernelframe.llm.chunks import chunk_slices, chunked_udf, letter_codes
 from kernelframe.llm.columns import text_or_empty
 
@@ -29,6 +29,7 @@ ORDER = 3
 LETTER_BITS = 21
 LETTER_MASK = (1 << LETTER_BITS) - 1
 GRAMS_PER_PRODUCT = 256
+LEARNED_CHUNK_SIZE = 4 << 20
 SCORED_CHUNK_SIZE = 256 << 10
 PARTIAL_PROFILE = "lang STRING, profile ARRAY<DOUBLE>"
 
@@ -105,12 +106,13 @@ class LanguageProfiles:
             settle_worker()
             encoder, profiles = Encoder(dimensions, seed), defaultdict(lambda: np.zeros(dimensions))
             for batch in batches:
-                for rows in chunk_slices(batch["text"]):
+                for rows in chunk_slices(batch["text"], LEARNED_CHUNK_SIZE):
                     by_language = defaultdict(list)
                     for row in batch[rows].to_pylist():
                         by_language[row["lang"]].append(row["text"])
                     for language, texts in by_language.items():
                         profiles[language] += encoder.bundle(texts, together=True)[0]
+            release_memory()
             if profiles:
                 yield to_batch([list(profiles), np.array(list(profiles.values()))], layout)
 

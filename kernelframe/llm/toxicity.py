@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kernelframe.functions.batches import collect_small
 from kernelframe.llm.chunks import chunked_udf, offsets_of
 from kernelframe.llm.columns import text_or_empty
-from kernelframe.llm.dictionaries import CHUNK_SIZE, DictionaryPair, Examples, Training
+from kernelframe.llm.dictionaries import DictionaryPair, Examples, Training
 
 # The score of a text that is as likely toxic as not.
 TOXIC_SCORE = 0.7
@@ -94,7 +94,7 @@ class ToxicityModel:
 
             return scores
 
-        return chunked_udf(prepare, "DOUBLE", CHUNK_SIZE)(text_or_empty(text))
+        return chunked_udf(prepare, "DOUBLE")(text_or_empty(text))
 
     def drop_toxic(self, docs: DataFrame, max_score: float = TOXIC_SCORE) -> DataFrame:
         """The documents that score below ``max_score``."""
@@ -110,7 +110,7 @@ def _measure(examples: DataFrame, dictionaries: DictionaryPair) -> DataFrame:
             [[_measures(gains, threshold) for threshold in THRESHOLDS] for gains in gains_of(texts)]
         )
 
-    by_threshold = chunked_udf(prepare, "ARRAY<ARRAY<DOUBLE>>", CHUNK_SIZE)("text")
+    by_threshold = chunked_udf(prepare, "ARRAY<ARRAY<DOUBLE>>")("text")
     measured = examples.select("is_toxic", F.posexplode_outer(by_threshold))
     threshold = F.lit(list(THRESHOLDS))[F.col("pos")].alias("threshold")
     return measured.select("is_toxic", threshold, *(F.col("col")[at].alias(name) for at, name in enumerate(MEASURES)))
