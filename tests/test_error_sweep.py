@@ -1,10 +1,15 @@
 """The exact errors visit every pair once, in tasks whose work does not grow with the points."""
 
 import numpy as np
+import pytest
 from pyspark import TaskContext
 
+from kernelframe.functions.kernels import RbfKernel
 from kernelframe.operators import tiles
-from tests.support import columns_of
+from kernelframe.operators.accuracy import frobenius_errors
+from kernelframe.operators.decomposition import fit_one_shot
+from tests import brute_force as brute
+from tests.support import assert_close, blobs, columns_of, rows_of
 
 
 def test_more_tiles_make_more_tasks_instead_of_longer_ones(spark, monkeypatch):
@@ -16,3 +21,28 @@ def test_more_tiles_make_more_tasks_instead_of_longer_ones(spark, monkeypatch):
     swept = columns_of(tiles.map_symmetric_tiles(spark.range(960), 960, measure, "task INT, pairs BIGINT"))
     assert swept["pairs"].sum() == 960**2
     assert np.bincount(swept["task"]).max() <= 16 * 16
+
+
+@pytest.mark.parametrize("spread", [0.3, 2.0], ids=["close fit", "loose fit"])
+def test_the_kernel_of_a_pair_is_computed_once(spark, spread):
+    n_cells = spark.sparkContext.accumulator(0)
+
+    class CountedKernel(RbfKernel):
+        def patches(self, left, right):
+            patch = super().patches(left, right)
+
+            def counted(rows, columns):
+                cells = patch(rows, columns)
+                n_cells.add(cells.size)
+                return cells
+
+            return counted
+
+    x, _ = blobs(300, spread=spread)
+    rows = rows_of(spark, x)
+    fitted = fit_one_shot(rows, 70, None, CountedKernel(0.05))
+    (by_rank,) = frobenius_errors(rows, [fitted]).by_rank
+    kernel, factor = brute.rbf(x, x), fitted.factor()(x)
+    expected = [np.linalg.norm(kernel - factor[:, :k] @ factor[:, :k].T) for k in range(len(by_rank))]
+    assert_close(by_rank, expected)
+    assert kernel.size / 2 <= n_cells.value <= 1.05 * kernel.size
